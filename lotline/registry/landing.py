@@ -25,8 +25,9 @@ def land_documents(responses: DataFrame, landing_root: str) -> None:
 
 def read_documents(spark: SparkSession, landing_root: str) -> DataFrame:
     """``landed_date`` and the whole line as ``doc``, for every landed response."""
-    lines = spark.read.schema("doc string, landed_date date").text(f"{landing_root}/{LANDING_FOLDER}", lineSep="\n")
-    return lines.select("landed_date", "doc")
+    lines = spark.read.text(f"{landing_root}/{LANDING_FOLDER}", lineSep="\n")
+    landed_date = F.col("landed_date") if "landed_date" in lines.columns else F.lit(None)
+    return lines.select(landed_date.cast("date").alias("landed_date"), F.col("value").alias("doc"))
 
 
 def land_registry(spark: SparkSession, folder: str, landing_root: str | None = None) -> DataFrame:

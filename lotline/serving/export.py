@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.gold.star import GOLD_TABLES
+from lotline.gold.star import GOLD_TABLES, Tables
 from lotline.governance.policies import REDACTED, RESTRICTIONS, Mask, RowFilter, ViewerTables
 from lotline.operators.frames import column_counts, table_totals
 from lotline.plans.tables import Source, open_tables
@@ -62,11 +62,14 @@ def viewer_export_report(
     )
 
 
-def _refuse_own_tables(spark: SparkSession, tables, export_root: str, export_schema: str) -> None:
+def _refuse_own_tables(spark: SparkSession, tables: Tables, export_root: str, export_schema: str) -> None:
     origin = tables.tables if isinstance(tables, ViewerTables) else tables
     if not isinstance(origin, Warehouse):
         return
-    same_schema = origin.schema.replace("`", "").lower() == export_schema.lower()
+    catalog = spark.catalog
+    same_schema = catalog.databaseExists(export_schema) and (
+        catalog.getDatabase(export_schema).locationUri == catalog.getDatabase(origin.schema).locationUri
+    )
     if same_schema or make_folder(spark, export_root) == make_folder(spark, origin.root):
         raise ValueError("The export needs a root and a schema of its own, or it would replace the gold tables.")
 

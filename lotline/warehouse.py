@@ -3,6 +3,7 @@
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
@@ -44,7 +45,7 @@ class Warehouse:
         if root:
             root = make_folder(spark, root)
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {quoted}" + (f" LOCATION {sql_text(root)}" if root else ""))
-        return cls(spark, quoted, root or spark.catalog.getDatabase(quoted).locationUri)
+        return cls(spark, quoted, root or unquote(spark.catalog.getDatabase(quoted).locationUri))
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -103,9 +104,10 @@ class Warehouse:
     def overwrite(
         self, table: str, rows: DataFrame, comment: str, properties: Mapping[str, str] | None = None
     ) -> DataFrame:
-        """Replace a table's rows and columns, register it anew and return it."""
+        """Replace a table's rows and columns, register it anew and return it. Its properties, such as tags, stay."""
+        kept = self.properties(table) if table in self else {}
         rows.write.saveAsTable(self.name(table), format="parquet", mode="overwrite", path=self.path(table))
-        self.set_properties(table, {"comment": comment, **(properties or {})})
+        self.set_properties(table, {**kept, **(properties or {}), "comment": comment})
         return self.spark.table(self.name(table))
 
     def append(self, table: str, rows: DataFrame, comment: str) -> None:

@@ -1,5 +1,6 @@
 """Helpers shared by the tests."""
 
+import csv
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
@@ -12,6 +13,7 @@ from pyspark.sql import DataFrame
 
 from lotline.feeds import LANDING_COLUMNS
 from lotline.sources.landed import SOURCE_COLUMNS
+from lotline.warehouse import Warehouse
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -39,6 +41,32 @@ def add_lines(folder: Path | str, table: str, lines: Iterable[Mapping], day: flo
     pq.write_table(pa.Table.from_pylist(records, schema), target / f"{name}.parquet")
 
 
+def add_csv(root: str, folder: str, rows: Iterable[Sequence], name: str | None = None, line_end: str = "\n") -> None:
+    """Add one CSV file to a landing folder."""
+    target = Path(root, folder)
+    target.mkdir(parents=True, exist_ok=True)
+    with open(target / (name or f"{len(list(target.iterdir())):04}.csv"), "w", encoding="utf-8", newline="") as file:
+        csv.writer(file, lineterminator=line_end).writerows(rows)
+
+
+def forget_last_commit(warehouse: Warehouse, stream: str) -> None:
+    """Leave a stream as a crash would after its last micro-batch was written, but before it was committed."""
+    commits = Path(warehouse.checkpoint(stream).removeprefix("file:"), "commits")
+    last = max(int(file.name) for file in commits.iterdir() if file.name.isdigit())
+    for name in (str(last), f".{last}.crc"):
+        (commits / name).unlink(missing_ok=True)
+
+
+def edit_distance(one: str, other: str) -> int:
+    above = list(range(len(other) + 1))
+    for row, letter in enumerate(one, start=1):
+        current = [row]
+        for column, counterpart in enumerate(other):
+            current.append(min(above[column + 1] + 1, current[column] + 1, above[column] + (letter != counterpart)))
+        above = current
+    return above[-1]
+
+
 def run_sql(statement: str, folder: Path | str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives for a statement over the landed tables in a folder."""
     with duckdb.connect() as connection:
