@@ -1,103 +1,8 @@
-"""Command line: ``python -m lotline daily|refresh|check|govern|export``."""
+"""Lets ``python -m lotline`` and ``spark-submit`` start the command line."""
 
-import argparse
-import logging
 import sys
-from collections.abc import Sequence
-
-from pyspark.sql import SparkSession
-
-from lotline.governance.apply import apply_governance, policies_in_force
-from lotline.plans.daily import DailyJobFailed, run_daily_job, task_report
-from lotline.plans.refresh import Layout, refresh, stored_row_counts
-from lotline.quality.gate import check_quality
-from lotline.serving.export import export_for_viewers, export_gold
-from lotline.session import build_session
-from lotline.warehouse import Warehouse
-
-
-def _daily(spark: SparkSession, options: argparse.Namespace) -> int:
-    try:
-        tasks = run_daily_job(
-            spark,
-            options.schema,
-            options.landing_root,
-            options.export_root,
-            options.export_schema,
-            warehouse_root=options.warehouse_root,
-            layout=options.layout,
-            admins=options.admins,
-        )
-    except DailyJobFailed as failure:
-        task_report(spark, failure.tasks).show(truncate=False)
-        return 1
-    task_report(spark, tasks).show(truncate=False)
-    return 0
-
-
-def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
-    warehouse = _warehouse(spark, options)
-    refresh(warehouse, options.landing_root, options.layout)
-    stored_row_counts(warehouse).orderBy("table_name").show(25, truncate=False)
-    return 0
-
-
-def _check(spark: SparkSession, options: argparse.Namespace) -> int:
-    return 1 if check_quality(_warehouse(spark, options)).failures else 0
-
-
-def _govern(spark: SparkSession, options: argparse.Namespace) -> int:
-    warehouse = _warehouse(spark, options)
-    apply_governance(warehouse, options.admins)
-    policies_in_force(warehouse).show(truncate=False)
-    return 0
-
-
-def _export(spark: SparkSession, options: argparse.Namespace) -> int:
-    export = export_for_viewers if options.for_viewers else export_gold
-    export(spark, _warehouse(spark, options), options.export_root, options.export_schema or f"{options.schema}_gold")
-    return 0
-
-
-def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
-    return Warehouse.open(spark, options.schema, options.warehouse_root)
-
-
-def _parser() -> argparse.ArgumentParser:
-    tables = argparse.ArgumentParser(add_help=False)
-    tables.add_argument("--schema", required=True, help="schema, or catalog.schema, of the tables")
-    tables.add_argument("--warehouse-root", help="folder of the tables (default: the schema's location)")
-    landing = argparse.ArgumentParser(add_help=False)
-    landing.add_argument("--landing-root", required=True, help="folder with one folder of CSV files per feed")
-    landing.add_argument("--layout", type=Layout, choices=list(Layout), default=Layout.PLAIN, help=Layout.__doc__)
-    members = argparse.ArgumentParser(add_help=False)
-    members.add_argument("--admins", nargs="*", metavar="USER", help="who sees everything (default: as before)")
-    target = argparse.ArgumentParser(add_help=False)
-    target.add_argument("--export-root", default="", help="folder for the copies of gold (default: no export)")
-    target.add_argument("--export-schema", help="schema of the copies (default: SCHEMA_gold)")
-    audience = argparse.ArgumentParser(add_help=False)
-    audience.add_argument("--for-viewers", action="store_true", help="mask and filter the files themselves")
-
-    parser = argparse.ArgumentParser(prog="lotline")
-    commands = parser.add_subparsers(required=True)
-    for name, run, parents, summary in (
-        ("daily", _daily, [landing, members, target], "refresh, check, govern and export"),
-        ("refresh", _refresh, [landing], "load new files into bronze and silver, and recompute gold"),
-        ("check", _check, [], "run and log the quality checks"),
-        ("govern", _govern, [members], "apply the mask, the row filter and the tags"),
-        ("export", _export, [target, audience], "copy gold to named folders"),
-    ):
-        commands.add_parser(name, parents=[tables, *parents], help=summary).set_defaults(run=run)
-    return parser
-
-
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit code is 1 if a quality check failed."""
-    options = _parser().parse_args(arguments)
-    logging.basicConfig(format="%(levelname)s %(message)s")
-    logging.getLogger("lotline").setLevel(logging.INFO)
-    return options.run(build_session(), options)
 
+from lotline.cli import main
 
 if __name__ == "__main__":
     sys.exit(main())

@@ -1,9 +1,12 @@
 """Where batches went and what happened to them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotline.functions.business import total
+from lotline.functions.business import days_between, total
+from lotline.functions.dates import CALENDAR_END
 from lotline.operators.joins import lookup
 from lotline.plans.tables import Source, open_tables
 
@@ -78,3 +81,41 @@ def accountability(spark: SparkSession, source: Source) -> DataFrame:
         )
     )
     return shipped.drop("batch_size_units").join(reported, "batch_id", "left").fillna(0, ["events_total", "sae_total"])
+
+
+def expiry_write_offs(spark: SparkSession, source: Source, as_of: date = CALENDAR_END, period: int = 90) -> DataFrame:
+    """For each product and coming expiry date: the released units not yet shipped, and how many will expire unused.
+
+    Stock is taken to leave first-expiry-first at the pace of the last ``period`` days. All that has expired by
+    a date is then the largest excess of stock over demand so far, so no day-by-day simulation is needed. The
+    windows hold one row per expiry date.
+    """
+    tables = open_tables(spark, source)
+    age, quantity = days_between("ship_date", F.lit(as_of)), F.col("quantity_units")
+    shipped = (
+        tables["fact_shipment"]
+        .where(age.isNull() | (age >= 0))
+        .groupBy("batch_id")
+        .agg(F.sum(quantity).alias("shipped"), F.sum(F.when(age < period, quantity)).alias("recent"))
+    )
+    usable = F.col("is_released") & (F.col("manufacture_date") <= as_of) & (F.col("expiry_date") > as_of)
+    unshipped = F.greatest(F.col("batch_size_units") - F.coalesce("shipped", F.lit(0)), F.lit(0))
+    product = Window.partitionBy("product_id")
+    stock = (
+        tables["fact_batch_release"]
+        .dropna(subset=["product_id"])
+        .join(shipped, "batch_id", "left")
+        .groupBy("product_id", "expiry_date")
+        .agg(
+            total(F.when(usable, unshipped)).alias("units_in_stock"),
+            F.sum(total("recent")).over(product).alias("pace"),
+        )
+        .where("units_in_stock > 0")
+    )
+    by_expiry = product.orderBy("expiry_date")
+    days_left = days_between(F.lit(as_of), "expiry_date")
+    demand = F.floor(F.col("pace").cast("double") * days_left / period)
+    excess = F.greatest(F.sum("units_in_stock").over(by_expiry) - demand, F.lit(0))
+    expired = stock.withColumn("excess", excess).withColumn("expired", F.max("excess").over(by_expiry))
+    written_off = F.col("expired") - F.lag("expired", default=0).over(by_expiry)
+    return expired.select("product_id", "expiry_date", "units_in_stock", written_off.alias("units_written_off"))

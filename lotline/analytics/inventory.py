@@ -55,7 +55,10 @@ def days_of_cover(spark: SparkSession, source: Source) -> DataFrame:
     latest = (
         dated_snapshots(tables)
         .groupBy(*POSITION)
-        .agg(F.max("snapshot_date").alias("snapshot_date"), F.max_by("on_hand_qty", "snapshot_date").alias("on_hand_qty"))
+        .agg(
+            F.max("snapshot_date").alias("snapshot_date"),
+            F.max_by("on_hand_qty", "snapshot_date").alias("on_hand_qty"),
+        )
     )
     daily = (
         with_product(tables["fact_shipment"], tables["fact_batch_release"], "inner")

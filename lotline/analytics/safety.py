@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lotline.functions.business import days_between, is_serious
+from lotline.functions.dates import utc_date
 from lotline.gold.summaries import with_product
 from lotline.operators.components import component_roots
 from lotline.operators.frames import stack
@@ -23,7 +25,8 @@ def last_shipment_before_event(spark: SparkSession, source: Source) -> DataFrame
     tables = open_tables(spark, source)
     moment = ["batch_id", "site_id", "day"]
     events = tables["fact_adverse_event"].withColumnRenamed("report_date", "day")
-    receipts = tables["fact_shipment"].select(
+    reported_on = events.select("batch_id", "site_id").distinct()
+    receipts = lookup(tables["fact_shipment"], reported_on, ["batch_id", "site_id"], "left_semi").select(
         "batch_id",
         "site_id",
         F.col("received_date").alias("day"),
@@ -46,6 +49,26 @@ def last_shipment_before_event(spark: SparkSession, source: Source) -> DataFrame
     )
 
 
+def reporting_timeliness(spark: SparkSession, source: Source, deadline_days: int = 15) -> DataFrame:
+    """How promptly each site's serious events reach the safety team, and how many are not signed off.
+
+    An event is late if it landed more than ``deadline_days`` after its report date. Undated ones count apart.
+    """
+    delay = days_between("report_date", utc_date("_valid_from"))
+    return (
+        open_tables(spark, source)["silver_adverse_events"]
+        .where(is_serious(F.col("severity")))
+        .groupBy("site_id")
+        .agg(
+            F.count("*").alias("sae_total"),
+            F.count_if(delay > deadline_days).alias("late_total"),
+            F.count_if(delay.isNull()).alias("undated_total"),
+            F.max(delay).alias("longest_delay_days"),
+            F.count_if(~F.col("reconciled_flag").eqNullSafe(True)).alias("unreconciled_total"),
+        )
+    )
+
+
 def reporting_ratios(spark: SparkSession, source: Source) -> DataFrame:
     """The proportional reporting ratio of every product and event type, with its lower 95% bound.
 

@@ -8,5 +8,6 @@ SELECT l.dc_id, l.product_id, snapshot_date, on_hand_qty, coalesce(sum(quantity_
     on_hand_qty::BIGINT * 90 / sum(quantity_units) AS days_of_cover
 FROM latest l
 LEFT JOIN shipped s
-    ON s.dc_id = l.dc_id AND s.product_id = l.product_id AND ship_date > snapshot_date - 90 AND ship_date <= snapshot_date
+    ON s.dc_id = l.dc_id AND s.product_id = l.product_id AND ship_date > snapshot_date - 90
+        AND ship_date <= snapshot_date
 GROUP BY l.dc_id, l.product_id, snapshot_date, on_hand_qty

@@ -18,4 +18,5 @@ clusters AS (
     FROM links JOIN members USING (batch_id)
     GROUP BY cluster_id
 )
-SELECT batch_id, cluster_id, cluster_batches, cluster_sites, cluster_sae_total FROM members JOIN clusters USING (cluster_id)
+SELECT batch_id, cluster_id, cluster_batches, cluster_sites, cluster_sae_total
+FROM members JOIN clusters USING (cluster_id)

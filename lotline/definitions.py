@@ -2,13 +2,14 @@
 
 Each ``sql/NAME.sql`` file beside the code says the same as a Spark job, in DuckDB's dialect and with no
 thought for scale. They serve as a readable specification, and the tests compare the jobs with them.
-A first line ``-- uses: a, b`` names the other definitions that a file selects from.
+Lines ``-- uses: a, b`` name the other definitions that a file selects from.
 """
 
+import re
 from functools import cache
 from pathlib import Path
 
-_USES = "-- uses:"
+_USES = re.compile(r"^-- uses:(.*)$", re.MULTILINE)
 
 
 @cache
@@ -32,10 +33,7 @@ def standalone(statement: str) -> str:
 
 
 def _gather(statement: str, used: dict[str, str]) -> None:
-    header = statement.partition("\n")[0]
-    if not header.startswith(_USES):
-        return
-    for name in header.removeprefix(_USES).replace(",", " ").split():
+    for name in " ".join(_USES.findall(statement)).replace(",", " ").split():
         if name not in used:
             text = definition_files()[name].read_text(encoding="utf-8")
             _gather(text, used)

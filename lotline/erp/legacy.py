@@ -28,22 +28,21 @@ _LINE = rf"\A(?:(?:{_FIELD}),){{{len(BATCHES.columns)}}}\z"
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Type the lines after each header by position. ``problem`` says why a line is unusable, and is null if it is not."""
+    """Type the lines after each header by position. ``problem`` says why a line is unusable, and is otherwise null."""
     terminated = F.concat("line_text", F.lit(","))
     fields = F.when(terminated.rlike(_LINE), F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),")))
     # Going through a generator keeps later filters from splitting the line again for every column.
     split = lines.where("line_no > 1").withColumn("fields", F.explode(F.array(fields)))
+    texts = split.withColumns({name: _unquoted(F.get("fields", place)) for place, name in enumerate(BATCHES.columns)})
 
-    values = {}
+    values = {name: parse(name, kind) for name, kind in BATCHES.columns.items()}
     problem = F.when(F.col("fields").isNull(), f"not {len(BATCHES.columns)} well-formed fields")
-    for position, (name, kind) in enumerate(BATCHES.columns.items()):
-        text = _unquoted(F.get("fields", position))
-        values[name] = parse(text, kind)
+    for name, kind in BATCHES.columns.items():
         if kind == "string":
-            problem = problem.when(F.length(text) > MAX_TEXT_LENGTH, f"{name} is too long")
+            problem = problem.when(F.length(name) > MAX_TEXT_LENGTH, f"{name} is too long")
         else:
-            problem = problem.when((text != "") & values[name].isNull(), f"{name} is no valid {kind}")
-    return split.withColumns({**values, "problem": problem}).drop("fields")
+            problem = problem.when((F.col(name) != "") & values[name].isNull(), f"{name} is no valid {kind}")
+    return texts.withColumns({**values, "problem": problem}).drop("fields")
 
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:

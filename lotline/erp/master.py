@@ -12,6 +12,7 @@ from lotline.functions.dates import utc_date
 from lotline.functions.parsing import empty_to_null
 from lotline.operators.dedup import first_per_key
 from lotline.operators.frames import stack
+from lotline.operators.joins import narrow_to_keys
 from lotline.operators.rules import passes
 from lotline.operators.upsert import upsert
 from lotline.silver.cleaning import clean, typed
@@ -50,7 +51,7 @@ def merge_extract(warehouse: Warehouse, extract: DataFrame) -> None:
 
     version = F.struct(*_LAST_ARRIVAL.values(), *_VALUES)
     incoming = latest_versions(extract).select("batch_id", version.alias("incoming"), "first_landed_ts")
-    stored = warehouse[BATCH_MASTER].select(
+    stored = narrow_to_keys(warehouse[BATCH_MASTER], extract, BATCHES.key).select(
         "batch_id", version.alias("stored"), F.col("first_landed_ts").alias("stored_first"), "_cohort"
     )
     changes = (
@@ -87,9 +88,8 @@ def batches_from_both_systems(spark: SparkSession, folder: str, warehouse: Wareh
     """
     manufacturing = typed(read_landed(spark, folder, BATCHES.name), BATCHES)
     erp = _without_empty_text(read_landed(spark, folder, _EXTRACTS))
-    pooled = stack(
-        [manufacturing.withColumn("_source_system", F.lit(BATCHES.system)), erp.withColumn("_source_system", F.lit("ERP"))]
-    )
+    systems = {BATCHES.system: manufacturing, "ERP": erp}
+    pooled = stack(lines.withColumn("_source_system", F.lit(system)) for system, lines in systems.items())
     order = ["landed_ts", F.col("_source_system") == "ERP", "source_file", "line_no"]
     kept = first_per_key(pooled, BATCHES.key, order).where(passes(BATCHES.drop_rules))
     rows = kept.select(*BATCHES.columns, "_source_system", F.col("landed_ts").alias("_valid_from"))

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 # Spark's casts also accept text such as "2025", "1.5" or "yes", so the shape is checked first.
 _SHAPES = {
-    "date": r"\A *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} *\z",
-    "int": r"\A *[+-]?[0-9]+ *\z",
+    "date": r"\A *(?!0000)\d\d\d\d-\d\d-\d\d *\z",
+    "int": r"\A *[+-]?\d+ *\z",
     "boolean": r"(?i)\A *(?:true|false) *\z",
 }
 
@@ -15,15 +15,20 @@ def empty_to_null(text: Column) -> Column:
     return F.when(text != "", text)
 
 
-def parse(text: Column, kind: str) -> Column:
-    """``text`` as a ``string``, ``date``, ``int`` or ``boolean``.
+def parse(column: str, kind: str) -> Column:
+    """The text in ``column`` as a ``string``, ``date``, ``int`` or ``boolean``.
 
     Strings stay as they are unless empty. For the other types outer spaces are ignored: a date is a real
     yyyy-MM-dd day, an int is optionally signed digits within 32 bits, a boolean is true or false in any case.
     """
+    text = f"`{column}`"
     if kind == "string":
-        return empty_to_null(text)
-    return F.when(text.rlike(_SHAPES[kind]), text.try_cast(kind))
+        return F.expr(f"CASE WHEN {text} <> '' THEN {text} END")
+    value = f"CASE WHEN {text} RLIKE r'{_SHAPES[kind]}' THEN try_cast({text} AS {kind}) END"
+    if kind == "boolean":
+        # The usual spellings are settled by a comparison, at a fraction of the pattern's cost.
+        value = f"CASE {text} WHEN 'False' THEN false WHEN 'True' THEN true ELSE {value} END"
+    return F.expr(value)
 
 
 def normalized_name(text: Column) -> Column:

@@ -157,7 +157,8 @@ class Relationship(NamedTuple):
     parent_key: str
 
 
-# The one-to-many relationships of the star. Filters flow from parent to child only.
+# The one-to-many relationships of the star. Filters flow from parent to child only. Joins follow this order,
+# so a fact meets the parents that grow with the data first, while its rows are still narrow.
 RELATIONSHIPS = (
     Relationship("fact_batch_release", "product_id", "dim_product", "product_id"),
     Relationship("fact_shipment", "batch_id", "fact_batch_release", "batch_id"),

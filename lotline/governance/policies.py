@@ -70,8 +70,18 @@ class Tag:
 
 
 RESTRICTIONS = (
-    Mask("dim_site", "principal_investigator", "shown_investigator", f"IF({{is_admin}}, principal_investigator, '{REDACTED}')"),
-    RowFilter("fact_adverse_event", "severity", "event_is_visible", "{is_admin} OR severity <> 'SAE'"),
+    Mask(
+        table="dim_site",
+        column="principal_investigator",
+        function="shown_investigator",
+        rule=f"IF({{is_admin}}, principal_investigator, '{REDACTED}')",
+    ),
+    RowFilter(
+        table="fact_adverse_event",
+        column="severity",
+        function="event_is_visible",
+        rule="{is_admin} OR severity <> 'SAE'",
+    ),
 )
 
 # The classification of the sensitive and regulated columns.

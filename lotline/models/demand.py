@@ -50,7 +50,8 @@ def product_demand_forecast(
         )
         .where("first_offset < 0")
     )
-    share = sum(_recent_median(F.least(F.lit(span), -F.col("first_offset"))) for span in _SHARE_SPANS) / len(_SHARE_SPANS)
+    medians = [_recent_median(F.least(F.lit(span), -F.col("first_offset"))) for span in _SHARE_SPANS]
+    share = sum(medians) / len(medians)
     months = products.select("product_id", share.alias("share"), F.posexplode("actuals").alias("ahead", "actual_units"))
     return months.select(
         "product_id",

@@ -72,7 +72,9 @@ def excursion_risk(
     return scored.select("shipment_id", "had_excursion", vector_to_array("probability")[1].alias("risk"))
 
 
-def transit_days(spark: SparkSession, source: Source, scoring_start: date = SCORING_START, penalty: float = 10.0) -> DataFrame:
+def transit_days(
+    spark: SparkSession, source: Source, scoring_start: date = SCORING_START, penalty: float = 10.0
+) -> DataFrame:
     """Learn from shipments before ``scoring_start`` and predict each later one's days in transit.
 
     The features are the carrier, the route and the sending center.

@@ -25,11 +25,11 @@ def transit_delay_attribution(
     Up to ``direct_limit`` carriers, Spark sums their equations into a small matrix that is solved at once.
     Beyond that they are solved by conjugate gradients, with every vector a DataFrame.
     """
-    shipments = open_tables(spark, source)["fact_shipment"].where("transit_days >= 0").dropna(subset=["dc_id", "carrier"])
+    timed = open_tables(spark, source)["fact_shipment"].where("transit_days >= 0").dropna(subset=["dc_id", "carrier"])
     cells = materialize(
-        shipments.groupBy("dc_id", "carrier").agg(F.count("*").alias("shipments"), F.sum("transit_days").alias("days"))
+        timed.groupBy("dc_id", "carrier").agg(F.count("*").alias("shipments"), F.sum("transit_days").alias("days"))
     )
-    mean, carrier_count = cells.agg(F.try_divide(F.sum("days"), F.sum("shipments")), F.count_distinct("carrier")).first()
+    mean, carriers = cells.agg(F.try_divide(F.sum("days"), F.sum("shipments")), F.count_distinct("carrier")).first()
     mean = mean or 0.0
 
     excess = F.col("days") - mean * F.col("shipments")
@@ -39,7 +39,7 @@ def transit_delay_attribution(
     equations = linked.groupBy("carrier").agg(
         weight.alias("weight"), F.sum(excess - F.col("shipments") * F.col("center_excess")).alias("target")
     )
-    solve = _solve_directly if carrier_count <= direct_limit else _solve_iteratively
+    solve = _solve_directly if carriers <= direct_limit else _solve_iteratively
     fitted = lookup(cells, solve(equations, linked), "carrier")
 
     def report(factor: str, member: str, effect) -> DataFrame:
@@ -71,13 +71,14 @@ def _solve_iteratively(equations: DataFrame, linked: DataFrame) -> DataFrame:
     linked = materialize(linked.select("dc_id", "carrier", "shipments", "center_weight"))
     weight, residual, direction, response = map(F.col, ("weight", "residual", "direction", "response"))
     error = F.sum(residual * residual / weight)
-    state = materialize(equations.select("carrier", "weight", F.lit(0.0).alias("effect"), F.col("target").alias("residual")))
-    state = state.withColumn("direction", residual / weight)
+    state = materialize(equations.withColumnRenamed("target", "residual"))
+    state = state.withColumns({"effect": F.lit(0.0), "direction": residual / weight})
     remaining = initial = state.agg(error).first()[0]
     while remaining > initial * _TOLERANCE**2:
         state = materialize(_with_response(state, linked))
         step = remaining / state.agg(F.sum(direction * response)).first()[0]
-        state = state.withColumns({"effect": F.col("effect") + step * direction, "residual": residual - step * response})
+        moved = {"effect": F.col("effect") + step * direction, "residual": residual - step * response}
+        state = state.withColumns(moved)
         previous, remaining = remaining, state.agg(error).first()[0]
         state = state.withColumn("direction", residual / weight + remaining / previous * direction).drop("response")
     return state.select("carrier", "effect")
@@ -91,6 +92,10 @@ def _with_response(state: DataFrame, linked: DataFrame) -> DataFrame:
         .groupBy("dc_id")
         .agg(F.sum(shipments * F.col("direction") / F.col("center_weight")).alias("absorbed"))
     )
-    back = lookup(linked, at_centers, "dc_id").groupBy("carrier").agg(F.sum(shipments * F.col("absorbed")).alias("absorbed"))
+    back = (
+        lookup(linked, at_centers, "dc_id")
+        .groupBy("carrier")
+        .agg(F.sum(shipments * F.col("absorbed")).alias("absorbed"))
+    )
     response = F.col("weight") * F.col("direction") - F.col("absorbed")
     return state.join(back, "carrier").select(*state.columns, response.alias("response"))

@@ -24,6 +24,13 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) ->
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(columns)), columns)
 
 
+def pick(choices: Sequence[Sequence], position: str, *names: str) -> list[Column]:
+    """The leading values of ``choices[position]``, as columns of the given names."""
+    return [
+        F.get(F.lit([choice[place] for choice in choices]), position).alias(name) for place, name in enumerate(names)
+    ]
+
+
 def table_totals(frames: Mapping[str, DataFrame], **figures: Callable[[DataFrame], Column]) -> DataFrame:
     """Every frame's ``table_name``, ``row_count`` and the sum of each per-row figure, all in one stage.
 

@@ -21,15 +21,15 @@ def failed_rules(rules: Sequence[Rule]) -> Column:
     return F.concat_ws(",", *(F.when(~rule.holds(), rule.name) for rule in by_name))
 
 
-def rule_counts(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """One row per rule with the rows checked and failed, from a single pass over ``rows``."""
+def rule_counts(rows: DataFrame, rules: Sequence[Rule], failures: Column) -> DataFrame:
+    """One row per rule with the rows checked and failed. ``failures`` is ``failed_rules``, computed or stored."""
     counts = [
         F.struct(
             F.lit(rule.name).alias("rule_name"),
             F.lit(rule.action).alias("action"),
             F.count("*").alias("rows_checked"),
-            F.count_if(~rule.holds()).alias("rows_failed"),
+            F.count_if(F.find_in_set(F.lit(rule.name), "failures") > 0).alias("rows_failed"),
         )
         for rule in rules
     ]
-    return rows.agg(F.array(*counts).alias("counts")).select(F.inline("counts"))
+    return rows.select(failures.alias("failures")).agg(F.array(*counts).alias("counts")).select(F.inline("counts"))

@@ -3,15 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.feeds import FEEDS
+from lotline.feeds import FEEDS, Feed
 from lotline.gold.star import GOLD_TABLES, Tables
 from lotline.silver.cleaning import clean
-from lotline.sources.landed import read_landed
+from lotline.sources.landed import as_landed, read_landed
 
 Source = str | Tables
 
-_BRONZE = {feed.bronze_table: feed for feed in FEEDS}
-_SILVER = {feed.silver_table: feed for feed in FEEDS}
+BRONZE_FEEDS = {feed.bronze_table: feed for feed in FEEDS}
+SILVER_FEEDS = {feed.silver_table: feed for feed in FEEDS}
 
 
 class DerivedTables(dict[str, DataFrame]):
@@ -23,11 +23,11 @@ class DerivedTables(dict[str, DataFrame]):
         self.folder = folder
 
     def __missing__(self, table: str) -> DataFrame:
-        if table in _BRONZE:
-            lines = read_landed(self.spark, self.folder, _BRONZE[table].name)
-            rows = lines.withColumn("_ingested_ts", F.col("landed_ts"))
-        elif table in _SILVER:
-            rows = clean(read_landed(self.spark, self.folder, _SILVER[table].name), _SILVER[table])
+        if table in BRONZE_FEEDS:
+            lines = read_landed(self.spark, self.folder, BRONZE_FEEDS[table].name)
+            rows = lines.withColumns({"_ingested_ts": F.col("landed_ts"), "_source_file": F.col("source_file")})
+        elif table in SILVER_FEEDS:
+            rows = clean(read_landed(self.spark, self.folder, SILVER_FEEDS[table].name), SILVER_FEEDS[table])
         else:
             rows = GOLD_TABLES[table].build(self.spark, self)
         return self.setdefault(table, rows)
@@ -36,3 +36,10 @@ class DerivedTables(dict[str, DataFrame]):
 def open_tables(spark: SparkSession, source: Source) -> Tables:
     """Let a query run on a folder of landed tables or on tables at hand, such as a warehouse."""
     return DerivedTables(spark, source) if isinstance(source, str) else source
+
+
+def landed_lines(spark: SparkSession, source: Source, feed: Feed) -> DataFrame:
+    """Every line that a feed has delivered, as text and with its landing columns, from either kind of source."""
+    if isinstance(source, str):
+        return read_landed(spark, source, feed.name)
+    return as_landed(source[feed.bronze_table], feed)

@@ -15,12 +15,14 @@ from pyspark.sql import functions as F
 
 from lotline.functions.dates import utc_text
 from lotline.gold.star import RELATIONSHIPS, Relationship, Tables
-from lotline.operators.frames import literal_rows, stack
+from lotline.operators.frames import literal_rows, pick, stack
 
 FIRST_RUN = "_first_run"
 
 _FRESHNESS = "freshness:has_data"
 
+Check = tuple[str, str]
+
 
 @dataclass(frozen=True)
 class Suite:
@@ -31,12 +33,12 @@ class Suite:
     links: Sequence[Relationship] = ()
     fed: Sequence[str] = ()
 
-    def checks(self) -> list[tuple[str, str]]:
-        """The table and name of every check."""
+    def checks(self) -> list[Check]:
+        """The table and name of every check. The links come first, so each has the same number in both lists."""
         return [
+            *((link.table, f"referential_integrity:{link.column}->{link.parent}") for link in self.links),
             *((table, f"completeness:{column}") for table, columns in self.required.items() for column in columns),
             *((table, f"uniqueness:{key}") for table, key in self.unique.items()),
-            *((link.table, f"referential_integrity:{link.column}->{link.parent}") for link in self.links),
             *((table, _FRESHNESS) for table in self.fed),
         ]
 
@@ -81,17 +83,20 @@ def run_checks(spark: SparkSession, tables: Tables, suite: Suite = STANDARD_SUIT
 
     Null counts as one value for uniqueness, and as an orphan for a link.
     """
-    zeros = [(table, check, run, 0, 0, None) for table, check in suite.checks() for run in range(1, runs + 1)]
-    tally = "table_name string, check_name string, run_no int, rows bigint, good bigint, latest timestamp"
-    so_far = Window.partitionBy("table_name", "check_name").orderBy("run_no")
+    checks = suite.checks()
+    tables = {table: tables[table] for table in suite.columns()}
+    zeros = [(number, run, 0, 0, None) for number in range(len(checks)) for run in range(1, runs + 1)]
+    tally = "check_no int, run_no int, rows bigint, good bigint, latest timestamp"
+    so_far = Window.partitionBy("check_no").orderBy("run_no")
     totals = (
         stack([literal_rows(spark, zeros, tally), *_tallies(tables, suite)])
-        .groupBy("run_no", "table_name", "check_name")
+        .groupBy("run_no", "check_no")
         .agg(
             F.sum(F.sum("rows")).over(so_far).alias("rows"),
             F.sum(F.sum("good")).over(so_far).alias("good"),
             F.max(F.max("latest")).over(so_far).alias("latest"),
         )
+        .select("*", *pick(checks, "check_no", "table_name", "check_name"))
     )
     kind, subject = F.substring_index("check_name", ":", 1), F.substring_index("check_name", ":", -1)
     rows, good = F.col("rows"), F.col("good")
@@ -114,73 +119,68 @@ def run_checks(spark: SparkSession, tables: Tables, suite: Suite = STANDARD_SUIT
 
 
 def key_usage(tables: Tables, links: Sequence[Relationship]) -> DataFrame:
-    """How many ``rows`` use each ``key_value`` of each link, and the ``parent_run`` that brought its parent.
+    """How many ``rows`` use each ``key_value`` of each ``link_no``, and the ``parent_run`` that brought its parent.
 
     ``parent_run`` is null for orphans. A table is read once for all its links, and rows are counted per
     value before the join, so the most used key is no heavier than any other.
     """
+    parent_keys = sorted({(link.parent, link.parent_key) for link in links})
 
     def foreign_keys(table: str) -> DataFrame:
         values = [
             F.struct(
-                F.lit(link.column).alias("column_name"),
-                F.lit(link.parent).alias("parent_table"),
+                F.lit(number).alias("link_no"),
+                F.lit(parent_keys.index((link.parent, link.parent_key))).alias("parent_no"),
                 F.col(link.column).cast("string").alias("key_value"),
             )
-            for link in links
+            for number, link in enumerate(links)
             if link.table == table
         ]
-        return _select(tables, table, F.inline(F.array(*values)))
+        return _by_run(tables[table], F.inline(F.array(*values)))
 
     used = stack(map(foreign_keys, sorted({link.table for link in links})))
     offered = stack(
-        _select(tables, parent, F.col(key).cast("string").alias("key_value"))
-        for parent, key in sorted({(link.parent, link.parent_key) for link in links})
+        _by_run(tables[parent], F.lit(number).alias("parent_no"), F.col(key).cast("string").alias("key_value"))
+        for number, (parent, key) in enumerate(parent_keys)
     )
     children = used.groupBy(*used.columns).agg(F.count("*").alias("rows"))
-    parents = offered.groupBy(F.col("table_name").alias("parent_table"), "key_value").agg(
-        F.min("run_no").alias("parent_run")
-    )
-    return children.join(parents, ["parent_table", "key_value"], "left")
+    parents = offered.groupBy("parent_no", "key_value").agg(F.min("run_no").alias("parent_run"))
+    return children.join(parents, ["parent_no", "key_value"], "left")
 
 
-def _select(tables: Tables, table: str, *columns: Column | str) -> DataFrame:
-    rows = tables[table]
+def _by_run(rows: DataFrame, *columns: Column | str) -> DataFrame:
     run_no = F.col(FIRST_RUN) if FIRST_RUN in rows.columns else F.lit(1)
-    return rows.select(F.lit(table).alias("table_name"), run_no.alias("run_no"), *columns)
+    return rows.select(run_no.alias("run_no"), *columns)
 
 
 def _tallies(tables: Tables, suite: Suite) -> Iterator[DataFrame]:
-    for table, columns in suite.required.items():
-        yield _completeness(tables, table, columns)
-    if suite.unique:
-        yield from _uniqueness(tables, suite.unique)
+    """Rows carry a check's number in place of its name, which keeps them narrow on their way to the totals."""
+    numbers = {check: F.lit(number).alias("check_no") for number, check in enumerate(suite.checks())}
     if suite.links:
         yield _referential(tables, suite.links)
+    for table, columns in suite.required.items():
+        yield _completeness(tables[table], {name: numbers[table, f"completeness:{name}"] for name in columns})
+    for table, key in suite.unique.items():
+        yield from _uniqueness(tables[table], key, numbers[table, f"uniqueness:{key}"])
     for table in suite.fed:
         latest = F.col("_ingested_ts").alias("latest")
-        yield _select(tables, table, F.lit(_FRESHNESS).alias("check_name"), F.lit(1).alias("rows"), latest)
+        yield _by_run(tables[table], numbers[table, _FRESHNESS], F.lit(1).alias("rows"), latest)
 
 
-def _completeness(tables: Tables, table: str, columns: Sequence[str]) -> DataFrame:
-    counts = [
-        F.struct(F.lit(f"completeness:{name}").alias("check_name"), F.count(name).alias("good")) for name in columns
-    ]
+def _completeness(rows: DataFrame, checks: Mapping[str, Column]) -> DataFrame:
+    counts = [F.struct(check_no, F.count(column).alias("good")) for column, check_no in checks.items()]
     return (
-        _select(tables, table, *columns)
-        .groupBy("table_name", "run_no")
+        _by_run(rows, *checks)
+        .groupBy("run_no")
         .agg(F.count("*").alias("rows"), F.array(*counts).alias("counts"))
-        .select("table_name", "run_no", "rows", F.inline("counts"))
+        .select("run_no", "rows", F.inline("counts"))
     )
 
 
-def _uniqueness(tables: Tables, keys: Mapping[str, str]) -> Iterator[DataFrame]:
-    for table, key in keys.items():
-        labels = {"table_name": F.lit(table), "check_name": F.lit(f"uniqueness:{key}")}
-        values = _select(tables, table, F.col(key).alias("key_value"))
-        firsts = values.groupBy("key_value").agg(F.min("run_no").alias("run_no"))
-        yield values.select("run_no", F.lit(1).alias("rows")).withColumns(labels)
-        yield firsts.select("run_no", F.lit(1).alias("good")).withColumns(labels)
+def _uniqueness(rows: DataFrame, key: str, check_no: Column) -> Iterator[DataFrame]:
+    firsts = _by_run(rows, key).groupBy(key).agg(F.min("run_no").alias("run_no"))
+    yield _by_run(rows, check_no, F.lit(1).alias("rows"))
+    yield firsts.select("run_no", check_no, F.lit(1).alias("good"))
 
 
 def _referential(tables: Tables, links: Sequence[Relationship]) -> DataFrame:
@@ -191,5 +191,4 @@ def _referential(tables: Tables, links: Sequence[Relationship]) -> DataFrame:
         F.struct(F.col("run_no"), rows.alias("rows"), nothing.alias("good")),
         F.struct(F.greatest("run_no", "parent_run").alias("run_no"), nothing.alias("rows"), matched.alias("good")),
     )
-    name = F.concat(F.lit("referential_integrity:"), "column_name", F.lit("->"), "parent_table")
-    return key_usage(tables, links).select("table_name", name.alias("check_name"), F.inline(changes))
+    return key_usage(tables, links).select(F.col("link_no").alias("check_no"), F.inline(changes))

@@ -1,20 +1,20 @@
 """Checks beyond the gate, which explain its failures or cover what it leaves out. None of them stops a job."""
 
+from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.feeds import BATCHES, FEEDS, Feed
+from lotline.feeds import ARRIVAL, BATCHES, FEEDS, Feed
 from lotline.functions.business import total
 from lotline.functions.parsing import empty_to_null
-from lotline.gold.star import RELATIONSHIPS
-from lotline.operators.frames import literal_rows, stack
-from lotline.plans.tables import Source, open_tables
+from lotline.gold.star import RELATIONSHIPS, Relationship
+from lotline.operators.frames import literal_rows, pick, stack
+from lotline.plans.tables import Source, landed_lines, open_tables
 from lotline.quality.checks import STANDARD_SUITE, key_usage
-from lotline.sources.landed import read_landed
 
 FRESHNESS_AS_OF = datetime(2027, 1, 4, tzinfo=UTC)
 
@@ -41,8 +41,8 @@ def raw_key_uniqueness(spark: SparkSession, source: Source) -> DataFrame:
 
 def orphan_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The key values behind the gate's referential failures, with their row counts and why no parent has them."""
-    tables = open_tables(spark, source)
-    orphans = key_usage(tables, STANDARD_SUITE.links).where(F.col("parent_run").isNull())
+    tables, links = open_tables(spark, source), STANDARD_SUITE.links
+    orphans = key_usage(tables, links).where(F.col("parent_run").isNull()).select("*", *_link_names(links))
     landed_batches = tables[BATCHES.bronze_table].select(F.col("batch_id").alias("key_value")).distinct()
     cause = (
         F.when(F.col("key_value").isNull(), "null_key")
@@ -57,21 +57,47 @@ def orphan_keys(spark: SparkSession, source: Source) -> DataFrame:
 def extended_integrity(spark: SparkSession, source: Source) -> DataFrame:
     """Orphan counts for the star's relationships that the gate does not check."""
     links = [link for link in RELATIONSHIPS if link not in STANDARD_SUITE.links]
-    every_link = literal_rows(
-        spark, [link[:3] for link in links], "table_name string, column_name string, parent_table string"
-    )
+    every_link = literal_rows(spark, [(number,) for number in range(len(links))], "link_no int")
     orphans = total(F.when(F.col("parent_run").isNull(), F.col("rows")))
     return (
         stack([key_usage(open_tables(spark, source), links), every_link])
-        .groupBy(*every_link.columns)
-        .agg(total(F.col("rows")).alias("rows_checked"), orphans.alias("orphan_rows"), (orphans == 0).alias("passed"))
+        .groupBy("link_no")
+        .agg(total("rows").alias("rows_checked"), orphans.alias("orphan_rows"))
+        .select(*_link_names(links), "rows_checked", "orphan_rows", (F.col("orphan_rows") == 0).alias("passed"))
     )
 
 
 def feed_freshness(
-    spark: SparkSession, folder: str, as_of: datetime = FRESHNESS_AS_OF, max_age: timedelta = timedelta(hours=48)
+    spark: SparkSession, source: Source, as_of: datetime = FRESHNESS_AS_OF, max_age: timedelta = timedelta(hours=48)
 ) -> DataFrame:
     """Whether each feed has landed a line no longer than ``max_age`` before ``as_of``."""
     recent = F.count_if(F.col("landed_ts") >= as_of - max_age)
     figures = [F.max("landed_ts").alias("latest_landed_ts"), recent.alias("recent_lines"), (recent > 0).alias("passed")]
-    return stack(read_landed(spark, folder, feed.name).agg(F.lit(feed.name).alias("entity"), *figures) for feed in FEEDS)
+    return stack(landed_lines(spark, source, feed).agg(F.lit(feed.name).alias("entity"), *figures) for feed in FEEDS)
+
+
+def damaged_files(spark: SparkSession, source: Source) -> DataFrame:
+    """The landed files with lines delivered twice, or with gaps between their first and last line number.
+
+    Line numbers are folded into 64-bit masks before the shuffle, which makes the exact distinct count cheap.
+    """
+    file = ["entity", "landed_ts", "source_file"]
+    lines = stack(
+        landed_lines(spark, source, feed).select(F.lit(feed.name).alias("entity"), *ARRIVAL) for feed in FEEDS
+    )
+    blocks = lines.groupBy(*file, F.shiftright("line_no", 6)).agg(
+        F.count("*").alias("lines"),
+        F.bit_count(F.bit_or(F.expr("shiftleft(1L, int(line_no & 63))"))).alias("numbers"),
+        F.min("line_no").alias("lowest"),
+        F.max("line_no").alias("highest"),
+    )
+    files = blocks.groupBy(*file).agg(
+        F.sum("lines").alias("lines_total"),
+        (F.sum("lines") - F.sum("numbers")).alias("lines_repeated"),
+        (F.max("highest") - F.min("lowest") + 1 - F.sum("numbers")).alias("lines_missing"),
+    )
+    return files.where("lines_repeated > 0 OR lines_missing > 0")
+
+
+def _link_names(links: Sequence[Relationship]) -> list[Column]:
+    return pick(links, "link_no", "table_name", "column_name", "parent_table")

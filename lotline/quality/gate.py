@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lotline.gold.publish import publish_all
 from lotline.gold.star import GOLD_TABLES, Tables
-from lotline.plans.tables import DerivedTables
+from lotline.plans.tables import DerivedTables, Source
 from lotline.quality.checks import STANDARD_SUITE, Suite, run_checks
+from lotline.session import concurrently
 from lotline.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -72,16 +72,27 @@ def enforce_quality(warehouse: Warehouse, suite: Suite = STANDARD_SUITE, tables:
     return score
 
 
-def checkpoint(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Build gold from landed tables, put it through the gate, and return what the gate logged either way."""
+def checkpoint(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
+    """Put tables through the gate and return what it logged, whether or not it let them pass.
+
+    The log is that of ``warehouse``, or else of a scratch one. From a folder of landed tables, the checked
+    columns of gold are first built in a scratch schema, so that no feed is cleaned once per check.
+    """
     warehouse = warehouse or Warehouse.scratch(spark)
-    derived = DerivedTables(spark, folder)
-    checked = STANDARD_SUITE.columns()
-    publish_all(warehouse, derived, checked.keys() & GOLD_TABLES.keys())
-    tables = {table: (warehouse if table in GOLD_TABLES else derived)[table] for table in checked}
     try:
-        score = enforce_quality(warehouse, tables=tables)
+        score = enforce_quality(warehouse, tables=_checked_tables(spark, source) if isinstance(source, str) else source)
     except QualityGateFailed as gate:
         score = gate.score
     results = warehouse[RESULT_LOG].where(F.col("run_no") == score.run_no)
     return results.select("table_name", "check_name", "passed", "detail")
+
+
+def _checked_tables(spark: SparkSession, folder: str) -> Tables:
+    derived, stored = DerivedTables(spark, folder), Warehouse.scratch(spark)
+    columns = STANDARD_SUITE.columns()
+
+    def checked(table: str) -> DataFrame:
+        rows = derived[table].select(*columns[table])
+        return stored.overwrite(table, rows, f"The checked columns of {table}.") if table in GOLD_TABLES else rows
+
+    return dict(zip(columns, concurrently(spark, checked, columns), strict=True))

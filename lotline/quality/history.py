@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotline.gold.star import GOLD_TABLES
-from lotline.plans.tables import Source, open_tables
+from lotline.plans.tables import BRONZE_FEEDS, Source, landed_lines, open_tables
 from lotline.quality.checks import FIRST_RUN, STANDARD_SUITE, run_checks
 from lotline.session import concurrently, materialize
 
@@ -28,8 +28,9 @@ def backfill(spark: SparkSession, source: Source, cutoffs: Sequence[datetime]) -
         return rows.select(*columns, first_run.alias(FIRST_RUN))
 
     def history(table: str) -> DataFrame:
-        if table not in GOLD_TABLES:
-            return with_first_run(tables[table], checked[table], "_ingested_ts")
+        if table in BRONZE_FEEDS:
+            lines = landed_lines(spark, source, BRONZE_FEEDS[table])
+            return with_first_run(lines.withColumn("_ingested_ts", F.col("landed_ts")), checked[table], "landed_ts")
         (silver,) = GOLD_TABLES[table].inputs
         return materialize(with_first_run(tables[silver], checked[table], "_valid_from"))
 

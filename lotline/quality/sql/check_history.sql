@@ -1,4 +1,5 @@
--- uses: silver_shipments, silver_adverse_events, silver_batches, silver_sites, silver_products, silver_distribution_centers
+-- uses: silver_shipments, silver_adverse_events, silver_batches, silver_sites, silver_products
+-- uses: silver_distribution_centers
 -- The 25 checks over the lines that had landed before each of several moments. 'infinity' is the present.
 WITH moments AS (
     SELECT unnest([

@@ -1,4 +1,5 @@
--- uses: fact_shipment, fact_adverse_event, fact_batch_release, fact_inventory_snapshot, dim_date, dim_product, dim_distribution_center
+-- uses: fact_shipment, fact_adverse_event, fact_batch_release, fact_inventory_snapshot, dim_date, dim_product
+-- uses: dim_distribution_center
 WITH links (table_name, column_name, parent_table, rows_checked, matched) AS (
     SELECT 'fact_shipment', 'ship_date_key', 'dim_date', count(*), count(date_key)
     FROM fact_shipment LEFT JOIN dim_date ON date_key = ship_date_key

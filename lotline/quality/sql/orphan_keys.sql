@@ -6,7 +6,8 @@ WITH orphans (table_name, column_name, key_value) AS (
     UNION ALL
     SELECT 'fact_shipment', 'dc_id', dc_id FROM fact_shipment ANTI JOIN dim_distribution_center USING (dc_id)
     UNION ALL
-    SELECT 'fact_adverse_event', 'batch_id', batch_id FROM fact_adverse_event ANTI JOIN fact_batch_release USING (batch_id)
+    SELECT 'fact_adverse_event', 'batch_id', batch_id
+    FROM fact_adverse_event ANTI JOIN fact_batch_release USING (batch_id)
     UNION ALL
     SELECT 'fact_adverse_event', 'site_id', site_id FROM fact_adverse_event ANTI JOIN dim_site USING (site_id)
 )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.functions.dates import utc_date
-from lotline.session import scratch_folder
+from lotline.session import scratch_folder, shuffle_partitions
 from lotline.sources.landed import read_landed
 
 LANDING_FOLDER = "clinical_registry"
@@ -14,13 +14,20 @@ def land_documents(responses: DataFrame, landing_root: str) -> None:
     """Write each non-empty ``doc`` as one line under the UTC date of its ``landed_ts``.
 
     Line breaks inside a document become spaces. A date that is landed again is replaced; other dates stay.
-    Rebalancing gathers a quiet day into one file and spreads a busy one over many tasks.
+    Each task gets an equal range of dates and input splits, so a quiet day is one file and a busy one is many.
     """
     lines = responses.where(F.col("doc") != "").select(
         F.regexp_replace("doc", r"[\r\n]", " ").alias("doc"), utc_date("landed_ts").alias("landed_date")
     )
-    writer = lines.hint("rebalance", "landed_date").write.partitionBy("landed_date")
-    writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").text(f"{landing_root}/{LANDING_FOLDER}")
+    spread = lines.repartitionByRange(shuffle_partitions(lines.sparkSession), "landed_date", F.spark_partition_id())
+    writer = spread.write.partitionBy("landed_date").option("partitionOverwriteMode", "dynamic")
+    writer.mode("overwrite").text(f"{landing_root}/{LANDING_FOLDER}")
+
+
+def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
+    """A folder with one saved response per file, as ``doc`` and the ``landed_ts`` at which the file was written."""
+    files = spark.read.text(folder, wholetext=True)
+    return files.select(F.col("value").alias("doc"), F.col("_metadata.file_modification_time").alias("landed_ts"))
 
 
 def read_documents(spark: SparkSession, landing_root: str) -> DataFrame:

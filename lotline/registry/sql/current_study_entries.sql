@@ -13,7 +13,8 @@ members AS (
         CASE WHEN json_type(entry, '$.title') = 'VARCHAR' THEN entry ->> '$.title' END AS title,
         CASE WHEN json_type(entry, '$.status') = 'VARCHAR' THEN entry ->> '$.status' END AS status,
         CASE WHEN json_type(entry, '$.lastUpdate') = 'VARCHAR' THEN entry ->> '$.lastUpdate' END AS updated,
-        CASE WHEN json_type(entry, '$.enrollment') IN ('BIGINT', 'UBIGINT') THEN entry ->> '$.enrollment' END AS enrolled,
+        CASE WHEN json_type(entry, '$.enrollment') IN ('BIGINT', 'UBIGINT')
+            THEN entry ->> '$.enrollment' END AS enrolled,
         CASE WHEN json_type(entry, '$.locations') = 'ARRAY' THEN json_extract(entry, '$.locations[*]') END AS locations
     FROM elements
 )
@@ -24,5 +25,6 @@ SELECT study_id, title, status,
 FROM members
 WHERE study_id <> ''
 QUALIFY row_number() OVER (
-    PARTITION BY study_id ORDER BY last_update DESC NULLS LAST, landed_ts DESC, source_file DESC, line_no DESC, position DESC
+    PARTITION BY study_id ORDER BY last_update DESC NULLS LAST, landed_ts DESC, source_file DESC, line_no DESC,
+        position DESC
 ) = 1

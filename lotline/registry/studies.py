@@ -26,24 +26,22 @@ def study_entries(responses: DataFrame) -> DataFrame:
     usable = F.col("studies").isNotNull()
     entry = F.col("entry")
     locations = F.try_variant_get(entry, "$.locations", "array<variant>")
-    return parsed.select(
+    elements = parsed.select(
         *ARRIVAL,
         usable.alias("is_usable"),
         F.when(~usable, F.col("doc")).alias("doc"),
         F.posexplode_outer("studies").alias("position", "entry"),
-    ).select(
-        *ARRIVAL,
-        "is_usable",
-        "doc",
-        "position",
-        _text(entry, "studyId").alias("study_id"),
-        _text(entry, "title").alias("title"),
-        _text(entry, "status").alias("status"),
-        parse(_text(entry, "lastUpdate"), "date").alias("last_update"),
-        _member(entry, "enrollment", "BIGINT", "int").alias("enrollment"),
-        F.coalesce(F.array_size(locations), F.lit(0)).alias("location_count"),
-        F.transform(locations, _location).alias("locations"),
     )
+    members = {
+        "study_id": _text(entry, "studyId"),
+        "title": _text(entry, "title"),
+        "status": _text(entry, "status"),
+        "last_update": _text(entry, "lastUpdate"),
+        "enrollment": _member(entry, "enrollment", "BIGINT", "int"),
+        "location_count": F.coalesce(F.array_size(locations), F.lit(0)),
+        "locations": F.transform(locations, _location),
+    }
+    return elements.withColumns(members).withColumn("last_update", parse("last_update", "date")).drop("entry")
 
 
 def current_studies(entries: DataFrame, *members: str) -> DataFrame:

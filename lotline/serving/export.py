@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.gold.star import GOLD_TABLES, Tables
+from lotline.gold.star import DIMENSIONS, FACTS, GOLD_TABLES, SUMMARIES
 from lotline.governance.policies import REDACTED, RESTRICTIONS, Mask, RowFilter, ViewerTables
 from lotline.operators.frames import column_counts, table_totals
 from lotline.plans.tables import Source, open_tables
@@ -17,13 +17,7 @@ def export_gold(spark: SparkSession, source: Source, export_root: str, export_sc
     An earlier export's rows and columns are replaced. The copies are not masked or filtered. With an empty
     ``export_root`` nothing is done and None is returned.
     """
-    if not export_root:
-        return None
-    tables = open_tables(spark, source)
-    _refuse_own_tables(spark, tables, export_root, export_schema)
-    export = Warehouse.open(spark, export_schema, export_root)
-    concurrently(spark, lambda name: export.overwrite(name, tables[name], GOLD_TABLES[name].comment), GOLD_TABLES)
-    return export
+    return _export(spark, source, export_root, export_schema, restricted=False)
 
 
 def export_for_viewers(spark: SparkSession, source: Source, export_root: str, export_schema: str) -> Warehouse | None:
@@ -31,9 +25,11 @@ def export_for_viewers(spark: SparkSession, source: Source, export_root: str, ex
 
     Whoever reads exported files bypasses the governed views, so the files themselves are restricted.
     """
-    export = export_gold(spark, ViewerTables(open_tables(spark, source)), export_root, export_schema)
-    for table in GOLD_TABLES if export else ():
-        spark.sql(f"CREATE OR REPLACE VIEW {export.name(f'serving_{table}')} AS SELECT * FROM {export.name(table)}")
+    export = _export(spark, source, export_root, export_schema, restricted=True)
+    if export is not None:
+        for table in GOLD_TABLES:
+            view = export.name(f"serving_{table}")
+            spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {export.name(table)}")
     return export
 
 
@@ -62,10 +58,29 @@ def viewer_export_report(
     )
 
 
-def _refuse_own_tables(spark: SparkSession, tables: Tables, export_root: str, export_schema: str) -> None:
-    origin = tables.tables if isinstance(tables, ViewerTables) else tables
-    if not isinstance(origin, Warehouse):
-        return
+def _export(
+    spark: SparkSession, source: Source, export_root: str, export_schema: str, restricted: bool
+) -> Warehouse | None:
+    if not export_root:
+        return None
+    if isinstance(source, Warehouse):
+        _refuse_own_tables(spark, source, export_root, export_schema)
+    tables, export = open_tables(spark, source), Warehouse.open(spark, export_schema, export_root)
+    shown = ViewerTables(tables) if restricted else tables
+
+    def copy(table: str) -> None:
+        export.overwrite(table, shown[table], GOLD_TABLES[table].comment)
+
+    concurrently(spark, copy, [*FACTS, *DIMENSIONS])
+    if isinstance(source, str):
+        # The summaries are still to be computed. Reading the whole copies spares them cleaning the feeds again.
+        partial = {rule.table for rule in RESTRICTIONS} if restricted else set()
+        tables.update({fact: export[fact] for fact in FACTS.keys() - partial})
+    concurrently(spark, copy, SUMMARIES)
+    return export
+
+
+def _refuse_own_tables(spark: SparkSession, origin: Warehouse, export_root: str, export_schema: str) -> None:
     catalog = spark.catalog
     same_schema = catalog.databaseExists(export_schema) and (
         catalog.getDatabase(export_schema).locationUri == catalog.getDatabase(origin.schema).locationUri

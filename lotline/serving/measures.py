@@ -1,25 +1,21 @@
-"""The dashboard's measures, and the slicers that narrow them.
+"""The seven business measures.
 
-A measure is an aggregate over one fact, so it can be evaluated at any grain. Rates here are unrounded
-fractions; only columns that end in ``_pct`` are percentages. Every query takes a folder of landed tables,
-a warehouse, or the result of ``sliced``.
+A measure is an aggregate over one fact, so it can be evaluated at any grain and under any slicers. Rates here
+are unrounded fractions; only columns that end in ``_pct`` are percentages.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-from datetime import date
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lotline.functions import business
-from lotline.functions.business import count_true, is_on_time, total
-from lotline.functions.dates import calendar_day, in_calendar, month_number
-from lotline.gold.star import DIMENSIONS, FACTS, RELATIONSHIPS, SUMMARIES
-from lotline.gold.summaries import safety_signals, with_product
-from lotline.operators.frames import stack
-from lotline.operators.joins import lookup
+from lotline.functions.business import count_true, is_on_time
+from lotline.functions.dates import in_calendar, month_number, month_of
+from lotline.gold.joins import star_join
 from lotline.plans.tables import Source, open_tables
+from lotline.serving.slicers import Slicers, months_touched, sliced
 
 
 def release_rate() -> Column:
@@ -55,181 +51,61 @@ def centers_below_reorder(snapshots: DataFrame, *by: str) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class Slicers:
-    """What a dashboard user has selected. ``product``, ``center`` and ``site`` are SQL conditions on a dimension."""
+def sae_rate_change(events: DataFrame, *by: str) -> DataFrame:
+    """Per group and month of the calendar: the serious-event rate, and how it moved in a year."""
+    dated = events.where(in_calendar("report_date"))
+    return against_prior_year(dated.groupBy(*by, month_of("report_date").alias("report_month")).agg(sae_rate()), *by)
 
-    product: str | None = None
-    center: str | None = None
-    site: str | None = None
-    first_day: date | None = None
-    last_day: date | None = None
-    severities: Sequence[str] | None = None
 
+def against_prior_year(monthly: DataFrame, *by: str) -> DataFrame:
+    """Set each group's ``sae_rate`` of a ``report_month`` beside that of twelve months before.
 
-def sliced(spark: SparkSession, source: Source, slicers: Slicers) -> dict[str, DataFrame]:
-    """The gold tables under the slicers.
-
-    A selection flows one way, from a table to the facts that point at it and on from batches to their
-    shipments and events. A fact whose link is null or unknown fails it. Batches have no link to the calendar.
+    Where there were no events a year before, the prior rate is null and the change is the rate itself.
     """
-    tables = open_tables(spark, source)
-    star = {name: tables[name] for name in (*DIMENSIONS, *FACTS)}
-    selections = {"dim_product": slicers.product, "dim_distribution_center": slicers.center, "dim_site": slicers.site}
-    narrowed = {name for name, condition in selections.items() if condition}
-    for name in narrowed:
-        star[name] = star[name].where(selections[name])
-    if slicers.severities is not None:
-        star["fact_adverse_event"] = star["fact_adverse_event"].where(F.col("severity").isin(*slicers.severities))
-    for link in RELATIONSHIPS:
-        if link.parent == "dim_date":
-            star[link.table] = _between(star[link.table], link.column.removesuffix("_key"), slicers)
-        elif link.parent in narrowed:
-            selected = star[link.parent].select(F.col(link.parent_key).alias(link.column))
-            star[link.table] = lookup(star[link.table], selected, link.column, "left_semi")
-            narrowed.add(link.table)
-    return star | {name: summary.build(spark, star) for name, summary in SUMMARIES.items()}
-
-
-def headline(spark: SparkSession, source: Source, slicers: Slicers | None = None) -> DataFrame:
-    """The six headline measures in one row."""
-    star = sliced(spark, source, slicers or Slicers())
-    per_fact = [
-        star["fact_batch_release"].agg(release_rate(), avg_days_to_release()),
-        star["fact_shipment"].agg(excursion_rate(), on_time_shipments()),
-        star["fact_adverse_event"].agg(sae_rate()),
-        centers_below_reorder(star["fact_inventory_snapshot"]),
-    ]
-    names = ["release_rate", "avg_days_to_release", "excursion_rate", "sae_rate", "on_time_shipments", "dcs_below_reorder"]
-    return stack(per_fact).agg(*(F.max(name).alias(name) for name in names))
-
-
-def nephrology_headline(spark: SparkSession, source: Source) -> DataFrame:
-    """A saved dashboard view: nephrology products, Boreal centers and the graver events, January to November 2026."""
-    slicers = Slicers(
-        product="therapeutic_area = 'Nephrology'",
-        center="region = 'Boreal'",
-        first_day=date(2026, 1, 1),
-        last_day=date(2026, 11, 30),
-        severities=("Severe", "SAE"),
-    )
-    return headline(spark, source, slicers)
-
-
-def batch_release(spark: SparkSession, source: Source) -> DataFrame:
-    """Release rate and mean days to release by product, by therapeutic area and overall."""
-    tables = open_tables(spark, source)
-    areas = tables["dim_product"].select("product_id", "therapeutic_area")
-    figures = (
-        lookup(tables["fact_batch_release"], areas, "product_id")
-        .rollup("therapeutic_area", "product_id")
-        .agg(_level("product", "area", "total"), F.count("*").alias("batches_total"), release_rate(), avg_days_to_release())
-    )
-    return _level_first(figures)
-
-
-def shipment_service(spark: SparkSession, source: Source) -> DataFrame:
-    """On-time shipments and excursion rate by carrier and quarter; the quarter is null outside the calendar."""
-    day = calendar_day("ship_date")
-    return (
-        open_tables(spark, source)["fact_shipment"]
-        .groupBy("carrier", F.year(day).alias("year"), F.quarter(day).alias("quarter"))
-        .agg(F.count("*").alias("shipments_total"), on_time_shipments(), excursion_rate())
-    )
-
-
-def sae_rate_by_region_and_area(spark: SparkSession, source: Source) -> DataFrame:
-    """The serious-event rate by the reporting site's region and the product's therapeutic area."""
-    tables = open_tables(spark, source)
-    regions = tables["dim_site"].select("site_id", F.col("region").alias("site_region"))
-    areas = tables["dim_product"].select("product_id", F.col("therapeutic_area").alias("product_area"))
-    events, serious = F.sum("events_total"), F.sum("sae_total")
-    sums = [events.alias("events_total"), serious.alias("sae_total")]
-    per_batch = (
-        lookup(tables["fact_adverse_event"], regions, "site_id")
-        .groupBy("site_region", "batch_id")
-        .agg(F.count("*").alias("events_total"), F.count_if("is_serious").alias("sae_total"))
-    )
-    per_product = with_product(per_batch, tables["fact_batch_release"]).groupBy("site_region", "product_id").agg(*sums)
-    per_area = lookup(per_product, areas, "product_id").groupBy("site_region", "product_area")
-    return per_area.agg(*sums, (serious / events).alias("sae_rate"))
+    year_before = Window.partitionBy(*by).orderBy(month_number("report_month")).rangeBetween(-12, -12)
+    prior = F.max("sae_rate").over(year_before).alias("prior_year_rate")
+    change = F.col("sae_rate") - F.coalesce("prior_year_rate", F.lit(0.0))
+    return monthly.select(*by, "report_month", "sae_rate", prior).withColumn("yoy_change", change)
 
 
-def centers_below_reorder_by_product(spark: SparkSession, source: Source) -> DataFrame:
-    """Centers below their reorder point on the latest snapshot day of each product, and of all together."""
-    slices = F.expr("stack(2, 'product', product_id, 'total', NULL) AS (level, product_id)")
-    snapshots = open_tables(spark, source)["fact_inventory_snapshot"]
-    return centers_below_reorder(
-        snapshots.select(slices, "snapshot_date", "dc_id", "is_below_reorder"), "level", "product_id"
-    )
-
-
-def sae_rate_year_over_year(spark: SparkSession, source: Source) -> DataFrame:
-    """Each calendar month's serious-event rate against that twelve months before, per product and overall.
+class Measure(NamedTuple):
+    """``evaluate`` takes the rows of ``fact`` and then the columns to group them by.
 
-    Where there were no events a year before, the prior rate is null and the change is the rate itself.
+    A ``monthly`` measure compares whole months with earlier ones, so a date slicer picks among its results.
     """
-    tables = open_tables(spark, source)
-    events = tables["fact_adverse_event"].where(in_calendar("report_date"))
-    monthly = safety_signals(events, tables["fact_batch_release"])
-    slices = monthly.groupingSets([["report_month", "product_id"], ["report_month"]], "report_month", "product_id")
-    rates = slices.agg(_level("product", "total"), (F.sum("sae_total") / F.sum("events_total")).alias("sae_rate"))
-    year_before = Window.partitionBy("level", "product_id").orderBy(month_number("report_month")).rangeBetween(-12, -12)
-    compared = rates.select(
-        "level", "product_id", "report_month", "sae_rate", F.max("sae_rate").over(year_before).alias("prior_year_rate")
-    )
-    return compared.withColumn("yoy_change", F.col("sae_rate") - F.coalesce("prior_year_rate", F.lit(0.0)))
-
 
-def product_scorecard(spark: SparkSession, source: Source) -> DataFrame:
-    """Every product's release, excursion and serious-event percentages; 0 where there is nothing to divide by.
+    fact: str
+    evaluate: Callable[..., DataFrame]
+    monthly: bool = False
 
-    Shipments and events are counted per batch first, so each join is one row to one.
-    """
-    tables = open_tables(spark, source)
-    shipped = (
-        tables["fact_shipment"]
-        .groupBy("batch_id")
-        .agg(F.count("*").alias("shipments"), F.count_if("temperature_excursion_flag").alias("excursions"))
-    )
-    reported = (
-        tables["fact_adverse_event"]
-        .groupBy("batch_id")
-        .agg(F.count("*").alias("events"), F.count_if("is_serious").alias("serious"))
-    )
-    per_product = (
-        tables["fact_batch_release"]
-        .join(shipped, "batch_id", "left")
-        .join(reported, "batch_id", "left")
-        .groupBy("product_id")
-        .agg(
-            F.count("*").alias("batches"),
-            F.count_if("is_released").alias("released"),
-            *(total(name).alias(name) for name in ("shipments", "excursions", "events", "serious")),
-        )
-    )
-    products = tables["dim_product"].select("product_id").dropna()
-    counts = products.join(per_product, "product_id", "left").fillna(0)
-    return counts.select(
-        "product_id",
-        *(F.col(name).alias(f"{name}_total") for name in ("batches", "shipments", "events")),
-        business.release_rate_pct(F.col("released"), F.col("batches")).alias("release_rate_pct"),
-        business.excursion_rate_pct(F.col("excursions"), F.col("shipments")).alias("excursion_rate_pct"),
-        business.sae_rate_pct(F.col("serious"), F.col("events")).alias("sae_rate_pct"),
-    )
 
+def _aggregate(fact: str, figure: Callable[[], Column]) -> Measure:
+    return Measure(fact, lambda rows, *by: rows.groupBy(*by).agg(figure()))
 
-def _between(rows: DataFrame, day: str, slicers: Slicers) -> DataFrame:
-    """Filter on the date itself and not through the calendar, so that the range reaches the scan."""
-    if slicers.first_day:
-        rows = rows.where(F.col(day) >= slicers.first_day)
-    return rows.where(F.col(day) <= slicers.last_day) if slicers.last_day else rows
 
+MEASURES = {
+    "release_rate": _aggregate("fact_batch_release", release_rate),
+    "avg_days_to_release": _aggregate("fact_batch_release", avg_days_to_release),
+    "excursion_rate": _aggregate("fact_shipment", excursion_rate),
+    "on_time_shipments": _aggregate("fact_shipment", on_time_shipments),
+    "sae_rate": _aggregate("fact_adverse_event", sae_rate),
+    "sae_rate_change": Measure("fact_adverse_event", sae_rate_change, monthly=True),
+    "dcs_below_reorder": Measure("fact_inventory_snapshot", centers_below_reorder),
+}
 
-def _level(*names: str) -> Column:
-    """Name a row of a rollup by how many of its columns are rolled up: none, one and so on."""
-    return F.get(F.lit(list(names)), F.bit_count(F.grouping_id())).alias("level")
 
+def measure(
+    spark: SparkSession, source: Source, name: str, by: Sequence[str] = (), slicers: Slicers | None = None
+) -> DataFrame:
+    """One of ``MEASURES``, grouped by columns of its fact (``carrier``) or of related tables (``dim_site.region``).
 
-def _level_first(rows: DataFrame) -> DataFrame:
-    return rows.select("level", *(name for name in rows.columns if name != "level"))
+    In the result the latter is called ``site_region``. Rows whose link is null or unknown fall in the null group.
+    """
+    fact, evaluate, monthly = MEASURES[name]
+    if monthly and slicers and (slicers.first_day or slicers.last_day):
+        every_month = measure(spark, source, name, by, replace(slicers, first_day=None, last_day=None))
+        return months_touched(every_month, "report_month", slicers)
+    tables = sliced(spark, source, slicers) if slicers else open_tables(spark, source)
+    related = [column.partition(".")[0] for column in by if "." in column]
+    groups = {column.removeprefix("dim_").replace(".", "_"): F.col(column) for column in by}
+    return evaluate(star_join(tables, fact, *related).withColumns(groups), *groups)

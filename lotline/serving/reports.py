@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotline.functions.business import count_true, total
-from lotline.functions.dates import calendar_day, is_weekend, month_number, month_of
+from lotline.functions.dates import calendar_day, month_number, month_of
+from lotline.gold.joins import star_join
+from lotline.gold.star import DIMENSIONS
 from lotline.gold.summaries import with_product
 from lotline.governance.policies import ViewerTables, visible_to_viewers
 from lotline.operators.frames import literal_rows, stack
@@ -47,23 +49,22 @@ def worst_sae_with_release_lag(spark: SparkSession, source: Source, as_of: date
 
 def shipments_wide(spark: SparkSession, source: Source) -> DataFrame:
     """One row per shipment with its calendar, center, site, batch and product attributes."""
-    tables = open_tables(spark, source)
-    centers = tables["dim_distribution_center"].select("dc_id", "dc_name", F.col("country").alias("dc_country"))
-    sites = tables["dim_site"].select("site_id", "site_name", F.col("region").alias("site_region"))
-    batches = tables["fact_batch_release"].select("batch_id", "qc_status", "product_id")
-    products = tables["dim_product"].select("product_id", "product_name", "dosage_form")
-    rows = tables["fact_shipment"]
-    # The tables that grow with the data come first, while the rows to be shuffled are still narrow.
-    for table, key in ((batches, "batch_id"), (sites, "site_id"), (centers, "dc_id"), (products, "product_id")):
-        rows = lookup(rows, table, key)
-    day = calendar_day("ship_date")
-    return rows.select(
-        *("shipment_id", "ship_date", "quantity_units", "transit_days"),
-        F.year(day).alias("ship_year"),
-        F.quarter(day).alias("ship_quarter"),
-        is_weekend(day).alias("is_weekend"),
-        *("dc_name", "dc_country", "site_name", "site_region"),
-        *("qc_status", "product_id", "product_name", "dosage_form"),
+    return star_join(open_tables(spark, source), "fact_shipment", *DIMENSIONS).selectExpr(
+        "shipment_id",
+        "ship_date",
+        "quantity_units",
+        "transit_days",
+        "dim_date.year AS ship_year",
+        "dim_date.quarter AS ship_quarter",
+        "dim_date.is_weekend",
+        "dim_distribution_center.dc_name",
+        "dim_distribution_center.country AS dc_country",
+        "dim_site.site_name",
+        "dim_site.region AS site_region",
+        "fact_batch_release.qc_status",
+        "fact_batch_release.product_id",
+        "dim_product.product_name",
+        "dim_product.dosage_form",
     )
 
 
@@ -87,7 +88,11 @@ def center_performance(spark: SparkSession, source: Source) -> DataFrame:
     per_center = (
         tables["fact_shipment"]
         .groupBy("dc_id")
-        .agg(F.count("*").alias("shipments"), on_time_shipments(), count_true("temperature_excursion_flag").alias("excursions"))
+        .agg(
+            F.count("*").alias("shipments"),
+            on_time_shipments(),
+            count_true("temperature_excursion_flag").alias("excursions"),
+        )
     )
     named = per_center.join(tables["dim_distribution_center"].select("dc_id", "dc_name", "country"), "dc_id", "left")
     levels = F.expr("stack(2, 'center', dc_id, dc_name, 'country', NULL, NULL) AS (level, dc_id, dc_name)")
@@ -168,11 +173,18 @@ def event_type_breakdown(spark: SparkSession, source: Source) -> DataFrame:
 def event_drillthrough(spark: SparkSession, source: Source) -> DataFrame:
     """Event detail with product and site for a non-admin: no serious event and no investigator's name."""
     tables = ViewerTables(open_tables(spark, source))
-    rows = with_product(tables["fact_adverse_event"], tables["fact_batch_release"])
-    rows = lookup(rows, tables["dim_site"].select("site_id", "site_name", "principal_investigator"), "site_id")
-    return lookup(rows, tables["dim_product"].select("product_id", "product_name"), "product_id").select(
-        *("event_id", "product_id", "product_name", "batch_id", "report_date", "severity", "event_type"),
-        *("reconciled_flag", "site_id", "site_name", "principal_investigator"),
+    return star_join(tables, "fact_adverse_event", "dim_site", "dim_product").select(
+        "event_id",
+        "fact_batch_release.product_id",
+        "dim_product.product_name",
+        "batch_id",
+        "report_date",
+        "severity",
+        "event_type",
+        "reconciled_flag",
+        "site_id",
+        "dim_site.site_name",
+        "dim_site.principal_investigator",
     )
 
 
@@ -185,7 +197,11 @@ def site_receipts(spark: SparkSession, source: Source) -> DataFrame:
         tables["fact_shipment"]
         .dropna(subset=["received_date"])
         .groupBy(F.col("site_id").alias("receiver"))
-        .agg(F.count("*").alias("shipments"), F.sum("quantity_units").alias("units"), F.max("received_date").alias("last"))
+        .agg(
+            F.count("*").alias("shipments"),
+            F.sum("quantity_units").alias("units"),
+            F.max("received_date").alias("last"),
+        )
     )
     return (
         sites.join(receipts, F.col("site_id") == F.col("receiver"), "full")

@@ -1,4 +1,5 @@
--- uses: fact_batch_release, fact_shipment, fact_adverse_event, fact_inventory_snapshot, dim_product, dim_distribution_center
+-- uses: fact_batch_release, fact_shipment, fact_adverse_event, fact_inventory_snapshot, dim_product
+-- uses: dim_distribution_center
 WITH products AS (SELECT product_id FROM dim_product WHERE therapeutic_area = 'Nephrology'),
 centers AS (SELECT dc_id FROM dim_distribution_center WHERE region = 'Boreal'),
 batches AS (SELECT * FROM fact_batch_release JOIN products USING (product_id)),

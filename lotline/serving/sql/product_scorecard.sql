@@ -1,5 +1,7 @@
 -- uses: dim_product, fact_batch_release, fact_shipment, attributed_events
-WITH made AS (SELECT product_id, count(*) AS n, count(*) FILTER (is_released) AS hits FROM fact_batch_release GROUP BY ALL),
+WITH made AS (
+    SELECT product_id, count(*) AS n, count(*) FILTER (is_released) AS hits FROM fact_batch_release GROUP BY ALL
+),
 shipped AS (
     SELECT product_id, count(*) AS n, count(*) FILTER (temperature_excursion_flag) AS hits
     FROM fact_shipment JOIN fact_batch_release USING (batch_id)

@@ -18,6 +18,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A run is many short queries and streams. These let them share compiled code and build their plans faster.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
@@ -48,6 +52,11 @@ def make_folder(spark: SparkSession, folder: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def folder_exists(spark: SparkSession, folder: str) -> bool:
+    file_system, path = _locate(spark, folder)
+    return file_system.exists(path)
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder in the shared folder. It is removed when the application ends."""
     folder = make_folder(spark, f"{shared_folder(spark)}/lotline-{uuid.uuid4().hex}")
@@ -67,6 +76,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
     """Run ``job`` for all items at once, so that small tables fill the slots a large one leaves idle.
 

@@ -8,22 +8,22 @@ from lotline.functions.business import total
 from lotline.functions.parsing import parse
 from lotline.operators.frames import literal_rows, stack
 from lotline.operators.rules import failed_rules, passes, rule_counts
+from lotline.plans.tables import Source, landed_lines
 from lotline.silver.cleaning import first_arrivals, typed, typed_with_raw_rejects
-from lotline.sources.landed import read_landed
 from lotline.warehouse import Warehouse
 
 QUARANTINE = "silver_quarantine"
 
 
-def rule_metrics(spark: SparkSession, folder: str) -> DataFrame:
+def rule_metrics(spark: SparkSession, source: Source) -> DataFrame:
     """How many first arrivals fail each drop and warn rule. A row may fail several."""
-    return stack(
-        rule_counts(first_arrivals(read_landed(spark, folder, feed.name), feed), feed.rules).select(
-            F.lit(feed.silver_table).alias("table_name"), "*"
-        )
-        for feed in FEEDS
-        if feed.rules
-    )
+
+    def metrics(feed: Feed) -> DataFrame:
+        arrivals = first_arrivals(landed_lines(spark, source, feed), feed)
+        counts = rule_counts(arrivals, feed.rules, failed_rules(feed.rules))
+        return counts.select(F.lit(feed.silver_table).alias("table_name"), "*")
+
+    return stack(metrics(feed) for feed in FEEDS if feed.rules)
 
 
 def dropped_lines(lines: DataFrame, feed: Feed) -> DataFrame:
@@ -48,19 +48,19 @@ def dropped_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def quarantine(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+def quarantine(spark: SparkSession, source: Source, warehouse: Warehouse | None = None) -> DataFrame:
     """Store every dropped line with its raw fields and reasons in ``silver_quarantine``, and list the lines."""
-    dropped = stack(dropped_lines(read_landed(spark, folder, feed.name), feed) for feed in FEEDS if feed.drop_rules)
+    dropped = stack(dropped_lines(landed_lines(spark, source, feed), feed) for feed in FEEDS if feed.drop_rules)
     comment = "Lines that a drop rule keeps out of silver, with their raw fields."
     return (warehouse or Warehouse.scratch(spark)).overwrite(QUARANTINE, dropped, comment).drop("raw_fields")
 
 
-def row_accounting(spark: SparkSession, folder: str) -> DataFrame:
+def row_accounting(spark: SparkSession, source: Source) -> DataFrame:
     """Account for each feed's lines as kept, dropped, or a repeat that equals or contradicts the first arrival."""
 
     def account(feed: Feed) -> DataFrame:
         versions = (
-            typed(read_landed(spark, folder, feed.name), feed)
+            typed(landed_lines(spark, source, feed), feed)
             .groupBy(*feed.columns)
             .agg(F.count("*").alias("lines"), F.min(F.struct(*ARRIVAL)).alias("arrival"))
         )
@@ -78,7 +78,7 @@ def row_accounting(spark: SparkSession, folder: str) -> DataFrame:
     return stack(map(account, FEEDS))
 
 
-def typing_failures(spark: SparkSession, folder: str) -> DataFrame:
+def typing_failures(spark: SparkSession, source: Source) -> DataFrame:
     """For every date, integer and boolean column: missing, valid and invalid texts, and the commonest invalid one."""
     columns = [(feed.name, name, kind) for feed in FEEDS for name, kind in feed.columns.items() if kind != "string"]
 
@@ -88,10 +88,10 @@ def typing_failures(spark: SparkSession, folder: str) -> DataFrame:
         for number, (entity, name, kind) in enumerate(columns):
             if entity == feed.name:
                 text = F.col(name)
-                valid = parse(text, kind).isNotNull()
+                valid = parse(name, kind).isNotNull()
                 invalid_text = F.when(~valid & (text != ""), text)
                 values.append(F.struct(F.lit(number).alias("number"), valid.alias("valid"), invalid_text.alias("text")))
-        lines = read_landed(spark, folder, feed.name)
+        lines = landed_lines(spark, source, feed)
         return lines.select(F.array(*values).alias("values")).select(F.inline_outer("values"))
 
     lines, valid, invalid = F.col("count"), F.col("valid"), F.col("text").isNotNull()

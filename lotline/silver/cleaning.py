@@ -18,7 +18,7 @@ AUDIT_COLUMNS = ("_source_system", "_valid_from")
 
 def typed(lines: DataFrame, feed: Feed) -> DataFrame:
     """Give the feed's columns their types. Other columns pass through."""
-    return lines.withColumns({name: parse(F.col(name), kind) for name, kind in feed.columns.items()})
+    return lines.withColumns({name: parse(name, kind) for name, kind in feed.columns.items()})
 
 
 def typed_with_raw_rejects(lines: DataFrame, feed: Feed) -> DataFrame:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from lotline.feeds import ARRIVAL, SITES, Feed
 from lotline.operators.sequence import slice_in_order, with_neighbours
+from lotline.plans.tables import Source, landed_lines
 from lotline.silver.cleaning import typed
-from lotline.sources.landed import read_landed
 
 
 def change_history(lines: DataFrame, feed: Feed) -> DataFrame:
@@ -26,6 +26,6 @@ def change_history(lines: DataFrame, feed: Feed) -> DataFrame:
     )
 
 
-def site_change_history(spark: SparkSession, folder: str) -> DataFrame:
+def site_change_history(spark: SparkSession, source: Source) -> DataFrame:
     """The audit trail of the trial sites. Investigators' names are not masked."""
-    return change_history(read_landed(spark, folder, SITES.name), SITES)
+    return change_history(landed_lines(spark, source, SITES), SITES)

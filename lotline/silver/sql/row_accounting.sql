@@ -1,7 +1,10 @@
--- uses: typed_sites, typed_products, typed_centers, typed_batches, typed_shipments, typed_events, typed_snapshots, feed_names
+-- uses: typed_sites, typed_products, typed_centers, typed_batches, typed_shipments, typed_events, typed_snapshots
+-- uses: feed_names
 WITH lines AS (
-    SELECT 'clinical_trial_sites' AS entity, json_array(site_id) AS key, true AS is_valid, landed_ts, source_file, line_no,
-        json_array(site_name, country, region, therapeutic_area, principal_investigator, activation_date, status) AS content
+    SELECT 'clinical_trial_sites' AS entity, json_array(site_id) AS key, true AS is_valid,
+        landed_ts, source_file, line_no,
+        json_array(site_name, country, region, therapeutic_area, principal_investigator, activation_date, status)
+            AS content
     FROM typed_sites
     UNION ALL
     SELECT 'drug_products', json_array(product_id), true, landed_ts, source_file, line_no,
@@ -17,14 +20,16 @@ WITH lines AS (
     FROM typed_batches
     UNION ALL
     SELECT 'shipments', json_array(shipment_id), is_valid, landed_ts, source_file, line_no,
-        json_array(batch_id, dc_id, site_id, ship_date, received_date, quantity_units, carrier, temperature_excursion_flag)
+        json_array(batch_id, dc_id, site_id, ship_date, received_date, quantity_units, carrier,
+            temperature_excursion_flag)
     FROM typed_shipments
     UNION ALL
     SELECT 'adverse_events', json_array(event_id), is_valid, landed_ts, source_file, line_no,
         json_array(batch_id, site_id, report_date, severity, event_type, patient_age_band, patient_sex, reconciled_flag)
     FROM typed_events
     UNION ALL
-    SELECT 'inventory_snapshots', json_array(snapshot_date, dc_id, product_id), is_valid, landed_ts, source_file, line_no,
+    SELECT 'inventory_snapshots', json_array(snapshot_date, dc_id, product_id), is_valid,
+        landed_ts, source_file, line_no,
         json_array(on_hand_qty, reorder_point)
     FROM typed_snapshots
 ),

@@ -1,8 +1,8 @@
 -- uses: typed_sites
 WITH changes AS (
     SELECT *,
-        json_array(site_name, country, region, therapeutic_area, principal_investigator, activation_date, status)::VARCHAR
-            AS content
+        json_array(site_name, country, region, therapeutic_area, principal_investigator, activation_date,
+            status)::VARCHAR AS content
     FROM typed_sites
     WHERE site_id IS NOT NULL
     QUALIFY content IS DISTINCT FROM lag(content) OVER (PARTITION BY site_id ORDER BY landed_ts, source_file, line_no)

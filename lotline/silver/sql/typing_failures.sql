@@ -24,7 +24,8 @@ texts AS (
         CASE
             WHEN coalesce(text, '') = '' THEN 'missing'
             WHEN target_type = 'date'
-                AND TRY_CAST(regexp_extract(text, '^ *(?:0000.*|(\d{4}-\d\d-\d\d)) *$', 1) AS DATE) IS NOT NULL THEN 'valid'
+                AND TRY_CAST(regexp_extract(text, '^ *(?:0000.*|(\d{4}-\d\d-\d\d)) *$', 1) AS DATE) IS NOT NULL
+                    THEN 'valid'
             WHEN target_type = 'int'
                 AND TRY_CAST(regexp_extract(text, '^ *([+-]?\d+) *$', 1) AS INTEGER) IS NOT NULL THEN 'valid'
             WHEN target_type = 'boolean' AND lower(trim(text, ' ')) IN ('true', 'false') THEN 'valid'

@@ -7,10 +7,10 @@ from collections.abc import Sequence
 from datetime import UTC, datetime
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.feeds import BATCHES, FEEDS, LANDING_COLUMNS, ddl
+from lotline.feeds import BATCHES, FEEDS, LANDING_COLUMNS, Feed, ddl
 
 SOURCE_COLUMNS = {
     **{feed.name: feed.text_columns for feed in FEEDS},
@@ -37,6 +37,23 @@ def stream_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.readStream.schema(landed_schema(name)).parquet(f"{folder}/{{{name}.parquet}}")
 
 
+def as_landed(bronze: DataFrame, feed: Feed) -> DataFrame:
+    """The rows of a stored bronze table, or a stream of them, in the shape of a landed table.
+
+    Where the files had no landing columns, lines count as arriving by load time, then file, then their
+    order in the file. One task reads and writes each CSV file, so the stored position keeps that order.
+    """
+
+    def stored(name: str, kind: str) -> Column:
+        return (F.col(name) if name in bronze.columns else F.lit(None)).try_cast(kind)
+
+    stand_ins = {"landed_ts": "_ingested_ts", "source_file": "_source_file", "line_no": "_metadata.row_index"}
+    return bronze.select(
+        *(stored(name, "string").alias(name) for name in feed.columns),
+        *(F.coalesce(stored(name, kind), stand_ins[name]).alias(name) for name, kind in LANDING_COLUMNS.items()),
+    )
+
+
 def deliveries(lines: DataFrame, cutoffs: Sequence[datetime]) -> list[DataFrame]:
     """The lines as they landed: those before the first cutoff, those up to the next, and so on to the end."""
     parts = []

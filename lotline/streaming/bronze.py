@@ -1,6 +1,7 @@
 """Bronze: every landed CSV line as received, with the time, file and load that brought it in."""
 
 import re
+from collections.abc import Iterable
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,7 @@ from lotline.feeds import FEEDS, LANDING_COLUMNS, Feed, ddl
 from lotline.functions.business import total
 from lotline.operators.frames import stack
 from lotline.sources.files import read_csv, stream_csv
+from lotline.sources.landed import as_landed
 from lotline.streaming.runner import INCREMENT, catch_up, declare_incremental
 from lotline.warehouse import Warehouse, sql_name
 
@@ -77,23 +79,9 @@ def ingest_by_header(warehouse: Warehouse, feed: Feed, folder: str, load_no: int
 
 
 def stream_bronze(warehouse: Warehouse, feed: Feed) -> DataFrame:
-    """A bronze table's new rows as a stream of landed lines.
-
-    Where the files had no landing columns, lines count as arriving by load time, then file, then their
-    order in the file. One task reads and writes each CSV file, so the stored position keeps that order.
-    """
-    rows = warehouse.spark.readStream.schema(warehouse[feed.bronze_table].schema).parquet(
-        warehouse.path(feed.bronze_table)
-    )
-
-    def stored(name: str, kind: str):
-        return (F.col(name) if name in rows.columns else F.lit(None)).try_cast(kind)
-
-    stand_ins = {"landed_ts": "_ingested_ts", "source_file": "_source_file", "line_no": "_metadata.row_index"}
-    return rows.select(
-        *(stored(name, "string").alias(name) for name in feed.columns),
-        *(F.coalesce(stored(name, kind), stand_ins[name]).alias(name) for name, kind in LANDING_COLUMNS.items()),
-    )
+    """A bronze table's new rows as a stream of landed lines."""
+    reader = warehouse.spark.readStream.schema(warehouse[feed.bronze_table].schema)
+    return as_landed(reader.parquet(warehouse.path(feed.bronze_table)), feed)
 
 
 def column_profile(warehouse: Warehouse) -> DataFrame:
@@ -145,7 +133,7 @@ def _stored_columns(headers: DataFrame) -> list[str]:
     return [row.name for row in sorted(first_seen.collect(), key=lambda row: row.seen)]
 
 
-def _as_text(names) -> str:
+def _as_text(names: Iterable[str]) -> str:
     return ", ".join(f"{sql_name(name)} string" for name in names)
 
 

@@ -5,21 +5,23 @@ take a folder first stream its landed tables into silver, in a scratch warehouse
 """
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.feeds import EVENTS, INVENTORY, SHIPMENTS, Feed, ddl
+from lotline.feeds import BATCHES, EVENTS, INVENTORY, SHIPMENTS, Feed, ddl
 from lotline.functions.business import is_below_reorder, is_on_time, is_serious
 from lotline.functions.dates import utc_date
 from lotline.gold.star import shipment_facts
 from lotline.gold.summaries import supply_chain, with_product
 from lotline.operators.frames import stack
+from lotline.operators.joins import narrow_to_keys
 from lotline.operators.upsert import upsert
 from lotline.plans.tables import DerivedTables
 from lotline.session import concurrently
 from lotline.sources.landed import stream_landed
-from lotline.streaming.runner import INCREMENT, catch_up, declare_incremental, state_on_disk
+from lotline.streaming.runner import INCREMENT, catch_up, declare_incremental
 from lotline.streaming.silver import stream_silver, update_silver
 from lotline.warehouse import Warehouse
 
@@ -64,7 +66,9 @@ def update_stock_positions(warehouse: Warehouse, partitions: int = 8) -> DataFra
     return _keep_current(warehouse, STOCK_POSITIONS, positions, key, partition, comment)
 
 
-def update_sae_windows(warehouse: Warehouse, batches: DataFrame, max_delay_days: int = 30, alert_at: int = 3) -> DataFrame:
+def update_sae_windows(
+    warehouse: Warehouse, batches: DataFrame, max_delay_days: int = 30, alert_at: int = 3
+) -> DataFrame:
     """Events per product in four-week windows that start every Monday, flagged at ``alert_at`` serious ones.
 
     An event that landed more than ``max_delay_days`` after its report date goes to ``late_adverse_events``
@@ -96,15 +100,19 @@ def update_excursion_matches(warehouse: Warehouse, within_days: int = 60) -> Dat
     """
     watched = "batch_id string, site_id string, day date, shipment_id string, event_id string, severity string"
     declare_incremental(warehouse, EXCURSION_WATCH, watched, "Excursion receipts and events seen so far.")
-    pairs = "event_id string, shipment_id string, batch_id string, site_id string, severity string, days_since_receipt int"
+    ids = "event_id string, shipment_id string, batch_id string, site_id string"
+    pairs = f"{ids}, severity string, days_since_receipt int"
     declare_incremental(warehouse, EXCURSION_MATCHES, pairs, "Events reported soon after an excursion was received.")
 
     def match(sightings: DataFrame, increment: int) -> None:
         warehouse.put_partition(EXCURSION_WATCH, sightings, {INCREMENT: increment})
         known = warehouse[EXCURSION_WATCH]
-        new, old = known.where(F.col(INCREMENT) == increment), known.where(F.col(INCREMENT) < increment)
-        found = stack([_follow_ups(new, known, within_days), _follow_ups(old, new, within_days)])
-        warehouse.put_partition(EXCURSION_MATCHES, found, {INCREMENT: increment})
+        new = known.where(F.col(INCREMENT) == increment)
+        found = [_follow_ups(new, new, within_days)]
+        if increment > 0:
+            old = narrow_to_keys(known.where(F.col(INCREMENT) < increment), new, ["batch_id", "site_id"])
+            found += [_follow_ups(new, old, within_days), _follow_ups(old, new, within_days)]
+        warehouse.put_partition(EXCURSION_MATCHES, stack(found), {INCREMENT: increment})
 
     excursions = stream_silver(warehouse, SHIPMENTS).where("temperature_excursion_flag")
     receipts = excursions.select("batch_id", "site_id", F.col("received_date").alias("day"), "shipment_id")
@@ -116,6 +124,17 @@ def update_excursion_matches(warehouse: Warehouse, within_days: int = 60) -> Dat
     return warehouse[EXCURSION_MATCHES].drop(INCREMENT)
 
 
+def update_all(warehouse: Warehouse) -> None:
+    """Bring all four monitors up to date with the warehouse's silver tables, side by side."""
+    updates = [
+        update_supply_chain_kpis,
+        update_stock_positions,
+        partial(update_sae_windows, batches=warehouse[BATCHES.silver_table]),
+        update_excursion_matches,
+    ]
+    concurrently(warehouse.spark, lambda update: update(warehouse), updates)
+
+
 def supply_chain_kpis(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Keep the monthly supply chain figures current as shipment lines land."""
     return update_supply_chain_kpis(_with_silver(spark, folder, warehouse, SHIPMENTS))
@@ -152,8 +171,7 @@ def _keep_current(
     def store(changes: DataFrame, _increment: int) -> None:
         upsert(warehouse, table, changes.withColumn(_PARTITION, partition), key, _PARTITION)
 
-    with state_on_disk(warehouse.spark):
-        catch_up(groups.writeStream.outputMode("update").foreachBatch(store), warehouse, table)
+    catch_up(groups.writeStream.outputMode("update").foreachBatch(store), warehouse, table, stateful=True)
     return warehouse[table].drop(_PARTITION)
 
 

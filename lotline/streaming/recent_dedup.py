@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lotline.feeds import SHIPMENTS
 from lotline.sources.landed import stream_landed
-from lotline.streaming.runner import catch_up, state_on_disk
+from lotline.streaming.runner import catch_up
 from lotline.warehouse import Warehouse
 
 PASSED_LINES = "shipments_deduplicated"
@@ -37,6 +37,5 @@ def shipment_lines_passed(
     passed = drop_recent_repeats(lines, SHIPMENTS.key, hours)
     warehouse.declare(PASSED_LINES, passed.schema, f"Shipment lines whose id had not been seen for {hours} hours.")
     writer = passed.writeStream.format("parquet").option("path", warehouse.path(PASSED_LINES))
-    with state_on_disk(spark):
-        catch_up(writer, warehouse, PASSED_LINES)
+    catch_up(writer, warehouse, PASSED_LINES, stateful=True)
     return warehouse[PASSED_LINES].groupBy("shipment_id").agg(F.count("*").alias("lines_passed"))

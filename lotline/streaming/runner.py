@@ -1,7 +1,8 @@
 """Running a stream until it has caught up."""
 
+import threading
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, nullcontext
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -12,13 +13,23 @@ from lotline.warehouse import Warehouse
 # The partition column of tables that grow by micro-batch. A replayed micro-batch replaces its own partition.
 INCREMENT = "_increment"
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State lies on disk, off the heap. A commit uploads only what changed, and a write needs no read before it.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
+_settings_in_use = threading.Lock()
 
-def catch_up(writer: DataStreamWriter, warehouse: Warehouse, name: str) -> None:
+
+def catch_up(writer: DataStreamWriter, warehouse: Warehouse, name: str, stateful: bool = False) -> None:
     """Process everything that is new since the last run of the stream called ``name``, then stop."""
-    query = writer.option("checkpointLocation", warehouse.checkpoint(name)).trigger(availableNow=True).start()
+    writer = writer.option("checkpointLocation", warehouse.checkpoint(name)).trigger(availableNow=True)
+    with _state_settings(warehouse.spark) if stateful else nullcontext():
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:
@@ -32,13 +43,14 @@ def declare_incremental(warehouse: Warehouse, table: str, columns: str, comment:
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Keep the state of streams started here in RocksDB, off the heap, unless the session names a store."""
-    if spark.conf.get(_STATE_STORE, None):
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_STORE)
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """A stream copies the session's settings as it starts. Fill in, for that moment, those the user left unset."""
+    with _settings_in_use:
+        unset = [key for key in _STATE_SETTINGS if spark.conf.get(key, None) is None]
+        for key in unset:
+            spark.conf.set(key, _STATE_SETTINGS[key])
+        try:
+            yield
+        finally:
+            for key in unset:
+                spark.conf.unset(key)

@@ -8,16 +8,16 @@ key to one task; here the result is the same however the stream is cut, as long
 The functions for single feeds write to a scratch warehouse unless they are given one.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lotline.feeds import ARRIVAL, BATCHES, CENTERS, EVENTS, INVENTORY, PRODUCTS, SHIPMENTS, SITES, Feed, ddl
 from lotline.operators.dedup import first_per_key
 from lotline.operators.frames import stack
-from lotline.operators.joins import join_nulls_equal
+from lotline.operators.joins import join_nulls_equal, narrow_to_keys
 from lotline.operators.rules import failed_rules, passes, rule_counts
-from lotline.silver.cleaning import AUDIT_COLUMNS, audited, typed_with_raw_rejects
+from lotline.silver.cleaning import AUDIT_COLUMNS, audited, typed, typed_with_raw_rejects
 from lotline.sources.landed import stream_landed
 from lotline.streaming.runner import INCREMENT, catch_up
 from lotline.warehouse import Warehouse
@@ -67,13 +67,13 @@ def admit(warehouse: Warehouse, feed: Feed, lines: DataFrame, increment: int) ->
     """
     tables = [feed.silver_table, quarantine_table(feed)] if feed.rules else [feed.silver_table]
 
-    def stored(increments) -> DataFrame:
-        return stack(warehouse[table].where(increments).select(*feed.columns) for table in tables)
+    def stored(increments: Column) -> DataFrame:
+        return stack(warehouse[table].where(increments).select(*feed.key, "_failed_rules") for table in tables)
 
     arrivals = first_per_key(typed_with_raw_rejects(lines, feed), feed.key, ARRIVAL)
     if increment > 0:
-        seen = stored(F.col(INCREMENT) < increment).select(*feed.key)
-        arrivals = join_nulls_equal(arrivals, seen, feed.key, "left_anti")
+        seen = narrow_to_keys(stored(F.col(INCREMENT) < increment), typed(lines, feed), feed.key)
+        arrivals = join_nulls_equal(arrivals, seen.select(*feed.key), feed.key, "left_anti")
     judged = audited(
         arrivals,
         feed,
@@ -87,7 +87,7 @@ def admit(warehouse: Warehouse, feed: Feed, lines: DataFrame, increment: int) ->
     for table in tables:
         warehouse.add_partition(table, {INCREMENT: increment})
     if feed.rules:
-        counts = rule_counts(stored(F.col(INCREMENT) == increment), feed.rules)
+        counts = rule_counts(stored(F.col(INCREMENT) == increment), feed.rules, F.col("_failed_rules"))
         warehouse.put_partition(RULE_METRICS, counts, {"table_name": feed.silver_table, INCREMENT: increment})
 
 

@@ -12,11 +12,13 @@ from pathlib import Path
 from lotline.feeds import BATCHES, FEEDS
 from tests.support import add_lines, instant
 
-AWKWARD_TEXT = [" ", " x ", "a,b", 'say "hi"', '"', "back\\slash\\", "two\nlines", "cr\r\nlf", "#1", "null", "É研😀", "\uffee"]
+_CSV_TRAPS = ["a,b", 'say "hi"', '"', "back\\slash\\", "two\nlines", "cr\r\nlf", "#1", "null"]
+AWKWARD_TEXT = [" ", " x ", *_CSV_TRAPS, "É研😀", "\uffee"]
 
+_ODD_DATES = ["2025-02-30", "31.01.2025", "2026-1-5", " 2026-10-05 ", "2026", "0000-01-01", "2026-10-05\n"]
 _ODD = {
     "string": [None, "", *AWKWARD_TEXT],
-    "date": [None, "", " ", "2025-02-30", "31.01.2025", "2026-1-5", " 2026-10-05 ", "2026", "0000-01-01", "2026-10-05\n"],
+    "date": [None, "", " ", *_ODD_DATES],
     "int": [None, "", "0", "-3", "+7", " 12 ", "007", "1,200", "1.5", "2147483647", "2147483648", "١٢", "\t5"],
     "boolean": [None, "", "TRUE", " false ", "yes", "1", "t"],
 }
@@ -116,13 +118,14 @@ def _response(dice: random.Random) -> str:
         return dice.choice([{"facility": facility, "country": dice.choice(_WORDS["country"])}] * 6 + ["here", None])
 
     def study() -> dict:
+        places = [location() for _ in range(dice.randrange(5))]
         members = {
             "studyId": f"R{dice.randrange(30)}",
             "title": dice.choice([*AWKWARD_TEXT, "", 3, {"short": "x"}]),
             "status": dice.choice(["ENROLLING", "RUNNING", True]),
             "lastUpdate": dice.choice(["2026-01-01", "2026-03-01", "2026-02-30", "pending", 20260401]),
             "enrollment": dice.choice([12, -4, "12", 12.0, 2**31, 10**30]),
-            "locations": dice.choice([[location() for _ in range(dice.randrange(5))]] * 5 + ["none", {"facility": "x"}]),
+            "locations": dice.choice([places] * 5 + ["none", {"facility": "x"}]),
         }
         return {name: value for name, value in members.items() if dice.random() > 0.1}
 

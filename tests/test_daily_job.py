@@ -4,13 +4,14 @@ from pathlib import Path
 
 import pytest
 
-from lotline.__main__ import main
+from lotline.cli import main
 from lotline.feeds import BATCHES, CENTERS, EVENTS, INVENTORY, PRODUCTS, SHIPMENTS, SITES
 from lotline.governance.apply import governed_view
 from lotline.plans.daily import DailyJobFailed, run_daily_job, task_report
 from lotline.plans.refresh import LAYERS
 from lotline.quality.gate import RESULT_LOG
 from lotline.serving.reports import worst_sae_with_release_lag
+from lotline.streaming.monitors import STOCK_POSITIONS
 from lotline.warehouse import Warehouse, scratch_schema
 from tests.support import add_csv, tuples
 
@@ -58,7 +59,8 @@ def test_sound_data_is_governed_and_exported_and_bad_data_goes_no_further(spark,
         ("governance", "skipped", 6, 0),
         ("export", "skipped", 11, 0),
     ]
-    assert tuples(warehouse[RESULT_LOG].groupBy("run_no", "passed").count()) == [(1, True, 25), (2, False, 1), (2, True, 24)]
+    logged = warehouse[RESULT_LOG].groupBy("run_no", "passed").count()
+    assert tuples(logged) == [(1, True, 25), (2, False, 1), (2, True, 24)]
     assert tuples(warehouse["fact_shipment"], "shipment_id") == [("S1",), ("S2",)]
     assert tuples(export["fact_shipment"], "shipment_id") == [("S1",)]
     assert tuples(warehouse[governed_view("fact_adverse_event")], "event_id") == [("E2",)]
@@ -75,6 +77,17 @@ def test_the_command_line_runs_each_task_and_reports_a_failed_check(spark, confi
     assert not Path(folder, "export").exists()
 
     land(folder, {INVENTORY: SOUND_LINES[INVENTORY]})
-    for command in (["refresh", *landing], ["check"], ["govern", "--admins", "ada"], ["export", *export, "--for-viewers"]):
+    for command in (
+        ["refresh", *landing],
+        ["check"],
+        ["govern", "--admins", "ada"],
+        ["export", *export, "--for-viewers"],
+        ["monitor"],
+        ["report", "worst_sae_with_release_lag", "--as-of", "2026-12-01", "--output", f"{folder}/worst"],
+        ["measure", "sae_rate", "--by", "dim_site.region", "--severities", "SAE", "--output", f"{folder}/rate"],
+    ):
         assert main([*command, *tables]) == 0
+    assert tuples(spark.table(f"{tables[1]}.{STOCK_POSITIONS}"), "product_id", "alert_open") == [("P1", True)]
+    assert tuples(spark.read.parquet(f"{folder}/worst"), "product_id", "sae_rate_pct") == [("P1", 50.0)]
+    assert tuples(spark.read.parquet(f"{folder}/rate")) == [("Boreal", 1.0)]
     assert tuples(spark.read.parquet(f"{folder}/export/dim_site"), "principal_investigator") == [("REDACTED",)]

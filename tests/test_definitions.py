@@ -1,20 +1,28 @@
 """Every job that SQL can state gives the rows of its definition: on sample data, on odd rows and on no rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
-from lotline.analytics import batches, inventory, safety
+from lotline.analytics import batches, corrections, inventory, safety
 from lotline.definitions import definition
 from lotline.erp import extract, legacy, master
+from lotline.feeds import FEEDS
 from lotline.gold import activity, incremental, lineage, publish
 from lotline.gold.star import fixed_calendar
 from lotline.governance import apply as governance
+from lotline.plans.refresh import Layout, refresh
+from lotline.plans.reports import REPORTS
 from lotline.quality import diagnostics, gate
 from lotline.quality.history import trend_over_runs
 from lotline.registry import landing, sites, studies
-from lotline.serving import export, measures, reports
+from lotline.serving import dashboard, export, reports
 from lotline.silver import audit, cleaning
 from lotline.silver.history import site_change_history
+from lotline.sources.files import write_csv
+from lotline.sources.landed import read_landed
 from lotline.streaming import monitors, silver
+from lotline.warehouse import Warehouse
 from tests.support import assert_matches_sql
 
 JOBS = {
@@ -55,13 +63,13 @@ JOBS = {
     "adverse_events_by_role": governance.adverse_events_by_role,
     "gold_table_totals": export.export_report,
     "viewer_export_totals": export.viewer_export_report,
-    "batch_release_measures": measures.batch_release,
-    "shipment_service_measures": measures.shipment_service,
-    "sae_rate_by_region_and_area": measures.sae_rate_by_region_and_area,
-    "centers_below_reorder_by_product": measures.centers_below_reorder_by_product,
-    "sae_rate_year_over_year": measures.sae_rate_year_over_year,
-    "nephrology_headline": measures.nephrology_headline,
-    "product_scorecard": measures.product_scorecard,
+    "batch_release_measures": dashboard.batch_release,
+    "shipment_service_measures": dashboard.shipment_service,
+    "sae_rate_by_region_and_area": dashboard.sae_rate_by_region_and_area,
+    "centers_below_reorder_by_product": dashboard.centers_below_reorder_by_product,
+    "sae_rate_year_over_year": dashboard.sae_rate_year_over_year,
+    "nephrology_headline": dashboard.nephrology_headline,
+    "product_scorecard": dashboard.product_scorecard,
     "worst_sae_with_release_lag": reports.worst_sae_with_release_lag,
     "shipments_wide": reports.shipments_wide,
     "shipment_volume_trend": reports.shipment_volume_trend,
@@ -93,22 +101,50 @@ JOBS = {
     "shortage_episodes": inventory.shortage_episodes,
     "days_of_cover": inventory.days_of_cover,
     "capacity_utilization": inventory.capacity_utilization,
+    "cold_chain_by_season": dashboard.cold_chain_by_season,
+    "damaged_files": diagnostics.damaged_files,
+    "severity_upgrades": corrections.severity_upgrades,
+    "withdrawn_releases": corrections.withdrawn_releases,
+    "overdue_shipments": corrections.overdue_shipments,
+    "reporting_timeliness": safety.reporting_timeliness,
+    "expiry_write_offs": batches.expiry_write_offs,
 }
 
+# With "stored", the odd rows have gone through CSV files, bronze, silver and gold before the job reads them.
+CASES = [
+    *((data, name) for data in ("sample", "messy", "empty") for name in JOBS),
+    *(("stored", name) for name, job in JOBS.items() if job in REPORTS.values()),
+]
+
+
+@pytest.fixture(scope="module")
+def stored(spark, messy, tmp_path_factory):
+    landing_root, warehouse = str(tmp_path_factory.mktemp("landing")), Warehouse.scratch(spark)
+    for feed in FEEDS:
+        write_csv(read_landed(spark, messy, feed.name), f"{landing_root}/{feed.name}", "append")
+    refresh(warehouse, landing_root, Layout.STAMPED)
+    return warehouse
+
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_definition_on_sample_data(spark, sample, name):
-    assert assert_matches_sql(JOBS[name](spark, sample), definition(name), sample) > 0
+@pytest.fixture(scope="module")
+def comparisons(request, spark, messy):
+    """Run the selected cases a few at a time, since one small job leaves most cores idle."""
+    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
+    sources = {case["data"]: request.getfixturevalue(case["data"]) for case in selected}
 
+    def compare(data, name):
+        landed = messy if data == "stored" else sources[data]
+        return assert_matches_sql(JOBS[name](spark, sources[data]), definition(name), landed)
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_definition_on_odd_rows(spark, messy, name):
-    assert_matches_sql(JOBS[name](spark, messy), definition(name), messy)
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {(case["data"], case["name"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", JOBS)
-def test_job_matches_its_definition_on_empty_tables(spark, empty, name):
-    assert_matches_sql(JOBS[name](spark, empty), definition(name), empty)
+@pytest.mark.parametrize(("data", "name"), CASES)
+def test_job_matches_its_definition(comparisons, data, name):
+    rows = comparisons[data, name].result()
+    assert rows > 0 or data != "sample"
 
 
 def test_calendar_matches_its_definition(spark, empty):

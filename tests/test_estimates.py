@@ -47,7 +47,9 @@ def test_reach_is_close_to_the_exact_distinct_counts(spark, data):
 
 
 def test_percentiles_lie_within_half_a_percent_in_rank(spark, data):
-    exact = "SELECT dc_id, carrier, list_sort(list(transit_days)) FROM fact_shipment WHERE transit_days >= 0 GROUP BY ALL"
+    exact = """
+        SELECT dc_id, carrier, list_sort(list(transit_days)) FROM fact_shipment WHERE transit_days >= 0 GROUP BY ALL
+    """
     expected = {(center, carrier, len(days)): days for center, carrier, days in rows_of(exact, data)}
     found = {row[:3]: row[3:] for row in tuples(transit_percentiles(spark, data))}
     assert found.keys() == expected.keys()
@@ -89,7 +91,9 @@ def carrier_means(outcome, condition, folder):
     return dict(
         rows_of(
             f"""
-            WITH past AS (SELECT carrier, {outcome} AS outcome FROM fact_shipment WHERE ship_date < '2026-01-01' AND {condition})
+            WITH past AS (
+                SELECT carrier, {outcome} AS outcome FROM fact_shipment WHERE ship_date < '2026-01-01' AND {condition}
+            )
             SELECT shipment_id, coalesce(mean, (SELECT avg(outcome) FROM past))
             FROM fact_shipment LEFT JOIN (SELECT carrier, avg(outcome) AS mean FROM past GROUP BY ALL) USING (carrier)
             WHERE ship_date >= '2026-01-01'
@@ -123,7 +127,8 @@ def test_transit_prediction_errs_less_than_the_carrier_mean(spark, sample):
 def test_every_new_shipment_gets_a_prediction(spark, data, model, highest):
     scored = model(spark, data)
     in_range = scored.where(F.col(scored.columns[-1]).between(0, highest)).select("shipment_id")
-    assert_matches_sql(in_range, over_facts("SELECT shipment_id FROM fact_shipment WHERE ship_date >= '2026-01-01'"), data)
+    new_shipments = over_facts("SELECT shipment_id FROM fact_shipment WHERE ship_date >= '2026-01-01'")
+    assert_matches_sql(in_range, new_shipments, data)
 
 
 @pytest.mark.parametrize("model", [excursion_risk, transit_days])
@@ -148,7 +153,8 @@ def test_the_demand_forecast_covers_every_product_and_beats_repeating_last_year(
     products = {product for product, month in demand if month < months[0]}
 
     forecast = tuples(product_demand_forecast(spark, data))
-    assert [row[:3] for row in forecast] == [(key, month, demand[key, month]) for key in sorted(products) for month in months]
+    actuals = [(key, month, demand[key, month]) for key in sorted(products) for month in months]
+    assert [row[:3] for row in forecast] == actuals
     assert all(0 <= row[3] < math.inf for row in forecast)
     if len(products) >= 50:
         last_year = sum(abs(actual - demand[key, month.replace(year=2025)]) for key, month, actual, _ in forecast)

@@ -1,3 +1,5 @@
+"""Typing and business rules at their boundaries. The malformed values are made up for the tests."""
+
 from datetime import UTC, date, datetime
 from decimal import ROUND_HALF_UP, Decimal
 
@@ -27,7 +29,16 @@ def assert_maps(spark, expression, schema, cases):
         (
             "date",
             {"2024-02-29": date(2024, 2, 29), "  2025-01-31 ": date(2025, 1, 31), "0001-01-01": date(1, 1, 1)},
-            ["2025-02-29", "2025-1-31", "2025", "2025-01-1T", "2025-01-31T00", "31.01.2025", "0000-01-01", "2025-01-31\n"],
+            [
+                "2025-02-29",
+                "2025-1-31",
+                "2025",
+                "2025-01-1T",
+                "2025-01-31T00",
+                "31.01.2025",
+                "0000-01-01",
+                "2025-01-31\n",
+            ],
         ),
         (
             "int",
@@ -38,7 +49,7 @@ def assert_maps(spark, expression, schema, cases):
     ],
 )
 def test_only_text_of_the_exact_shape_is_typed(spark, kind, valid, invalid):
-    assert_maps(spark, parse(F.col(A), kind), "a string", valid | dict.fromkeys([None, "", *invalid]))
+    assert_maps(spark, parse(A, kind), "a string", valid | dict.fromkeys([None, "", *invalid]))
 
 
 def test_names_lose_case_and_extra_spaces_but_keep_accents(spark):
@@ -49,7 +60,8 @@ def test_names_lose_case_and_extra_spaces_but_keep_accents(spark):
 def test_days_are_signed_and_unknown_without_an_end(spark):
     start = date(2026, 1, 1)
     ends = {date(2026, 1, 15): 14, date(2026, 1, 6): 5, start: 0, date(2025, 12, 30): -2, None: None}
-    assert_maps(spark, business.days_between(A, B), "a date, b date", {(start, end): days for end, days in ends.items()})
+    cases = {(start, end): days for end, days in ends.items()}
+    assert_maps(spark, business.days_between(A, B), "a date, b date", cases)
 
 
 def test_stock_must_be_strictly_below_its_reorder_point(spark):

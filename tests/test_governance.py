@@ -10,7 +10,8 @@ from tests.support import tuples
 def gold(spark, warehouse):
     # The investigator's name is made up for the test.
     sites = literal_rows(spark, [("T1", "Ada Example"), ("T2", None)], "site_id string, principal_investigator string")
-    events = literal_rows(spark, [("SAE", None), ("Severe", None), (None, None)], "severity string, patient_age_band string")
+    severities = [("SAE", None), ("Severe", None), (None, None)]
+    events = literal_rows(spark, severities, "severity string, patient_age_band string")
     warehouse.overwrite("dim_site", sites, "Sites.")
     warehouse.overwrite("fact_adverse_event", events, "Events.")
     return warehouse

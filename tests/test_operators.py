@@ -8,10 +8,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lotline.operators import joins
 from lotline.operators.components import component_roots
 from lotline.operators.dedup import first_per_key
 from lotline.operators.frames import literal_rows, table_totals
-from lotline.operators.joins import join_nulls_equal, lookup
+from lotline.operators.joins import join_nulls_equal, lookup, narrow_to_keys
 from lotline.operators.sequence import SLICE, slice_in_order, with_neighbours
 from lotline.operators.similarity import near_matches
 from lotline.operators.upsert import upsert
@@ -54,6 +55,16 @@ def test_null_keys_match_only_where_asked(spark):
     assert tuples(join_nulls_equal(rows, table, ["key"], "left")) == [(None, 2), ("a", 1)]
 
 
+@pytest.mark.parametrize(("limit", "kept"), [(3, 2), (2, 1000)])
+def test_history_is_narrowed_by_broadcast_only_for_a_delivery_within_the_limit(spark, monkeypatch, limit, kept):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
+    history = spark.range(1000).selectExpr("nullif(id, 0) AS key")
+    narrowed = narrow_to_keys(history, literal_rows(spark, [(None,), (7,), (7,)], "key bigint"), ["key"])
+    assert {(None,), (7,)} <= set(tuples(narrowed))
+    assert narrowed.count() == kept
+    assert "Exchange hashpartitioning" not in final_plan(narrowed)
+
+
 def test_neighbours_across_slices_equal_those_of_one_window(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.shuffle.partitions": "24"})
     rows = with_hot_key(spark, 6000).withColumn("value", F.expr("nullif(id % 7, 0)"))
@@ -88,8 +99,13 @@ def test_components_equal_those_found_by_merging_sets(spark):
 
 
 def assert_all_near_matches_are_found(spark, probes, known, **options):
-    distances = [(*probe, text[1], edit_distance(probe[1], text[1])) for probe, text in product(probes, known) if probe[0] == text[0]]
-    sides = [literal_rows(spark, [*side, (None, "a"), ("x", None)], "country string, name string") for side in (probes, known)]
+    distances = [
+        (country, probe, text, edit_distance(probe, text))
+        for (country, probe), (other_country, text) in product(probes, known)
+        if country == other_country
+    ]
+    incomplete = [(None, "a"), ("x", None)]
+    sides = [literal_rows(spark, [*side, *incomplete], "country string, name string") for side in (probes, known)]
     expected = [pair for pair in distances if pair[-1] <= 2]
     assert len(expected) > 50
     assert tuples(near_matches(*sides, "country", "name", **options)) == in_order(expected)

@@ -24,7 +24,8 @@ def test_the_standard_suite_has_25_checks():
 
 def test_one_null_key_is_unique_and_two_are_not(spark):
     tables = {"one": keys(spark, 1, 2, None), "two": keys(spark, 1, None, None)}
-    assert tuples(run_checks(spark, tables, Suite(unique=dict.fromkeys(tables, "key"))), "table_name", "passed", "detail") == [
+    results = run_checks(spark, tables, Suite(unique=dict.fromkeys(tables, "key")))
+    assert tuples(results, "table_name", "passed", "detail") == [
         ("one", True, "3 rows, 3 distinct key"),
         ("two", False, "3 rows, 2 distinct key"),
     ]
@@ -52,7 +53,8 @@ def test_a_fact_is_an_orphan_only_until_its_parent_has_landed(spark):
 def test_the_gate_logs_before_it_fails(spark, warehouse):
     suite = Suite(required={"fact_shipment": ["key"]}, unique={"fact_shipment": "key"})
     warehouse.overwrite("fact_shipment", keys(spark, 1, None), "Keys.")
-    with pytest.raises(QualityGateFailed, match=r"1 of 2 checks passed\.\s+fact_shipment completeness:key: 1 null rows"):
+    report = r"1 of 2 checks passed\.\s+fact_shipment completeness:key: 1 null rows"
+    with pytest.raises(QualityGateFailed, match=report):
         enforce_quality(warehouse, suite)
     warehouse.overwrite("fact_shipment", keys(spark, 1, 2, 3), "Keys.")
     assert enforce_quality(warehouse, suite).passed == 2

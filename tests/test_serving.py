@@ -9,8 +9,9 @@ from lotline.gold.publish import rebuild_gold
 from lotline.gold.star import FACTS, GOLD_TABLES
 from lotline.operators.frames import table_totals
 from lotline.registry.landing import land_registry
-from lotline.serving import measures, reports
+from lotline.serving import dashboard, reports
 from lotline.serving.export import export_for_viewers, export_gold
+from lotline.serving.slicers import Slicers, sliced
 from lotline.serving.views import verify_views
 from lotline.warehouse import Warehouse, scratch_schema
 from tests.support import add_csv, final_plan, tuples
@@ -69,20 +70,20 @@ def test_the_flagship_question_is_plain_sql_over_the_views(spark, gold, small, f
 @pytest.mark.parametrize(
     ("slicers", "emptied"),
     [
-        (measures.Slicers(), set()),
-        (measures.Slicers(product="false"), set(FACTS)),
-        (measures.Slicers(center="false"), {"fact_shipment", "fact_inventory_snapshot"}),
-        (measures.Slicers(site="false"), {"fact_shipment", "fact_adverse_event"}),
-        (measures.Slicers(last_day=date(1999, 1, 1)), set(FACTS) - {"fact_batch_release"}),
-        (measures.Slicers(severities=[]), {"fact_adverse_event"}),
+        (Slicers(), set()),
+        (Slicers(product="false"), set(FACTS)),
+        (Slicers(center="false"), {"fact_shipment", "fact_inventory_snapshot"}),
+        (Slicers(site="false"), {"fact_shipment", "fact_adverse_event"}),
+        (Slicers(last_day=date(1999, 1, 1)), set(FACTS) - {"fact_batch_release"}),
+        (Slicers(severities=[]), {"fact_adverse_event"}),
     ],
 )
 def test_a_slicer_reaches_only_the_facts_downstream_of_it(spark, gold, slicers, emptied):
-    star = measures.sliced(spark, gold, slicers)
+    star = sliced(spark, gold, slicers)
     counts = tuples(table_totals({fact: star[fact] for fact in FACTS}))
     assert counts == [(fact, 0 if fact in emptied else gold[fact].count()) for fact in sorted(FACTS)]
 
 
 def test_a_date_slicer_reaches_the_scan(spark, gold):
-    plan = final_plan(measures.headline(spark, gold, measures.Slicers(first_day=date(2026, 1, 1))))
+    plan = final_plan(dashboard.headline(spark, gold, Slicers(first_day=date(2026, 1, 1))))
     assert "GreaterThanOrEqual(ship_date,2026-01-01)" in plan

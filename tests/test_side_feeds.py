@@ -1,16 +1,19 @@
 """The ERP extracts and the registry responses. Malformed lines and documents are made up for the tests."""
 
+import json
+import os
 from datetime import date
 from pathlib import Path
 
 import pytest
 
+from lotline.cli import main
+from lotline.definitions import definition
 from lotline.erp import extract, legacy, master
 from lotline.feeds import BATCHES
 from lotline.registry.landing import land_documents, read_documents
 from lotline.registry.sites import misspelled_facilities
 from lotline.registry.studies import UNUSABLE_DOCUMENTS, registry_studies
-from lotline.definitions import definition
 from lotline.sources import database
 from lotline.sources.files import read_csv, read_numbered_lines
 from lotline.sources.landed import deliveries, read_landed
@@ -30,12 +33,21 @@ def erp(spark, messy):
     return connection, tuples(rows)
 
 
-@pytest.mark.parametrize(("split_by", "readers"), [("manufacture_date", 1), ("expiry_date", 7), ("batch_size_units", 3)])
+@pytest.mark.parametrize(
+    ("split_by", "readers"), [("manufacture_date", 1), ("expiry_date", 7), ("batch_size_units", 3)]
+)
 def test_the_extract_does_not_depend_on_how_readers_share_it(spark, erp, split_by, readers):
     connection, expected = erp
     assert tuples(extract.extract_batch_master(spark, connection, "batches", split_by, readers)) == expected
 
 
+def test_the_command_line_copies_the_database_table_to_csv(spark, erp, messy, folder):
+    settings = Path(folder, "connection.json")
+    settings.write_text(json.dumps({"url": erp[0].url, "fetchsize": "7"}))
+    assert main(["copy-erp", "--connection", str(settings), "--table", "batches", "--landing-root", folder]) == 0
+    assert_matches_sql(extract.read_landed_batch_master(spark, folder), definition("batch_master_copy"), messy)
+
+
 def test_an_empty_table_is_extracted_too(spark, erp):
     assert extract.extract_batch_master(spark, erp[0], "no_batches").isEmpty()
 
@@ -102,6 +114,24 @@ def test_landing_a_date_again_replaces_only_that_date(spark, folder):
     assert tuples(read_documents(spark, folder)) == [(date(2026, 1, 1), "first"), *[(date(2026, 1, 2), "second")] * 2]
 
 
+def test_a_busy_day_of_copies_is_written_by_several_tasks(spark, folder):
+    day = "IF(id % 3 = 0, 0, id % 20)"
+    responses = spark.range(9000, numPartitions=8).selectExpr("'{}' AS doc", f"timestamp({day} * 86400) AS landed_ts")
+    land_documents(responses, folder)
+    documents = read_documents(spark, folder)
+    assert documents.count() == 9000
+    assert sum("1970-01-01" in file for file in documents.inputFiles()) >= 3
+
+
+def test_saved_responses_land_as_one_line_under_the_day_they_were_saved(spark, folder):
+    saved = Path(folder, "downloads", "page.json")
+    saved.parent.mkdir()
+    saved.write_text('{\n"studies": []}')
+    os.utime(saved, (0, instant(3.5).timestamp()))
+    assert main(["land-registry", "--downloads", str(saved.parent), "--landing-root", folder]) == 0
+    assert tuples(read_documents(spark, folder)) == [(date(2026, 1, 4), '{ "studies": []}')]
+
+
 def test_unusable_responses_are_set_aside(spark, warehouse, folder):
     whole = '{"studies": [{"studyId": "R1"}]}'
     documents = [whole, '{"studies": []}', whole[:-1], f"{whole}]", None, '{"studies": "none"}']

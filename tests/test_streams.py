@@ -42,7 +42,8 @@ def test_deliveries_with_a_crash_and_new_catalogs_give_the_result_of_one(spark,
     for delivery in range(DELIVERIES):
         for feed in feeds:
             lines = lines_in_order(messy, feed)
-            add_lines(folder, feed.name, lines[len(lines) * delivery // DELIVERIES : len(lines) * (delivery + 1) // DELIVERIES])
+            start, end = (len(lines) * cut // DELIVERIES for cut in (delivery, delivery + 1))
+            add_lines(folder, feed.name, lines[start:end])
         result = job(spark, folder, Warehouse.open(spark, scratch_schema(), warehouse.root))
         if delivery == 1:
             forget_last_commit(warehouse, last_stream)
@@ -55,8 +56,10 @@ def test_a_dropped_first_arrival_is_quarantined_and_still_hides_its_key(spark, w
     silver.silver_shipments(spark, folder, warehouse)
     add_lines(folder, SHIPMENTS.name, [shipment("S1", "99"), shipment("S2"), shipment(""), shipment("S3")], day=900)
 
-    assert tuples(silver.silver_shipments(spark, folder, warehouse), "shipment_id", "quantity_units") == [("S1", 5), ("S3", 5)]
-    assert tuples(warehouse[silver.quarantine_table(SHIPMENTS)], "shipment_id", "_raw.quantity_units", "_failed_rules") == [
+    kept = silver.silver_shipments(spark, folder, warehouse)
+    dropped = warehouse[silver.quarantine_table(SHIPMENTS)]
+    assert tuples(kept, "shipment_id", "quantity_units") == [("S1", 5), ("S3", 5)]
+    assert tuples(dropped, "shipment_id", "_raw.quantity_units", "_failed_rules") == [
         (None, "5", "received_after_shipped,valid_ids"),
         ("S2", "40 units", "positive_quantity,received_after_shipped"),
     ]
@@ -77,7 +80,8 @@ def test_a_run_without_new_files_writes_nothing(spark, warehouse, folder):
 def test_events_more_than_thirty_days_late_are_set_aside(spark, warehouse, folder):
     add_lines(folder, BATCHES.name, [{"batch_id": "B1", "product_id": "P1", "qc_status": "Released"}])
     reported = {"E1": "2026-01-05", "E2": "2026-01-05", "E3": "2026-01-26", "late": "2026-01-04", "undated": None}
-    events = [{"event_id": key, "batch_id": "B1", "severity": "SAE", "report_date": day} for key, day in reported.items()]
+    serious = {"batch_id": "B1", "severity": "SAE"}
+    events = [{"event_id": key, "report_date": day, **serious} for key, day in reported.items()]
     add_lines(folder, EVENTS.name, events, day=34)
 
     windows = monitors.sae_window_alerts(spark, folder, warehouse)
