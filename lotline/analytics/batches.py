@@ -41,8 +41,15 @@ def recall_trace(spark: SparkSession, source: Source) -> DataFrame:
     )
     traced = deliveries.join(by_site, ["batch_id", "site_id"], "left").fillna(0)
     return traced.select(
-        *("batch_id", "site_id", "product_id", "qc_status", "batch_sae_total", "site_sae_total"),
-        *("shipments_total", "units_total", "last_ship_date"),
+        "batch_id",
+        "site_id",
+        "product_id",
+        "qc_status",
+        "batch_sae_total",
+        "site_sae_total",
+        "shipments_total",
+        "units_total",
+        "last_ship_date",
     )
 
 

@@ -6,27 +6,35 @@ from pyspark.sql import functions as F
 from lotline.gold.summaries import with_product
 from lotline.plans.tables import Source, open_tables
 
-_REACH = {"approx_sites": "site_id", "approx_centers": "dc_id", "approx_batches": "batch_id"}
-
 
 def product_reach(spark: SparkSession, source: Source, precision: int = 13) -> DataFrame:
     """Estimated distinct sites, centers and batches behind each product's shipments, by year and over all time.
 
-    The yearly HyperLogLog sketches are merged for the all-time figures, so shipments are read once. With
-    ``2 ** precision`` registers the default's standard error is about 1%.
+    Shipments are folded into HyperLogLog sketches per batch and year before they meet their product, so the
+    largest batch brings one row a year to the join. With ``2 ** precision`` registers the default's standard
+    error is about 1%.
     """
     tables = open_tables(spark, source)
-    yearly = (
-        with_product(tables["fact_shipment"], tables["fact_batch_release"])
-        .groupBy("product_id", F.year("ship_date").alias("year"))
-        .agg(F.count("*").alias("shipments"), *(F.hll_sketch_agg(key, precision).alias(key) for key in _REACH.values()))
+    per_batch = (
+        tables["fact_shipment"]
+        .groupBy("batch_id", F.year("ship_date").alias("year"))
+        .agg(
+            F.count("*").alias("shipments"),
+            F.hll_sketch_agg("site_id", precision).alias("sites"),
+            F.hll_sketch_agg("dc_id", precision).alias("centers"),
+        )
     )
     levels = F.expr("stack(2, 'year', year, 'all', NULL) AS (level, ship_year)")
-    estimates = [F.hll_sketch_estimate(F.hll_union_agg(key)).alias(name) for name, key in _REACH.items()]
     return (
-        yearly.select("*", levels)
+        with_product(per_batch, tables["fact_batch_release"])
+        .select("*", levels)
         .groupBy("level", "product_id", "ship_year")
-        .agg(F.sum("shipments").alias("shipments_total"), *estimates)
+        .agg(
+            F.sum("shipments").alias("shipments_total"),
+            F.hll_sketch_estimate(F.hll_union_agg("sites")).alias("approx_sites"),
+            F.hll_sketch_estimate(F.hll_union_agg("centers")).alias("approx_centers"),
+            F.hll_sketch_estimate(F.hll_sketch_agg("batch_id", precision)).alias("approx_batches"),
+        )
     )
 
 

@@ -14,6 +14,8 @@ from lotline.plans.tables import Source, open_tables
 
 POSITION = ["dc_id", "product_id"]
 
+_PACE_DAYS = 90
+
 
 def dated_snapshots(tables: Tables) -> DataFrame:
     """The snapshots whose day, center and product are all known."""
@@ -49,9 +51,11 @@ def shortage_episodes(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def days_of_cover(spark: SparkSession, source: Source) -> DataFrame:
-    """How long each position's latest stock lasts at the pace it was shipped in the 90 days up to that count."""
+    """How long each position's latest stock lasts at the pace it was shipped in the 90 days up to that count.
+
+    Shipments too old for any position are left out before the joins; over the years that is most of them.
+    """
     tables = open_tables(spark, source)
-    period = 90
     latest = (
         dated_snapshots(tables)
         .groupBy(*POSITION)
@@ -60,13 +64,20 @@ def days_of_cover(spark: SparkSession, source: Source) -> DataFrame:
             F.max_by("on_hand_qty", "snapshot_date").alias("on_hand_qty"),
         )
     )
+    too_old = latest.agg(F.date_sub(F.min("snapshot_date"), _PACE_DAYS)).scalar()
+    per_batch = (
+        tables["fact_shipment"]
+        .where(F.col("ship_date") > too_old)
+        .groupBy("batch_id", "dc_id", "ship_date")
+        .agg(F.sum("quantity_units").alias("units"))
+    )
     daily = (
-        with_product(tables["fact_shipment"], tables["fact_batch_release"], "inner")
+        with_product(per_batch, tables["fact_batch_release"], "inner")
         .groupBy(*POSITION, "ship_date")
-        .agg(F.sum("quantity_units").alias("units"))
+        .agg(F.sum("units").alias("units"))
     )
-    shipped = total(F.when(F.datediff("snapshot_date", "ship_date").between(0, period - 1), F.col("units")))
-    cover = F.try_divide(F.col("on_hand_qty").cast("bigint") * period, shipped)
+    shipped = total(F.when(F.datediff("snapshot_date", "ship_date").between(0, _PACE_DAYS - 1), F.col("units")))
+    cover = F.try_divide(F.col("on_hand_qty").cast("bigint") * _PACE_DAYS, shipped)
     return (
         latest.join(daily, POSITION, "left")
         .groupBy(*latest.columns)

@@ -89,7 +89,11 @@ def reporting_ratios(spark: SparkSession, source: Source) -> DataFrame:
     variance = (1 / pair - 1 / product) + (1 / type_elsewhere - 1 / all_elsewhere)
     lower = ratio * F.exp(-_NORMAL_QUANTILE_95 * F.sqrt(variance))
     return lookup(lookup(pairs, per_product, "product_id"), per_type, "event_type").select(
-        *("product_id", "event_type", "pair_events", "product_events", "type_events"),
+        "product_id",
+        "event_type",
+        "pair_events",
+        "product_events",
+        "type_events",
         F.when(type_elsewhere > 0, ratio).alias("prr"),
         F.when(type_elsewhere > 0, lower).alias("prr_lower"),
     )

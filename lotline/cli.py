@@ -20,6 +20,7 @@ from lotline.registry.landing import land_documents, read_downloads
 from lotline.serving.export import export_for_viewers, export_gold
 from lotline.serving.measures import MEASURES, measure
 from lotline.serving.slicers import Slicers
+from lotline.serving.views import publish_views
 from lotline.session import build_session
 from lotline.sources.database import Connection
 from lotline.streaming import monitors
@@ -107,6 +108,12 @@ def _measure(spark: SparkSession, options: Options) -> None:
     _deliver(measure(spark, _warehouse(spark, options), options.name, options.by, slicers), options)
 
 
+def _sql(spark: SparkSession, options: Options) -> None:
+    """Answer a SQL statement over the serving views."""
+    publish_views(spark, options.landing_root, options.export_root)
+    _deliver(spark.sql(options.statement), options)
+
+
 def _copy_erp(spark: SparkSession, options: Options) -> None:
     """Copy the batch master from the ERP database to the landing area as CSV."""
     settings = json.loads(options.connection.read_text(encoding="utf-8"))
@@ -177,6 +184,10 @@ def _parser() -> argparse.ArgumentParser:
         own.add_argument(day, type=date.fromisoformat, metavar="YYYY-MM-DD")
     own.add_argument("--severities", nargs="+", metavar="SEVERITY")
 
+    own = command("sql", _sql, landing, result)
+    own.add_argument("statement")
+    own.add_argument("--export-root", required=True, help="folder with the copies of gold")
+
     own = command("copy-erp", _copy_erp, landing)
     own.add_argument("--connection", type=Path, required=True, help="JSON file with url and other JDBC options")
     own.add_argument("--table", required=True, help="table or view of the batch master")

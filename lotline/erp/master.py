@@ -45,14 +45,14 @@ def merge_extract(warehouse: Warehouse, extract: DataFrame) -> None:
     stays in the partition of the quarter it was first seen in. As changes mostly concern recent batches, a
     daily load leaves the older partitions alone, and a repeated load writes nothing.
     """
-    audit = "first_landed_ts timestamp, last_landed_ts timestamp, _source_file string, _line_no bigint, _cohort date"
+    audit = "first_landed_ts timestamp, last_landed_ts timestamp, _source_file string, _line_no bigint, cohort date"
     columns = StructType.fromDDL(f"{ddl(BATCHES.columns)}, {audit}")
-    warehouse.declare(BATCH_MASTER, columns, "The latest version of each batch in the ERP.", partition_by=["_cohort"])
+    warehouse.declare(BATCH_MASTER, columns, "The latest version of each batch in the ERP.", partition_by=["cohort"])
 
     version = F.struct(*_LAST_ARRIVAL.values(), *_VALUES)
     incoming = latest_versions(extract).select("batch_id", version.alias("incoming"), "first_landed_ts")
     stored = narrow_to_keys(warehouse[BATCH_MASTER], extract, BATCHES.key).select(
-        "batch_id", version.alias("stored"), F.col("first_landed_ts").alias("stored_first"), "_cohort"
+        "batch_id", version.alias("stored"), F.col("first_landed_ts").alias("stored_first"), "cohort"
     )
     changes = (
         incoming.join(stored, "batch_id", "left")
@@ -61,11 +61,11 @@ def merge_extract(warehouse: Warehouse, extract: DataFrame) -> None:
             "batch_id",
             F.greatest("incoming", "stored").alias("current"),
             F.least("first_landed_ts", "stored_first").alias("first_landed_ts"),
-            F.coalesce("_cohort", F.trunc(utc_date("first_landed_ts"), "quarter")).alias("_cohort"),
+            F.coalesce("cohort", F.trunc(utc_date("first_landed_ts"), "quarter")).alias("cohort"),
         )
-        .select("batch_id", "current.*", "first_landed_ts", "_cohort")
+        .select("batch_id", "current.*", "first_landed_ts", "cohort")
     )
-    upsert(warehouse, BATCH_MASTER, changes, ["batch_id"], "_cohort")
+    upsert(warehouse, BATCH_MASTER, changes, ["batch_id"], "cohort")
 
 
 def current_batch_master(

@@ -1,7 +1,8 @@
 """Stock counts that do not fit a position's own pattern.
 
 Stock follows a sawtooth: it falls a little every day and jumps when a delivery comes. Each position's usual
-daily fall and its spread are learned from quantiles of its own steps, which the anomalies barely move.
+daily fall, its spread and the usual delivery are learned from quantiles of its own steps, which the anomalies
+barely move. A position has one row a day at most, which bounds the windows.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -10,56 +11,85 @@ from pyspark.sql import functions as F
 from lotline.analytics.inventory import POSITION, dated_snapshots, day_by_day
 from lotline.plans.tables import Source, open_tables
 
+# A rise of less than this share of the usual delivery is not taken for one.
+_SMALLEST_DELIVERY = 0.25
 
-def stock_anomalies(spark: SparkSession, source: Source, threshold: float = 6.0, min_steps: int = 14) -> DataFrame:
-    """One row per suspicious snapshot, with the ``expected_qty`` and a ``score`` in spreads of the daily fall.
+
+def score_snapshots(spark: SparkSession, source: Source, threshold: float = 6.0, min_steps: int = 14) -> DataFrame:
+    """Every snapshot with its ``expected_qty``, a ``score`` in spreads of the daily fall, and any ``anomaly``.
 
     A ``miscount`` is far from the count before it, while the count after it is back on the line. An
-    ``unexplained_loss`` is a fall far beyond the usual that stays. A rise that stays is a delivery and is not
-    flagged. Positions with fewer than ``min_steps`` falls or level steps have no pattern yet and are not judged.
+    ``unexplained_loss`` is a fall far beyond the usual that stays. An ``unexplained_gain`` is a rise too small
+    to be a delivery. A position's first snapshot has no score, and neither has any of a position with fewer
+    than ``min_steps`` falls or level steps.
     """
-    quantity, usual, spread = F.col("on_hand_qty"), F.col("usual_daily_use"), F.col("spread")
-    steps = dated_snapshots(open_tables(spark, source)).withColumns(
+    snapshots = _with_pattern(_with_steps(dated_snapshots(open_tables(spark, source))), min_steps)
+    quantity, days_before = F.col("on_hand_qty"), F.col("days_before")
+    surprise = _surprise(quantity, days_before)
+    next_surprise = _surprise(F.col("after"), days_before + F.col("days_after"))
+    returns = F.abs(next_surprise) < F.least(F.abs(surprise) / 3, F.lit(threshold))
+    scored = snapshots.withColumns(
         {
-            "before": F.lag(quantity).over(day_by_day()),
-            "after": F.lead(quantity).over(day_by_day()),
-            "days_before": F.datediff("snapshot_date", F.lag("snapshot_date").over(day_by_day())),
-            "days_after": F.datediff(F.lead("snapshot_date").over(day_by_day()), "snapshot_date"),
+            "expected_qty": _expected(days_before),
+            "surprise": surprise,
+            "is_miscount": F.coalesce((F.abs(surprise) > threshold) & returns, F.lit(False)),
         }
     )
-    before, after, days_before, days_after = map(F.col, ("before", "after", "days_before", "days_after"))
-
-    daily_use = F.when((quantity <= before) & (quantity > 0), (before - quantity) / days_before)
-    position = Window.partitionBy(*POSITION)
-    learned = steps.withColumns(
-        {"quantiles": F.percentile(daily_use, [0.5, 0.9]).over(position), "steps": F.count(daily_use).over(position)}
+    scored = scored.withColumn("undoes_miscount", F.lag("is_miscount", default=False).over(day_by_day()))
+    rises = (quantity > F.col("before")) & ~F.col("is_miscount") & ~F.col("undoes_miscount")
+    gain = F.when(rises, quantity - F.col("expected_qty"))
+    usual_delivery = F.percentile(gain, 0.5).over(Window.partitionBy(*POSITION))
+    anomaly = (
+        F.when(F.col("undoes_miscount"), None)
+        .when(F.col("is_miscount"), "miscount")
+        .when(F.col("surprise") < -threshold, "unexplained_loss")
+        .when(gain < _SMALLEST_DELIVERY * usual_delivery, "unexplained_gain")
     )
-    median, upper = F.col("quantiles")[0], F.col("quantiles")[1]
-    patterns = learned.where(F.col("steps") >= min_steps).withColumns(
-        {"usual_daily_use": median, "spread": F.greatest(upper - median, median / 4, F.lit(1.0))}
+    return scored.withColumn("anomaly", anomaly).select(
+        *POSITION,
+        "snapshot_date",
+        "on_hand_qty",
+        "expected_qty",
+        "usual_daily_use",
+        F.abs("surprise").alias("score"),
+        F.col("anomaly").isNotNull().alias("is_anomaly"),
+        "anomaly",
     )
 
-    def expected(days: Column) -> Column:
-        return F.when(before.isNotNull(), F.greatest(before - usual * days, F.lit(0.0)))
 
-    def surprise(count: Column, days: Column) -> Column:
-        return (count - expected(days)) / (spread * F.sqrt(days))
+def stock_anomalies(spark: SparkSession, source: Source) -> DataFrame:
+    """Only the flagged snapshots, as a list of positions to count again."""
+    return score_snapshots(spark, source).where("is_anomaly").drop("is_anomaly")
 
-    score, next_score = surprise(quantity, days_before), surprise(after, days_before + days_after)
-    returns = F.abs(next_score) < F.least(F.abs(score) / 3, F.lit(threshold))
-    scored = patterns.withColumns(
+
+def _with_steps(snapshots: DataFrame) -> DataFrame:
+    in_order = day_by_day()
+    return snapshots.withColumns(
         {
-            "expected_qty": expected(days_before),
-            "score": score,
-            "is_miscount": F.coalesce((F.abs(score) > threshold) & returns, F.lit(False)),
+            "before": F.lag("on_hand_qty").over(in_order),
+            "after": F.lead("on_hand_qty").over(in_order),
+            "days_before": F.datediff("snapshot_date", F.lag("snapshot_date").over(in_order)),
+            "days_after": F.datediff(F.lead("snapshot_date").over(in_order), "snapshot_date"),
         }
     )
-    # The step after a miscount only undoes it.
-    judged = scored.withColumn("corrects", F.lag("is_miscount", default=False).over(day_by_day()))
-    kind = F.when(F.col("is_miscount"), "miscount").when(F.col("score") < -threshold, "unexplained_loss")
-    return judged.where(~F.col("corrects") & kind.isNotNull()).select(
-        *POSITION,
-        *("snapshot_date", "on_hand_qty", "expected_qty", "usual_daily_use"),
-        F.abs("score").alias("score"),
-        kind.alias("anomaly"),
-    )
+
+
+def _with_pattern(steps: DataFrame, min_steps: int) -> DataFrame:
+    """A fall that ends at zero was cut short by the empty shelf, and says nothing about the usual use."""
+    quantity, position = F.col("on_hand_qty"), Window.partitionBy(*POSITION)
+    fall = F.col("before") - quantity
+    daily_use = F.when((fall >= 0) & (quantity > 0), fall / F.col("days_before"))
+    has_pattern = F.count(daily_use).over(position) >= min_steps
+    learned = steps.withColumn("quantiles", F.when(has_pattern, F.percentile(daily_use, [0.5, 0.9]).over(position)))
+    median, upper = F.col("quantiles")[0], F.col("quantiles")[1]
+    spread = F.greatest(upper - median, median / 4, F.lit(1.0))
+    return learned.withColumns({"usual_daily_use": median, "spread": spread})
+
+
+def _expected(days: Column) -> Column:
+    left = F.col("before") - F.col("usual_daily_use") * days
+    return F.when(left < 0, 0.0).otherwise(left)
+
+
+def _surprise(count: Column, days: Column) -> Column:
+    return (count - _expected(days)) / (F.col("spread") * F.sqrt(days))

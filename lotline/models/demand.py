@@ -29,10 +29,12 @@ def product_demand_forecast(
         raise ValueError("A forecast starts on the first of a month and covers one to twelve months.")
     tables = open_tables(spark, source)
     offset = month_number("ship_date") - (first_month.year * _YEAR + first_month.month)
+    shipments = tables["fact_shipment"]
+    per_batch = shipments.groupBy("batch_id", offset.alias("offset")).agg(F.sum("quantity_units").alias("units"))
     demand = materialize(
-        with_product(tables["fact_shipment"], tables["fact_batch_release"], "inner")
-        .groupBy("product_id", offset.alias("offset"))
-        .agg(F.sum("quantity_units").alias("units"))
+        with_product(per_batch, tables["fact_batch_release"], "inner")
+        .groupBy("product_id", "offset")
+        .agg(F.sum("units").alias("units"))
         .dropna()
     )
     recent = demand.where(F.col("offset").between(-_YEAR - _GROWTH_MONTHS, -1))

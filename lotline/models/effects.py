@@ -6,7 +6,10 @@ each center's follows in closed form; substituting that leaves one linear equati
 """
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.functions import array_to_vector
+from pyspark.mllib.linalg.distributed import RowMatrix
+from pyspark.mllib.util import MLUtils
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.operators.frames import literal_rows, stack
@@ -42,7 +45,7 @@ def transit_delay_attribution(
     solve = _solve_directly if carriers <= direct_limit else _solve_iteratively
     fitted = lookup(cells, solve(equations, linked), "carrier")
 
-    def report(factor: str, member: str, effect) -> DataFrame:
+    def report(factor: str, member: str, effect: Column) -> DataFrame:
         return fitted.groupBy(F.lit(factor).alias("factor"), F.col(member).alias("member")).agg(
             F.sum("shipments").alias("shipments_total"),
             (F.sum("days") / F.sum("shipments")).alias("raw_transit_days"),
@@ -54,16 +57,21 @@ def transit_delay_attribution(
 
 
 def _solve_directly(equations: DataFrame, linked: DataFrame) -> DataFrame:
-    """Two carriers' equations are coupled through the centers that use both. The matrix has a checked size."""
-    others = linked.select("dc_id", F.col("carrier").alias("other"), F.col("shipments").alias("other_shipments"))
-    coupling = F.sum(F.col("shipments") / F.col("center_weight") * F.col("other_shipments"))
+    """Carriers' equations are coupled through the centers they share: by the Gram matrix of one vector per center.
+
+    The vectors and the matrix are as wide as the checked number of carriers.
+    """
     carriers = equations.collect()
-    index = {row.carrier: position for position, row in enumerate(carriers)}
-    matrix = np.diag([row.weight for row in carriers])
-    for carrier, other, strength in linked.join(others, "dc_id").groupBy("carrier", "other").agg(coupling).collect():
-        matrix[index[carrier], index[other]] -= strength
-    effects = np.linalg.solve(matrix, [row.target for row in carriers])
-    return literal_rows(linked.sparkSession, zip(index, effects.tolist(), strict=True), "carrier string, effect double")
+    names, effects = [row.carrier for row in carriers], []
+    if carriers:
+        entry = F.struct("carrier", F.col("shipments") / F.sqrt("center_weight"))
+        centers = linked.groupBy("dc_id").agg(F.map_from_entries(F.collect_list(entry)).alias("usage"))
+        usage = F.transform(F.lit(names), lambda name: F.coalesce(F.try_element_at("usage", name), F.lit(0.0)))
+        vectors = MLUtils.convertVectorColumnsFromML(centers.select(array_to_vector(usage).alias("usage")))
+        coupling = RowMatrix(vectors, numCols=len(names)).computeGramianMatrix().toArray()
+        matrix = np.diag([row.weight for row in carriers]) - coupling
+        effects = np.linalg.solve(matrix, [row.target for row in carriers]).tolist()
+    return literal_rows(linked.sparkSession, zip(names, effects, strict=True), "carrier string, effect double")
 
 
 def _solve_iteratively(equations: DataFrame, linked: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from lotline.functions.parsing import normalized_name
 from lotline.operators.joins import lookup
 from lotline.operators.similarity import near_matches
 from lotline.plans.tables import DerivedTables
-from lotline.registry.studies import current_studies, study_entries
+from lotline.registry.studies import study_locations
 from lotline.sources.landed import read_landed
 
 _PLACE = ["name", "country"]
@@ -15,12 +15,8 @@ _PLACE = ["name", "country"]
 
 def study_places(responses: DataFrame) -> DataFrame:
     """One row per study and distinct place, as a normalized ``name`` and ``country``, in its current record."""
-    studies = current_studies(study_entries(responses), "status", "last_update", "locations")
-    places = F.transform(
-        "locations",
-        lambda at: F.struct(normalized_name(at.facility).alias("name"), normalized_name(at.country).alias("country")),
-    )
-    return studies.select("status", "last_update", F.inline(F.array_distinct(places))).dropna(subset=_PLACE)
+    place = {"name": normalized_name(F.col("facility")), "country": normalized_name(F.col("country"))}
+    return study_locations(responses).withColumns(place).drop("facility").distinct()
 
 
 def site_places(sites: DataFrame) -> DataFrame:

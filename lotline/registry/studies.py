@@ -25,7 +25,6 @@ def study_entries(responses: DataFrame) -> DataFrame:
     parsed = responses.withColumn("studies", F.explode(F.array(_studies(F.col("doc")))))
     usable = F.col("studies").isNotNull()
     entry = F.col("entry")
-    locations = F.try_variant_get(entry, "$.locations", "array<variant>")
     elements = parsed.select(
         *ARRIVAL,
         usable.alias("is_usable"),
@@ -38,8 +37,7 @@ def study_entries(responses: DataFrame) -> DataFrame:
         "status": _text(entry, "status"),
         "last_update": _text(entry, "lastUpdate"),
         "enrollment": _member(entry, "enrollment", "BIGINT", "int"),
-        "location_count": F.coalesce(F.array_size(locations), F.lit(0)),
-        "locations": F.transform(locations, _location),
+        "locations": F.try_variant_get(entry, "$.locations", "array<variant>"),
     }
     return elements.withColumns(members).withColumn("last_update", parse("last_update", "date")).drop("entry")
 
@@ -58,9 +56,19 @@ def current_studies(entries: DataFrame, *members: str) -> DataFrame:
     )
 
 
+def study_locations(responses: DataFrame) -> DataFrame:
+    """One row per location in each study's current record, with its ``facility`` and ``country``."""
+    studies = current_studies(study_entries(responses), "status", "last_update", "locations")
+    located = studies.select("study_id", "status", "last_update", F.explode("locations").alias("location"))
+    members = {name: _text(F.col("location"), name) for name in ("facility", "country")}
+    return located.withColumns(members).drop("location")
+
+
 def registry_studies(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The current record of every study. Unusable responses go to a table with their file and line number."""
-    entries = materialize(study_entries(read_landed(spark, folder, "clinical_registry")).drop("locations"))
+    parsed = study_entries(read_landed(spark, folder, "clinical_registry"))
+    counted = parsed.withColumn("location_count", F.coalesce(F.array_size("locations"), F.lit(0)))
+    entries = materialize(counted.drop("locations"))
     unusable = entries.where("NOT is_usable").select(*ARRIVAL, "doc")
     comment = "Registry responses that hold no list of studies."
     (warehouse or Warehouse.scratch(spark)).overwrite(UNUSABLE_DOCUMENTS, unusable, comment)
@@ -91,7 +99,3 @@ def _member(parent: Column, name: str, json_type: str, kind: str) -> Column:
 
 def _text(parent: Column, name: str) -> Column:
     return _member(parent, name, "STRING", "string")
-
-
-def _location(location: Column) -> Column:
-    return F.struct(_text(location, "facility").alias("facility"), _text(location, "country").alias("country"))

@@ -7,8 +7,8 @@ from lotline.gold.star import DIMENSIONS, FACTS, GOLD_TABLES, SUMMARIES
 from lotline.governance.policies import REDACTED, RESTRICTIONS, Mask, RowFilter, ViewerTables
 from lotline.operators.frames import column_counts, table_totals
 from lotline.plans.tables import Source, open_tables
-from lotline.session import concurrently, make_folder, scratch_folder
-from lotline.warehouse import Warehouse, scratch_schema
+from lotline.session import concurrently, make_folder
+from lotline.warehouse import Warehouse
 
 
 def export_gold(spark: SparkSession, source: Source, export_root: str, export_schema: str) -> Warehouse | None:
@@ -17,7 +17,9 @@ def export_gold(spark: SparkSession, source: Source, export_root: str, export_sc
     An earlier export's rows and columns are replaced. The copies are not masked or filtered. With an empty
     ``export_root`` nothing is done and None is returned.
     """
-    return _export(spark, source, export_root, export_schema, restricted=False)
+    if not export_root:
+        return None
+    return _copy_gold(source, _open_export(spark, source, export_root, export_schema), for_viewers=False)
 
 
 def export_for_viewers(spark: SparkSession, source: Source, export_root: str, export_schema: str) -> Warehouse | None:
@@ -25,31 +27,28 @@ def export_for_viewers(spark: SparkSession, source: Source, export_root: str, ex
 
     Whoever reads exported files bypasses the governed views, so the files themselves are restricted.
     """
-    export = _export(spark, source, export_root, export_schema, restricted=True)
-    if export is not None:
-        for table in GOLD_TABLES:
-            view = export.name(f"serving_{table}")
-            spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {export.name(table)}")
-    return export
+    if not export_root:
+        return None
+    return _copy_gold(source, _open_export(spark, source, export_root, export_schema), for_viewers=True)
 
 
-def export_report(
-    spark: SparkSession, source: Source, export_root: str | None = None, export_schema: str | None = None
-) -> DataFrame:
-    """Export gold, to scratch space by default, and count each registered table's rows, columns and nulls."""
-    export = export_gold(spark, source, export_root or scratch_folder(spark), export_schema or scratch_schema())
+def control_totals(export: Warehouse) -> DataFrame:
+    """The rows, columns and nulls of each exported table, read through its registered name."""
     copies = {table: export[table] for table in GOLD_TABLES}
     totals = table_totals(copies, null_cells=_null_cells).join(column_counts(copies), "table_name")
     return totals.select("table_name", "row_count", "column_count", "null_cells")
 
 
-def viewer_export_report(
-    spark: SparkSession, source: Source, export_root: str | None = None, export_schema: str | None = None
-) -> DataFrame:
-    """Export gold for non-admins, to scratch space by default, and count what was withheld and masked."""
-    tables = open_tables(spark, source)
-    export = export_for_viewers(spark, tables, export_root or scratch_folder(spark), export_schema or scratch_schema())
+def export_report(spark: SparkSession, source: Source) -> DataFrame:
+    """Export gold to scratch space and return the control totals of the copies."""
+    return control_totals(_copy_gold(source, Warehouse.scratch(spark), for_viewers=False))
+
+
+def viewer_export_report(spark: SparkSession, source: Source) -> DataFrame:
+    """Export gold for non-admins to scratch space, and count what was withheld and masked."""
+    export = _copy_gold(source, Warehouse.scratch(spark), for_viewers=True)
     exported = table_totals({table: export[table] for table in GOLD_TABLES}, masked_values=_masked_cells)
+    tables = open_tables(spark, source)
     filtered = {rule.table: tables[rule.table] for rule in RESTRICTIONS if isinstance(rule, RowFilter)}
     complete = table_totals(filtered).withColumnRenamed("row_count", "all_rows")
     withheld = F.coalesce("all_rows", "row_count") - F.col("row_count")
@@ -58,37 +57,37 @@ def viewer_export_report(
     )
 
 
-def _export(
-    spark: SparkSession, source: Source, export_root: str, export_schema: str, restricted: bool
-) -> Warehouse | None:
-    if not export_root:
-        return None
+def _open_export(spark: SparkSession, source: Source, export_root: str, export_schema: str) -> Warehouse:
     if isinstance(source, Warehouse):
-        _refuse_own_tables(spark, source, export_root, export_schema)
-    tables, export = open_tables(spark, source), Warehouse.open(spark, export_schema, export_root)
-    shown = ViewerTables(tables) if restricted else tables
+        catalog = spark.catalog
+        same_schema = catalog.databaseExists(export_schema) and (
+            catalog.getDatabase(export_schema).locationUri == catalog.getDatabase(source.schema).locationUri
+        )
+        if same_schema or make_folder(spark, export_root) == make_folder(spark, source.root):
+            raise ValueError("The export needs a root and a schema of its own, or it would replace the gold tables.")
+    return Warehouse.open(spark, export_schema, export_root)
+
+
+def _copy_gold(source: Source, export: Warehouse, for_viewers: bool) -> Warehouse:
+    spark = export.spark
+    tables = open_tables(spark, source)
+    shown = ViewerTables(tables) if for_viewers else tables
 
     def copy(table: str) -> None:
         export.overwrite(table, shown[table], GOLD_TABLES[table].comment)
+        if for_viewers:
+            view = export.name(f"serving_{table}")
+            spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {export.name(table)}")
 
     concurrently(spark, copy, [*FACTS, *DIMENSIONS])
     if isinstance(source, str):
         # The summaries are still to be computed. Reading the whole copies spares them cleaning the feeds again.
-        partial = {rule.table for rule in RESTRICTIONS} if restricted else set()
-        tables.update({fact: export[fact] for fact in FACTS.keys() - partial})
+        restricted = {rule.table for rule in RESTRICTIONS} if for_viewers else set()
+        tables.update({fact: export[fact] for fact in FACTS.keys() - restricted})
     concurrently(spark, copy, SUMMARIES)
     return export
 
 
-def _refuse_own_tables(spark: SparkSession, origin: Warehouse, export_root: str, export_schema: str) -> None:
-    catalog = spark.catalog
-    same_schema = catalog.databaseExists(export_schema) and (
-        catalog.getDatabase(export_schema).locationUri == catalog.getDatabase(origin.schema).locationUri
-    )
-    if same_schema or make_folder(spark, export_root) == make_folder(spark, origin.root):
-        raise ValueError("The export needs a root and a schema of its own, or it would replace the gold tables.")
-
-
 def _null_cells(rows: DataFrame) -> Column:
     return F.expr(" + ".join(f"int(`{column}` IS NULL)" for column in rows.columns))
 

@@ -117,7 +117,13 @@ def reorder_alerts(spark: SparkSession, source: Source) -> DataFrame:
     alerts = lookup(alerts, tables["dim_distribution_center"].select("dc_id", "dc_name"), "dc_id")
     alerts = lookup(alerts, tables["dim_product"].select("product_id", "product_name"), "product_id")
     return alerts.select(
-        *("dc_id", "product_id", "snapshot_date", "dc_name", "product_name", "on_hand_qty", "reorder_point"),
+        "dc_id",
+        "product_id",
+        "snapshot_date",
+        "dc_name",
+        "product_name",
+        "on_hand_qty",
+        "reorder_point",
         (F.col("reorder_point") - F.col("on_hand_qty")).alias("shortfall_units"),
     )
 
@@ -128,7 +134,12 @@ def rejected_batches(spark: SparkSession, source: Source) -> DataFrame:
     rejected = tables["fact_batch_release"].where("is_rejected").withColumn("mfg_month", month_of("manufacture_date"))
     rows = join_nulls_equal(rejected, tables["gold_batch_quality_summary"], ["product_id", "mfg_month"], "left")
     return lookup(rows, tables["dim_product"].select("product_id", "product_name"), "product_id").select(
-        *("batch_id", "product_id", "product_name", "manufacture_date", "expiry_date", "batch_size_units"),
+        "batch_id",
+        "product_id",
+        "product_name",
+        "manufacture_date",
+        "expiry_date",
+        "batch_size_units",
         F.col("batches_total").alias("month_batches"),
         F.col("release_rate_pct").alias("month_release_rate_pct"),
         F.col("avg_days_to_release").alias("month_avg_days_to_release"),
@@ -141,7 +152,12 @@ def sae_trend_by_product(spark: SparkSession, source: Source) -> DataFrame:
     monthly = tables["gold_safety_signal_summary"].dropna(subset=["report_month"])
     quarter = Window.partitionBy("product_id").orderBy(month_number("report_month")).rangeBetween(-2, 0)
     return monthly.join(tables["dim_product"].select("product_id", "product_name"), "product_id").select(
-        *("product_id", "report_month", "product_name", "events_total", "sae_total", "sae_rate_pct"),
+        "product_id",
+        "report_month",
+        "product_name",
+        "events_total",
+        "sae_total",
+        "sae_rate_pct",
         (F.sum("sae_total").over(quarter) / F.sum("events_total").over(quarter)).alias("sae_rate_3m"),
     )
 

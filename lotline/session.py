@@ -52,11 +52,6 @@ def make_folder(spark: SparkSession, folder: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
-def folder_exists(spark: SparkSession, folder: str) -> bool:
-    file_system, path = _locate(spark, folder)
-    return file_system.exists(path)
-
-
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder in the shared folder. It is removed when the application ends."""
     folder = make_folder(spark, f"{shared_folder(spark)}/lotline-{uuid.uuid4().hex}")

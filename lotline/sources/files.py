@@ -6,7 +6,14 @@ from pyspark.sql import functions as F
 # RFC 4180: quotes are doubled, backslashes are plain text, and a quoted value may span lines.
 # Such a file cannot be split, so a folder is read with one task per file at most.
 # Spark changes one thing: in a file whose lines end in CR LF, a CR LF inside a value is read as LF.
-CSV_READ_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "encoding": "UTF-8"}
+CSV_READ_OPTIONS = {
+    "header": "true",
+    "encoding": "UTF-8",
+    "multiLine": "true",
+    "escape": '"',
+    # Left unset, this would be NUL, and that character would vanish from quoted values.
+    "charToEscapeQuoteEscaping": '"',
+}
 
 _CSV_WRITE_OPTIONS = {
     "header": "true",

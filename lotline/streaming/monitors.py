@@ -32,7 +32,7 @@ LATE_EVENTS = "late_adverse_events"
 EXCURSION_WATCH = "excursion_watch"
 EXCURSION_MATCHES = "excursion_event_matches"
 
-_PARTITION = "_partition"
+_PARTITION = "partition_no"
 
 
 def update_supply_chain_kpis(warehouse: Warehouse) -> DataFrame:

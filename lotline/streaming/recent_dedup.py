@@ -1,7 +1,9 @@
 """Deduplication with bounded memory, for streams where a very late repeat may pass."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,16 +15,22 @@ from lotline.warehouse import Warehouse
 PASSED_LINES = "shipments_deduplicated"
 
 
-def drop_recent_repeats(lines: DataFrame, key: Sequence[str], hours: int, salts: int = 256) -> DataFrame:
+def drop_recent_repeats(lines: DataFrame, key: Sequence[str], hours: int) -> DataFrame:
     """Pass one line when a key is first seen, and remember the key for at least ``hours`` of landing time.
 
-    Streaming deduplication has no map-side step, so all lines of a hot key would meet in one task. A first
-    pass spreads them over ``salts`` state entries, and only those few survivors reach the second. The salt
-    comes from the line itself, so a retried task sends each line where it went before.
+    Streaming deduplication has no map-side step, so all lines of a hot key would meet in one task. The input
+    is therefore thinned first, to one line per key in each Arrow batch of some thousand lines.
     """
-    salt = F.pmod(F.xxhash64("_metadata.file_path", "_metadata.row_index"), F.lit(salts))
-    salted = lines.withColumn("_salt", salt).withWatermark("landed_ts", f"{hours} hours")
-    return salted.dropDuplicatesWithinWatermark([*key, "_salt"]).dropDuplicatesWithinWatermark(list(key)).drop("_salt")
+    key = list(key)
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys = pa.Table.from_batches([batch.select(key)]).append_column("_row", [np.arange(batch.num_rows)])
+            firsts = keys.group_by(key, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].combine_chunks())
+
+    thinned = lines.mapInArrow(thin, lines.schema)
+    return thinned.withWatermark("landed_ts", f"{hours} hours").dropDuplicatesWithinWatermark(key)
 
 
 def shipment_lines_passed(

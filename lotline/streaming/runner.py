@@ -11,7 +11,7 @@ from pyspark.sql.types import LongType, StructType
 from lotline.warehouse import Warehouse
 
 # The partition column of tables that grow by micro-batch. A replayed micro-batch replaces its own partition.
-INCREMENT = "_increment"
+INCREMENT = "increment_no"
 
 # State lies on disk, off the heap. A commit uploads only what changed, and a write needs no read before it.
 _STATE_SETTINGS = {

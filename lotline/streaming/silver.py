@@ -93,9 +93,14 @@ def admit(warehouse: Warehouse, feed: Feed, lines: DataFrame, increment: int) ->
 
 def update_silver(warehouse: Warehouse, feed: Feed, lines: DataFrame) -> None:
     """Bring a feed's silver table up to date with a stream of its landed lines."""
+
+    def load(batch: DataFrame, increment: int) -> None:
+        # In the stream's own session: keep a file open per verdict, in place of sorting all rows by it.
+        batch.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", "4")
+        admit(warehouse, feed, batch, increment)
+
     declare_silver(warehouse, feed)
-    writer = lines.writeStream.foreachBatch(lambda batch, increment: admit(warehouse, feed, batch, increment))
-    catch_up(writer, warehouse, feed.silver_table)
+    catch_up(lines.writeStream.foreachBatch(load), warehouse, feed.silver_table)
 
 
 def stream_silver(warehouse: Warehouse, feed: Feed) -> DataFrame:

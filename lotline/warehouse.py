@@ -1,5 +1,6 @@
 """A catalog schema whose tables are Parquet folders under one root."""
 
+import atexit
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -49,8 +50,11 @@ class Warehouse:
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
-        """A new, empty warehouse whose files last as long as the application."""
-        return cls.open(spark, scratch_schema(), scratch_folder(spark))
+        """A new, empty warehouse that lasts as long as the application."""
+        warehouse = cls.open(spark, scratch_schema(), scratch_folder(spark))
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(_drop_scratch_schema, warehouse)
+        return warehouse
 
     def name(self, table: str) -> str:
         return f"{self.schema}.{sql_name(table)}"
@@ -81,6 +85,8 @@ class Warehouse:
         path: str | None = None,
     ) -> None:
         """Register a table over its folder, or add the columns that the registered table lacks."""
+        if any(column.startswith("_") for column in partition_by):
+            raise ValueError("The Hive metastore cannot filter on a partition column that starts with an underscore.")
         name = self.name(table)
         if table in self:
             known = {column.lower() for column in self.spark.table(name).columns}
@@ -139,6 +145,12 @@ class Warehouse:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}").collect())
 
 
+def _drop_scratch_schema(warehouse: Warehouse) -> None:
+    """Take a scratch schema out of a lasting catalog, unless the session has already been stopped."""
+    if SparkSession.getActiveSession() is not None:
+        warehouse.spark.sql(f"DROP SCHEMA IF EXISTS {warehouse.schema} CASCADE")
+
+
 def _column_list(fields: Sequence[StructField]) -> str:
     return ", ".join(f"{sql_name(field.name)} {field.dataType.simpleString()}" for field in fields)
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lotline.analytics.distribution import product_reach, transit_percentiles
 from lotline.definitions import standalone
 from lotline.feeds import INVENTORY
-from lotline.models.anomalies import stock_anomalies
+from lotline.models.anomalies import score_snapshots, stock_anomalies
 from lotline.models.demand import market_forecast, product_demand_forecast
 from lotline.models.dispatch import SCORING_START, excursion_risk, transit_days
 from lotline.models.effects import transit_delay_attribution
@@ -171,13 +171,18 @@ def test_the_market_keeps_its_season_and_growth_or_else_its_recent_level():
 def test_planted_miscounts_and_losses_are_found_and_deliveries_are_not(spark, folder):
     dice = random.Random(11)
     start = date(2026, 1, 1)
-    planted = {("P1", 20): "miscount", ("P2", 30): "miscount", ("P3", 10): "unexplained_loss"}
+    planted = {
+        ("P1", 20): "miscount",
+        ("P2", 30): "miscount",
+        ("P3", 10): "unexplained_loss",
+        ("P4", 15): "unexplained_gain",
+    }
     lines = [{"dc_id": None, "product_id": "P1", "snapshot_date": str(start), "on_hand_qty": "0"}]
-    for product in ("P0", "P1", "P2", "P3"):
+    for product in ("P0", "P1", "P2", "P3", "P4"):
         stock = 9000
         for day in range(90):
             stock += 8000 if stock < 2500 else -dice.randrange(40, 160)
-            stock -= 3000 if (product, day) == ("P3", 10) else 0
+            stock += {("P3", 10): -3000, ("P4", 15): 200}.get((product, day), 0)
             count = {("P1", 20): stock * 10, ("P2", 30): stock // 10}.get((product, day), stock)
             if day not in range(40, 52):
                 when = str(start + timedelta(day))
@@ -188,6 +193,12 @@ def test_planted_miscounts_and_losses_are_found_and_deliveries_are_not(spark, fo
     assert found == [(product, start + timedelta(day), kind) for (product, day), kind in planted.items()]
 
 
+def test_every_dated_snapshot_is_judged(spark, messy):
+    judged = score_snapshots(spark, messy).dropna(subset=["is_anomaly"]).select(*INVENTORY.key)
+    dated = standalone("-- uses: dated_snapshots\nSELECT snapshot_date, dc_id, product_id FROM dated_snapshots")
+    assert assert_matches_sql(judged, dated, messy) > 0
+
+
 def test_anomalies_are_rare(spark, data):
     snapshots = DerivedTables(spark, data)["fact_inventory_snapshot"].count()
     assert stock_anomalies(spark, data).count() <= 0.03 * snapshots

@@ -3,6 +3,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from lotline.cli import main
 from lotline.erp.extract import copy_batch_master
 from lotline.erp.legacy import SEED_FOLDER
 from lotline.gold.publish import rebuild_gold
@@ -66,6 +67,10 @@ def test_the_flagship_question_is_plain_sql_over_the_views(spark, gold, small, f
     assert answer == sorted(answer, key=lambda row: (-row.sae_rate_pct, row.product_id, row.report_month))
     assert min(row.report_month for row in answer) == date(2026, 3, 1)
 
+    counts = "SELECT (SELECT count(*) FROM batch_master_source) AS seeded, (SELECT count(*) FROM dim_date) AS days"
+    assert main(["sql", counts, "--landing-root", folder, "--export-root", gold.root, "--output", f"{folder}/out"]) == 0
+    assert tuples(spark.read.parquet(f"{folder}/out")) == [(1, 1461)]
+
 
 @pytest.mark.parametrize(
     ("slicers", "emptied"),

@@ -74,6 +74,11 @@ def test_an_empty_catalog_finds_the_partitions_on_disk(spark, warehouse):
     assert tuples(reopened["parts"]) == [(0, 7)]
 
 
+def test_a_partition_column_that_a_metastore_cannot_filter_on_is_refused(warehouse):
+    with pytest.raises(ValueError, match="underscore"):
+        warehouse.declare("parts", StructType.fromDDL("id int, _part int"), "Parts.", partition_by=["_part"])
+
+
 def test_the_root_defaults_to_the_location_of_the_schema(spark, folder):
     schema = scratch_schema()
     first = Warehouse.open(spark, schema, f"{folder}/with space")
