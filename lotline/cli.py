@@ -54,6 +54,7 @@ def _daily(spark: SparkSession, options: Options) -> None:
             options.export_schema,
             warehouse_root=options.warehouse_root,
             layout=options.layout,
+            extend_facts=options.extend_facts,
             admins=options.admins,
         )
     except DailyJobFailed as failure:
@@ -65,7 +66,7 @@ def _daily(spark: SparkSession, options: Options) -> None:
 def _refresh(spark: SparkSession, options: Options) -> None:
     """Load new files into bronze and silver, and recompute gold."""
     warehouse = _warehouse(spark, options)
-    refresh(warehouse, options.landing_root, options.layout)
+    refresh(warehouse, options.landing_root, options.layout, options.extend_facts)
     stored_row_counts(warehouse).orderBy("table_name").show(len(LAYERS), truncate=False)
 
 
@@ -144,11 +145,12 @@ def _utc_instant(text: str) -> datetime:
 
 
 def _parser() -> argparse.ArgumentParser:
-    tables, landing, layout, members, target, result = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    tables, landing, loading, members, target, result = (argparse.ArgumentParser(add_help=False) for _ in range(6))
     tables.add_argument("--schema", required=True, help="schema, or catalog.schema, of the tables")
     tables.add_argument("--warehouse-root", help="folder of the tables (default: the schema's location)")
     landing.add_argument("--landing-root", required=True, help="folder with one folder of files per feed")
-    layout.add_argument("--layout", type=Layout, choices=list(Layout), default=Layout.PLAIN, help=Layout.__doc__)
+    loading.add_argument("--layout", type=Layout, choices=list(Layout), default=Layout.PLAIN, help=Layout.__doc__)
+    loading.add_argument("--extend-facts", action="store_true", help="write only the new rows of the gold facts")
     members.add_argument("--admins", nargs="*", metavar="USER", help="who sees everything (default: as before)")
     target.add_argument("--export-root", default="", help="folder for the copies of gold (default: no export)")
     target.add_argument("--export-schema", help="schema of the copies (default: SCHEMA_gold)")
@@ -162,8 +164,8 @@ def _parser() -> argparse.ArgumentParser:
         own.set_defaults(run=run)
         return own
 
-    command("daily", _daily, tables, landing, layout, members, target)
-    command("refresh", _refresh, tables, landing, layout)
+    command("daily", _daily, tables, landing, loading, members, target)
+    command("refresh", _refresh, tables, landing, loading)
     command("check", _check, tables)
     command("govern", _govern, tables, members)
     command("monitor", _monitor, tables)

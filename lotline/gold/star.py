@@ -40,7 +40,7 @@ def fixed_calendar(spark: SparkSession, first: date = CALENDAR_START, last: date
     return calendar(span)
 
 
-def batch_facts(batches: DataFrame) -> DataFrame:
+def batch_facts(batches: DataFrame, *more: str) -> DataFrame:
     status = F.col("qc_status")
     return batches.select(
         "batch_id",
@@ -52,10 +52,11 @@ def batch_facts(batches: DataFrame) -> DataFrame:
         (status == "Released").alias("is_released"),
         (status == "Rejected").alias("is_rejected"),
         business.days_between("manufacture_date", "qc_release_date").alias("days_to_release"),
+        *more,
     )
 
 
-def shipment_facts(shipments: DataFrame) -> DataFrame:
+def shipment_facts(shipments: DataFrame, *more: str) -> DataFrame:
     return shipments.select(
         "shipment_id",
         "batch_id",
@@ -68,10 +69,11 @@ def shipment_facts(shipments: DataFrame) -> DataFrame:
         "carrier",
         "temperature_excursion_flag",
         business.days_between("ship_date", "received_date").alias("transit_days"),
+        *more,
     )
 
 
-def event_facts(events: DataFrame) -> DataFrame:
+def event_facts(events: DataFrame, *more: str) -> DataFrame:
     return events.select(
         "event_id",
         "batch_id",
@@ -84,10 +86,11 @@ def event_facts(events: DataFrame) -> DataFrame:
         "patient_sex",
         "reconciled_flag",
         business.is_serious(F.col("severity")).alias("is_serious"),
+        *more,
     )
 
 
-def inventory_facts(snapshots: DataFrame) -> DataFrame:
+def inventory_facts(snapshots: DataFrame, *more: str) -> DataFrame:
     return snapshots.select(
         "snapshot_date",
         date_key("snapshot_date").alias("snapshot_date_key"),
@@ -96,6 +99,7 @@ def inventory_facts(snapshots: DataFrame) -> DataFrame:
         "on_hand_qty",
         "reorder_point",
         business.is_below_reorder(F.col("on_hand_qty"), F.col("reorder_point")).alias("is_below_reorder"),
+        *more,
     )
 
 
@@ -122,6 +126,7 @@ DIMENSIONS = {
     "dim_distribution_center": _dimension("One row per distribution center.", CENTERS),
 }
 
+# A fact's transform works row by row, and passes on any further silver columns named after its input.
 FACTS = {
     "fact_batch_release": GoldTable("Batches with their quality decision.", batch_facts, ("silver_batches",)),
     "fact_shipment": GoldTable("Shipments with their transit time.", shipment_facts, ("silver_shipments",)),

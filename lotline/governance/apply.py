@@ -16,6 +16,7 @@ from lotline.gold.publish import publish, publish_all
 from lotline.governance.policies import ADMIN_GROUP, POLICIES, RESTRICTIONS, TAGS, Mask, Restriction, Tag
 from lotline.operators.frames import literal_rows, stack
 from lotline.plans.tables import Source
+from lotline.streaming.runner import INCREMENT
 from lotline.warehouse import Warehouse, sql_name, sql_text
 
 logger = logging.getLogger(__name__)
@@ -47,7 +48,7 @@ def govern(warehouse: Warehouse, table: str) -> None:
         f"CREATE OR REPLACE FUNCTION {is_member}(wanted STRING) RETURNS BOOLEAN RETURN array_contains("
         f"(SELECT collect_set(group_name) FROM {warehouse.name(MEMBERS)} WHERE user_name = session_user()), wanted)"
     )
-    shown = {column: sql_name(column) for column in warehouse[table].columns}
+    shown = {column: sql_name(column) for column in warehouse[table].columns if column != INCREMENT}
     visible = ["true"]
     for restriction in (restriction for restriction in RESTRICTIONS if restriction.table == table):
         function, column = warehouse.name(restriction.function), sql_name(restriction.column)

@@ -44,6 +44,7 @@ def run_daily_job(
     *,
     warehouse_root: str | None = None,
     layout: Layout = Layout.PLAIN,
+    extend_facts: bool = False,
     admins: Sequence[str] | None = None,
 ) -> list[TaskResult]:
     """Run the four tasks in order and return their results.
@@ -53,7 +54,7 @@ def run_daily_job(
     """
     warehouse = Warehouse.open(spark, schema, warehouse_root)
 
-    refresh(warehouse, landing_root, layout)
+    refresh(warehouse, landing_root, layout, extend_facts)
     tasks = [_tables_written("refresh", len(LAYERS), stored_row_counts(warehouse))]
 
     try:

@@ -8,6 +8,7 @@ from lotline.governance.policies import REDACTED, RESTRICTIONS, Mask, RowFilter,
 from lotline.operators.frames import column_counts, table_totals
 from lotline.plans.tables import Source, open_tables
 from lotline.session import concurrently, make_folder
+from lotline.streaming.runner import INCREMENT
 from lotline.warehouse import Warehouse
 
 
@@ -74,7 +75,7 @@ def _copy_gold(source: Source, export: Warehouse, for_viewers: bool) -> Warehous
     shown = ViewerTables(tables) if for_viewers else tables
 
     def copy(table: str) -> None:
-        export.overwrite(table, shown[table], GOLD_TABLES[table].comment)
+        export.overwrite(table, shown[table].drop(INCREMENT), GOLD_TABLES[table].comment)
         if for_viewers:
             view = export.name(f"serving_{table}")
             spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {export.name(table)}")

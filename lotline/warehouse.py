@@ -108,11 +108,17 @@ class Warehouse:
             self.spark.catalog.recoverPartitions(name)
 
     def overwrite(
-        self, table: str, rows: DataFrame, comment: str, properties: Mapping[str, str] | None = None
+        self,
+        table: str,
+        rows: DataFrame,
+        comment: str,
+        properties: Mapping[str, str] | None = None,
+        partition_by: str | None = None,
     ) -> DataFrame:
         """Replace a table's rows and columns, register it anew and return it. Its properties, such as tags, stay."""
         kept = self.properties(table) if table in self else {}
-        rows.write.saveAsTable(self.name(table), format="parquet", mode="overwrite", path=self.path(table))
+        writer = rows.write.format("parquet").option("path", self.path(table))
+        writer.saveAsTable(self.name(table), mode="overwrite", partitionBy=partition_by)
         self.set_properties(table, {**kept, **(properties or {}), "comment": comment})
         return self.spark.table(self.name(table))
 
@@ -138,6 +144,11 @@ class Warehouse:
         writer.parquet(self.path(table), mode="overwrite", partitionBy=partition_by)
         self.spark.catalog.recoverPartitions(self.name(table))
 
+    def partitions(self, table: str) -> list[str]:
+        """The values of a table's one partition column that the catalog knows, as text."""
+        listed = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()
+        return [folder.partition("=")[2] for (folder,) in listed]
+
     def set_properties(self, table: str, properties: Mapping[str, str]) -> None:
         self.spark.sql(f"ALTER TABLE {self.name(table)} SET TBLPROPERTIES ({_property_list(properties)})")
 

@@ -78,7 +78,7 @@ def test_the_command_line_runs_each_task_and_reports_a_failed_check(spark, confi
 
     land(folder, {INVENTORY: SOUND_LINES[INVENTORY]})
     for command in (
-        ["refresh", *landing],
+        ["refresh", *landing, "--extend-facts"],
         ["check"],
         ["govern", "--admins", "ada"],
         ["export", *export, "--for-viewers"],
@@ -87,6 +87,7 @@ def test_the_command_line_runs_each_task_and_reports_a_failed_check(spark, confi
         ["measure", "sae_rate", "--by", "dim_site.region", "--severities", "SAE", "--output", f"{folder}/rate"],
     ):
         assert main([*command, *tables]) == 0
+    assert spark.read.parquet(f"{folder}/export/fact_shipment").columns[-1] == "transit_days"
     assert tuples(spark.table(f"{tables[1]}.{STOCK_POSITIONS}"), "product_id", "alert_open") == [("P1", True)]
     assert tuples(spark.read.parquet(f"{folder}/worst"), "product_id", "sae_rate_pct") == [("P1", 50.0)]
     assert tuples(spark.read.parquet(f"{folder}/rate")) == [("Boreal", 1.0)]

@@ -122,7 +122,7 @@ def stored(spark, messy, tmp_path_factory):
     landing_root, warehouse = str(tmp_path_factory.mktemp("landing")), Warehouse.scratch(spark)
     for feed in FEEDS:
         write_csv(read_landed(spark, messy, feed.name), f"{landing_root}/{feed.name}", "append")
-    refresh(warehouse, landing_root, Layout.STAMPED)
+    refresh(warehouse, landing_root, Layout.STAMPED, extend_facts=True)
     return warehouse
 
 
