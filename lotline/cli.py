@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from lotline.erp.extract import extract_batch_master, land_batch_master
 from lotline.governance.apply import apply_governance, policies_in_force
 from lotline.plans.daily import DailyJobFailed, run_daily_job, task_report
+from lotline.plans.named_jobs import REPORTS
 from lotline.plans.refresh import LAYERS, Layout, refresh, stored_row_counts
-from lotline.plans.reports import REPORTS
 from lotline.quality.gate import QualityGateFailed, enforce_quality
 from lotline.registry.landing import land_documents, read_downloads
 from lotline.serving.export import export_for_viewers, export_gold

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lotline.functions.business import count_true, is_on_time
 from lotline.functions.dates import in_calendar, month_number, month_of
 from lotline.gold.joins import star_join
-from lotline.plans.tables import Source, open_tables
+from lotline.plans.tables import Source
 from lotline.serving.slicers import Slicers, months_touched, sliced
 
 
@@ -105,7 +105,7 @@ def measure(
     if monthly and slicers and (slicers.first_day or slicers.last_day):
         every_month = measure(spark, source, name, by, replace(slicers, first_day=None, last_day=None))
         return months_touched(every_month, "report_month", slicers)
-    tables = sliced(spark, source, slicers) if slicers else open_tables(spark, source)
+    tables = sliced(spark, source, slicers or Slicers())
     related = [column.partition(".")[0] for column in by if "." in column]
     groups = {column.removeprefix("dim_").replace(".", "_"): F.col(column) for column in by}
     return evaluate(star_join(tables, fact, *related).withColumns(groups), *groups)

@@ -7,14 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.gold.star import DIMENSIONS, FACTS, RELATIONSHIPS, SUMMARIES
+from lotline.gold.star import GOLD_TABLES, RELATIONSHIPS, SUMMARIES, Relationship, Tables
 from lotline.operators.joins import lookup
 from lotline.plans.tables import Source, open_tables
 
 
 @dataclass(frozen=True)
 class Slicers:
-    """What a dashboard user has selected. ``product``, ``center`` and ``site`` are SQL conditions on a dimension."""
+    """``product``, ``center`` and ``site`` are SQL conditions on a dimension. Both days are included."""
 
     product: str | None = None
     center: str | None = None
@@ -23,29 +23,47 @@ class Slicers:
     last_day: date | None = None
     severities: Sequence[str] | None = None
 
+    def condition_on(self, table: str) -> str | None:
+        return {"dim_product": self.product, "dim_distribution_center": self.center, "dim_site": self.site}.get(table)
 
-def sliced(spark: SparkSession, source: Source, slicers: Slicers) -> dict[str, DataFrame]:
+    def reach(self, table: str) -> bool:
+        """Whether the condition on some dimension narrows ``table``, directly or through its parents."""
+        return bool(self.condition_on(table)) or any(self.reach(link.parent) for link in _links(table))
+
+
+@dataclass(frozen=True)
+class _SlicedTables:
+    spark: SparkSession
+    tables: Tables
+    slicers: Slicers
+
+    def __getitem__(self, table: str) -> DataFrame:
+        if table not in GOLD_TABLES:
+            raise KeyError(f"Slicers apply to gold tables only, not to {table}.")
+        if table in SUMMARIES:
+            return SUMMARIES[table].build(self.spark, self)
+        rows, slicers = self.tables[table], self.slicers
+        if condition := slicers.condition_on(table):
+            rows = rows.where(condition)
+        if table == "fact_adverse_event" and slicers.severities is not None:
+            rows = rows.where(F.col("severity").isin(*slicers.severities))
+        # The small parents come first, so that fewer rows are left to shuffle for the large ones.
+        for link in reversed(_links(table)):
+            if link.parent == "dim_date":
+                rows = _between(rows, link.column.removesuffix("_key"), slicers)
+            elif slicers.reach(link.parent):
+                selected = self[link.parent].select(F.col(link.parent_key).alias(link.column))
+                rows = lookup(rows, selected, link.column, "left_semi")
+        return rows
+
+
+def sliced(spark: SparkSession, source: Source, slicers: Slicers) -> Tables:
     """The gold tables under the slicers.
 
     A selection flows one way, from a table to the facts that point at it and on from batches to their
     shipments and events. A fact whose link is null or unknown fails it. Batches have no link to the calendar.
     """
-    tables = open_tables(spark, source)
-    star = {name: tables[name] for name in (*DIMENSIONS, *FACTS)}
-    selections = {"dim_product": slicers.product, "dim_distribution_center": slicers.center, "dim_site": slicers.site}
-    narrowed = {name for name, condition in selections.items() if condition}
-    for name in narrowed:
-        star[name] = star[name].where(selections[name])
-    if slicers.severities is not None:
-        star["fact_adverse_event"] = star["fact_adverse_event"].where(F.col("severity").isin(*slicers.severities))
-    for link in RELATIONSHIPS:
-        if link.parent == "dim_date":
-            star[link.table] = _between(star[link.table], link.column.removesuffix("_key"), slicers)
-        elif link.parent in narrowed:
-            selected = star[link.parent].select(F.col(link.parent_key).alias(link.column))
-            star[link.table] = lookup(star[link.table], selected, link.column, "left_semi")
-            narrowed.add(link.table)
-    return star | {name: summary.build(spark, star) for name, summary in SUMMARIES.items()}
+    return _SlicedTables(spark, open_tables(spark, source), slicers)
 
 
 def months_touched(rows: DataFrame, month: str, slicers: Slicers) -> DataFrame:
@@ -53,6 +71,10 @@ def months_touched(rows: DataFrame, month: str, slicers: Slicers) -> DataFrame:
     return _between(rows, month, replace(slicers, first_day=slicers.first_day and slicers.first_day.replace(day=1)))
 
 
+def _links(table: str) -> list[Relationship]:
+    return [link for link in RELATIONSHIPS if link.table == table]
+
+
 def _between(rows: DataFrame, day: str, slicers: Slicers) -> DataFrame:
     """Filter on the date itself and not through the calendar, so that the range reaches the scan."""
     if slicers.first_day:

@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+# A schema with this text column gets there the whole of any line that does not fit its other columns.
+MALFORMED_LINE = "_malformed_line"
+
 # RFC 4180: quotes are doubled, backslashes are plain text, and a quoted value may span lines.
 # Such a file cannot be split, so a folder is read with one task per file at most.
 # Spark changes one thing: in a file whose lines end in CR LF, a CR LF inside a value is read as LF.
@@ -10,6 +13,7 @@ CSV_READ_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
     "multiLine": "true",
+    "columnNameOfCorruptRecord": MALFORMED_LINE,
     "escape": '"',
     # Left unset, this would be NUL, and that character would vanish from quoted values.
     "charToEscapeQuoteEscaping": '"',

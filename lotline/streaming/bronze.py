@@ -1,4 +1,7 @@
-"""Bronze: every landed CSV line as received, with the time, file and load that brought it in."""
+"""Bronze: every landed CSV line as received, with the time, file and load that brought it in.
+
+A line with too few or too many fields is loaded as far as it fits, and kept whole in ``_malformed_line``.
+"""
 
 import re
 from collections.abc import Iterable
@@ -11,7 +14,7 @@ from pyspark.sql.types import StructType
 from lotline.feeds import FEEDS, LANDING_COLUMNS, Feed, ddl
 from lotline.functions.business import total
 from lotline.operators.frames import stack
-from lotline.sources.files import read_csv, stream_csv
+from lotline.sources.files import MALFORMED_LINE, read_csv, stream_csv
 from lotline.sources.landed import as_landed
 from lotline.streaming.runner import INCREMENT, catch_up, declare_incremental
 from lotline.warehouse import Warehouse, sql_name
@@ -40,7 +43,7 @@ def ingest(warehouse: Warehouse, feed: Feed, folder: str, load_no: int, landing_
     The files hold the feed's columns in order and, with ``landing_columns``, the landing columns after them.
     Nothing is typed, trimmed, filtered or deduplicated.
     """
-    columns = {**feed.text_columns, **(LANDING_COLUMNS if landing_columns else {})}
+    columns = {**feed.text_columns, **(LANDING_COLUMNS if landing_columns else {}), MALFORMED_LINE: "string"}
     lines = _with_lineage(stream_csv(warehouse.spark, folder, ddl(columns)), load_no)
     table = feed.bronze_table
     warehouse.declare(table, lines.schema, _comment(feed), properties={"quality": "bronze"})
@@ -134,7 +137,7 @@ def _stored_columns(headers: DataFrame) -> list[str]:
 
 
 def _as_text(names: Iterable[str]) -> str:
-    return ", ".join(f"{sql_name(name)} string" for name in names)
+    return ", ".join(f"{sql_name(name)} string" for name in (*names, MALFORMED_LINE))
 
 
 def _as_path(uri: str) -> str:

@@ -11,8 +11,8 @@ from lotline.feeds import FEEDS
 from lotline.gold import activity, incremental, lineage, publish
 from lotline.gold.star import fixed_calendar
 from lotline.governance import apply as governance
+from lotline.plans.named_jobs import REPORTS
 from lotline.plans.refresh import Layout, refresh
-from lotline.plans.reports import REPORTS
 from lotline.quality import diagnostics, gate
 from lotline.quality.history import trend_over_runs
 from lotline.registry import landing, sites, studies

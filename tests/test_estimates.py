@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lotline.analytics.distribution import product_reach, transit_percentiles
 from lotline.definitions import standalone
-from lotline.feeds import INVENTORY
+from lotline.feeds import BATCHES, CENTERS, INVENTORY, PRODUCTS, SHIPMENTS, SITES
 from lotline.models.anomalies import score_snapshots, stock_anomalies
 from lotline.models.demand import market_forecast, product_demand_forecast
 from lotline.models.dispatch import SCORING_START, excursion_risk, transit_days
@@ -122,6 +122,30 @@ def test_transit_prediction_errs_less_than_the_carrier_mean(spark, sample):
     assert error < 0.97 * np.mean([abs(days - rival[key]) for key, days, _ in scored])
 
 
+def test_planted_effects_of_carrier_and_route_hold_on_later_shipments(spark, folder):
+    """Made-up shipments: the sea adds four days and is risky, going abroad adds two. A few have odd carriers."""
+    dice = random.Random(4)
+    places = {"home": {"country": "Velmarra", "region": "Boreal"}, "abroad": {"country": "Oss", "region": "Austral"}}
+    add_lines(folder, SITES.name, [{"site_id": key, **place} for key, place in places.items()])
+    add_lines(folder, CENTERS.name, [{"dc_id": "D1", **places["home"]}])
+    for feed in (BATCHES, PRODUCTS):
+        add_lines(folder, feed.name, [{}])
+    lines, truth = [], {}
+    for number in range(4000):
+        carrier, site = dice.choice(["Air", "Sea", " SEA "] * 20 + [None, "?"]), dice.choice(list(places))
+        by_sea = carrier in ("Sea", " SEA ")
+        days, risk = 1 + 4 * by_sea + 2 * (site == "abroad"), 0.5 if by_sea else 0.1
+        sent = SCORING_START + timedelta(dice.randrange(-365, 30))
+        truth[str(number)] = days, risk
+        line = {"shipment_id": str(number), "batch_id": "B1", "dc_id": "D1", "site_id": site, "carrier": carrier}
+        line |= {"ship_date": str(sent), "received_date": str(sent + timedelta(days + dice.randint(-1, 1)))}
+        lines.append({**line, "quantity_units": "1", "temperature_excursion_flag": str(dice.random() < risk)})
+    add_lines(folder, SHIPMENTS.name, lines)
+
+    assert np.mean([abs(days - truth[key][0]) for key, _, days in tuples(transit_days(spark, folder))]) < 0.15
+    assert np.mean([abs(risk - truth[key][1]) for key, _, risk in tuples(excursion_risk(spark, folder))]) < 0.06
+
+
 @pytest.mark.parametrize(("model", "highest"), [(excursion_risk, 1), (transit_days, 10**6)])
 @pytest.mark.parametrize("data", ["messy", "empty"], indirect=True)
 def test_every_new_shipment_gets_a_prediction(spark, data, model, highest):
