@@ -15,11 +15,14 @@ def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str
     Nothing is broadcast by force: Spark broadcasts ``table`` when its size is under the threshold, and
     otherwise splits oversized partitions of ``rows`` over several tasks. It can only split a join that
     reads two shuffles of its own, and a table that was just deduplicated or aggregated by the key
-    brings its partitioning along. Joining on the key's hash as well gives both sides such a shuffle.
+    brings its partitioning along. Comparing the keys' hashes as well gives both sides such a shuffle. The hash
+    is no column: it would bloat the partitions with many keys, and so hide the one with a single hot key.
     """
-    keys = [on] if isinstance(on, str) else list(on)
-    key_hash = F.xxhash64(*keys).alias("_key_hash")
-    return rows.select("*", key_hash).join(table.select("*", key_hash), ["_key_hash", *keys], how).drop("_key_hash")
+    renamed = {name: f"_other_{name}" for name in ([on] if isinstance(on, str) else on)}
+    equal = [F.col(name) == F.col(other) for name, other in renamed.items()]
+    alike = [F.col(other).try_cast(rows.schema[name].dataType.simpleString()) for name, other in renamed.items()]
+    same_hash = F.xxhash64(*renamed) == F.xxhash64(*alike)
+    return rows.join(table.withColumnsRenamed(renamed), [same_hash, *equal], how).drop(*renamed.values())
 
 
 def join_nulls_equal(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str) -> DataFrame:

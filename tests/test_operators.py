@@ -48,6 +48,11 @@ def test_lookup_in_a_freshly_deduplicated_table_splits_a_hot_key(spark, configur
     assert total.first()[0] == 200_000
 
 
+def test_lookup_matches_numbers_of_different_widths(spark):
+    table = literal_rows(spark, [(1, "one"), (2**40, "large")], "key bigint, label string")
+    assert tuples(lookup(literal_rows(spark, [(1,), (0,)], "key int"), table, "key")) == [(0, None), (1, "one")]
+
+
 def test_null_keys_match_only_where_asked(spark):
     rows = literal_rows(spark, [("a",), (None,)], "key string")
     table = literal_rows(spark, [("a", 1), (None, 2)], "key string, value int")
