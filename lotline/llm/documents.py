@@ -1,5 +1,7 @@
 """How the operators read a document's text and get their results back to its row."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +14,16 @@ def whole_text(column: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(column), F.lit(""))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value worked out once, however often the lambdas inside ``body`` use it."""
+    return F.transform(F.array(value), body)[0]
+
+
+def fold(folds: int) -> Column:
+    """A document's fold for held-out evaluation, from the CRC-32 of its id as text."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
 def identity() -> list[Column]:
     """The ``DOCUMENT`` columns of a row that has ``doc_id`` and ``text``."""
     return [F.col("doc_id").cast("long").alias("doc_id"), F.hash("text").alias("text_hash")]
@@ -35,7 +47,7 @@ def attach(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, str]:
 
     The struct is null for a document without findings. The texts are streamed past the findings, not sorted.
     """
-    name = unused_name(docs, "finding")
+    name, own = unused_name(docs, "finding"), unused_name(docs, "identity")
     packed = findings.select(F.struct("*").alias(name)).hint("shuffle_hash")
-    same = [column == F.col(name)[key] for key, column in zip(DOCUMENT, identity(), strict=True)]
-    return docs.join(packed, same, "left"), name
+    same = [F.col(own)[key].eqNullSafe(F.col(name)[key]) for key in DOCUMENT]
+    return docs.withColumn(own, F.struct(*identity())).join(packed, same, "left").drop(own), name

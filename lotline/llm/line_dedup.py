@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.llm.documents import DOCUMENT, attach, identified
+from lotline.llm.documents import DOCUMENT, attach, identified, let
 from lotline.llm.linking import find, link_buckets, reaches, shared_buckets
 from lotline.llm.storage import read_table, store
 from lotline.operators.joins import lookup
@@ -82,7 +82,7 @@ class LineSimilarity:
         def hashes(units: Column) -> Column:
             return F.transform(self._starts(units), lambda start: self._hash_at(units, start))
 
-        return F.array_distinct(F.transform(F.array(_units(F.col(text))), hashes)[0])
+        return F.array_distinct(let(_units(F.col(text)), hashes))
 
     def _starts(self, units: Column) -> Column:
         last = F.greatest(F.length(units) - _UNIT * self.shingle_chars + 1, F.lit(1))
@@ -141,7 +141,7 @@ def _without(docs: DataFrame, removed: DataFrame) -> DataFrame:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), line_nos)
         return F.array_join(F.transform(kept, lambda line_no: lines[line_no]), "\n")
 
-    shortened = F.transform(F.array(F.split("text", "\n")), remaining)[0]
+    shortened = let(F.split("text", "\n"), remaining)
     changes = {
         "text": F.when(line_nos.isNull(), F.col("text")).otherwise(shortened),
         "n_lines_removed": F.coalesce(F.array_size(line_nos), F.lit(0)),
