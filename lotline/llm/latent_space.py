@@ -11,9 +11,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from lotline.llm.arrays import offsets_of, owners, portioned, ranges, run_heads
+from lotline.llm.arrays import offsets_of, portioned, ranges, run_heads
 from lotline.llm.documents import whole_text
 from lotline.llm.storage import share
 from lotline.llm.words import plain_words

@@ -21,6 +21,7 @@ from lotline.llm.documents import fold, whole_text
 from lotline.llm.storage import read_table, share, store
 from lotline.llm.words import plain_words
 
+THRESHOLD = 0.5
 # The classifier is fitted on this many labelled documents at most. The character model sees all documents.
 MAX_LABELLED = 50_000
 MAX_TRIGGERS = 5_000
@@ -75,21 +76,26 @@ def restored(spark: SparkSession, characters: CharacterModel, text: str = "text"
     return restore(whole_text(text))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """``docs`` with a ``score`` from 0 to 1 for the whole ``text``, and ``predicted``, which is 1 from 0.5 on.
-
-    Null and empty texts get the score of a text without triggers. A model fitted on no toxic example scores 0.
-    Only the text matters, so repeated rows agree. Other columns pass through, but for those two names.
-    """
-    shared = share(docs.sparkSession, model)
+def toxicity(spark: SparkSession, model: ToxicityModel, text: str = "text") -> Column:
+    """The score of the whole text in that column, from 0 to 1."""
+    shared = share(spark, model)
 
     @F.arrow_udf("double")
     def score(texts: pa.Array) -> pa.Array:
         return pa.array(np.concatenate([shared.value.score(texts[part]) for part in portions(texts, _PORTION_BYTES)]))
 
     # Marked so that a filter on the score does not get its own copy of the call.
-    scored = docs.withColumn("score", score.asNondeterministic()(whole_text()))
-    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+    return score.asNondeterministic()(whole_text(text))
+
+
+def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """``docs`` with the ``score`` of each ``text``, of any length, and ``predicted``, which is 1 from 0.5 on.
+
+    Null and empty texts get the score of a text without triggers. A model fitted on no toxic example scores 0.
+    Only the text matters, so repeated rows agree. Other columns pass through, but for those two names.
+    """
+    scored = docs.withColumn("score", toxicity(docs.sparkSession, model))
+    return scored.withColumn("predicted", (F.col("score") >= THRESHOLD).cast("int"))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
