@@ -10,22 +10,26 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.llm.arrays import offsets_of, owners, portioned, portions
-from lotline.llm.documents import unused_name, whole_text
+from lotline.llm.arrays import hash_strings, offsets_of, portioned, portions
+from lotline.llm.documents import let, unused_name, whole_text
 from lotline.llm.piece_model import PieceModel
 from lotline.llm.storage import read_table, share, store, tokenizer_file
 from lotline.operators.joins import lookup
-from lotline.session import shuffle_partitions
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 MAX_BROADCAST_WORDS = 1 << 19
 # A word's edges are gathered in one row. A longer run without a cut is encoded inside its document's task.
 MAX_LATTICE_BYTES = 256
-_PORTION_BYTES = 4 << 20
+# A task sorts the edges of about this many words in memory.
+_WORDS_PER_TASK = 10_000
+_PORTION_BYTES = 2 << 20
+# Stands for a character that the model lacks. No id is as large.
+_NO_ID = (1 << 23) - 1
 _IDS = pa.list_(pa.int32())
 
 
@@ -37,64 +41,77 @@ def lattice_edges(words: DataFrame, model: PieceModel) -> DataFrame:
     spans = ends.select("*", F.explode(starts).alias("start"))
     substrings = spans.withColumn("piece", F.substring("word", F.col("start") + 1, F.col("end") - F.col("start")))
     matched = substrings.join(F.broadcast(words.sparkSession.createDataFrame(model.edges)), "piece", "left")
-    score = F.coalesce("score", F.lit(model.unknown_score)).alias("score")
-    edge = F.struct("end", "start", "id", score, "number", "right_half", "after_from", "after_to")
-    return matched.where("score IS NOT NULL OR end = start + 1").select(*words.columns, edge.alias("edge"))
+    edges = matched.where("score IS NOT NULL OR end = start + 1")
+    return edges.select(*words.columns, _edge(model).alias("edge"))
 
 
 def encode_words(words: DataFrame, model: PieceModel) -> DataFrame:
-    """Add ``ids`` to rows that are distinct in ``word``. The words are shuffled, and their edges are not."""
-    edges = lattice_edges(words.repartition(shuffle_partitions(words.sparkSession), "word"), model)
-    lattices = edges.groupBy(*words.columns).agg(F.sort_array(F.collect_list("edge")).alias("edges"))
-    origin = F.array(_node(F.lit(0.0), *[F.lit(None).cast("int")] * 3))
-    ids = F.aggregate("edges", origin, _relax, lambda best: _trace_back(best, model))
-    return lattices.select(*words.columns, ids.alias("ids"))
+    """Add ``ids`` to rows that are distinct in ``word``.
+
+    The words are shuffled and sorted. Their edges, which are some thirty times as many, then need neither.
+    """
+    words = words.repartition(1 + words.count() // _WORDS_PER_TASK, "word").sortWithinPartitions(*words.columns)
+    lattices = lattice_edges(words, model).groupBy(*words.columns)
+    best = (_viterbi_by_merges if model.is_bpe else _viterbi_by_scores)(F.sort_array(F.collect_list("edge")))
+    return lattices.agg(let(best, lambda steps: _trace_back(steps, model)).alias("ids"))
 
 
-def encode(docs: DataFrame, model: PieceModel, max_broadcast_words: int = MAX_BROADCAST_WORDS) -> DataFrame:
+def encode(
+    docs: DataFrame, model: PieceModel, verify: bool = False, max_broadcast_words: int = MAX_BROADCAST_WORDS
+) -> DataFrame:
     """``docs`` with the ``token_ids`` of each ``text``, the same as the SentencePiece library gives.
 
+    With ``verify`` the ids are decoded again on the spot, and ``round_trip`` says whether that gave the text.
+
     A null text has null ids and an empty text has none. Bytes that are not UTF-8 are read as U+FFFD. Ids may be
-    null or repeated and texts of any length. Other columns pass through, but for one named ``token_ids``.
+    null or repeated and texts of any length. Other columns pass through, but for those of the added names.
     """
-    spark, docs = docs.sparkSession, docs.drop("token_ids")
+    added = {"token_ids": "array<int>"} | ({"round_trip": "boolean"} if verify else {})
+    spark, docs = docs.sparkSession, docs.drop(*added)
     shared_model = share(spark, model)
-    lexicon = store(encode_words(_word_counts(docs, shared_model), model))
-    frequent = share(spark, _most_frequent(lexicon, max_broadcast_words))
-    text, rare = unused_name(docs, "valid_text"), unused_name(docs, "rare")
+    lexicon = store(encode_words(store(_word_counts(docs, shared_model)), model))
+    frequent, rare = share(spark, _FrequentWords(lexicon, max_broadcast_words)), unused_name(docs, "rare")
     rare_words = store(_rare_word_ids(docs, lexicon, shared_model, frequent)).select(F.struct("*").alias(rare))
-    same = [key == F.col(rare)[name] for name, key in _document_keys().items()]
-    joined = docs.join(rare_words.hint("shuffle_hash"), same, "left")
-    repaired = F.when(~F.is_valid_utf8("text"), whole_text())
+    keys = {unused_name(docs, name): key for name, key in _document_keys().items()}
+    packed = docs.withColumns(keys | {"text": F.arrow_udf(_compress, "binary")(F.make_valid_utf8("text"))})
+    same = [F.col(own) == F.col(rare)[name] for own, name in zip(keys, _document_keys(), strict=True)]
+    joined = packed.join(rare_words.hint("shuffle_hash"), same, "left").withColumn(rare, F.col(rare)["ids"])
+    text_place = docs.columns.index("text")
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in portioned(batches, "text", _PORTION_BYTES):
-            texts = pc.coalesce(batch[text], batch["text"])
-            ids = _assemble(texts, batch[rare].flatten(), shared_model.value, frequent.value)
-            yield batch.drop_columns([text, rare]).append_column("token_ids", ids)
+        parts = portioned(batches, "text", _PORTION_BYTES // 3)
+        unpacked = (part.set_column(text_place, "text", _decompress(part["text"])) for part in parts)
+        for batch in portioned(unpacked, "text", _PORTION_BYTES):
+            ids = _assemble(batch["text"], batch[rare].flatten(), shared_model.value, frequent.value)
+            batch = batch.drop_columns(rare).append_column("token_ids", ids)
+            if verify:
+                is_same = pc.equal(shared_model.value.decode(ids), batch["text"].cast(pa.large_binary()))
+                batch = batch.append_column("round_trip", is_same.fill_null(True))
+            yield batch
 
-    columns = docs.withColumn("token_ids", F.lit(None).cast("array<int>")).schema
-    return joined.withColumns({text: repaired, rare: F.col(rare)["ids"]}).mapInArrow(assemble, columns)
+    columns = docs.withColumns({name: F.lit(None).cast(kind) for name, kind in added.items()}).schema
+    return joined.drop(*keys).mapInArrow(assemble, columns)
 
 
-def decode(token_ids: Column, model: PieceModel) -> Column:
-    """The text of an array of ids. Control ids and ids outside the model give nothing, and null gives null.
+def decode(spark: SparkSession, token_ids: Column | str, model: PieceModel) -> Column:
+    """The text of an array of ids. Control ids, nulls and ids outside the model give nothing; no array gives null.
 
     This undoes ``encode`` but for the model's normalization. Like SentencePiece, it reads U+2581 as a space.
     """
-    surfaces = F.split(F.lit(",".join(surface.hex() for surface in model.surfaces)), ",")
-    data = F.unhex(F.array_join(F.transform(token_ids, lambda token: F.get(surfaces, token)), ""))
-    text = F.make_valid_utf8(data.cast("string"))
-    return F.regexp_replace(text, r"\A ", "") if model.adds_space else text
+    shared = share(spark, model)
+
+    @F.arrow_udf("binary")
+    def to_bytes(ids: pa.Array) -> pa.Array:
+        return shared.value.decode(ids).cast(pa.binary())
+
+    return F.make_valid_utf8(to_bytes(token_ids).cast("string"))
 
 
 def encode_and_verify(docs: DataFrame, model_path: str | None = None) -> DataFrame:
     """``doc_id``, ``token_ids``, ``n_tokens``, and as ``round_trip`` whether the ids decode to the text."""
     model = PieceModel(model_path or tokenizer_file(DEFAULT_MODEL))
-    round_trip = decode(F.col("token_ids"), model).eqNullSafe(F.col("text"))
-    return encode(docs.select("doc_id", "text"), model).select(
-        "doc_id", "token_ids", F.array_size("token_ids").alias("n_tokens"), round_trip.alias("round_trip")
-    )
+    encoded = encode(docs.select("doc_id", "text"), model, verify=True)
+    return encoded.select("doc_id", "token_ids", F.array_size("token_ids").alias("n_tokens"), "round_trip")
 
 
 def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,28 +119,59 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     return encode_and_verify(read_table(spark, folder, "documents"))
 
 
-def _node(score: Column, start: Column, token: Column, number: Column) -> Column:
-    return F.struct(score.alias("score"), start.alias("start"), token.alias("id"), number.alias("number"))
+def _edge(model: PieceModel) -> Column:
+    """Edges sort by their end, longest first. A ``step`` packs a piece's number, its id and its start in a long."""
+
+    def upper_half(number: Column) -> Column:
+        return F.shiftleft(number.cast("long"), 32)
+
+    step = upper_half(F.coalesce("number", F.lit(-1))) + F.coalesce("id", F.lit(_NO_ID)) * 256 + F.col("start")
+    if not model.is_bpe:
+        score = F.coalesce("score", F.lit(model.unknown_score))
+        return F.struct("end", "start", score.alias("score"), step.alias("step"))
+    # A single character may follow anything, which is said here by pointing it at the origin.
+    return F.struct(
+        "end",
+        "start",
+        F.zeroifnull(F.col("end") - F.col("right_half")).alias("seam"),
+        upper_half(F.zeroifnull("after_from")).alias("lowest"),
+        upper_half(F.zeroifnull("after_to") + 1).alias("beyond"),
+        step.alias("step"),
+    )
+
+
+def _viterbi_by_scores(edges: Column) -> Column:
+    """For every prefix of a word, the last step of its path with the highest score."""
+
+    def relax(best: Column, edge: Column) -> Column:
+        end, score = edge["end"], best[edge["start"]]["score"] + edge["score"]
+        extended = F.concat(F.slice(best, 1, end), F.array(F.struct(score.alias("score"), edge["step"].alias("step"))))
+        return F.when((F.size(best) == end) | (score > best[end]["score"]), extended).otherwise(best)
+
+    return F.aggregate(edges, F.expr("array(named_struct('score', 0D, 'step', 0L))"), relax)["step"]
+
+
+def _viterbi_by_merges(edges: Column) -> Column:
+    """For every prefix of a word, the last step of its one path whose transitions are all admissible."""
 
+    def relax(best: Column, edge: Column) -> Column:
+        before = best[edge["seam"]]
+        admitted = (F.size(best) == edge["end"]) & (before >= edge["lowest"]) & (before < edge["beyond"])
+        return F.when(admitted, F.concat(best, F.array(edge["step"]))).otherwise(best)
 
-def _relax(best: Column, edge: Column) -> Column:
-    """One Viterbi step. ``best[n]`` ends the best path over ``n`` characters. Edges come by end, longest first."""
-    end, score = edge["end"], best[edge["start"]]["score"] + edge["score"]
-    improves = (F.size(best) == end) | (score > best[end]["score"])
-    follows = best[end - edge["right_half"]]["number"].between(edge["after_from"], edge["after_to"])
-    extended = F.concat(F.slice(best, 1, end), F.array(_node(score, edge["start"], edge["id"], edge["number"])))
-    return F.when(improves & (edge["right_half"].isNull() | follows), extended).otherwise(best)
+    return F.aggregate(edges, F.expr("array(0L)"), relax)
 
 
-def _trace_back(best: Column, model: PieceModel) -> Column:
-    def step(path: Column, _: Column) -> Column:
-        node = best[path["end"]]
+def _trace_back(steps: Column, model: PieceModel) -> Column:
+    def follow(path: Column, _: Column) -> Column:
+        step = steps[path["end"]]
+        token, start = F.shiftright(step, 8).bitwiseAND(_NO_ID).cast("int"), step.bitwiseAND(255).cast("int")
         unknown = _unknown_ids(F.substring("word", path["end"], 1), model)
-        ids = F.concat(F.when(node["id"].isNull(), unknown).otherwise(F.array(node["id"])), path["ids"])
-        return F.when(path["end"] > 0, F.struct(node["start"].alias("end"), ids.alias("ids"))).otherwise(path)
+        ids = F.concat(F.when(token == _NO_ID, unknown).otherwise(F.array(token)), path["ids"])
+        return F.when(path["end"] > 0, F.struct(start.alias("end"), ids.alias("ids"))).otherwise(path)
 
-    whole = F.struct((F.size(best) - 1).alias("end"), F.array().cast("array<int>").alias("ids"))
-    return F.aggregate(best, whole, step)["ids"]
+    whole = F.struct((F.size(steps) - 1).alias("end"), F.array().cast("array<int>").alias("ids"))
+    return F.aggregate(steps, whole, follow)["ids"]
 
 
 def _unknown_ids(character: Column, model: PieceModel) -> Column:
@@ -156,19 +204,40 @@ def _word_counts(docs: DataFrame, model: Broadcast) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-def _most_frequent(lexicon: DataFrame, most: int) -> pa.Table:
+class _FrequentWords:
     """The words above the lowest level of frequency that leaves ``most`` words or fewer. There are 256 levels."""
-    level, words, cutoff = F.floor(4 * F.log2("count")), 0, -1
-    for value, size in sorted(lexicon.groupBy(level).count().collect(), reverse=True):
-        if (words := words + size) > most:
-            cutoff = value
-            break
-    return lexicon.where(level > cutoff).select("word", "ids").toArrow().combine_chunks()
+
+    def __init__(self, lexicon: DataFrame, most: int):
+        level, total, cutoff = F.floor(4 * F.log2("count")), 0, -1
+        for value, size in sorted(lexicon.groupBy(level).count().collect(), reverse=True):
+            if (total := total + size) > most:
+                cutoff = value
+                break
+        words, ids = lexicon.where(level > cutoff).select("word", "ids").toArrow().columns
+        hashes = hash_strings(words.combine_chunks())
+        order = np.argsort(hashes)
+        self.hashes, self.ids = hashes[order], ids.take(order).combine_chunks().cast(_IDS)
+        self.words = words.take(order).combine_chunks()
+
+    def find(self, words: pa.Array) -> tuple[np.ndarray, pa.Array]:
+        """Each word's row in a list of ids, or -1 if it is not frequent, and that list."""
+        encoded = words.dictionary_encode()
+        rows = np.searchsorted(self.hashes, hash_strings(encoded.dictionary))
+        rows = pa.array(rows, mask=rows == len(self.hashes))
+        is_known = np.array(pc.equal(self.words.take(rows), encoded.dictionary).fill_null(False))
+        places = np.where(is_known, np.cumsum(is_known) - 1, -1)
+        return places[encoded.indices.to_numpy()], self.ids.take(rows.filter(is_known))
+
+
+def _compress(texts: pa.Array) -> pa.Array:
+    """Texts are most of what is shuffled, and take a third less room this way than under Spark's default codec."""
+    compress = zstandard.ZstdCompressor(1).compress
+    return pa.array([text and compress(text) for text in texts.cast(pa.binary()).to_pylist()], pa.binary())
 
 
-def _places(words: pa.Array, frequent: pa.Table) -> np.ndarray:
-    """Each word's row in ``frequent``, or -1."""
-    return np.array(pc.index_in(words, frequent["word"].cast(words.type)).fill_null(-1))
+def _decompress(texts: pa.Array) -> pa.Array:
+    decompress = zstandard.ZstdDecompressor().decompress
+    return pa.array([text and decompress(text) for text in texts.to_pylist()], pa.binary()).view(pa.string())
 
 
 def _rare_word_ids(docs: DataFrame, lexicon: DataFrame, model: Broadcast, frequent: Broadcast) -> DataFrame:
@@ -178,8 +247,8 @@ def _rare_word_ids(docs: DataFrame, lexicon: DataFrame, model: Broadcast, freque
     def find_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in portioned(batches, "text", _PORTION_BYTES):
             words, offsets = model.value.split(batch["text"])
-            rare = np.flatnonzero((_places(words, frequent.value) < 0) & _fits_lattice(words))
-            row = owners(np.diff(offsets))[rare]
+            rare = np.flatnonzero((frequent.value.find(words)[0] < 0) & _fits_lattice(words))
+            row = np.searchsorted(offsets, rare, "right") - 1
             found = {"position": rare - offsets[row], "word": words.take(rare).cast(pa.string())}
             yield pa.record_batch({key: batch[key].take(row) for key in batch.schema.names[:-1]} | found)
 
@@ -190,12 +259,12 @@ def _rare_word_ids(docs: DataFrame, lexicon: DataFrame, model: Broadcast, freque
     return encoded.groupBy(*keys).agg(in_order["ids"].alias("ids"))
 
 
-def _assemble(texts: pa.Array, rare_ids: pa.Array, model: PieceModel, frequent: pa.Table) -> pa.Array:
+def _assemble(texts: pa.Array, rare_ids: pa.Array, model: PieceModel, frequent: _FrequentWords) -> pa.Array:
     words, offsets = model.split(texts.fill_null(""))
-    places, fits = _places(words, frequent), _fits_lattice(words)
+    (places, frequent_ids), fits = frequent.find(words), _fits_lattice(words)
     rare, runs = np.flatnonzero((places < 0) & fits), np.flatnonzero(~fits)
-    places[np.concatenate([rare, runs])] = len(frequent) + np.arange(len(rare) + len(runs))
-    sources = [*frequent["ids"].chunks, rare_ids, model.encode_runs(words.take(runs))]
+    places[np.concatenate([rare, runs])] = len(frequent_ids) + np.arange(len(rare) + len(runs))
+    sources = [frequent_ids, rare_ids, model.encode_runs(words.take(runs))]
     encoded = pa.concat_arrays([source.cast(_IDS) for source in sources]).take(places)
     ids, bounds = encoded.flatten().to_numpy(), offsets_of(encoded.value_lengths().to_numpy())[offsets]
     if not model.byte_ids:

@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 import sentencepiece
 from sentencepiece import sentencepiece_model_pb2 as model_format
 
-from lotline.llm.arrays import cut_bytes, flat_bytes
+from lotline.llm.arrays import cut_bytes, flat_bytes, offsets_of
 
 # SentencePiece's sign for a space. Words and pieces are kept with plain spaces here.
 SPACE_SIGN = "\N{LOWER ONE EIGHTH BLOCK}"
@@ -57,14 +57,15 @@ class PieceModel:
 
         ids = {p.piece.replace(SPACE_SIGN, " "): n for n, p in enumerate(model.pieces) if p.type == kind.NORMAL}
         scores = {piece: model.pieces[n].score for piece, n in ids.items()}
-        is_bpe = trainer.model_type == trainer.BPE
+        self.is_bpe = is_bpe = trainer.model_type == trainer.BPE
         edges = _merge_edges(scores) if is_bpe else [{"piece": piece, "score": scores[piece]} for piece in ids]
         self.edges = pa.Table.from_pylist([edge | {"id": ids.get(edge["piece"])} for edge in edges], EDGE_COLUMNS)
         self.unknown_score = 0.0 if is_bpe else min(scores.values()) - _UNKNOWN_PENALTY
 
         surfaces = {n: piece.encode() for piece, n in ids.items()} | {self.unknown_id: trainer.unk_surface.encode()}
         surfaces |= {n: bytes([byte]) for byte, n in enumerate(self.byte_ids)}
-        self.surfaces = [surfaces.get(n, b"") for n in range(len(model.pieces))]
+        # One more, empty entry stands for all ids that the model lacks.
+        self.surfaces = pa.array([surfaces.get(n, b"") for n in range(len(model.pieces) + 1)], pa.large_binary())
 
         self.joinable = np.zeros((256, 256), bool)
         self.joinable[:, 0x80:0xC0] = True
@@ -82,7 +83,7 @@ class PieceModel:
         """
         data, bounds = flat_bytes(self._normalize(texts))
         cuts = np.ones(len(data) + 1, bool)
-        cuts[1:-1] = ~self.joinable.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
+        cuts[1:-1] = ~self.joinable.take(data[:-1].astype(np.uint16) << 8 | data[1:], mode="clip")
         cuts[bounds] = True
         offsets = np.flatnonzero(cuts)
         return cut_bytes(data, offsets).view(pa.large_string()), np.searchsorted(offsets, bounds)
@@ -95,6 +96,15 @@ class PieceModel:
             encoded = processor.encode(words.to_pylist(), num_threads=1)
         return pa.array(encoded, pa.list_(pa.int32()))
 
+    def decode(self, token_ids: pa.Array) -> pa.Array:
+        """The bytes of each list of ids."""
+        ids = token_ids.flatten().fill_null(-1).to_numpy().astype(np.uint64)
+        data, offsets = flat_bytes(self.surfaces.take(np.minimum(ids, len(self.surfaces) - 1)))
+        texts = cut_bytes(data, offsets[offsets_of(token_ids.value_lengths().fill_null(0).to_numpy())])
+        if self.adds_space:
+            texts = pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
+        return pc.if_else(token_ids.is_valid(), texts, None)
+
     def _normalize(self, texts: pa.Array) -> pa.Array:
         if self.rewrites_text:
             processor = sentencepiece.SentencePieceProcessor(model_proto=self.serialized)
