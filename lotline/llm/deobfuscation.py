@@ -50,8 +50,8 @@ SPACERS = " .-_*~/\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}"
 
 # The channel: what each disguise costs.
 _LOOK_ALIKE, _SPACER, _DOUBLED, _DRAWN_OUT = 3.0, 1.0, 7.0, 1.0
-# What it costs to say which digit or sign a literal one is, and to end a word in the midst of spaced letters.
-_LITERAL_SIGN, _WORD_GAP = 2.3, 7.0
+# What it costs to take as meant a digit or sign, a sign such as $ before a letter, and a space amid spaced letters.
+_LITERAL_SIGN, _ODD_SIGN, _WORD_GAP = 2.3, 6.0, 7.0
 
 # The language model's symbols: a word boundary, a to z, any digit and any character beyond ASCII.
 _BOUNDARY, _DIGIT, _FOREIGN, _SYMBOLS = 0, 27, 28, 29
@@ -190,6 +190,7 @@ def _lattice(observed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     is_inner = np.roll(observed, -1) > ord(" ")
     is_letter = (observed >= ord("a")) & (observed <= ord("z"))
     channel[:, 0] = np.where(is_inner & (observed == ord(" ")), _WORD_GAP, _LITERAL_SIGN * ~is_letter)
+    channel[np.roll(is_letter, -1) & np.isin(observed, list(map(ord, "!$+|"))), 0] = _ODD_SIGN
     repeats = ~run_heads(observed) & (observed > ord(" "))
     drawn_out = np.roll(repeats, 1) | np.roll(repeats, -1)
     channel[repeats & is_letter, 1] = np.where(drawn_out, _DRAWN_OUT, _DOUBLED)[repeats & is_letter]
