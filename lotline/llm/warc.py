@@ -42,6 +42,18 @@ CHUNK_ROWS = pa.schema(
         "headers": pa.map_(pa.string(), pa.string()),
     }
 )
+
+# What ``archived_pages`` returns, in DuckDB's dialect and without any archive.
+ARCHIVED_PAGES_SQL = """
+SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_digest,
+    if(strlen(payload) >= 1000 AND page_id IS DISTINCT FROM last_page, 'revisit', 'response') AS record_type,
+    if(record_type = 'revisit', last_page, NULL) AS refers_to
+FROM (
+    SELECT *, max(page_id) OVER (PARTITION BY payload) AS last_page
+    FROM (SELECT DISTINCT page_id, url, coalesce(html, '') AS payload FROM pages)
+)
+"""
+
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _MAX_HEADER_BYTES = 1 << 24
 
