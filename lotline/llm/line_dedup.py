@@ -11,14 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.llm.documents import DOCUMENT, attach, identified, let
-from lotline.llm.linking import find, link_buckets, reaches, shared_buckets
-from lotline.llm.storage import read_table, store
+from lotline.llm.linking import link_buckets, shared_buckets
+from lotline.llm.storage import read_table, store, store_bucketed
 from lotline.operators.joins import lookup
 
 # Shingles are cut from UTF-16, where a position is found without reading the characters before it.
 _UNIT = 2
 # Only a line's lowest hashes can be minima. About this many per signature bin go into the aggregate.
 _CONTENDERS_PER_BIN = 2
+# A sketch keeps this many bits of each minimum.
+_SKETCH_BITS = 4
 
 
 @dataclass(frozen=True)
@@ -35,54 +37,89 @@ class LineSimilarity:
     bands: int = 8
     rows: int = 4
 
-    def band_keys(self, lines: DataFrame) -> DataFrame:
-        """``node``, a measure of its ``copies`` and its ``buckets``, one per band, for each distinct line.
+    def signatures(self, lines: DataFrame) -> DataFrame:
+        """``node``, ``copies``, ``buckets`` (one per band) and a ``sketch`` of a few bits per bin, for distinct lines.
 
-        The top bits of a hash name its bin. Flipping them by a bin's number sorts that bin first, so a minimum is
-        the bin's lowest hash or, if it is empty, that of the nearest filled one. A band takes bins far apart.
+        A hash belongs to one section, which has the bins of two bands, so it meets only those in the aggregate. Its
+        top bits name its bin. Flipping them by a bin's number sorts that bin first, so a minimum is the bin's lowest
+        hash or, if it is empty, that of the nearest filled one. An empty section has null buckets.
         """
-        bins = self.bands * self.rows
-        value_bits = 64 - max((bins - 1).bit_length(), 2)
-        minima = [F.min(F.col("hash").bitwiseXOR(F.shiftleft(F.lit(n).cast("long"), value_bits))) for n in range(bins)]
-        buckets = F.array(*(F.xxhash64(F.lit(band), *minima[band :: self.bands]) for band in range(self.bands)))
-        contenders = self._lowest_hashes(lines, _CONTENDERS_PER_BIN * bins, value_bits)
-        return contenders.groupBy("node").agg(F.count("*").alias("copies"), buckets.alias("buckets"))
-
-    def _lowest_hashes(self, lines: DataFrame, wanted: int, value_bits: int) -> DataFrame:
-        """``node`` and ``hash`` of about the ``wanted`` number of each line's shingles: those lowest in their bins."""
+        bins, sections = 2 * self.rows, range(self._sections)
+        rank_bits = 64 - max((bins - 1).bit_length(), 2)
+        minima = [F.min(F.col("hash").bitwiseXOR(F.shiftleft(F.lit(n).cast("long"), rank_bits))) for n in range(bins)]
+        bits = sum(F.shiftleft(low.bitwiseAND(2**_SKETCH_BITS - 1), _SKETCH_BITS * n) for n, low in enumerate(minima))
+        section = F.shiftright(F.col("hash").bitwiseAND(0xFFFF) * self._sections, 16).alias("section")
+        parts = self._lowest_hashes(lines, _CONTENDERS_PER_BIN * bins * self._sections, rank_bits)
+        parts = parts.groupBy("node", "copies", section).agg(
+            F.xxhash64(*minima[::2]).alias("even"), F.xxhash64(*minima[1::2]).alias("odd"), bits.alias("bits")
+        )
+
+        def by_section(*names: str) -> list[Column]:
+            return [F.max(F.when(F.col("section") == n, F.col(name))) for n in sections for name in names]
+
+        return parts.groupBy("node", "copies").agg(
+            F.array(*by_section("even", "odd")[: self.bands]).alias("buckets"),
+            F.array(*(F.coalesce(part, F.lit(0)) for part in by_section("bits"))).alias("sketch"),
+        )
+
+    def verify_pairs(self, pairs: DataFrame) -> DataFrame:
+        sets = F.struct(self._shingles("text").alias("shingles"), self._shingles("other_text").alias("other_shingles"))
+        return pairs.where(self._plausible()).select("node", "other", F.inline(F.array(sets))).where(self._alike())
+
+    def verify_tiles(self, tiles: DataFrame) -> DataFrame:
+        """Shingle sets are made only for the members of a tile that have a plausible partner in it."""
+        probes = tiles.where("is_probe")
+        residents = tiles.where("NOT is_probe").toDF(*(f"other_{name}" for name in tiles.columns))
+        together = F.col("tile") == F.col("other_tile")
+        open_pair = (F.col("side") > F.col("other_side")) & self._plausible()
+        asking = probes.join(residents, together & open_pair, "left_semi")
+        asked = residents.join(probes, together & open_pair, "left_semi")
+        asked = asked.withColumn("other_shingles", self._shingles("other_text"))
+        links = asking.withColumn("shingles", self._shingles("text")).join(
+            asked, together & F.when(open_pair, self._alike())
+        )
+        return links.withColumnRenamed("other_node", "other")
+
+    @property
+    def _sections(self) -> int:
+        return (self.bands + 1) // 2
+
+    def _lowest_hashes(self, lines: DataFrame, wanted: int, rank_bits: int) -> DataFrame:
+        """A row with the ``hash`` for about the ``wanted`` number of each line's shingles: those of lowest rank."""
         length, width = F.col("length"), 2 * self.shingle_chars
         probe = (length * 0.7).cast("int")
         # A line that repeats itself has fewer shingles than its length suggests, and is not thinned.
         repetitive = F.contains(F.substring("text", 1, probe), F.substring("text", probe, width))
         share = F.when((length <= wanted) | repetitive, 1.0).otherwise(wanted / length)
-        limit = (share * 2**value_bits).cast("long")
-        prepared = F.struct("node", _units(F.col("text")).alias("units"), limit.alias("limit"))
+        limit = (share * 2**rank_bits).cast("long")
+        prepared = F.struct(_units(F.col("text")).alias("units"), limit.alias("limit"))
         # Passing through a generator keeps Spark from working these out again for every shingle.
-        lines = lines.withColumn("length", F.char_length("text")).select(F.inline(F.array(prepared)))
+        lines = lines.withColumn("length", F.char_length("text")).select("node", "copies", F.inline(F.array(prepared)))
         shingles = lines.select("*", F.explode(self._starts(F.col("units"))).alias("start"))
-        hashes = shingles.select("node", "limit", self._hash_at(F.col("units"), F.col("start")).alias("hash"))
-        return hashes.where(F.col("hash").bitwiseAND(2**value_bits - 1) < F.col("limit"))
+        hashes = shingles.withColumn("hash", self._hash_at(F.col("units"), F.col("start")))
+        return hashes.where(F.col("hash").bitwiseAND(2**rank_bits - 1) < F.col("limit"))
 
-    def verify_pairs(self, pairs: DataFrame) -> DataFrame:
-        sets = F.struct(self._shingles("text").alias("one"), self._shingles("other_text").alias("other"))
-        return pairs.where(F.exists(F.array(sets), lambda both: self._alike(both["one"], both["other"])))
+    def _plausible(self) -> Column:
+        """Whether two sketches lie within four standard deviations of those of a pair at the threshold.
 
-    def verify_tiles(self, tiles: DataFrame) -> DataFrame:
-        sets = tiles.select("tile", "is_probe", "node", "side", self._shingles("text").alias("shingles"))
-        probes = sets.where("is_probe").drop("is_probe")
-        residents = sets.where("NOT is_probe").drop("is_probe").toDF("home", "other", "other_side", "other_shingles")
-        linked = F.when(F.col("side") > F.col("other_side"), self._alike(F.col("shingles"), F.col("other_shingles")))
-        return probes.join(residents, (F.col("tile") == F.col("home")) & linked)
+        The bins of a short line copy each other, so its sketch says little. It is always verified.
+        """
+        bins, differing = 2 * self.rows * self._sections, 1 - self.threshold
+        mean = bins * differing * _SKETCH_BITS / 2
+        variance = mean * (1 + self.threshold * _SKETCH_BITS) / 2
+        parts = (F.col("sketch")[n].bitwiseXOR(F.col("other_sketch")[n]) for n in range(self._sections))
+        is_short = F.greatest(F.octet_length("text"), F.octet_length("other_text")) <= _CONTENDERS_PER_BIN * bins
+        return is_short | (sum(map(F.bit_count, parts)) <= mean + 4 * variance**0.5)
 
-    def _alike(self, one: Column, other: Column) -> Column:
-        sizes = F.size(one).cast("long") + F.size(other)
-        return reaches(F.size(F.array_intersect(one, other)).cast("long"), sizes, self.threshold)
+    def _alike(self) -> Column:
+        common, either = (F.size(both("shingles", "other_shingles")) for both in (F.array_intersect, F.array_union))
+        return common / either >= self.threshold
 
     def _shingles(self, text: str) -> Column:
         def hashes(units: Column) -> Column:
             return F.transform(self._starts(units), lambda start: self._hash_at(units, start))
 
-        return F.array_distinct(let(_units(F.col(text)), hashes))
+        return let(_units(F.col(text)), hashes)
 
     def _starts(self, units: Column) -> Column:
         last = F.greatest(F.length(units) - _UNIT * self.shingle_chars + 1, F.lit(1))
@@ -101,13 +138,18 @@ def remove_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimi
     Blank lines always stay, so null and empty texts are unchanged. So are rows without an id, which take no
     part. Rows that agree in id and text count once and get the same result. Lines may be of any length.
     """
-    lines = _lines(docs)
-    signatures = store(similarity.band_keys(lines))
-    members = shared_buckets(signatures.select("node", "copies", F.explode("buckets").alias("bucket")))
-    suspects = lookup(lines, members.select("node").distinct().hint("shuffle_hash"), "node", "inner")
-    texts = store(suspects.select("node", "text").distinct())
-    forest = link_buckets(members, texts, similarity.verify_pairs, similarity.verify_tiles)
-    return _without(docs, _later_lines(store(find(lines.drop("text"), forest, "node", "node"))))
+    occurrences = _lines(docs)
+    first = F.min(F.struct(_place().alias("place"), "text")).alias("first")
+    lines = occurrences.groupBy("node").agg(first, F.count("*").alias("copies"))
+    lines = store_bucketed(lines.select("node", "first.*", "copies"), "node")
+    signatures = store(similarity.signatures(lines))
+    members = shared_buckets(signatures.select("node", "copies", F.explode("buckets").alias("bucket")).dropna())
+    suspects = signatures.select("node", "sketch").join(members.select("node").distinct().hint("shuffle_hash"), "node")
+    suspects = store(lines.select("node", "text").join(suspects.hint("shuffle_hash"), "node"))
+    forest = link_buckets(members, suspects, similarity.verify_pairs, similarity.verify_tiles)
+    repeats = lookup(occurrences, _places_to_keep(lines, forest).hint("shuffle_hash"), "node", "inner")
+    later = repeats.where(_place() != F.col("kept")).groupBy(*DOCUMENT)
+    return _without(docs, later.agg(F.collect_set("line_no").alias("line_nos")))
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -125,12 +167,16 @@ def _lines(docs: DataFrame) -> DataFrame:
     return lines.where(visible).withColumn("node", F.xxhash64("text"))
 
 
-def _later_lines(lines: DataFrame) -> DataFrame:
-    """For each document, the ``line_nos`` of its lines that are not the first of their ``node``."""
-    place = F.struct(*DOCUMENT, "line_no")
-    firsts = lines.groupBy("node").agg(F.min(place).alias("first"), F.count("*").alias("lines")).where("lines > 1")
-    later = lookup(lines, firsts.hint("shuffle_hash"), "node", "inner").where(place != F.col("first"))
-    return later.groupBy(*DOCUMENT).agg(F.collect_set("line_no").alias("line_nos"))
+def _place() -> Column:
+    return F.struct(*DOCUMENT, "line_no")
+
+
+def _places_to_keep(lines: DataFrame, forest: DataFrame) -> DataFrame:
+    """For each ``node`` that has copies or links, the place where its component is ``kept``."""
+    linked = forest.union(forest.select(F.col("root").alias("node"), "root").distinct())
+    repeated = lines.join(linked.hint("shuffle_hash"), "node", "left").where("copies > 1 OR root IS NOT NULL")
+    repeated = store(repeated.select("node", "place", F.coalesce("root", "node").alias("root")))
+    return lookup(repeated, repeated.groupBy("root").agg(F.min("place").alias("kept")), "root").select("node", "kept")
 
 
 def _without(docs: DataFrame, removed: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ that all pairs would give.
 """
 
 from collections.abc import Callable
-from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,12 +19,8 @@ from lotline.operators.joins import lookup
 
 # A tile holds about this many probes and this many residents.
 TILE_SIDE = 128
-
-
-def reaches(common, both_sizes, threshold: float):
-    """Whether sets with so many common elements, and sizes of that sum, reach a Jaccard similarity. No rounding."""
-    share = Fraction(str(threshold))
-    return common * (share.denominator + share.numerator) >= both_sizes * share.numerator
+# Links are far smaller than the texts that the session's partitions are sized for, so they get their own count.
+_LINKS_PER_TASK = 250_000
 
 
 def shared_buckets(bands: DataFrame) -> DataFrame:
@@ -49,14 +44,14 @@ def link_buckets(
 ) -> DataFrame:
     """``node`` and ``root``, the lowest node of its component, for every node that is not itself a root.
 
-    ``members`` comes from ``shared_buckets``, and ``texts`` has their ``node`` and ``text``. Both verifiers return
-    links as ``node`` and ``other``. ``verify_pairs`` gets those with their ``text`` and ``other_text``.
-    ``verify_tiles`` gets rows of ``tile``, ``is_probe``, ``node``, ``side`` and ``text``, partitioned by tile, and
-    must compare each probe with the tile's residents on a lower side.
+    ``members`` comes from ``shared_buckets``, and ``texts`` has their ``node`` and what the verifiers need. Both
+    return links as ``node`` and ``other``. ``verify_pairs`` gets those with both rows of ``texts``, the second one
+    under names that start with ``other_``. ``verify_tiles`` gets rows of ``texts`` with ``tile``, ``is_probe`` and
+    ``side``, partitioned by tile, and must compare each probe with the tile's residents on a lower side.
     """
     others = members.where("node <> pivot")
     pairs = lookup(others.select("node", F.col("pivot").alias("other")).distinct(), texts, "node", "inner")
-    pivot_texts = texts.select(F.col("node").alias("other"), F.col("text").alias("other_text"))
+    pivot_texts = texts.toDF(*(f"other_{name}" for name in texts.columns)).withColumnRenamed("other_node", "other")
     forest = union_find(verify_pairs(lookup(pairs, pivot_texts, "other", "inner")))
     tiles = store(_open_tiles(store(find(others.select("bucket", "node"), forest, "node", "root"))))
     if tiles.isEmpty():
@@ -103,20 +98,28 @@ def union_find(links: DataFrame, forest: DataFrame | None = None) -> DataFrame:
     linked roots halves in two passes at most.
     """
     links = store(links.select("node", "other"))
-    if forest is None:
-        forest = links.select("node", F.col("other").alias("root")).limit(0)
+    tasks = 1 + (links if forest is None else links.union(forest)).count() // _LINKS_PER_TASK
+
+    def settle(rows: DataFrame) -> DataFrame:
+        return store(rows.coalesce(tasks)).coalesce(tasks)
+
+    links = links.coalesce(tasks)
+    forest = _compress(_hooks(links), settle) if forest is None else forest
     while True:
-        roots = find(find(links, forest, "node", "node"), forest, "other", "other").where("node <> other")
-        links = store(roots.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other")))
+        links = settle(find(find(links, forest, "node", "node"), forest, "other", "other").where("node <> other"))
         if links.isEmpty():
             return forest
-        forest = _compress(forest.union(links.groupBy("node").agg(F.min("other").alias("root"))))
+        forest = _compress(forest.union(_hooks(links)).coalesce(tasks), settle)
+
+
+def _hooks(links: DataFrame) -> DataFrame:
+    return links.groupBy(F.greatest("node", "other").alias("node")).agg(F.min(F.least("node", "other")).alias("root"))
 
 
-def _compress(forest: DataFrame) -> DataFrame:
-    """Point every node at its grandparent until all point at roots."""
+def _compress(forest: DataFrame, settle: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Point every node at its great-grandparent until all point at roots."""
     while True:
-        jumped = store(find(forest.withColumnRenamed("root", "parent"), forest, "parent", "root"))
+        jumped = settle(find(find(forest, forest, "root", "grandparent"), forest, "grandparent", "root"))
         forest = jumped.select("node", "root")
-        if jumped.where("parent <> root").isEmpty():
+        if jumped.where("grandparent <> root").isEmpty():
             return forest

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from lotline.llm.arrays import offsets_of, owners, portioned, ranges, run_heads, scramble, whole_groups
 from lotline.llm.documents import DOCUMENT, identity, whole_text
-from lotline.llm.linking import TILE_SIDE, find, link_buckets, reaches, shared_buckets
+from lotline.llm.linking import TILE_SIDE, find, link_buckets, shared_buckets
 from lotline.llm.storage import read_table, store
 from lotline.llm.words import WHITE_SPACE, split_words
 from lotline.operators.joins import lookup
@@ -164,7 +164,7 @@ class DocumentSimilarity:
         for pair in np.flatnonzero(alike):
             left, right = sketches.sets[one[pair]], sketches.sets[other[pair]]
             common = int(np.count_nonzero(left.take(left.searchsorted(right), mode="clip") == right))
-            alike[pair] = reaches(common, len(left) + len(right), self.threshold)
+            alike[pair] = common / (len(left) + len(right) - common) >= self.threshold
         return alike
 
 
