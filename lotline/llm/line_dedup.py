@@ -21,6 +21,7 @@ _UNIT = 2
 _CONTENDERS_PER_BIN = 2
 # A sketch keeps this many bits of each minimum.
 _SKETCH_BITS = 4
+_PARITY_WORDS = 32
 
 
 @dataclass(frozen=True)
@@ -66,19 +67,32 @@ class LineSimilarity:
         sets = F.struct(self._shingles("text").alias("shingles"), self._shingles("other_text").alias("other_shingles"))
         return pairs.where(self._plausible()).select("node", "other", F.inline(F.array(sets))).where(self._alike())
 
-    def verify_tiles(self, tiles: DataFrame) -> DataFrame:
-        """Shingle sets are made only for the members of a tile that have a plausible partner in it."""
-        probes = tiles.where("is_probe")
+    def verify_tiles(self, tiles: DataFrame, lines: DataFrame) -> DataFrame:
+        """Verify a pair only in the first bucket that it shares, and only if its parities leave that open.
+
+        Each differing parity proves a shingle that just one of the lines has. That cheaply rules out the many pairs
+        of a family of near copies that fall a little short of the threshold.
+        """
+        lines = store(lines.join(tiles.select("node").distinct(), "node"))
+        tiles = lookup(tiles, store(lines.join(self._parities(lines), "node")), "node", "inner")
         residents = tiles.where("NOT is_probe").toDF(*(f"other_{name}" for name in tiles.columns))
-        together = F.col("tile") == F.col("other_tile")
-        open_pair = (F.col("side") > F.col("other_side")) & self._plausible()
-        asking = probes.join(residents, together & open_pair, "left_semi")
-        asked = residents.join(probes, together & open_pair, "left_semi")
-        asked = asked.withColumn("other_shingles", self._shingles("other_text"))
-        links = asking.withColumn("shingles", self._shingles("text")).join(
-            asked, together & F.when(open_pair, self._alike())
-        )
-        return links.withColumnRenamed("other_node", "other")
+        differing = F.expr(" + ".join(f"bit_count(parity{n} ^ other_parity{n})" for n in range(_PARITY_WORDS)))
+        leeway = F.ceil((F.col("size") + F.col("other_size")) * ((1 - self.threshold) / (1 + self.threshold)))
+        shared = ", ".join(f"IF(buckets[{n}] = other_buckets[{n}], buckets[{n}], NULL)" for n in range(self.bands))
+        together = (F.col("tile") == F.col("other_tile")) & (F.col("side") > F.col("other_side"))
+        is_open = together & (differing <= leeway) & F.expr(f"bucket = coalesce({shared})")
+        pairs = tiles.where("is_probe").join(residents, is_open).withColumnRenamed("other_node", "other")
+        return self.verify_pairs(pairs)
+
+    def _parities(self, lines: DataFrame) -> DataFrame:
+        """The ``size`` of each line's set, and for each class of hashes a bit: whether it has an odd number."""
+        hashes = lines.select("node", F.explode(F.array(self._shingles("text"))).alias("shingles"))
+        hashes = hashes.select("node", F.explode(F.array_distinct("shingles")).alias("hash"))
+        word = F.pmod(F.shiftright("hash", 6), F.lit(_PARITY_WORDS)).alias("word")
+        bits = F.expr("bit_xor(shiftleft(1L, int(hash & 63)))")
+        words = hashes.groupBy("node", word).agg(bits.alias("bits"), F.count("*").alias("n"))
+        parities = (F.expr(f"bit_or(IF(word = {n}, bits, 0)) AS parity{n}") for n in range(_PARITY_WORDS))
+        return words.groupBy("node").agg(F.sum("n").alias("size"), *parities)
 
     @property
     def _sections(self) -> int:
@@ -129,11 +143,14 @@ class LineSimilarity:
         return F.xxhash64(F.substring(units, start, _UNIT * self.shingle_chars))
 
 
-def remove_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimilarity()) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame, similarity: LineSimilarity = LineSimilarity(), count_column: str = "n_lines_removed"
+) -> DataFrame:
     """Keep one line of each component of similar lines: the one with the lowest ``doc_id`` and line number.
 
     Lines end at LF, and are told apart by 64-bit hashes, as are shingles. Every row of ``docs`` is returned, with
-    its remaining lines as ``text`` and with ``n_lines_removed``, which replaces a column of that name.
+    its remaining lines as ``text`` and the number of removed ones as ``count_column``, which replaces a column
+    of that name.
 
     Blank lines always stay, so null and empty texts are unchanged. So are rows without an id, which take no
     part. Rows that agree in id and text count once and get the same result. Lines may be of any length.
@@ -144,12 +161,12 @@ def remove_repeated_lines(docs: DataFrame, similarity: LineSimilarity = LineSimi
     lines = store_bucketed(lines.select("node", "first.*", "copies"), "node")
     signatures = store(similarity.signatures(lines))
     members = shared_buckets(signatures.select("node", "copies", F.explode("buckets").alias("bucket")).dropna())
-    suspects = signatures.select("node", "sketch").join(members.select("node").distinct().hint("shuffle_hash"), "node")
+    suspects = signatures.drop("copies").join(members.select("node").distinct().hint("shuffle_hash"), "node")
     suspects = store(lines.select("node", "text").join(suspects.hint("shuffle_hash"), "node"))
     forest = link_buckets(members, suspects, similarity.verify_pairs, similarity.verify_tiles)
     repeats = lookup(occurrences, _places_to_keep(lines, forest).hint("shuffle_hash"), "node", "inner")
     later = repeats.where(_place() != F.col("kept")).groupBy(*DOCUMENT)
-    return _without(docs, later.agg(F.collect_set("line_no").alias("line_nos")))
+    return _without(docs, later.agg(F.collect_set("line_no").alias("line_nos")), count_column)
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -179,7 +196,7 @@ def _places_to_keep(lines: DataFrame, forest: DataFrame) -> DataFrame:
     return lookup(repeated, repeated.groupBy("root").agg(F.min("place").alias("kept")), "root").select("node", "kept")
 
 
-def _without(docs: DataFrame, removed: DataFrame) -> DataFrame:
+def _without(docs: DataFrame, removed: DataFrame, count_column: str) -> DataFrame:
     docs, finding = attach(docs, store(removed))
     line_nos = F.col(finding)["line_nos"]
 
@@ -190,6 +207,6 @@ def _without(docs: DataFrame, removed: DataFrame) -> DataFrame:
     shortened = let(F.split("text", "\n"), remaining)
     changes = {
         "text": F.when(line_nos.isNull(), F.col("text")).otherwise(shortened),
-        "n_lines_removed": F.coalesce(F.array_size(line_nos), F.lit(0)),
+        count_column: F.coalesce(F.array_size(line_nos), F.lit(0)),
     }
     return docs.withColumns(changes).drop(finding)

@@ -40,14 +40,14 @@ def link_buckets(
     members: DataFrame,
     texts: DataFrame,
     verify_pairs: Callable[[DataFrame], DataFrame],
-    verify_tiles: Callable[[DataFrame], DataFrame],
+    verify_tiles: Callable[[DataFrame, DataFrame], DataFrame],
 ) -> DataFrame:
     """``node`` and ``root``, the lowest node of its component, for every node that is not itself a root.
 
     ``members`` comes from ``shared_buckets``, and ``texts`` has their ``node`` and what the verifiers need. Both
-    return links as ``node`` and ``other``. ``verify_pairs`` gets those with both rows of ``texts``, the second one
-    under names that start with ``other_``. ``verify_tiles`` gets rows of ``texts`` with ``tile``, ``is_probe`` and
-    ``side``, partitioned by tile, and must compare each probe with the tile's residents on a lower side.
+    return links as ``node`` and ``other``. ``verify_pairs`` gets those with both rows of ``texts``, the second under
+    names that start with ``other_``. ``verify_tiles`` gets rows of ``tile``, ``bucket``, ``is_probe``, ``node``
+    and ``side``, and the ``texts``. It must compare each probe with the tile's residents on a lower side.
     """
     others = members.where("node <> pivot")
     pairs = lookup(others.select("node", F.col("pivot").alias("other")).distinct(), texts, "node", "inner")
@@ -56,7 +56,7 @@ def link_buckets(
     tiles = store(_open_tiles(store(find(others.select("bucket", "node"), forest, "node", "root"))))
     if tiles.isEmpty():
         return forest
-    return union_find(verify_tiles(lookup(tiles, texts, "node", "inner").repartition("tile")), forest)
+    return union_find(verify_tiles(tiles, texts), forest)
 
 
 def _open_tiles(members: DataFrame) -> DataFrame:
@@ -77,7 +77,8 @@ def _open_tiles(members: DataFrame) -> DataFrame:
     dealt = dealt.withColumn("step", F.explode(F.sequence(F.lit(0), _by_role("rows", "columns") - 1)))
     dealt = dealt.withColumn("own", F.pmod(F.xxhash64("node"), _by_role("columns", "rows")))
     tile = F.xxhash64("bucket", _by_role("step", "own"), _by_role("own", "step"))
-    return dealt.select(tile.alias("tile"), "is_probe", "node", F.struct(outside.alias("outside"), "root").alias("side"))
+    side = F.struct(outside.alias("outside"), "root")
+    return dealt.select(tile.alias("tile"), "bucket", "is_probe", "node", side.alias("side"))
 
 
 def _by_role(for_probe: str, for_resident: str) -> Column:

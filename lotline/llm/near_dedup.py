@@ -144,17 +144,18 @@ class DocumentSimilarity:
 
         return pairs.mapInArrow(verify, "node long, other long")
 
-    def verify_tiles(self, tiles: DataFrame) -> DataFrame:
+    def verify_tiles(self, tiles: DataFrame, texts: DataFrame) -> DataFrame:
         def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in whole_groups(portioned(batches, "text"), "tile", TILE_SIDE):
-                texts = batch["text"].dictionary_encode()
-                sketches, rows = self.sketch(texts.dictionary), texts.indices.to_numpy()
+                encoded = batch["text"].dictionary_encode()
+                sketches, rows = self.sketch(encoded.dictionary), encoded.indices.to_numpy()
                 probe, resident = _open_pairs(batch)
                 distinct = np.unique(rows[probe].astype(np.int64) * len(rows) + rows[resident], return_index=True)[1]
                 links = distinct[self._alike(sketches, rows[probe[distinct]], rows[resident[distinct]])]
                 nodes = batch["node"].to_numpy()
                 yield pa.record_batch({"node": nodes[probe[links]], "other": nodes[resident[links]]})
 
+        tiles = lookup(tiles, texts, "node", "inner").repartition("tile")
         return tiles.sortWithinPartitions("tile", "side").mapInArrow(verify, "node long, other long")
 
     def _alike(self, sketches: Sketches, one: np.ndarray, other: np.ndarray) -> np.ndarray:
