@@ -19,7 +19,7 @@ from lotline.llm.arrays import offsets_of, owners, portioned
 from lotline.llm.documents import attach, identity, whole_text
 from lotline.llm.latent_space import PADDING, PASSAGE_WORDS, LatentSpace, cut_passages, sum_rows
 from lotline.llm.storage import read_table, share, store
-from lotline.llm.words import plain_words
+from lotline.llm.words import plain_word_hashes
 from lotline.operators.frames import stack
 
 # The benchmark is broadcast in blocks of about this many characters, and the corpus is read once for each.
@@ -79,9 +79,8 @@ class _Passages(NamedTuple):
     @classmethod
     def of(cls, texts: pa.Array, space: LatentSpace) -> "_Passages":
         """A passage is two neighbouring halves of a text, or its only half. Each half is projected once."""
-        words = plain_words(texts)
-        hashes = words.hashes()
-        halves, counts = cut_passages(hashes, words.offsets, _STRIDE)
+        hashes, offsets = plain_word_hashes(texts)
+        halves, counts = cut_passages(hashes, offsets, _STRIDE)
         text = owners(counts)
         place = np.arange(len(text)) - offsets_of(counts)[text]
         first = np.flatnonzero((place == 0) | (place < counts[text] - 1))
@@ -91,7 +90,7 @@ class _Passages(NamedTuple):
         vectors = projected[first] + projected[second]
         vectors /= np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), 1e-30)[:, None]
         terms = np.hstack([halves[first], halves[second]])
-        return cls(np.split(hashes, words.offsets[1:-1]), text[first], place[first] * _STRIDE, terms, vectors)
+        return cls(np.split(hashes, offsets[1:-1]), text[first], place[first] * _STRIDE, terms, vectors)
 
 
 class _ItemIndex:
@@ -100,8 +99,8 @@ class _ItemIndex:
     def __init__(self, items: list[Row], space: LatentSpace, rule: LeakRule):
         self.space, self.rule, self.ids = space, rule, [item.item_id for item in items]
         self.passages = _Passages.of(pa.array([item.text for item in items], pa.string()), space)
-        stated = plain_words(pa.array([item.answer for item in items], pa.string()))
-        answers = zip(np.split(stated.hashes(), stated.offsets[1:-1]), self.passages.words)
+        stated, offsets = plain_word_hashes(pa.array([item.answer for item in items], pa.string()))
+        answers = zip(np.split(stated, offsets[1:-1]), self.passages.words)
         self.answers = [answer if len(answer) else words[-rule.answer_words :] for answer, words in answers]
         # A short item fills only a part of a passage, which lowers the cosine that a copy of it can reach.
         lengths = np.array([len(words) for words in self.passages.words])[self.passages.text]

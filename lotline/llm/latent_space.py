@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from lotline.llm.arrays import offsets_of, portioned, ranges, run_heads
 from lotline.llm.documents import whole_text
 from lotline.llm.storage import share
-from lotline.llm.words import plain_words
+from lotline.llm.words import plain_word_hashes
 
 PASSAGE_WORDS = 32
 # Words are hashed to this many terms. The last one is padding and has no weight.
@@ -26,13 +26,15 @@ _OVERSAMPLING = 8
 _SLABS = 256
 # A partial product is 18 MB, so one task makes it for this many input splits.
 _SPLITS_PER_TASK = 8
-_FAN_IN = 8
 
 
 def cut_passages(hashes: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The terms of texts in padded rows of ``width`` words, and each text's number of rows."""
     lengths = np.diff(offsets)
-    return _padded_rows((hashes % PADDING).astype(np.uint16), lengths, width, PADDING), -(-lengths // width)
+    counts = -(-lengths // width)
+    terms = np.full(counts.sum() * width, PADDING, np.uint16)
+    terms[ranges(offsets_of(counts)[:-1] * width, lengths)] = hashes % PADDING
+    return terms.reshape(-1, width), counts
 
 
 def _squared_norms(passages: np.ndarray, idf: np.ndarray) -> np.ndarray:
@@ -45,7 +47,7 @@ def _squared_norms(passages: np.ndarray, idf: np.ndarray) -> np.ndarray:
 
 def sum_rows(table: np.ndarray, index: np.ndarray) -> np.ndarray:
     """For each row of ``index``, the sum of those rows of ``table``. It works in parts that fit the CPU's cache."""
-    sums, step = np.empty((len(index), table.shape[1]), table.dtype), 1024 // index.shape[1]
+    sums, step = np.empty((len(index), table.shape[1]), table.dtype), 1 + 512 // index.shape[1]
     ones = np.ones(index.shape[1], table.dtype)
     for start in range(0, len(index), step):
         gathered = table.take(index[start : start + step].T, axis=0)
@@ -80,13 +82,6 @@ class LatentSpace:
         return cls(idf, factor @ (turn * np.linalg.norm(turn, axis=0)) * idf[:, None])
 
 
-def _padded_rows(values: np.ndarray, lengths: np.ndarray, width: int, padding: int) -> np.ndarray:
-    starts = offsets_of(-(-lengths // width) * width)
-    rows = np.full(starts[-1], padding, values.dtype)
-    rows[ranges(starts[:-1], lengths)] = values
-    return rows.reshape(-1, width)
-
-
 def _inverse_root(gram: np.ndarray) -> np.ndarray:
     """Eigenvectors over the roots of their eigenvalues, weakest first. Those lost in rounding become zero."""
     values, vectors = np.linalg.eigh((gram + gram.T).astype(np.float64) / 2)
@@ -95,8 +90,7 @@ def _inverse_root(gram: np.ndarray) -> np.ndarray:
 
 def _passages(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
     for batch in portioned(batches, "text", 2 << 20):
-        words = plain_words(batch["text"])
-        yield cut_passages(words.hashes(), words.offsets, PASSAGE_WORDS)[0]
+        yield cut_passages(*plain_word_hashes(batch["text"]), PASSAGE_WORDS)[0]
 
 
 def _inverse_frequencies(texts: DataFrame) -> np.ndarray:
@@ -118,17 +112,12 @@ def _inverse_frequencies(texts: DataFrame) -> np.ndarray:
 
 
 def _add_by_term(sums: np.ndarray, passages: np.ndarray, rows: np.ndarray) -> None:
-    """Add each passage's row to the sums of its terms, through a tree of fixed fan-in for every term."""
-    counts = np.bincount(passages.ravel(), minlength=TERMS)
-    terms, counts = np.flatnonzero(counts), counts[counts > 0]
-    index = np.argsort(passages.ravel(), kind="stable") // passages.shape[1]
-    while len(terms):
-        with_zero = np.concatenate([rows, np.zeros_like(rows[:1])])
-        rows, counts = sum_rows(with_zero, _padded_rows(index, counts, _FAN_IN, len(rows))), -(-counts // _FAN_IN)
-        done = np.repeat(counts == 1, counts)
-        sums[terms[counts == 1]] += rows[done]
-        terms, counts, rows = terms[counts > 1], counts[counts > 1], rows[~done]
-        index = np.arange(len(rows))
+    """Add each passage's row to the sums of its terms. Terms that occur equally often are summed together."""
+    counts = np.bincount(passages.ravel(), minlength=TERMS)[:PADDING]
+    holders, starts = np.argsort(passages.ravel(), kind="stable") // passages.shape[1], offsets_of(counts)
+    for count in np.flatnonzero(np.bincount(counts)[1:]) + 1:
+        terms = np.flatnonzero(counts == count)
+        sums[terms] += sum_rows(rows, holders[starts[terms, None] + np.arange(count)])
 
 
 def _mean_gram_product(texts: DataFrame, idf: np.ndarray, test: np.ndarray) -> np.ndarray:

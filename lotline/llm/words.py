@@ -6,8 +6,9 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
-from lotline.llm.arrays import cut_bytes, flat_bytes, hash_strings, offsets_of
+from lotline.llm.arrays import cut_bytes, flat_bytes, hash_strings, offsets_of, scramble
 
 WHITE_SPACE = string.whitespace
 SPACE_AND_PUNCTUATION = string.whitespace + string.punctuation
@@ -27,9 +28,8 @@ class Words(NamedTuple):
 def split_words(texts: pa.Array, separators: str) -> Words:
     """The maximal runs of characters other than the given ASCII ``separators``."""
     data, bounds = flat_bytes(texts)
-    is_word_byte = bytes(chr(byte) not in separators for byte in range(256))
     raw = data.tobytes()
-    inside = np.frombuffer(raw.translate(is_word_byte), bool)
+    inside = np.frombuffer(raw.translate(_word_bytes(separators)), bool)
     joined = np.zeros(len(data) + 1, bool)
     joined[1:-1] = inside[1:] & inside[:-1]
     joined[bounds] = False
@@ -44,3 +44,27 @@ def plain_words(texts: pa.Array) -> Words:
     """Words in lower case and without punctuation. The vocabulary may list a word more than once."""
     words = split_words(texts, SPACE_AND_PUNCTUATION)
     return words._replace(vocabulary=pc.utf8_lower(words.vocabulary))
+
+
+def plain_word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """A 64-bit hash of each of the ``plain_words``, and each text's offset among them.
+
+    This needs no dictionary: a word of up to 16 bytes is read as two machine words, from its start and to its end.
+    """
+    data, bounds = flat_bytes(pc.utf8_lower(pc.utf8_replace_slice(texts, 0, 0, " ")))
+    raw = data.tobytes() + b" " * 8
+    inside = np.frombuffer(raw.translate(_word_bytes(SPACE_AND_PUNCTUATION)), bool)
+    starts, ends = np.flatnonzero(inside[1:] != inside[:-1]).reshape(-1, 2).T + 1
+    lengths, eights = ends - starts, np.ndarray(len(data) + 1, "<u8", raw, strides=1)
+    head = eights[starts] << (8 * np.maximum(8 - lengths, 0)).astype(np.uint64)
+    hashes = scramble(head) + lengths.astype(np.uint64)
+    longer = np.flatnonzero(lengths > 8)
+    hashes[longer] = scramble(hashes[longer] + eights[ends[longer] - 8])
+    longest = longer[lengths[longer] > 16]
+    spans = zip(starts[longest].tolist(), ends[longest].tolist())
+    hashes[longest] = np.fromiter((xxhash.xxh3_64_intdigest(raw[start:end]) for start, end in spans), np.uint64)
+    return hashes, np.searchsorted(starts, bounds)
+
+
+def _word_bytes(separators: str) -> bytes:
+    return bytes(chr(byte) not in separators for byte in range(256))
