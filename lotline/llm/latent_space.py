@@ -67,19 +67,22 @@ class LatentSpace:
         """Factorise all passages of both tables' ``text``, with the same total weight for either table.
 
         Without that weight, a few hundred directions would describe the corpus and miss what is searched for. The
-        test matrix is random, and is turned towards ``focus`` by one power step over that small table. Directions
-        are divided by their singular values, so that language and common words do not dominate a cosine.
+        test matrix is random, and is turned towards ``focus`` by one power step over that small table. The
+        strongest directions are damped, by half at most, so that language and common words do not dominate a cosine.
         """
         corpus, focus = (table.select(whole_text().alias("text")) for table in (corpus, focus))
         idf = _inverse_frequencies(corpus.union(focus))
         test = np.random.default_rng(seed).standard_normal((TERMS, rank + _OVERSAMPLING), np.float32)
-        turned = _mean_gram_product(focus, idf, test)
+        turned, _ = _mean_gram_product(focus, idf, test)
         test = turned + test * (1e-2 * np.linalg.norm(turned) / np.linalg.norm(test) or 1)
         test = test @ _inverse_root(test.T @ test)
-        product = _mean_gram_product(corpus, idf, test) + _mean_gram_product(focus, idf, test)
-        factor = product @ _inverse_root(test.T @ product)
-        turn = _inverse_root(factor.T @ factor)[:, -rank:]
-        return cls(idf, factor @ (turn * np.linalg.norm(turn, axis=0)) * idf[:, None])
+        products, passages = zip(*(_mean_gram_product(table, idf, test) for table in (corpus, focus)))
+        factor = sum(products) @ _inverse_root(test.T @ sum(products))
+        directions = factor @ _inverse_root(factor.T @ factor)[:, -rank:]
+        strengths = np.linalg.norm(factor.T @ directions, axis=0)
+        # Damping what a single passage or its copies contribute would make that passage unlike all others.
+        usual = max(strengths.max() / 2, (1.5 / max(min(passages), 1)) ** 0.5)
+        return cls(idf, directions * (usual / np.maximum(strengths, usual)) * idf[:, None])
 
 
 def _inverse_root(gram: np.ndarray) -> np.ndarray:
@@ -120,8 +123,8 @@ def _add_by_term(sums: np.ndarray, passages: np.ndarray, rows: np.ndarray) -> No
         sums[terms] += sum_rows(rows, holders[starts[terms, None] + np.arange(count)])
 
 
-def _mean_gram_product(texts: DataFrame, idf: np.ndarray, test: np.ndarray) -> np.ndarray:
-    """A'A times ``test`` over the number of passages, where the rows of A are TF-IDF vectors of unit length."""
+def _mean_gram_product(texts: DataFrame, idf: np.ndarray, test: np.ndarray) -> tuple[np.ndarray, float]:
+    """A'A times ``test`` over the number of passages, and that number. A's rows are TF-IDF vectors of unit length."""
     spark, columns = texts.sparkSession, "slab int, sums binary"
     weighted = share(spark, test * idf[:, None])
 
@@ -145,7 +148,8 @@ def _mean_gram_product(texts: DataFrame, idf: np.ndarray, test: np.ndarray) -> n
     for slab, sums in partial.repartition("slab").mapInArrow(add, columns).collect():
         product.reshape(_SLABS, -1)[slab] = np.frombuffer(sums, np.float32)
     weighted.destroy()
-    return product * idf[:, None] / max(product[PADDING, 0], 1)
+    passages = float(product[PADDING, 0])
+    return product * idf[:, None] / max(passages, 1), passages
 
 
 def _slab_rows(slabs: dict[int, np.ndarray]) -> pa.RecordBatch:
