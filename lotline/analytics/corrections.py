@@ -12,22 +12,26 @@ from pyspark.sql import functions as F
 from lotline.feeds import ARRIVAL, BATCHES, EVENTS, SHIPMENTS, Feed
 from lotline.functions.business import days_between, is_serious, total
 from lotline.functions.dates import CALENDAR_END, utc_date
+from lotline.functions.parsing import parse
+from lotline.operators.joins import lookup
 from lotline.operators.rules import passes
 from lotline.plans.tables import Source, landed_lines, open_tables
+from lotline.session import materialize
 from lotline.silver.cleaning import typed
 
 
 def first_and_latest(lines: DataFrame, feed: Feed, *columns: str) -> DataFrame:
-    """For each key in silver, the landing columns and ``columns`` of its ``first`` and its ``latest`` line.
+    """For each key in silver, the landing columns and ``columns`` of its ``first`` and its ``latest`` version.
 
-    A line that fails a drop rule corrects nothing, so ``latest`` is the last one that passes.
+    Lines with the same typed values are one version, which dates from the first of them, so an old line that is
+    sent again corrects nothing. Neither does a line that fails a drop rule.
     """
-    line = F.struct(*ARRIVAL, "_valid", *columns)
+    versions = typed(lines, feed).groupBy(*feed.columns).agg(F.min(F.struct(*ARRIVAL)).alias("arrival"))
+    version = F.struct("arrival.*", passes(feed.drop_rules).alias("_valid"), *columns)
     return (
-        typed(lines, feed)
-        .withColumn("_valid", passes(feed.drop_rules))
+        versions.select(*feed.key, version.alias("version"))
         .groupBy(*feed.key)
-        .agg(F.min(line).alias("first"), F.max(F.when(F.col("_valid"), line)).alias("latest"))
+        .agg(F.min("version").alias("first"), F.max(F.when(F.col("version._valid"), F.col("version"))).alias("latest"))
         .where("first._valid")
     )
 
@@ -76,15 +80,22 @@ def withdrawn_releases(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def overdue_shipments(spark: SparkSession, source: Source, as_of: date = CALENDAR_END, days: int = 14) -> DataFrame:
-    """Shipments sent more than ``days`` before ``as_of`` whose latest line still has no receipt date.
+    """Shipments sent more than ``days`` before ``as_of`` for which no line has a valid receipt date.
 
-    Gold alone cannot tell these from the many shipments that were merely in transit when first reported.
+    Gold alone cannot tell these from the many shipments that were merely in transit when first reported. The
+    ``reason`` is ``unreadable_receipt`` if some line has a receipt that is no date, and otherwise ``no_receipt``.
     """
     lines = landed_lines(spark, source, SHIPMENTS)
     details = ["batch_id", "dc_id", "site_id", "carrier", "ship_date", "quantity_units"]
+    receipts = lines.where(F.col("shipment_id") != "").groupBy("shipment_id")
+    receipts = receipts.agg(
+        F.count(parse("received_date", "date")).alias("valid"), F.bool_or(F.trim("received_date") != "").alias("noted")
+    )
+    unreceived = materialize(receipts.where("valid = 0"))
+    open_shipments = first_and_latest(lookup(lines, unreceived, "shipment_id", "left_semi"), SHIPMENTS, *details)
     days_out = days_between("latest.ship_date", F.lit(as_of))
-    return (
-        first_and_latest(lines, SHIPMENTS, *details, "received_date")
-        .where(F.col("latest.received_date").isNull() & (days_out > days))
-        .select("shipment_id", *(f"latest.{name}" for name in details), days_out.alias("days_out"))
+    reason = F.when(F.col("noted"), "unreadable_receipt").otherwise("no_receipt")
+    overdue = open_shipments.where(days_out > days).join(unreceived, "shipment_id")
+    return overdue.select(
+        "shipment_id", *(f"latest.{name}" for name in details), days_out.alias("days_out"), reason.alias("reason")
     )

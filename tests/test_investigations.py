@@ -21,16 +21,19 @@ def test_only_an_upgrade_that_still_stands_is_listed(spark, folder):
     reports = {
         "raised": ["Mild", "SAE", "unreadable"],
         "taken back": ["Mild", "SAE", "Severe"],
+        "sent again": ["Mild", "SAE", "Mild"],
         "known": ["SAE", "SAE"],
         "never in silver": ["unreadable", "SAE"],
     }
     add_lines(folder, EVENTS.name, [{"event_id": key, "severity": grade} for key in reports for grade in reports[key]])
-    assert tuples(corrections.severity_upgrades(spark, folder), "event_id", "stored_severity") == [("raised", "Mild")]
+    listed = tuples(corrections.severity_upgrades(spark, folder), "event_id", "stored_severity")
+    assert listed == [("raised", "Mild"), ("sent again", "Mild")]
 
 
 def test_a_withdrawn_release_shows_what_was_shipped_afterwards(spark, folder):
     add_lines(folder, BATCHES.name, [{"batch_id": key, "qc_status": "Released"} for key in ("B1", "B2")])
     add_lines(folder, BATCHES.name, [{"batch_id": "B1", "qc_status": "Rejected"}], day=151.9)
+    add_lines(folder, BATCHES.name, [{"batch_id": "B1", "qc_status": "Released"}], day=160)
     add_lines(folder, SHIPMENTS.name, [shipment("S1", "B1", 0, 5), shipment("S2", "B1", 1, 7)])
     assert tuples(corrections.withdrawn_releases(spark, folder)) == [("B1", None, "Rejected", TODAY, 12, 7)]
 
@@ -38,7 +41,10 @@ def test_a_withdrawn_release_shows_what_was_shipped_afterwards(spark, folder):
 def test_a_receipt_confirmed_later_is_not_overdue(spark, folder):
     sent = [shipment("lost", "B1", -15, 5), shipment("under way", "B1", -14, 5), shipment("arrived", "B1", -30, 5)]
     add_lines(folder, SHIPMENTS.name, [*sent, shipment("arrived", "B1", -30, 5, received_date="2026-05-05")])
-    assert tuples(corrections.overdue_shipments(spark, folder, TODAY), "shipment_id", "days_out") == [("lost", 15)]
+    unreadable = shipment("unclear", "B1", -20, 5, received_date="15.05.2026")
+    add_lines(folder, SHIPMENTS.name, [*sent, shipment("arrived", "B1", -30, 6), unreadable], day=1)
+    overdue = tuples(corrections.overdue_shipments(spark, folder, TODAY), "shipment_id", "days_out", "reason")
+    assert overdue == [("lost", 15, "no_receipt"), ("unclear", 20, "unreadable_receipt")]
 
 
 def test_write_offs_equal_those_of_shipping_the_oldest_stock_day_by_day(spark, folder):
