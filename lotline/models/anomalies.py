@@ -5,23 +5,31 @@ daily fall, its spread and the usual delivery are learned from quantiles of its
 barely move. A position has one row a day at most, which bounds the windows.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotline.analytics.inventory import POSITION, dated_snapshots, day_by_day
+from lotline.operators.joins import lookup
 from lotline.plans.tables import Source, open_tables
+from lotline.session import materialize
 
 # A rise of less than this share of the usual delivery is not taken for one.
 _SMALLEST_DELIVERY = 0.25
 
 
 def score_snapshots(spark: SparkSession, source: Source, threshold: float = 6.0, min_steps: int = 14) -> DataFrame:
-    """Every snapshot with its ``expected_qty``, a ``score`` in spreads of the daily fall, and any ``anomaly``.
+    """Every snapshot with its ``expected_qty``, a ``score`` and any ``anomaly``.
 
     A ``miscount`` is far from the count before it, while the count after it is back on the line. An
     ``unexplained_loss`` is a fall far beyond the usual that stays. An ``unexplained_gain`` is a rise too small
-    to be a delivery. A position's first snapshot has no score, and neither has any of a position with fewer
-    than ``min_steps`` falls or level steps.
+    to be a delivery. The score is the distance, in spreads, from the nearer of usual use and a usual delivery;
+    the count after a miscount is measured from the count before that.
+
+    A position with fewer than ``min_steps`` falls or level steps is held against the pooled steps of its product,
+    or else of its center. A first snapshot cannot be judged, nor can one without any such steps: both have a null
+    score and a null ``is_anomaly``.
     """
     snapshots = _with_pattern(_with_steps(dated_snapshots(open_tables(spark, source))), min_steps)
     quantity, days_before = F.col("on_hand_qty"), F.col("days_before")
@@ -32,6 +40,7 @@ def score_snapshots(spark: SparkSession, source: Source, threshold: float = 6.0,
         {
             "expected_qty": _expected(days_before),
             "surprise": surprise,
+            "next_surprise": next_surprise,
             "is_miscount": F.coalesce((F.abs(surprise) > threshold) & returns, F.lit(False)),
         }
     )
@@ -45,14 +54,18 @@ def score_snapshots(spark: SparkSession, source: Source, threshold: float = 6.0,
         .when(F.col("surprise") < -threshold, "unexplained_loss")
         .when(gain < _SMALLEST_DELIVERY * usual_delivery, "unexplained_gain")
     )
-    return scored.withColumn("anomaly", anomaly).select(
+    # Deliveries vary by factors. The smallest that passes for one lies at the threshold.
+    from_delivery = threshold * F.log(gain / usual_delivery) / math.log(_SMALLEST_DELIVERY)
+    from_use = F.when(F.col("undoes_miscount"), F.lag("next_surprise").over(day_by_day())).otherwise(F.col("surprise"))
+    score = F.least(F.abs(from_use), F.abs(from_delivery))
+    return scored.withColumns({"anomaly": anomaly, "score": score}).select(
         *POSITION,
         "snapshot_date",
         "on_hand_qty",
         "expected_qty",
         "usual_daily_use",
-        F.abs("surprise").alias("score"),
-        F.col("anomaly").isNotNull().alias("is_anomaly"),
+        "score",
+        F.when(F.col("score").isNotNull(), F.col("anomaly").isNotNull()).alias("is_anomaly"),
         "anomaly",
     )
 
@@ -79,8 +92,13 @@ def _with_pattern(steps: DataFrame, min_steps: int) -> DataFrame:
     quantity, position = F.col("on_hand_qty"), Window.partitionBy(*POSITION)
     fall = F.col("before") - quantity
     daily_use = F.when((fall >= 0) & (quantity > 0), fall / F.col("days_before"))
-    has_pattern = F.count(daily_use).over(position) >= min_steps
-    learned = steps.withColumn("quantiles", F.when(has_pattern, F.percentile(daily_use, [0.5, 0.9]).over(position)))
+    steps, shares = materialize(steps.withColumn("daily_use", daily_use)), [0.5, 0.9]
+    pooled = steps
+    for pool in POSITION:
+        quantiles = steps.groupBy(pool).agg(F.percentile_approx("daily_use", shares).alias(f"of_{pool}"))
+        pooled = lookup(pooled, quantiles, pool)
+    own = F.when(F.count("daily_use").over(position) >= min_steps, F.percentile("daily_use", shares).over(position))
+    learned = pooled.withColumn("quantiles", F.coalesce(own, "of_product_id", "of_dc_id"))
     median, upper = F.col("quantiles")[0], F.col("quantiles")[1]
     spread = F.greatest(upper - median, median / 4, F.lit(1.0))
     return learned.withColumns({"usual_daily_use": median, "spread": spread})

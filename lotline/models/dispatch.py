@@ -1,15 +1,15 @@
 """Predictions for a shipment at the moment of dispatch: its excursion risk and its transit time.
 
-Both are ridge-penalized linear models on categorical features. Features are hashed, so null and unseen
-values need no dictionary. Shipments with equal features are folded into one weighted row before fitting, which
-gives the same model while the optimizer's passes read a table that hardly grows with the shipments.
+Both are ridge-penalized linear models on categorical features. Every value seen in training has its own
+coefficient; null and unseen values share one more. Shipments with equal features are folded into one weighted row
+before fitting, which gives the same model from a table that hardly grows with the shipments.
 """
 
 from datetime import date
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Pipeline
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
@@ -25,8 +25,6 @@ from lotline.session import materialize, scratch_folder
 
 SCORING_START = date(2026, 1, 1)
 
-_HASHED_FEATURES = 2**14
-
 
 def with_route(tables: Tables) -> DataFrame:
     """Shipments with a normalized ``carrier``, their ``month``, and how far their ``route`` reaches."""
@@ -102,8 +100,14 @@ def _split(rows: DataFrame, scoring_start: date) -> tuple[DataFrame, DataFrame]:
 
 def _fit_and_score(learner: Estimator, features: list[str], cells: DataFrame, new: DataFrame) -> DataFrame:
     """Score with the model as saved. Fresh from fitting it holds on to the session, and cannot be sent to tasks."""
-    hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=_HASHED_FEATURES)
-    model = learner.fit(hasher.transform(cells))
+    numbers, flags = ([f"{name}_{suffix}" for name in features] for suffix in ("number", "flags"))
+    stages = [
+        StringIndexer(inputCols=features, outputCols=numbers, handleInvalid="keep", stringOrderType="alphabetAsc"),
+        OneHotEncoder(inputCols=numbers, outputCols=flags, dropLast=False),
+        VectorAssembler(inputCols=flags, outputCol="features"),
+    ]
+    encoder = Pipeline(stages=stages).fit(cells)
+    model = learner.fit(encoder.transform(cells))
     path = f"{scratch_folder(new.sparkSession)}/model"
     model.save(path)
-    return type(model).load(path).transform(hasher.transform(new))
+    return type(model).load(path).transform(encoder.transform(new))

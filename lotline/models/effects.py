@@ -5,14 +5,10 @@ depends on the shipments only through a count and a sum per center and carrier.
 each center's follows in closed form; substituting that leaves one linear equation per carrier.
 """
 
-import numpy as np
-from pyspark.ml.functions import array_to_vector
-from pyspark.mllib.linalg.distributed import RowMatrix
-from pyspark.mllib.util import MLUtils
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.operators.frames import literal_rows, stack
+from lotline.operators.frames import stack
 from lotline.operators.joins import lookup
 from lotline.plans.tables import Source, open_tables
 from lotline.session import materialize
@@ -20,20 +16,16 @@ from lotline.session import materialize
 _TOLERANCE = 1e-12
 
 
-def transit_delay_attribution(
-    spark: SparkSession, source: Source, penalty: float = 10.0, direct_limit: int = 256
-) -> DataFrame:
+def transit_delay_attribution(spark: SparkSession, source: Source, penalty: float = 10.0) -> DataFrame:
     """Every center's and carrier's mean transit days, raw and adjusted for the other factor.
 
-    Up to ``direct_limit`` carriers, Spark sums their equations into a small matrix that is solved at once.
-    Beyond that they are solved by conjugate gradients, with every vector a DataFrame.
+    The carriers' equations are solved by conjugate gradients, with every vector a DataFrame.
     """
     timed = open_tables(spark, source)["fact_shipment"].where("transit_days >= 0").dropna(subset=["dc_id", "carrier"])
     cells = materialize(
         timed.groupBy("dc_id", "carrier").agg(F.count("*").alias("shipments"), F.sum("transit_days").alias("days"))
     )
-    mean, carriers = cells.agg(F.try_divide(F.sum("days"), F.sum("shipments")), F.count_distinct("carrier")).first()
-    mean = mean or 0.0
+    mean = cells.agg(F.try_divide(F.sum("days"), F.sum("shipments"))).first()[0] or 0.0
 
     excess = F.col("days") - mean * F.col("shipments")
     weight = F.sum("shipments") + penalty
@@ -42,8 +34,7 @@ def transit_delay_attribution(
     equations = linked.groupBy("carrier").agg(
         weight.alias("weight"), F.sum(excess - F.col("shipments") * F.col("center_excess")).alias("target")
     )
-    solve = _solve_directly if carriers <= direct_limit else _solve_iteratively
-    fitted = lookup(cells, solve(equations, linked), "carrier")
+    fitted = lookup(cells, _solve(equations, linked), "carrier")
 
     def report(factor: str, member: str, effect: Column) -> DataFrame:
         return fitted.groupBy(F.lit(factor).alias("factor"), F.col(member).alias("member")).agg(
@@ -56,32 +47,14 @@ def transit_delay_attribution(
     return stack([report("center", "dc_id", center_effect), report("carrier", "carrier", F.max("effect"))])
 
 
-def _solve_directly(equations: DataFrame, linked: DataFrame) -> DataFrame:
-    """Carriers' equations are coupled through the centers they share: by the Gram matrix of one vector per center.
-
-    The vectors and the matrix are as wide as the checked number of carriers.
-    """
-    carriers = equations.collect()
-    names, effects = [row.carrier for row in carriers], []
-    if carriers:
-        entry = F.struct("carrier", F.col("shipments") / F.sqrt("center_weight"))
-        centers = linked.groupBy("dc_id").agg(F.map_from_entries(F.collect_list(entry)).alias("usage"))
-        usage = F.transform(F.lit(names), lambda name: F.coalesce(F.try_element_at("usage", name), F.lit(0.0)))
-        vectors = MLUtils.convertVectorColumnsFromML(centers.select(array_to_vector(usage).alias("usage")))
-        coupling = RowMatrix(vectors, numCols=len(names)).computeGramianMatrix().toArray()
-        matrix = np.diag([row.weight for row in carriers]) - coupling
-        effects = np.linalg.solve(matrix, [row.target for row in carriers]).tolist()
-    return literal_rows(linked.sparkSession, zip(names, effects, strict=True), "carrier string, effect double")
-
-
-def _solve_iteratively(equations: DataFrame, linked: DataFrame) -> DataFrame:
+def _solve(equations: DataFrame, linked: DataFrame) -> DataFrame:
     """Conjugate gradients, preconditioned by each carrier's weight. The matrix is never formed."""
     linked = materialize(linked.select("dc_id", "carrier", "shipments", "center_weight"))
     weight, residual, direction, response = map(F.col, ("weight", "residual", "direction", "response"))
     error = F.sum(residual * residual / weight)
     state = materialize(equations.withColumnRenamed("target", "residual"))
     state = state.withColumns({"effect": F.lit(0.0), "direction": residual / weight})
-    remaining = initial = state.agg(error).first()[0]
+    remaining = initial = state.agg(error).first()[0] or 0.0
     while remaining > initial * _TOLERANCE**2:
         state = materialize(_with_response(state, linked))
         step = remaining / state.agg(F.sum(direction * response)).first()[0]

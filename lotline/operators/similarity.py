@@ -24,8 +24,8 @@ _SEGMENTS = 6
 def near_matches(probes: DataFrame, known: DataFrame, block: str, text: str, crowd: int = 256) -> DataFrame:
     """Distinct pairs of a ``probe`` text and a ``known`` text of the same ``block``, with their ``edit_distance``.
 
-    A signature is split further when more than ``crowd`` texts of each side share it, so the comparisons
-    stay within ``crowd`` times the number of signatures.
+    A signature is split further when both sides share it and one has more than ``crowd`` texts, so the
+    comparisons stay within ``crowd`` times the number of signatures.
     """
 
     def side(rows: DataFrame, is_probe: bool) -> DataFrame:
@@ -82,7 +82,7 @@ def _crowded_signatures(filed: DataFrame, crowd: int) -> DataFrame:
     sizes = filed.groupBy("signature").agg(
         F.count_if(is_probe).alias("probes"), F.count_if(~is_probe & (F.length("rest") > MAX_EDITS)).alias("known")
     )
-    return sizes.where(F.least("probes", "known") > crowd).select("signature")
+    return sizes.where((F.greatest("probes", "known") > crowd) & (F.least("probes", "known") > 0)).select("signature")
 
 
 def _compare(filed: DataFrame) -> DataFrame:

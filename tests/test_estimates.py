@@ -82,10 +82,6 @@ def test_attribution_is_the_exact_ridge_solution(spark, data):
     assert_same_rows(tuples(transit_delay_attribution(spark, data)), ridge_by_brute_force(data))
 
 
-def test_attribution_for_too_many_carriers_reaches_the_same_solution(spark, messy):
-    assert_same_rows(tuples(transit_delay_attribution(spark, messy, direct_limit=1)), ridge_by_brute_force(messy))
-
-
 def carrier_means(outcome, condition, folder):
     """For each scored shipment, its carrier's mean outcome in training, or else the overall mean."""
     return dict(
@@ -146,6 +142,20 @@ def test_planted_effects_of_carrier_and_route_hold_on_later_shipments(spark, fol
     assert np.mean([abs(risk - truth[key][1]) for key, _, risk in tuples(excursion_risk(spark, folder))]) < 0.06
 
 
+def test_each_of_many_centers_gets_its_own_transit_time(spark):
+    shipments = spark.range(3000 * 201).selectExpr(
+        "id AS shipment_id",
+        "string(id % 3000) AS dc_id",
+        "'T1' AS site_id",
+        "'Air' AS carrier",
+        "IF(id < 3000, DATE '2026-06-01', DATE '2025-06-01') AS ship_date",
+        "int(pmod(hash(id % 3000), 2) * 10) AS transit_days",
+    )
+    places = spark.range(0).selectExpr(*(f"'' AS {name}" for name in ("site_id", "dc_id", "country", "region")))
+    scored = transit_days(spark, {"fact_shipment": shipments, "dim_site": places, "dim_distribution_center": places})
+    assert scored.where("abs(transit_days - predicted_days) < 1").count() == 3000
+
+
 @pytest.mark.parametrize(("model", "highest"), [(excursion_risk, 1), (transit_days, 10**6)])
 @pytest.mark.parametrize("data", ["messy", "empty"], indirect=True)
 def test_every_new_shipment_gets_a_prediction(spark, data, model, highest):
@@ -215,10 +225,24 @@ def test_planted_miscounts_and_losses_are_found_and_deliveries_are_not(spark, fo
 
     found = tuples(stock_anomalies(spark, folder), "product_id", "snapshot_date", "anomaly")
     assert found == [(product, start + timedelta(day), kind) for (product, day), kind in planted.items()]
+    highest = score_snapshots(spark, folder).orderBy(F.desc("score")).limit(len(planted))
+    assert tuples(highest, "product_id", "snapshot_date", "anomaly") == found
+
+
+def test_a_short_history_is_held_against_its_product_and_is_left_open_without_any_pattern(spark, folder):
+    counts = {("D1", "P1"): range(9000, 6000, -100), ("D2", "P1"): [9000, 8900, 2000], ("D3", "P2"): [10, 500]}
+    lines = [
+        {"dc_id": center, "product_id": product, "snapshot_date": f"2026-01-{day:02}", "on_hand_qty": str(count)}
+        for (center, product), series in counts.items()
+        for day, count in enumerate(series, start=1)
+    ]
+    add_lines(folder, INVENTORY.name, lines)
+    judged = tuples(score_snapshots(spark, folder).where("dc_id > 'D1'"), "dc_id", "snapshot_date", "is_anomaly")
+    assert [row[-1] for row in judged] == [None, False, True, None, None]
 
 
-def test_every_dated_snapshot_is_judged(spark, messy):
-    judged = score_snapshots(spark, messy).dropna(subset=["is_anomaly"]).select(*INVENTORY.key)
+def test_every_dated_snapshot_is_listed_and_flagged_or_cleared_only_with_a_score(spark, messy):
+    judged = score_snapshots(spark, messy).where("(score IS NULL) = (is_anomaly IS NULL)").select(*INVENTORY.key)
     dated = standalone("-- uses: dated_snapshots\nSELECT snapshot_date, dc_id, product_id FROM dated_snapshots")
     assert assert_matches_sql(judged, dated, messy) > 0
 
