@@ -89,7 +89,7 @@ def run_checks(spark: SparkSession, tables: Tables, suite: Suite = STANDARD_SUIT
     tally = "check_no int, run_no int, rows bigint, good bigint, latest timestamp"
     so_far = Window.partitionBy("check_no").orderBy("run_no")
     totals = (
-        stack([literal_rows(spark, zeros, tally), *_tallies(tables, suite)])
+        stack([literal_rows(spark, zeros, tally), *_tallies(tables, suite, runs)])
         .groupBy("run_no", "check_no")
         .agg(
             F.sum(F.sum("rows")).over(so_far).alias("rows"),
@@ -153,34 +153,35 @@ def _by_run(rows: DataFrame, *columns: Column | str) -> DataFrame:
     return rows.select(run_no.alias("run_no"), *columns)
 
 
-def _tallies(tables: Tables, suite: Suite) -> Iterator[DataFrame]:
+def _tallies(tables: Tables, suite: Suite, runs: int) -> Iterator[DataFrame]:
     """Rows carry a check's number in place of its name, which keeps them narrow on their way to the totals."""
     numbers = {check: F.lit(number).alias("check_no") for number, check in enumerate(suite.checks())}
     if suite.links:
         yield _referential(tables, suite.links)
-    for table, columns in suite.required.items():
-        yield _completeness(tables[table], {name: numbers[table, f"completeness:{name}"] for name in columns})
-    for table, key in suite.unique.items():
-        yield from _uniqueness(tables[table], key, numbers[table, f"uniqueness:{key}"])
+    for table in dict.fromkeys([*suite.required, *suite.unique]):
+        filled = {name: numbers[table, f"completeness:{name}"] for name in suite.required.get(table, ())}
+        key = suite.unique.get(table)
+        yield _filled_and_unique(tables[table], filled, key, numbers.get((table, f"uniqueness:{key}")), runs)
     for table in suite.fed:
         latest = F.col("_ingested_ts").alias("latest")
         yield _by_run(tables[table], numbers[table, _FRESHNESS], F.lit(1).alias("rows"), latest)
 
 
-def _completeness(rows: DataFrame, checks: Mapping[str, Column]) -> DataFrame:
-    counts = [F.struct(check_no, F.count(column).alias("good")) for column, check_no in checks.items()]
-    return (
-        _by_run(rows, *checks)
-        .groupBy("run_no")
-        .agg(F.count("*").alias("rows"), F.array(*counts).alias("counts"))
-        .select("run_no", "rows", F.inline("counts"))
-    )
-
-
-def _uniqueness(rows: DataFrame, key: str, check_no: Column) -> Iterator[DataFrame]:
-    firsts = _by_run(rows, key).groupBy(key).agg(F.min("run_no").alias("run_no"))
-    yield _by_run(rows, check_no, F.lit(1).alias("rows"))
-    yield firsts.select("run_no", check_no, F.lit(1).alias("good"))
+def _filled_and_unique(
+    rows: DataFrame, filled: Mapping[str, Column], key: str | None, key_check: Column | None, runs: int
+) -> DataFrame:
+    """All of a table's own checks from one pass: rows are tallied per key, and the keys' tallies are added up."""
+    goods = {f"_filled_{name}": F.count(name) for name in filled}
+    grain = ["run_no", key] if key else ["run_no"]
+    tallies = _by_run(rows, *dict.fromkeys([*filled, *grain[1:]])).groupBy(*grain)
+    tallies = tallies.agg(F.count("*").alias("rows"), *(good.alias(name) for name, good in goods.items()))
+    checks = dict(zip(goods, filled.values(), strict=True))
+    if key:
+        first_run = F.min("run_no").over(Window.partitionBy(key)) if runs > 1 else 1
+        tallies, checks["_first"] = tallies.withColumn("_first", (F.col("run_no") == first_run).cast("int")), key_check
+    counts = F.array(*(F.struct(check_no, F.sum(name).alias("good")) for name, check_no in checks.items()))
+    totals = tallies.groupBy("run_no").agg(F.sum("rows").alias("rows"), counts.alias("counts"))
+    return totals.select("run_no", "rows", F.inline("counts"))
 
 
 def _referential(tables: Tables, links: Sequence[Relationship]) -> DataFrame:

@@ -9,7 +9,7 @@ from lotline.quality.checks import STANDARD_SUITE, Suite, run_checks
 from lotline.quality.diagnostics import feed_freshness
 from lotline.quality.gate import RESULT_LOG, QualityGateFailed, enforce_quality
 from lotline.quality.history import scorecard, trend
-from tests.support import add_lines, instant, tuples
+from tests.support import add_lines, final_plan, instant, tuples
 
 LINK = Relationship("child", "key", "parent", "key")
 
@@ -68,3 +68,10 @@ def test_a_line_at_the_maximum_age_is_still_fresh(spark, folder):
         add_lines(folder, feed.name, [{}], day=9 if feed is SHIPMENTS else 8.999)
     fresh = feed_freshness(spark, folder, as_of=instant(10), max_age=timedelta(days=1)).where("passed")
     assert tuples(fresh, "entity") == [(SHIPMENTS.name,)]
+
+
+def test_a_fact_is_scanned_once_for_its_own_checks_and_once_for_its_links(spark, warehouse):
+    for table in ("child", "parent"):
+        warehouse.overwrite(table, keys(spark, 1, 1, None), "A table for the test.")
+    suite = Suite(required={"child": ["key"]}, unique={"child": "key"}, links=[LINK])
+    assert final_plan(run_checks(spark, warehouse, suite)).count(".child[") == 2
