@@ -99,6 +99,42 @@ def reporting_ratios(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def batch_outliers(spark: SparkSession, source: Source) -> DataFrame:
+    """Each batch's events per unit received, against the other batches of its product.
+
+    ``rate_ratio`` is its events over those expected at the others' rate, and ``rate_ratio_lower`` the low end of
+    that ratio's 95% interval: above 1, the batch stands out. Batches without a product or a receipt are left out.
+    """
+    tables = open_tables(spark, source)
+    received = tables["fact_shipment"].dropna(subset=["received_date"]).select("batch_id", "quantity_units")
+    reported = tables["fact_adverse_event"].select("batch_id", "is_serious")
+    tallies = stack([received, reported]).groupBy("batch_id")
+    tallies = tallies.agg(
+        F.sum("quantity_units").alias("units_received"),
+        F.count("is_serious").alias("events_total"),
+        F.count_if("is_serious").alias("sae_total"),
+    )
+    known = tables["fact_batch_release"].dropna(subset=["product_id"])
+    batches = materialize(with_product(tallies.where("units_received > 0"), known, "inner"))
+    units, events = F.col("units_received"), F.col("events_total")
+    products = batches.groupBy("product_id").agg(F.sum(units).alias("all_units"), F.sum(events).alias("all_events"))
+    peer_events = F.col("all_events") - events
+    expected = F.try_divide(units.cast("double") * peer_events, F.col("all_units") - units)
+    ratio = F.try_divide(events, expected)
+    lower = F.when(ratio > 0, ratio * F.exp(-_NORMAL_QUANTILE_95 * F.sqrt(1 / events + 1 / peer_events)))
+    return lookup(batches, products, "product_id").select(
+        "batch_id",
+        "product_id",
+        units,
+        events,
+        "sae_total",
+        (100_000 * events / units).alias("events_per_100k_units"),
+        expected.alias("expected_events"),
+        ratio.alias("rate_ratio"),
+        lower.alias("rate_ratio_lower"),
+    )
+
+
 def duplicate_cases(spark: SparkSession, source: Source, max_gap_days: int = 7) -> DataFrame:
     """Events that likely report one case under different ids, each with its case's id, size and seriousness.
 

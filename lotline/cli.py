@@ -11,10 +11,13 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from lotline.erp.extract import extract_batch_master, land_batch_master
+from lotline.functions.dates import Calendar
 from lotline.governance.apply import apply_governance, policies_in_force
 from lotline.plans.daily import DailyJobFailed, run_daily_job, task_report
 from lotline.plans.named_jobs import REPORTS
 from lotline.plans.refresh import LAYERS, Layout, refresh, stored_row_counts
+from lotline.plans.side_feeds import SideFeedsFailed, run_side_feeds
+from lotline.plans.withdrawal import withdraw_day
 from lotline.quality.gate import QualityGateFailed, enforce_quality
 from lotline.registry.landing import land_documents, read_downloads
 from lotline.serving.export import export_for_viewers, export_gold
@@ -30,7 +33,7 @@ Options = argparse.Namespace
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one command. The exit code is 1 if a quality check failed."""
+    """Run one command. The exit code is 1 if a quality check or a side feed failed."""
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("lotline").setLevel(logging.INFO)
@@ -38,7 +41,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     spark = SparkSession.getActiveSession() or build_session({"spark.sql.catalogImplementation": "hive"})
     try:
         options.run(spark, options)
-    except (DailyJobFailed, QualityGateFailed):
+    except (DailyJobFailed, QualityGateFailed, SideFeedsFailed):
         return 1
     return 0
 
@@ -56,6 +59,7 @@ def _daily(spark: SparkSession, options: Options) -> None:
             layout=options.layout,
             extend_facts=options.extend_facts,
             admins=options.admins,
+            calendar=Calendar(*options.calendar),
         )
     except DailyJobFailed as failure:
         task_report(spark, failure.tasks).show(truncate=False)
@@ -66,7 +70,7 @@ def _daily(spark: SparkSession, options: Options) -> None:
 def _refresh(spark: SparkSession, options: Options) -> None:
     """Load new files into bronze and silver, and recompute gold."""
     warehouse = _warehouse(spark, options)
-    refresh(warehouse, options.landing_root, options.layout, options.extend_facts)
+    refresh(warehouse, options.landing_root, options.layout, options.extend_facts, Calendar(*options.calendar))
     stored_row_counts(warehouse).orderBy("table_name").show(len(LAYERS), truncate=False)
 
 
@@ -96,9 +100,11 @@ def _monitor(spark: SparkSession, options: Options) -> None:
 def _report(spark: SparkSession, options: Options) -> None:
     """Run a report, an investigation or a model over the stored tables."""
     job = REPORTS[options.name]
-    as_of = inspect.signature(job).parameters.get("as_of")
-    moment = {"as_of": options.as_of.date() if as_of.annotation is date else options.as_of} if as_of else {}
-    _deliver(job(spark, _warehouse(spark, options), **moment), options)
+    wanted = inspect.signature(job).parameters
+    settings = {"calendar": Calendar(*options.calendar)} if "calendar" in wanted else {}
+    if "as_of" in wanted:
+        settings["as_of"] = options.as_of.date() if wanted["as_of"].annotation is date else options.as_of
+    _deliver(job(spark, _warehouse(spark, options), **settings), options)
 
 
 def _measure(spark: SparkSession, options: Options) -> None:
@@ -106,15 +112,30 @@ def _measure(spark: SparkSession, options: Options) -> None:
     slicers = Slicers(
         options.product, options.center, options.site, options.first_day, options.last_day, options.severities
     )
-    _deliver(measure(spark, _warehouse(spark, options), options.name, options.by, slicers), options)
+    calendar = Calendar(*options.calendar)
+    _deliver(measure(spark, _warehouse(spark, options), options.name, options.by, slicers, calendar), options)
+
+
+def _views(spark: SparkSession, options: Options) -> None:
+    """Store the 14 serving views in a schema."""
+    publish_views(_warehouse(spark, options), options.landing_root, Warehouse.open(spark, options.export_schema))
 
 
 def _sql(spark: SparkSession, options: Options) -> None:
-    """Answer a SQL statement over the serving views."""
-    publish_views(spark, options.landing_root, options.export_root)
+    """Answer a SQL statement, such as one over the serving views."""
     _deliver(spark.sql(options.statement), options)
 
 
+def _withdraw(spark: SparkSession, options: Options) -> None:
+    """Take one day's lines out of bronze, and repair silver and gold."""
+    withdraw_day(spark, options.schema, options.day, options.warehouse_root)
+
+
+def _side_feeds(spark: SparkSession, options: Options) -> None:
+    """Update the batch master, reconciliation, studies and site matches from the landed files."""
+    run_side_feeds(spark, options.schema, options.landing_root, warehouse_root=options.warehouse_root)
+
+
 def _copy_erp(spark: SparkSession, options: Options) -> None:
     """Copy the batch master from the ERP database to the landing area as CSV."""
     settings = json.loads(options.connection.read_text(encoding="utf-8"))
@@ -155,6 +176,15 @@ def _parser() -> argparse.ArgumentParser:
     target.add_argument("--export-root", default="", help="folder for the copies of gold (default: no export)")
     target.add_argument("--export-schema", help="schema of the copies (default: SCHEMA_gold)")
     result.add_argument("--output", help="new folder for the whole result as Parquet (default: show its first rows)")
+    span = argparse.ArgumentParser(add_help=False)
+    span.add_argument(
+        "--calendar",
+        type=date.fromisoformat,
+        nargs=2,
+        default=Calendar(),
+        metavar=("FIRST", "LAST"),
+        help="first and last day of the reporting calendar (default: {} {})".format(*Calendar()),
+    )
 
     parser = argparse.ArgumentParser(prog="lotline")
     commands = parser.add_subparsers(required=True)
@@ -164,20 +194,24 @@ def _parser() -> argparse.ArgumentParser:
         own.set_defaults(run=run)
         return own
 
-    command("daily", _daily, tables, landing, loading, members, target)
-    command("refresh", _refresh, tables, landing, loading)
+    command("daily", _daily, tables, landing, loading, members, target, span)
+    command("refresh", _refresh, tables, landing, loading, span)
     command("check", _check, tables)
     command("govern", _govern, tables, members)
     command("monitor", _monitor, tables)
+    command("side-feeds", _side_feeds, tables, landing)
+
+    own = command("withdraw", _withdraw, tables)
+    own.add_argument("day", type=date.fromisoformat, help="the UTC day on which the bad files landed")
 
     own = command("export", _export, tables, target)
     own.add_argument("--for-viewers", action="store_true", help="mask and filter the files themselves")
 
-    own = command("report", _report, tables, result)
+    own = command("report", _report, tables, result, span)
     own.add_argument("name", choices=REPORTS, metavar="NAME", help="one of: %(choices)s")
     own.add_argument("--as-of", type=_utc_instant, default=datetime.now(UTC), help="day or time (default: now, in UTC)")
 
-    own = command("measure", _measure, tables, result)
+    own = command("measure", _measure, tables, result, span)
     own.add_argument("name", choices=MEASURES, metavar="NAME", help="one of: %(choices)s")
     own.add_argument("--by", nargs="+", default=(), metavar="COLUMN", help="such as carrier or dim_site.region")
     for dimension in ("product", "center", "site"):
@@ -186,9 +220,11 @@ def _parser() -> argparse.ArgumentParser:
         own.add_argument(day, type=date.fromisoformat, metavar="YYYY-MM-DD")
     own.add_argument("--severities", nargs="+", metavar="SEVERITY")
 
-    own = command("sql", _sql, landing, result)
+    own = command("views", _views, tables, landing)
+    own.add_argument("--export-schema", required=True, help="schema of the copies of gold")
+
+    own = command("sql", _sql, result)
     own.add_argument("statement")
-    own.add_argument("--export-root", required=True, help="folder with the copies of gold")
 
     own = command("copy-erp", _copy_erp, landing)
     own.add_argument("--connection", type=Path, required=True, help="JSON file with url and other JDBC options")

@@ -6,11 +6,11 @@ worse than refusing them, so each line is matched against the exact shape it mus
 
 import logging
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.feeds import BATCHES
-from lotline.functions.parsing import parse
+from lotline.functions.parsing import parse_sql
 from lotline.sources.files import read_numbered_lines
 from lotline.sources.landed import read_landed
 from lotline.warehouse import Warehouse
@@ -27,22 +27,32 @@ _FIELD = r'"(?:[^"\r\n]++|"")*+"|[^",\r\n]*+'
 _LINE = rf"\A(?:(?:{_FIELD}),){{{len(BATCHES.columns)}}}\z"
 
 
+def parsing_sql(lines: str) -> str:
+    """A query that types the ``line_text`` of a table by position. A ``problem`` says why a line is unusable.
+
+    Going through a generator keeps later filters from splitting the line again for every column.
+    """
+    terminated, names = "concat(line_text, ',')", ", ".join(BATCHES.columns)
+    fields = f"IF({terminated} RLIKE r'{_LINE}', regexp_extract_all({terminated}, r'({_FIELD}),'), NULL)"
+    texts = ", ".join(f"{_unquoted(f'get(fields, {place})')} AS {name}" for place, name in enumerate(BATCHES.columns))
+    values = ", ".join(f"{parse_sql(name, kind)} AS {name}" for name, kind in BATCHES.columns.items())
+    problems = " ".join(
+        f"WHEN length({name}) > {MAX_TEXT_LENGTH} THEN '{name} is too long'"
+        if kind == "string"
+        else f"WHEN {name} <> '' AND {parse_sql(name, kind)} IS NULL THEN '{name} is no valid {kind}'"
+        for name, kind in BATCHES.columns.items()
+    )
+    return f"""
+        SELECT * EXCEPT (fields, {names}), {values},
+            CASE WHEN fields IS NULL THEN 'not {len(BATCHES.columns)} well-formed fields' {problems} END AS problem
+        FROM (SELECT *, {texts} FROM (SELECT *, explode(array({fields})) AS fields FROM {lines}))
+    """
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Type the lines after each header by position. ``problem`` says why a line is unusable, and is otherwise null."""
-    terminated = F.concat("line_text", F.lit(","))
-    fields = F.when(terminated.rlike(_LINE), F.regexp_extract_all(terminated, F.lit(f"({_FIELD}),")))
-    # Going through a generator keeps later filters from splitting the line again for every column.
-    split = lines.where("line_no > 1").withColumn("fields", F.explode(F.array(fields)))
-    texts = split.withColumns({name: _unquoted(F.get("fields", place)) for place, name in enumerate(BATCHES.columns)})
-
-    values = {name: parse(name, kind) for name, kind in BATCHES.columns.items()}
-    problem = F.when(F.col("fields").isNull(), f"not {len(BATCHES.columns)} well-formed fields")
-    for name, kind in BATCHES.columns.items():
-        if kind == "string":
-            problem = problem.when(F.length(name) > MAX_TEXT_LENGTH, f"{name} is too long")
-        else:
-            problem = problem.when((F.col(name) != "") & values[name].isNull(), f"{name} is no valid {kind}")
-    return texts.withColumns({**values, "problem": problem}).drop("fields")
+    """``parsing_sql`` of the lines after each header."""
+    statement = parsing_sql("_lines").replace("{", "{{").replace("}", "}}").replace("_lines", "{lines}")
+    return lines.sparkSession.sql(statement, lines=lines.where("line_no > 1"))
 
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:
@@ -68,6 +78,5 @@ def typed_scan(spark: SparkSession, folder: str, warehouse: Warehouse | None = N
     return accepted_rows(parsed)
 
 
-def _unquoted(field: Column) -> Column:
-    inside = F.substring(field, 2, F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inside, F.lit('""'), F.lit('"'))).otherwise(field)
+def _unquoted(field: str) -> str:
+    return f"""IF(startswith({field}, '"'), replace(substr({field}, 2, length({field}) - 2), '""', '"'), {field})"""

@@ -12,7 +12,6 @@ from lotline.functions.dates import utc_date
 from lotline.functions.parsing import empty_to_null
 from lotline.operators.dedup import first_per_key
 from lotline.operators.frames import stack
-from lotline.operators.joins import narrow_to_keys
 from lotline.operators.rules import passes
 from lotline.operators.upsert import upsert
 from lotline.silver.cleaning import clean, typed
@@ -23,6 +22,7 @@ BATCH_MASTER = "batch_master_current"
 POOLED_BATCHES = "silver_batches_two_sources"
 
 _EXTRACTS = "erp_batch_master"
+_HASH_SLOTS = 1 << 23
 _VALUES = [name for name in BATCHES.columns if name != "batch_id"]
 _LAST_ARRIVAL = {"landed_ts": "last_landed_ts", "source_file": "_source_file", "line_no": "_line_no"}
 
@@ -51,7 +51,7 @@ def merge_extract(warehouse: Warehouse, extract: DataFrame) -> None:
 
     version = F.struct(*_LAST_ARRIVAL.values(), *_VALUES)
     incoming = latest_versions(extract).select("batch_id", version.alias("incoming"), "first_landed_ts")
-    stored = narrow_to_keys(warehouse[BATCH_MASTER], extract, BATCHES.key).select(
+    stored = _perhaps_in(warehouse[BATCH_MASTER], extract).select(
         "batch_id", version.alias("stored"), F.col("first_landed_ts").alias("stored_first"), "cohort"
     )
     changes = (
@@ -98,10 +98,14 @@ def batches_from_both_systems(spark: SparkSession, folder: str, warehouse: Wareh
 
 
 def reconcile_with_manufacturing(spark: SparkSession, folder: str) -> DataFrame:
+    """Reconcile the landed ERP extracts with the landed batches of the manufacturing system."""
+    master = latest_versions(read_landed(spark, folder, _EXTRACTS))
+    return reconcile(master, clean(read_landed(spark, folder, BATCHES.name), BATCHES))
+
+
+def reconcile(master: DataFrame, manufacturing: DataFrame) -> DataFrame:
     """Compare the ERP's latest version of each batch with silver: in one system only, equal, or how they differ."""
-    values = F.struct(*_VALUES)
-    erp = _without_empty_text(latest_versions(read_landed(spark, folder, _EXTRACTS)))
-    manufacturing = clean(read_landed(spark, folder, BATCHES.name), BATCHES)
+    erp, values = _without_empty_text(master), F.struct(*_VALUES)
     both = erp.select("batch_id", values.alias("erp")).join(
         manufacturing.select("batch_id", values.alias("mes")), "batch_id", "full"
     )
@@ -117,6 +121,12 @@ def reconcile_with_manufacturing(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _perhaps_in(master: DataFrame, extract: DataFrame) -> DataFrame:
+    """Thin the master, where it lies, to batches whose hash slot the extract has. The slots bound the broadcast."""
+    slot = F.pmod(F.hash("batch_id"), F.lit(_HASH_SLOTS))
+    return master.join(F.broadcast(extract.select(slot.alias("_slot")).distinct()), slot == F.col("_slot"), "left_semi")
+
+
 def _without_empty_text(batches: DataFrame) -> DataFrame:
     texts = [name for name, kind in BATCHES.columns.items() if kind == "string"]
     return batches.withColumns({name: empty_to_null(F.col(name)) for name in texts})

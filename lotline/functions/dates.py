@@ -1,17 +1,32 @@
 """Calendar expressions. None of them depends on the session's time zone."""
 
 from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The reporting calendar, both days included.
+# The default reporting calendar.
 CALENDAR_START = date(2023, 1, 1)
 CALENDAR_END = date(2026, 12, 31)
 
 _SECONDS_PER_DAY = 86_400
 
 
+class Calendar(NamedTuple):
+    """The days that reports cover, both ends included."""
+
+    first_day: date = CALENDAR_START
+    last_day: date = CALENDAR_END
+
+    def has(self, day: str) -> Column:
+        return F.col(day).between(self.first_day, self.last_day)
+
+    def day(self, day: str) -> Column:
+        """The day if the calendar has it, else null. This stands in for a join with ``dim_date``."""
+        return F.when(self.has(day), F.col(day))
+
+
 def date_key(day: Column | str) -> Column:
     """The day as the number yyyyMMdd."""
     return F.year(day) * 10_000 + F.month(day) * 100 + F.dayofmonth(day)
@@ -27,15 +42,6 @@ def month_number(day: Column | str) -> Column:
     return F.year(day) * 12 + F.month(day)
 
 
-def in_calendar(day: str) -> Column:
-    return F.col(day).between(CALENDAR_START, CALENDAR_END)
-
-
-def calendar_day(day: str) -> Column:
-    """The day if the reporting calendar has it, else null. This stands in for a join with ``dim_date``."""
-    return F.when(in_calendar(day), F.col(day))
-
-
 def is_weekend(day: Column | str) -> Column:
     return F.weekday(day) >= 5
 

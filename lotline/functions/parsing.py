@@ -21,14 +21,19 @@ def parse(column: str, kind: str) -> Column:
     Strings stay as they are unless empty. For the other types outer spaces are ignored: a date is a real
     yyyy-MM-dd day, an int is optionally signed digits within 32 bits, a boolean is true or false in any case.
     """
+    return F.expr(parse_sql(column, kind))
+
+
+def parse_sql(column: str, kind: str) -> str:
+    """``parse`` as SQL text, for stored views."""
     text = f"`{column}`"
     if kind == "string":
-        return F.expr(f"CASE WHEN {text} <> '' THEN {text} END")
+        return f"CASE WHEN {text} <> '' THEN {text} END"
     value = f"CASE WHEN {text} RLIKE r'{_SHAPES[kind]}' THEN try_cast({text} AS {kind}) END"
     if kind == "boolean":
         # The usual spellings are settled by a comparison, at a fraction of the pattern's cost.
         value = f"CASE {text} WHEN 'False' THEN false WHEN 'True' THEN true ELSE {value} END"
-    return F.expr(value)
+    return value
 
 
 def normalized_name(text: Column) -> Column:

@@ -7,7 +7,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotline.gold.star import DIMENSIONS, FACTS, GOLD_TABLES, SUMMARIES
+from lotline.functions.dates import Calendar
+from lotline.gold.star import DIMENSIONS, FACTS, GOLD_TABLES, SUMMARIES, fixed_calendar, in_date_order
 from lotline.plans.tables import Source, open_tables
 from lotline.session import concurrently
 from lotline.warehouse import Warehouse
@@ -16,18 +17,32 @@ from lotline.warehouse import Warehouse
 def publish(spark: SparkSession, source: Source, table: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Overwrite one gold table from ``source`` and return it as stored."""
     gold = GOLD_TABLES[table]
-    rows = gold.build(spark, open_tables(spark, source))
+    rows = in_date_order(table, gold.build(spark, open_tables(spark, source)))
     return (warehouse or Warehouse.scratch(spark)).overwrite(table, rows, gold.comment, {"quality": "gold"})
 
 
-def publish_all(warehouse: Warehouse, source: Source, tables: Iterable[str]) -> None:
+def publish_calendar(warehouse: Warehouse, calendar: Calendar) -> DataFrame:
+    """Overwrite ``dim_date`` with the days of a calendar, and return it as stored."""
+    if calendar.first_day > calendar.last_day:
+        raise ValueError("The calendar ends before it begins.")
+    days = fixed_calendar(warehouse.spark, *calendar)
+    return warehouse.overwrite("dim_date", days, DIMENSIONS["dim_date"].comment, {"quality": "gold"})
+
+
+def publish_all(warehouse: Warehouse, source: Source, tables: Iterable[str], calendar: Calendar = Calendar()) -> None:
     """Overwrite several gold tables side by side."""
-    concurrently(warehouse.spark, lambda table: publish(warehouse.spark, source, table, warehouse), tables)
+
+    def store(table: str) -> DataFrame:
+        if table == "dim_date":
+            return publish_calendar(warehouse, calendar)
+        return publish(warehouse.spark, source, table, warehouse)
+
+    concurrently(warehouse.spark, store, tables)
 
 
-def rebuild_gold(warehouse: Warehouse, source: Source) -> None:
+def rebuild_gold(warehouse: Warehouse, source: Source, calendar: Calendar = Calendar()) -> None:
     """Overwrite all of gold. The summaries read the stored facts, so no feed is cleaned twice."""
-    publish_all(warehouse, source, [*FACTS, *DIMENSIONS])
+    publish_all(warehouse, source, [*FACTS, *DIMENSIONS], calendar)
     publish_all(warehouse, warehouse, SUMMARIES)
 
 

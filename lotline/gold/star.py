@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lotline.feeds import CENTERS, PRODUCTS, SITES, Feed
 from lotline.functions import business
-from lotline.functions.dates import CALENDAR_END, CALENDAR_START, date_key, is_weekend
+from lotline.functions.dates import CALENDAR_END, CALENDAR_START, date_key, is_weekend, month_of
 from lotline.gold import summaries
 
 
@@ -152,6 +152,27 @@ SUMMARIES = {
 
 GOLD_TABLES = {**DIMENSIONS, **FACTS, **SUMMARIES}
 
+# The business date of each fact, and the month of it by which each summary groups its first input.
+FACT_DAYS = {
+    "fact_batch_release": "manufacture_date",
+    "fact_shipment": "ship_date",
+    "fact_adverse_event": "report_date",
+    "fact_inventory_snapshot": "snapshot_date",
+}
+SUMMARY_MONTHS = {
+    "gold_batch_quality_summary": "mfg_month",
+    "gold_supply_chain_kpis": "ship_month",
+    "gold_safety_signal_summary": "report_month",
+}
+
+
+def in_date_order(table: str, rows: DataFrame) -> DataFrame:
+    """Lay out a fact so that a filter on its date skips whole files and pages. Adaptive execution splits big months."""
+    if table not in FACT_DAYS:
+        return rows
+    by_month = rows.withColumn("_month", month_of(FACT_DAYS[table])).hint("rebalance", "_month")
+    return by_month.drop("_month").sortWithinPartitions(FACT_DAYS[table])
+
 
 class Relationship(NamedTuple):
     """Many rows of ``table`` point, through ``column``, at the one row of ``parent`` with that key."""

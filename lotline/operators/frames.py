@@ -32,18 +32,23 @@ def pick(choices: Sequence[Sequence], position: str, *names: str) -> list[Column
 
 
 def table_totals(frames: Mapping[str, DataFrame], **figures: Callable[[DataFrame], Column]) -> DataFrame:
-    """Every frame's ``table_name``, ``row_count`` and the sum of each per-row figure, all in one stage.
+    """Every frame's ``table_name``, ``row_count`` and the sum of each per-row figure. An empty frame has zeros.
 
-    An empty frame has a row of zeros.
+    Each frame is totalled by itself, so a bare count of a Parquet table reads no column.
     """
-    figures = {"row_count": lambda rows: F.lit(1), **figures}
-    spark = next(iter(frames.values())).sparkSession
-    names = literal_rows(spark, [(name,) for name in frames], "table_name string")
-    per_row = [
-        rows.select(F.lit(name).alias("table_name"), *(figure(rows).alias(key) for key, figure in figures.items()))
+    return stack(
+        rows.agg(
+            F.lit(name).alias("table_name"),
+            F.count("*").alias("row_count"),
+            *(total(figure(rows)).alias(key) for key, figure in figures.items()),
+        )
         for name, rows in frames.items()
-    ]
-    return stack([*per_row, names]).groupBy("table_name").agg(*(total(key).alias(key) for key in figures))
+    )
+
+
+def null_cells(rows: DataFrame) -> Column:
+    """The number of nulls in each row."""
+    return F.expr(" + ".join(f"int(`{column}` IS NULL)" for column in rows.columns))
 
 
 def column_counts(frames: Mapping[str, DataFrame]) -> DataFrame:

@@ -5,9 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# As 8-byte hashes, this many keys make a broadcast table of about 100 MB.
-MAX_BROADCAST_KEYS = 2_000_000
-
 
 def lookup(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` that is unique on ``on``. Null keys match nothing.
@@ -30,15 +27,3 @@ def join_nulls_equal(rows: DataFrame, table: DataFrame, on: Sequence[str], how:
     renamed = {name: f"_other_{name}" for name in on}
     equal = [F.col(name).eqNullSafe(F.col(other)) for name, other in renamed.items()]
     return rows.join(table.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
-
-
-def narrow_to_keys(history: DataFrame, delivery: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows of ``history`` that may share a key with ``delivery``, for a join of the two. Nulls are equal.
-
-    A delivery of up to ``MAX_BROADCAST_KEYS`` rows sends its keys' hashes to where the history lies, so that
-    years of rows are scanned but not shuffled. For a larger one, the whole history is returned.
-    """
-    if delivery.count() > MAX_BROADCAST_KEYS:
-        return history
-    hashes = delivery.select(F.xxhash64(*key).alias("_key_hash"))
-    return history.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("_key_hash"), "left_semi")

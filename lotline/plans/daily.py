@@ -5,6 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotline.functions.dates import Calendar
 from lotline.gold.star import GOLD_TABLES
 from lotline.governance.apply import APPLIED, apply_governance
 from lotline.governance.policies import POLICIES
@@ -46,6 +47,7 @@ def run_daily_job(
     layout: Layout = Layout.PLAIN,
     extend_facts: bool = False,
     admins: Sequence[str] | None = None,
+    calendar: Calendar = Calendar(),
 ) -> list[TaskResult]:
     """Run the four tasks in order and return their results.
 
@@ -54,7 +56,7 @@ def run_daily_job(
     """
     warehouse = Warehouse.open(spark, schema, warehouse_root)
 
-    refresh(warehouse, landing_root, layout, extend_facts)
+    refresh(warehouse, landing_root, layout, extend_facts, calendar)
     tasks = [_tables_written("refresh", len(LAYERS), stored_row_counts(warehouse))]
 
     try:

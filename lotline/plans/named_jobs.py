@@ -3,9 +3,9 @@
 from lotline.analytics import batches, corrections, distribution, inventory, safety
 from lotline.gold import activity, lineage
 from lotline.models import anomalies, demand, dispatch, effects
-from lotline.quality import diagnostics
+from lotline.quality import diagnostics, status
 from lotline.quality.history import trend_over_runs
-from lotline.serving import dashboard, reports
+from lotline.serving import dashboard, overview, reports
 from lotline.silver import audit
 from lotline.silver.history import site_change_history
 
@@ -20,6 +20,7 @@ _JOBS = (
     reports.event_type_breakdown,
     reports.event_drillthrough,
     reports.site_receipts,
+    overview.monthly_overview,
     dashboard.headline,
     dashboard.batch_release,
     dashboard.shipment_service,
@@ -37,6 +38,7 @@ _JOBS = (
     safety.last_shipment_before_event,
     safety.reporting_timeliness,
     safety.reporting_ratios,
+    safety.batch_outliers,
     safety.duplicate_cases,
     safety.serious_event_clusters,
     inventory.shortage_episodes,
@@ -62,6 +64,9 @@ _JOBS = (
     diagnostics.feed_freshness,
     diagnostics.damaged_files,
     trend_over_runs,
+    status.check_status,
+    status.logged_trend,
+    status.logged_scorecard,
 )
 
 REPORTS = {job.__name__: job for job in _JOBS}

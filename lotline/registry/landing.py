@@ -1,38 +1,69 @@
-"""Registry responses as line files, one folder per day of landing. Nothing is parsed at this stage."""
+"""Registry responses as line files, one folder per day of landing. Nothing is parsed at this stage.
 
-from pyspark.sql import DataFrame, SparkSession
+A line holds nothing but its document. When and where it landed is kept beside the files, in a list of arrivals
+that names each document by its SHA-256.
+"""
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotline.feeds import ARRIVAL, LANDING_COLUMNS, ddl
 from lotline.functions.dates import utc_date
-from lotline.session import scratch_folder, shuffle_partitions
+from lotline.operators.joins import lookup
+from lotline.operators.upsert import partition_values
+from lotline.session import list_folder, make_folder, scratch_folder, shuffle_partitions
 from lotline.sources.landed import read_landed
 
 LANDING_FOLDER = "clinical_registry"
+ARRIVALS_FOLDER = "clinical_registry_arrivals"
 
 
 def land_documents(responses: DataFrame, landing_root: str) -> None:
     """Write each non-empty ``doc`` as one line under the UTC date of its ``landed_ts``.
 
-    Line breaks inside a document become spaces. A date that is landed again is replaced; other dates stay.
-    Each task gets an equal range of dates and input splits, so a quiet day is one file and a busy one is many.
+    Line breaks inside a document become spaces. Nothing is ever replaced: new arrivals are listed, and then the
+    lines that the list has and the files lack are added. So several landings on one day all survive, and one that
+    is repeated, whole or after a stop, doubles nothing.
     """
-    lines = responses.where(F.col("doc") != "").select(
-        F.regexp_replace("doc", r"[\r\n]", " ").alias("doc"), utc_date("landed_ts").alias("landed_date")
-    )
-    spread = lines.repartitionByRange(shuffle_partitions(lines.sparkSession), "landed_date", F.spark_partition_id())
-    writer = spread.write.partitionBy("landed_date").option("partitionOverwriteMode", "dynamic")
-    writer.mode("overwrite").text(f"{landing_root}/{LANDING_FOLDER}")
+    spark, folder = responses.sparkSession, f"{landing_root}/{LANDING_FOLDER}"
+    offered = responses.withColumn("doc", F.regexp_replace("doc", r"[\r\n]", " "))
+    offered = offered.withColumns({"landed_date": utc_date("landed_ts"), "digest": _digest()})
+    new = offered.select(*ARRIVAL, "digest").join(_arrivals(spark, landing_root), list(ARRIVAL), "left_anti")
+    new.write.parquet(f"{landing_root}/{ARRIVALS_FOLDER}", mode="append")
+
+    lines = offered.where(F.col("doc") != "")
+    present = set(list_folder(spark, folder))
+    days = [f"landed_date={day}" for day in partition_values(offered, "landed_date")] if present else []
+    if begun := [f"{folder}/{day}" for day in days if day in present]:
+        written = spark.read.option("basePath", folder).text(begun, lineSep="\n").withColumnRenamed("value", "doc")
+        due = _arrivals(spark, landing_root).select(utc_date("landed_ts").alias("landed_date"), "digest")
+        missing = due.exceptAll(written.select("landed_date", _digest()))
+        lines = lookup(missing, lines.select("landed_date", "digest", "doc").distinct(), due.columns, "inner")
+    # Each task gets an equal range of dates and input splits, so a quiet day is one file and a busy one is many.
+    spread = lines.repartitionByRange(shuffle_partitions(spark), "landed_date", F.spark_partition_id())
+    spread.select("doc", "landed_date").write.partitionBy("landed_date").mode("append").text(folder)
 
 
 def read_downloads(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder with one saved response per file, as ``doc`` and the ``landed_ts`` at which the file was written."""
-    files = spark.read.text(folder, wholetext=True)
-    return files.select(F.col("value").alias("doc"), F.col("_metadata.file_modification_time").alias("landed_ts"))
+    """A folder with one saved response per file, as a landed table. A response lands when its file was written."""
+    return spark.read.text(folder, wholetext=True).select(
+        F.col("value").alias("doc"),
+        F.col("_metadata.file_modification_time").alias("landed_ts"),
+        F.col("_metadata.file_path").alias("source_file"),
+        F.lit(1).cast("bigint").alias("line_no"),
+    )
+
+
+def read_responses(spark: SparkSession, landing_root: str) -> DataFrame:
+    """Every landed response as ``doc`` with its landing columns. One that was null or empty has a null ``doc``."""
+    documents = read_documents(spark, landing_root).select("doc", _digest().alias("digest")).distinct()
+    return lookup(_arrivals(spark, landing_root), documents, "digest").drop("digest")
 
 
 def read_documents(spark: SparkSession, landing_root: str) -> DataFrame:
     """``landed_date`` and the whole line as ``doc``, for every landed response."""
-    lines = spark.read.text(f"{landing_root}/{LANDING_FOLDER}", lineSep="\n")
+    make_folder(spark, folder := f"{landing_root}/{LANDING_FOLDER}")
+    lines = spark.read.text(folder, lineSep="\n")
     landed_date = F.col("landed_date") if "landed_date" in lines.columns else F.lit(None)
     return lines.select(landed_date.cast("date").alias("landed_date"), F.col("value").alias("doc"))
 
@@ -42,3 +73,12 @@ def land_registry(spark: SparkSession, folder: str, landing_root: str | None = N
     landing_root = landing_root or scratch_folder(spark)
     land_documents(read_landed(spark, folder, "clinical_registry"), landing_root)
     return read_documents(spark, landing_root)
+
+
+def _digest() -> Column:
+    return F.sha2("doc", 256)
+
+
+def _arrivals(spark: SparkSession, landing_root: str) -> DataFrame:
+    make_folder(spark, folder := f"{landing_root}/{ARRIVALS_FOLDER}")
+    return spark.read.schema(f"{ddl(LANDING_COLUMNS)}, digest string").parquet(folder)

@@ -29,28 +29,36 @@ def site_places(sites: DataFrame) -> DataFrame:
 
 
 def site_crossref(spark: SparkSession, folder: str) -> DataFrame:
+    """For every site of the landed tables, the studies that list it."""
+    return studies_per_site(*_landed_places(spark, folder))
+
+
+def misspelled_facilities(spark: SparkSession, folder: str) -> DataFrame:
+    """The sites that the misspelled facilities of the landed tables may mean."""
+    return propose_sites(*_landed_places(spark, folder))
+
+
+def studies_per_site(places: DataFrame, sites: DataFrame) -> DataFrame:
     """For every site, the studies that list it, how many of them are enrolling, and their latest update.
 
     Studies are counted per place before the join, so sites that share a name multiply nothing.
     """
-    per_place = (
-        study_places(read_landed(spark, folder, "clinical_registry"))
-        .groupBy(*_PLACE)
-        .agg(
-            F.count("*").alias("studies_total"),
-            F.count_if(F.col("status") == "ENROLLING").alias("studies_enrolling"),
-            F.max("last_update").alias("last_update"),
-        )
+    per_place = places.groupBy(*_PLACE).agg(
+        F.count("*").alias("studies_total"),
+        F.count_if(F.col("status") == "ENROLLING").alias("studies_enrolling"),
+        F.max("last_update").alias("last_update"),
     )
-    sites = site_places(DerivedTables(spark, folder)["dim_site"])
     return lookup(sites, per_place, _PLACE).drop(*_PLACE).fillna(0)
 
 
-def misspelled_facilities(spark: SparkSession, folder: str) -> DataFrame:
+def propose_sites(places: DataFrame, sites: DataFrame) -> DataFrame:
     """For each facility that matches no site, every site of its country whose name is one or two edits away."""
-    sites = site_places(DerivedTables(spark, folder)["dim_site"])
-    site_names = sites.select(*_PLACE).distinct()
-    facilities = study_places(read_landed(spark, folder, "clinical_registry")).select(*_PLACE).distinct()
+    site_names, facilities = (rows.select(*_PLACE).distinct() for rows in (sites, places))
     matches = near_matches(facilities.join(site_names, _PLACE, "left_anti"), site_names, "country", "name")
     named = matches.withColumnsRenamed({"probe": "facility", "known": "name"})
     return named.join(sites, _PLACE).select("facility", "country", "site_id", "edit_distance")
+
+
+def _landed_places(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    responses = read_landed(spark, folder, "clinical_registry")
+    return study_places(responses), site_places(DerivedTables(spark, folder)["dim_site"])

@@ -20,7 +20,9 @@ def study_entries(responses: DataFrame) -> DataFrame:
     """One row per element of each response's ``studies``, and one row for a response without any.
 
     ``is_usable`` is false for a response that is no JSON object with such an array; only then is ``doc`` kept.
+    Of members with the same name the last one counts. Spark's parser allows that only by a setting of the session.
     """
+    responses.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # Going through a generator makes sure that a response is parsed once, however often the result is used.
     parsed = responses.withColumn("studies", F.explode(F.array(_studies(F.col("doc")))))
     usable = F.col("studies").isNotNull()
@@ -65,13 +67,18 @@ def study_locations(responses: DataFrame) -> DataFrame:
 
 
 def registry_studies(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The current record of every study in the landed responses."""
+    return study_records(read_landed(spark, folder, "clinical_registry"), warehouse or Warehouse.scratch(spark))
+
+
+def study_records(responses: DataFrame, warehouse: Warehouse) -> DataFrame:
     """The current record of every study. Unusable responses go to a table with their file and line number."""
-    parsed = study_entries(read_landed(spark, folder, "clinical_registry"))
+    parsed = study_entries(responses)
     counted = parsed.withColumn("location_count", F.coalesce(F.array_size("locations"), F.lit(0)))
     entries = materialize(counted.drop("locations"))
     unusable = entries.where("NOT is_usable").select(*ARRIVAL, "doc")
     comment = "Registry responses that hold no list of studies."
-    (warehouse or Warehouse.scratch(spark)).overwrite(UNUSABLE_DOCUMENTS, unusable, comment)
+    warehouse.overwrite(UNUSABLE_DOCUMENTS, unusable, comment)
     return current_studies(entries, "title", "status", "last_update", "enrollment", "location_count")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from lotline.functions import business
 from lotline.functions.business import total
-from lotline.functions.dates import calendar_day, in_calendar
+from lotline.functions.dates import Calendar
 from lotline.gold.summaries import safety_signals, with_product
 from lotline.operators.frames import stack
 from lotline.operators.joins import lookup
@@ -74,9 +74,9 @@ def batch_release(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def shipment_service(spark: SparkSession, source: Source) -> DataFrame:
+def shipment_service(spark: SparkSession, source: Source, calendar: Calendar = Calendar()) -> DataFrame:
     """On-time shipments and excursion rate by carrier and quarter; the quarter is null outside the calendar."""
-    day = calendar_day("ship_date")
+    day = calendar.day("ship_date")
     return (
         open_tables(spark, source)["fact_shipment"]
         .groupBy("carrier", F.year(day).alias("year"), F.quarter(day).alias("quarter"))
@@ -115,10 +115,10 @@ def centers_below_reorder_by_product(spark: SparkSession, source: Source) -> Dat
     )
 
 
-def sae_rate_year_over_year(spark: SparkSession, source: Source) -> DataFrame:
+def sae_rate_year_over_year(spark: SparkSession, source: Source, calendar: Calendar = Calendar()) -> DataFrame:
     """Each calendar month's serious-event rate against that twelve months before, per product and overall."""
     tables = open_tables(spark, source)
-    events = tables["fact_adverse_event"].where(in_calendar("report_date"))
+    events = tables["fact_adverse_event"].where(calendar.has("report_date"))
     monthly = safety_signals(events, tables["fact_batch_release"])
     slices = monthly.groupingSets([["report_month", "product_id"], ["report_month"]], "report_month", "product_id")
     rates = slices.agg(_level("product", "total"), (F.sum("sae_total") / F.sum("events_total")).alias("sae_rate"))

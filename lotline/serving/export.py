@@ -3,19 +3,27 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.gold.star import DIMENSIONS, FACTS, GOLD_TABLES, SUMMARIES
+from lotline.gold.star import DIMENSIONS, FACTS, GOLD_TABLES, SUMMARIES, SUMMARY_MONTHS, in_date_order
 from lotline.governance.policies import REDACTED, RESTRICTIONS, Mask, RowFilter, ViewerTables
-from lotline.operators.frames import column_counts, table_totals
+from lotline.operators.frames import column_counts, null_cells, table_totals
 from lotline.plans.tables import Source, open_tables
 from lotline.session import concurrently, make_folder
 from lotline.streaming.runner import INCREMENT
 from lotline.warehouse import Warehouse
 
 
+class ExportFailed(RuntimeError):
+    """A table could not be written. The export before is still served, whole."""
+
+
 def export_gold(spark: SparkSession, source: Source, export_root: str, export_schema: str) -> Warehouse | None:
     """Copy each gold table to ``<export_root>/<table>`` and register it as an external table.
 
-    An earlier export's rows and columns are replaced. The copies are not masked or filtered. With an empty
+    An earlier export is served until all eleven tables have been written beside it. The registered tables are
+    then switched to the new rows, which serve them while the named folders are overwritten. A failure before the
+    switch raises ``ExportFailed``, and the next call needs no cleanup.
+
+    The earlier rows and columns are replaced. The copies are not masked or filtered. With an empty
     ``export_root`` nothing is done and None is returned.
     """
     if not export_root:
@@ -36,7 +44,7 @@ def export_for_viewers(spark: SparkSession, source: Source, export_root: str, ex
 def control_totals(export: Warehouse) -> DataFrame:
     """The rows, columns and nulls of each exported table, read through its registered name."""
     copies = {table: export[table] for table in GOLD_TABLES}
-    totals = table_totals(copies, null_cells=_null_cells).join(column_counts(copies), "table_name")
+    totals = table_totals(copies, null_cells=null_cells).join(column_counts(copies), "table_name")
     return totals.select("table_name", "row_count", "column_count", "null_cells")
 
 
@@ -72,25 +80,43 @@ def _open_export(spark: SparkSession, source: Source, export_root: str, export_s
 def _copy_gold(source: Source, export: Warehouse, for_viewers: bool) -> Warehouse:
     spark = export.spark
     tables = open_tables(spark, source)
-    shown = ViewerTables(tables) if for_viewers else tables
+    shown, staged = ViewerTables(tables) if for_viewers else tables, {}
+
+    def write(table: str) -> None:
+        rows = _as_published(table, shown[table])
+        staged[table] = export.stage(table, in_date_order(table, rows) if isinstance(source, str) else rows)
 
-    def copy(table: str) -> None:
-        export.overwrite(table, shown[table].drop(INCREMENT), GOLD_TABLES[table].comment)
+    def serve(table: str) -> None:
+        export.switch(table, staged[table], {"comment": GOLD_TABLES[table].comment})
         if for_viewers:
             view = export.name(f"serving_{table}")
             spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM {export.name(table)}")
 
-    concurrently(spark, copy, [*FACTS, *DIMENSIONS])
-    if isinstance(source, str):
-        # The summaries are still to be computed. Reading the whole copies spares them cleaning the feeds again.
-        restricted = {rule.table for rule in RESTRICTIONS} if for_viewers else set()
-        tables.update({fact: export[fact] for fact in FACTS.keys() - restricted})
-    concurrently(spark, copy, SUMMARIES)
+    def fill_named_folder(table: str) -> None:
+        if staged[table].folder != export.path(table):
+            staged[table] = export.stage(table, export[table])
+            serve(table)
+
+    try:
+        concurrently(spark, write, [*FACTS, *DIMENSIONS])
+        if isinstance(source, str):
+            # The summaries are still to be computed. Reading the whole copies spares them cleaning the feeds again.
+            restricted = {rule.table for rule in RESTRICTIONS} if for_viewers else set()
+            tables.update({fact: staged[fact].read(spark) for fact in FACTS.keys() - restricted})
+        concurrently(spark, write, SUMMARIES)
+    except Exception as error:
+        raise ExportFailed(f"Only {len(staged)} of {len(GOLD_TABLES)} tables were written; none is served.") from error
+    concurrently(spark, serve, GOLD_TABLES)
+    concurrently(spark, fill_named_folder, GOLD_TABLES)
     return export
 
 
-def _null_cells(rows: DataFrame) -> Column:
-    return F.expr(" + ".join(f"int(`{column}` IS NULL)" for column in rows.columns))
+def _as_published(table: str, rows: DataFrame) -> DataFrame:
+    """Undo what partitioning did to a stored table's columns. A summary's month is its second column."""
+    if (month := SUMMARY_MONTHS.get(table)) in rows.columns:
+        first, *others = rows.drop(month).columns
+        return rows.select(first, month, *others)
+    return rows.drop(INCREMENT)
 
 
 def _masked_cells(rows: DataFrame) -> Column:

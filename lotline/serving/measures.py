@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotline.functions.business import count_true, is_on_time
-from lotline.functions.dates import in_calendar, month_number, month_of
+from lotline.functions.dates import Calendar, month_number, month_of
 from lotline.gold.joins import star_join
 from lotline.plans.tables import Source
 from lotline.serving.slicers import Slicers, months_touched, sliced
@@ -51,9 +51,9 @@ def centers_below_reorder(snapshots: DataFrame, *by: str) -> DataFrame:
     )
 
 
-def sae_rate_change(events: DataFrame, *by: str) -> DataFrame:
+def sae_rate_change(events: DataFrame, *by: str, calendar: Calendar = Calendar()) -> DataFrame:
     """Per group and month of the calendar: the serious-event rate, and how it moved in a year."""
-    dated = events.where(in_calendar("report_date"))
+    dated = events.where(calendar.has("report_date"))
     return against_prior_year(dated.groupBy(*by, month_of("report_date").alias("report_month")).agg(sae_rate()), *by)
 
 
@@ -71,7 +71,7 @@ def against_prior_year(monthly: DataFrame, *by: str) -> DataFrame:
 class Measure(NamedTuple):
     """``evaluate`` takes the rows of ``fact`` and then the columns to group them by.
 
-    A ``monthly`` measure compares whole months with earlier ones, so a date slicer picks among its results.
+    A ``monthly`` measure compares calendar months with earlier ones, so a date slicer picks among its results.
     """
 
     fact: str
@@ -95,7 +95,12 @@ MEASURES = {
 
 
 def measure(
-    spark: SparkSession, source: Source, name: str, by: Sequence[str] = (), slicers: Slicers | None = None
+    spark: SparkSession,
+    source: Source,
+    name: str,
+    by: Sequence[str] = (),
+    slicers: Slicers | None = None,
+    calendar: Calendar = Calendar(),
 ) -> DataFrame:
     """One of ``MEASURES``, grouped by columns of its fact (``carrier``) or of related tables (``dim_site.region``).
 
@@ -103,9 +108,10 @@ def measure(
     """
     fact, evaluate, monthly = MEASURES[name]
     if monthly and slicers and (slicers.first_day or slicers.last_day):
-        every_month = measure(spark, source, name, by, replace(slicers, first_day=None, last_day=None))
+        every_month = measure(spark, source, name, by, replace(slicers, first_day=None, last_day=None), calendar)
         return months_touched(every_month, "report_month", slicers)
     tables = sliced(spark, source, slicers or Slicers())
     related = [column.partition(".")[0] for column in by if "." in column]
     groups = {column.removeprefix("dim_").replace(".", "_"): F.col(column) for column in by}
-    return evaluate(star_join(tables, fact, *related).withColumns(groups), *groups)
+    rows = star_join(tables, fact, *related).withColumns(groups)
+    return evaluate(rows, *groups, calendar=calendar) if monthly else evaluate(rows, *groups)

@@ -10,15 +10,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotline.functions.business import count_true, total
-from lotline.functions.dates import calendar_day, month_number, month_of
+from lotline.functions.dates import Calendar, month_number, month_of
 from lotline.gold.joins import star_join
-from lotline.gold.star import DIMENSIONS
+from lotline.gold.star import DIMENSIONS, fixed_calendar
 from lotline.gold.summaries import with_product
 from lotline.governance.policies import ViewerTables, visible_to_viewers
 from lotline.operators.frames import literal_rows, stack
 from lotline.operators.joins import join_nulls_equal, lookup
 from lotline.plans.tables import Source, open_tables
 from lotline.serving.measures import on_time_shipments
+from lotline.session import materialize
 
 WORST_SAE_WITH_RELEASE_LAG = """
 WITH last_quarter AS (
@@ -68,13 +69,13 @@ def shipments_wide(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def shipment_volume_trend(spark: SparkSession, source: Source) -> DataFrame:
+def shipment_volume_trend(spark: SparkSession, source: Source, calendar: Calendar = Calendar()) -> DataFrame:
     """Shipments and units for every month of the calendar, and a null month for all other shipments."""
     tables = open_tables(spark, source)
     shipments = tables["fact_shipment"].select(
-        month_of(calendar_day("ship_date")).alias("ship_month"), F.lit(1).alias("shipments"), "quantity_units"
+        month_of(calendar.day("ship_date")).alias("ship_month"), F.lit(1).alias("shipments"), "quantity_units"
     )
-    every_month = tables["dim_date"].select(month_of("calendar_date").alias("ship_month"))
+    every_month = fixed_calendar(spark, *calendar).select(month_of("calendar_date").alias("ship_month"))
     return (
         stack([shipments, every_month, literal_rows(spark, [(None,)], "ship_month date")])
         .groupBy("ship_month")
@@ -112,7 +113,10 @@ def reorder_alerts(spark: SparkSession, source: Source) -> DataFrame:
     """The stock positions that are below their reorder point on the latest snapshot day."""
     tables = open_tables(spark, source)
     snapshots = tables["fact_inventory_snapshot"]
-    latest_day = snapshots.agg(F.max("snapshot_date")).scalar()
+    if isinstance(source, str):
+        snapshots = materialize(snapshots)
+    # As a literal, the day reaches the scan, which then skips all other files of a fact stored in date order.
+    (latest_day,) = snapshots.agg(F.max("snapshot_date")).first()
     alerts = snapshots.where((F.col("snapshot_date") == latest_day) & F.col("is_below_reorder"))
     alerts = lookup(alerts, tables["dim_distribution_center"].select("dc_id", "dc_name"), "dc_id")
     alerts = lookup(alerts, tables["dim_product"].select("product_id", "product_name"), "product_id")

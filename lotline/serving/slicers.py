@@ -1,7 +1,7 @@
 """What a dashboard user has selected, and how a selection spreads through the star."""
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lotline.gold.star import GOLD_TABLES, RELATIONSHIPS, SUMMARIES, Relationship, Tables
 from lotline.operators.joins import lookup
 from lotline.plans.tables import Source, open_tables
+from lotline.session import materialize
 
 
 @dataclass(frozen=True)
@@ -36,12 +37,21 @@ class _SlicedTables:
     spark: SparkSession
     tables: Tables
     slicers: Slicers
+    selections: dict[str, DataFrame] = field(default_factory=dict)
 
     def __getitem__(self, table: str) -> DataFrame:
         if table not in GOLD_TABLES:
             raise KeyError(f"Slicers apply to gold tables only, not to {table}.")
         if table in SUMMARIES:
             return SUMMARIES[table].build(self.spark, self)
+        if not (self.slicers.reach(table) and any(link.parent == table for link in RELATIONSHIPS)):
+            return self._narrowed(table)
+        # Several facts may follow one parent's selection. Stored, it is worked out once and has a known size.
+        if table not in self.selections:
+            self.selections[table] = materialize(self._narrowed(table))
+        return self.selections[table]
+
+    def _narrowed(self, table: str) -> DataFrame:
         rows, slicers = self.tables[table], self.slicers
         if condition := slicers.condition_on(table):
             rows = rows.where(condition)

@@ -1,36 +1,63 @@
-"""The 14 SQL views that analysts query. They read landed and exported files in place."""
+"""The 14 SQL views that analysts query. They are stored, and read landed and exported files in place."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotline.erp.extract import read_landed_batch_master
-from lotline.erp.legacy import read_seed_files
+from lotline.erp import extract, legacy
+from lotline.feeds import BATCHES, ddl
 from lotline.gold.star import GOLD_TABLES
 from lotline.operators.frames import column_counts, table_totals
-from lotline.registry.landing import read_documents
-from lotline.session import concurrently
+from lotline.registry import landing
+from lotline.session import concurrently, make_folder
+from lotline.sources.files import CSV_READ_OPTIONS
+from lotline.warehouse import Warehouse, sql_text
 
+VIEWS = ("batch_master_source", "batch_master", "clinical_registry_raw", *GOLD_TABLES)
 
-def publish_views(spark: SparkSession, landing_root: str, export_root: str) -> dict[str, DataFrame]:
-    """Create or replace the views in this session and return them by name.
+# Whole lines without their header: a carriage return is in no line, so it neither separates nor quotes anything.
+_WHOLE_LINES = {"header": "true", "sep": "\r", "quote": "\r", "pathGlobFilter": f"*{legacy.EXTENSION}"}
+_DATED_LINES = {"lineSep": "\n", "recursiveFileLookup": "true"}
 
-    Three read the side feeds under ``landing_root``; eleven read the gold folders under ``export_root`` and
-    take their columns from the files. Point that at a viewers' export to serve non-admins. A view sees the
-    files that were there when it was published, so publish again after a landing or an export.
+
+def publish_views(serving: Warehouse, landing_root: str, export: Warehouse) -> None:
+    """Create or replace the views in the schema of ``serving``, where any session finds them.
+
+    Three read the side feeds under ``landing_root``. Eleven read the tables of ``export``, and follow its later
+    rows and columns without being defined again. Pass a viewers' export to serve non-admins.
     """
-    gold = concurrently(spark, lambda table: spark.read.parquet(f"{export_root}/{table}"), GOLD_TABLES)
+    spark, columns = serving.spark, ", ".join(BATCHES.columns)
+
+    def over_files(folder: str, fields: str, kind: str, options: dict[str, str]) -> str:
+        table = serving.name(f"files_of_{folder}")
+        settings = ", ".join(f"{key} {sql_text(value)}" for key, value in options.items())
+        location = sql_text(make_folder(spark, f"{landing_root}/{folder}"))
+        storage = f"USING {kind} OPTIONS ({settings}) LOCATION {location}"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({fields}) {storage}")
+        spark.sql(f"ALTER TABLE {table} SET LOCATION {location}")
+        return table
+
+    seed = over_files(legacy.SEED_FOLDER, "line_text string", "csv", _WHOLE_LINES)
+    extracts = over_files(extract.LANDING_FOLDER, ddl(BATCHES.columns), "csv", CSV_READ_OPTIONS)
+    documents = over_files(landing.LANDING_FOLDER, "doc string", "text", _DATED_LINES)
     views = {
-        "batch_master_source": read_seed_files(spark, landing_root),
-        "batch_master": read_landed_batch_master(spark, landing_root),
-        "clinical_registry_raw": read_documents(spark, landing_root).select("doc"),
-        **dict(zip(GOLD_TABLES, gold, strict=True)),
+        "batch_master_source": f"SELECT {columns} FROM ({legacy.parsing_sql(seed)}) WHERE problem IS NULL",
+        "batch_master": f"SELECT * FROM {extracts}",
+        "clinical_registry_raw": f"SELECT * FROM {documents}",
+        **{table: f"SELECT * FROM {export.name(table)}" for table in GOLD_TABLES},
     }
-    for name, rows in views.items():
-        rows.createOrReplaceTempView(name)
-    return views
+
+    def create(view: str) -> None:
+        spark.sql(f"CREATE OR REPLACE VIEW {serving.name(view)} WITH SCHEMA EVOLUTION AS {views[view]}")
+
+    concurrently(spark, create, VIEWS)
+
+
+def query_views(spark: SparkSession, schema: str) -> dict[str, DataFrame]:
+    """Every view of a schema, as a session gets it that knows nothing else."""
+    return {view: spark.sql(f"SELECT * FROM {schema}.{view}") for view in VIEWS}
 
 
-def verify_views(spark: SparkSession, landing_root: str, export_root: str) -> DataFrame:
-    """Publish the views and query each in SQL: one row per view with its number of rows and columns."""
-    answers = {name: spark.sql(f"SELECT * FROM {name}") for name in publish_views(spark, landing_root, export_root)}
+def verify_views(spark: SparkSession, schema: str) -> DataFrame:
+    """Query each view in SQL: one row per view with its number of rows and columns."""
+    answers = query_views(spark, schema)
     counts = table_totals(answers).join(column_counts(answers), "table_name")
     return counts.withColumnRenamed("table_name", "view_name")

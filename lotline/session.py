@@ -52,6 +52,12 @@ def make_folder(spark: SparkSession, folder: str) -> str:
     return file_system.makeQualified(path).toString()
 
 
+def list_folder(spark: SparkSession, folder: str) -> list[str]:
+    """The names in a folder on any Hadoop file system; none if it does not exist."""
+    file_system, path = _locate(spark, folder)
+    return [entry.getPath().getName() for entry in file_system.listStatus(path)] if file_system.exists(path) else []
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder in the shared folder. It is removed when the application ends."""
     folder = make_folder(spark, f"{shared_folder(spark)}/lotline-{uuid.uuid4().hex}")

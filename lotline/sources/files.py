@@ -2,13 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 # A schema with this text column gets there the whole of any line that does not fit its other columns.
 MALFORMED_LINE = "_malformed_line"
 
 # RFC 4180: quotes are doubled, backslashes are plain text, and a quoted value may span lines.
 # Such a file cannot be split, so a folder is read with one task per file at most.
-# Spark changes one thing: in a file whose lines end in CR LF, a CR LF inside a value is read as LF.
 CSV_READ_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
@@ -33,17 +33,22 @@ def write_csv(rows: DataFrame, folder: str, mode: str, rows_per_file: int = 1_00
     rows.write.options(**_CSV_WRITE_OPTIONS, maxRecordsPerFile=rows_per_file).csv(folder, mode=mode)
 
 
-def read_csv(spark: SparkSession, paths: str | list[str], schema: str, check_header: bool = False) -> DataFrame:
+def read_csv(spark: SparkSession, paths: str | list[str], schema: str, line_end: str | None = None) -> DataFrame:
     """Read files of any extension, skipping each header and binding columns by position.
 
-    With ``check_header`` a file whose header differs from the schema fails the read.
+    Without a ``line_end`` Spark detects each file's own, but in a CR LF file then reads a quoted CR LF as LF.
     """
-    return spark.read.schema(schema).options(**CSV_READ_OPTIONS, enforceSchema=not check_header).csv(paths)
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(paths, lineSep=line_end)
+
+
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark skips one dated a week before the newest it has seen."""
+    return spark.readStream.option("maxFileAge", "365000d")
 
 
 def stream_csv(spark: SparkSession, folder: str, schema: str) -> DataFrame:
     """The folder's new files as a stream. A file with other columns stops it, before any value can shift."""
-    return spark.readStream.schema(schema).options(**CSV_READ_OPTIONS, enforceSchema=False).csv(folder)
+    return file_stream(spark).schema(schema).options(**CSV_READ_OPTIONS, enforceSchema=False).csv(folder)
 
 
 def read_numbered_lines(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:

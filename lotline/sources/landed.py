@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.feeds import BATCHES, FEEDS, LANDING_COLUMNS, Feed, ddl
+from lotline.sources.files import file_stream
 
 SOURCE_COLUMNS = {
     **{feed.name: feed.text_columns for feed in FEEDS},
@@ -34,24 +35,19 @@ def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def stream_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table as a stream of its new files."""
     # A file stream refuses the path of a single file, but takes a pattern that matches just that file.
-    return spark.readStream.schema(landed_schema(name)).parquet(f"{folder}/{{{name}.parquet}}")
+    return file_stream(spark).schema(landed_schema(name)).parquet(f"{folder}/{{{name}.parquet}}")
 
 
-def as_landed(bronze: DataFrame, feed: Feed) -> DataFrame:
-    """The rows of a stored bronze table, or a stream of them, in the shape of a landed table.
+def landing_columns(bronze: DataFrame) -> dict[str, Column]:
+    """When and where a stored bronze row landed: as its file said, or else by load time, file and line."""
+    stand_ins = {"landed_ts": "_ingested_ts", "source_file": "_source_file", "line_no": "_line_no"}
+    return {name: F.coalesce(_stored(bronze, name, kind), stand_ins[name]) for name, kind in LANDING_COLUMNS.items()}
 
-    Where the files had no landing columns, lines count as arriving by load time, then file, then their
-    order in the file. One task reads and writes each CSV file, so the stored position keeps that order.
-    """
 
-    def stored(name: str, kind: str) -> Column:
-        return (F.col(name) if name in bronze.columns else F.lit(None)).try_cast(kind)
-
-    stand_ins = {"landed_ts": "_ingested_ts", "source_file": "_source_file", "line_no": "_metadata.row_index"}
-    return bronze.select(
-        *(stored(name, "string").alias(name) for name in feed.columns),
-        *(F.coalesce(stored(name, kind), stand_ins[name]).alias(name) for name, kind in LANDING_COLUMNS.items()),
-    )
+def as_landed(bronze: DataFrame, feed: Feed, *more: str) -> DataFrame:
+    """The rows of a stored bronze table, or a stream of them, in the shape of a landed table."""
+    columns = {name: _stored(bronze, name, "string") for name in feed.columns} | landing_columns(bronze)
+    return bronze.select(*(column.alias(name) for name, column in columns.items()), *more)
 
 
 def deliveries(lines: DataFrame, cutoffs: Sequence[datetime]) -> list[DataFrame]:
@@ -61,3 +57,7 @@ def deliveries(lines: DataFrame, cutoffs: Sequence[datetime]) -> list[DataFrame]
         part = lines if start is None else lines.where(F.col("landed_ts") >= start)
         parts.append(part if end is None else part.where(F.col("landed_ts") < end))
     return parts
+
+
+def _stored(bronze: DataFrame, name: str, kind: str) -> Column:
+    return (F.col(name) if name in bronze.columns else F.lit(None)).try_cast(kind)

@@ -5,85 +5,116 @@ A line with too few or too many fields is loaded as far as it fits, and kept who
 
 import re
 from collections.abc import Iterable
+from datetime import UTC, datetime
+from typing import NamedTuple
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lotline.feeds import FEEDS, LANDING_COLUMNS, Feed, ddl
 from lotline.functions.business import total
-from lotline.operators.frames import stack
-from lotline.sources.files import MALFORMED_LINE, read_csv, stream_csv
+from lotline.operators.frames import literal_rows, stack
+from lotline.sources.files import MALFORMED_LINE, file_stream, read_csv, stream_csv
 from lotline.sources.landed import as_landed
 from lotline.streaming.runner import INCREMENT, catch_up, declare_incremental
 from lotline.warehouse import Warehouse, sql_name
 
 LOAD_LOG = "load_log"
 
-_LINEAGE_COLUMNS = "_ingested_ts timestamp, _source_file string, _load_no int"
+_LINEAGE_COLUMNS = "_source_file string, _line_no bigint, _ingested_ts timestamp, _load_no int"
 
 # Bounds the list of file names that one increment of ``ingest_by_header`` handles.
 _FILES_PER_INCREMENT = 10_000
 
+# Opening a file counts for more than any task takes, so no two files share one.
+_ONE_FILE_PER_TASK = {
+    "spark.sql.files.maxPartitionBytes": "1g",
+    "spark.sql.files.openCostInBytes": "1g",
+    "spark.sql.files.maxPartitionNum": str(2**31 - 1),
+}
 
-def start_load(warehouse: Warehouse) -> int:
-    """Log the start of a load and return its number. Loads count from 1, whether or not they find files."""
-    comment = "One row per load of the bronze tables."
-    warehouse.declare(LOAD_LOG, StructType.fromDDL("load_no int, started_ts timestamp"), comment)
-    load_no = (warehouse[LOAD_LOG].agg(F.max("load_no")).first()[0] or 0) + 1
-    entry = warehouse.spark.sql("SELECT :load_no AS load_no, current_timestamp() AS started_ts", {"load_no": load_no})
-    warehouse.append(LOAD_LOG, entry, comment)
-    return load_no
 
+class Load(NamedTuple):
+    """One run of the ingestion. All its lines get the same time, however many increments they take."""
 
-def ingest(warehouse: Warehouse, feed: Feed, folder: str, load_no: int, landing_columns: bool = False) -> None:
+    number: int
+    started: datetime
+
+
+def start_load(warehouse: Warehouse) -> Load:
+    """Log the start of a load. Loads count from 1, whether or not they find files."""
+    comment, columns = "One row per load of the bronze tables.", "load_no int, started_ts timestamp"
+    warehouse.declare(LOAD_LOG, StructType.fromDDL(columns), comment)
+    load = Load((warehouse[LOAD_LOG].agg(F.max("load_no")).first()[0] or 0) + 1, datetime.now(UTC))
+    warehouse.append(LOAD_LOG, literal_rows(warehouse.spark, [load], columns), comment)
+    return load
+
+
+def ingest(warehouse: Warehouse, feed: Feed, folder: str, load: Load, landing_columns: bool = False) -> None:
     """Append the folder's new CSV files to the feed's bronze table, each file exactly once.
 
     The files hold the feed's columns in order and, with ``landing_columns``, the landing columns after them.
-    Nothing is typed, trimmed, filtered or deduplicated.
+    Nothing is typed, trimmed, filtered or deduplicated. A CR LF file with a line break inside a value is read a
+    second time, with its line end stated, as only then does the break come through unchanged.
     """
     columns = {**feed.text_columns, **(LANDING_COLUMNS if landing_columns else {}), MALFORMED_LINE: "string"}
-    lines = _with_lineage(stream_csv(warehouse.spark, folder, ddl(columns)), load_no)
-    table = feed.bronze_table
-    warehouse.declare(table, lines.schema, _comment(feed), properties={"quality": "bronze"})
-    catch_up(lines.writeStream.format("parquet").option("path", warehouse.path(table)), warehouse, table)
+    spark, table = _reading_session(warehouse.spark), feed.bronze_table
+    declare_incremental(warehouse, table, f"{ddl(columns)}, {_LINEAGE_COLUMNS}", _comment(feed), quality="bronze")
 
+    def store(lines: DataFrame, increment: int) -> None:
+        breaks = Observation()
+        has_break = F.concat_ws("", *feed.columns).contains("\n")
+        observed = lines.observe(breaks, F.collect_set(F.when(has_break, F.col("_source_file"))).alias("files"))
+        warehouse.put_partition(table, _with_lineage(observed, load), {INCREMENT: increment})
+        if files := _with_windows_line_ends(spark, breaks.get["files"]):
+            exact = _with_file(read_csv(spark, [*map(_as_path, files)], ddl(columns), "\r\n"))
+            parts = [lines.where(~F.col("_source_file").isin(files)), exact]
+            warehouse.put_partition(table, stack(_with_lineage(part, load) for part in parts), {INCREMENT: increment})
 
-def ingest_by_header(warehouse: Warehouse, feed: Feed, folder: str, load_no: int) -> None:
+    lines = _with_file(stream_csv(spark, folder, ddl(columns)))
+    catch_up(lines.writeStream.foreachBatch(store), warehouse, table)
+
+
+def ingest_by_header(warehouse: Warehouse, feed: Feed, folder: str, load: Load) -> None:
     """Like ``ingest``, for files that gain, lose or reorder columns: values are bound by each file's header.
 
     Every header found is stored in ``<bronze table>_headers``. A new column widens the bronze table and
     is null in the rows loaded before, which are not read again. Finding the headers takes one more pass
     over the new files.
     """
-    spark, table = warehouse.spark, feed.bronze_table
+    spark, table = _reading_session(warehouse.spark), feed.bronze_table
     header_table = f"{table}_headers"
-    declare_incremental(warehouse, header_table, "header array<string>, file string", "The header of each loaded file.")
+    header_columns = "header array<string>, line_end string, file string"
+    declare_incremental(warehouse, header_table, header_columns, "The header of each loaded file.")
 
-    def load(text: DataFrame, increment: int) -> None:
+    def store(text: DataFrame, increment: int) -> None:
         warehouse.put_partition(header_table, _headers(text, feed), {INCREMENT: increment})
         found = warehouse[header_table].where(F.col(INCREMENT) == increment)
-        layouts = found.groupBy("header").agg(F.collect_list("file")).collect()
-        for header, files in layouts:
+        layouts = found.groupBy("header", "line_end").agg(F.collect_list("file")).collect()
+        for header, _, files in layouts:
             if not set(feed.key) <= set(header or ()):
                 raise ValueError(f"{files[0]} has no header that names {', '.join(feed.key)}.")
         if layouts:
-            parts = [read_csv(spark, [*map(_as_path, files)], _as_text(header)) for header, files in layouts]
-            lines = stack(_with_lineage(part, load_no) for part in parts)
+            parts = [
+                read_csv(spark, [*map(_as_path, files)], _as_text(header), line_end)
+                for header, line_end, files in layouts
+            ]
+            lines = stack(_with_lineage(_with_file(part), load) for part in parts)
             declare_incremental(warehouse, table, lines.schema.toDDL(), _comment(feed), quality="bronze")
             warehouse.put_partition(table, lines, {INCREMENT: increment})
 
     known = _stored_columns(warehouse[header_table]) or feed.key
     declare_incremental(warehouse, table, f"{_as_text(known)}, {_LINEAGE_COLUMNS}", _comment(feed), quality="bronze")
-    text = spark.readStream.option("maxFilesPerTrigger", _FILES_PER_INCREMENT).text(folder)
+    text = file_stream(spark).option("maxFilesPerTrigger", _FILES_PER_INCREMENT).text(folder, lineSep="\n")
     starts = text.where("_metadata.file_block_start = 0").select("value", F.col("_metadata.file_path").alias("file"))
-    catch_up(starts.writeStream.foreachBatch(load), warehouse, table)
+    catch_up(starts.writeStream.foreachBatch(store), warehouse, table)
 
 
 def stream_bronze(warehouse: Warehouse, feed: Feed) -> DataFrame:
     """A bronze table's new rows as a stream of landed lines."""
-    reader = warehouse.spark.readStream.schema(warehouse[feed.bronze_table].schema)
+    reader = file_stream(warehouse.spark).schema(warehouse[feed.bronze_table].schema)
     return as_landed(reader.parquet(warehouse.path(feed.bronze_table)), feed)
 
 
@@ -111,13 +142,35 @@ def _comment(feed: Feed) -> str:
     return f"Lines of the {feed.name} feed as received from {feed.system}."
 
 
-def _with_lineage(lines: DataFrame, load_no: int) -> DataFrame:
-    return lines.select(
-        "*",
-        F.current_timestamp().alias("_ingested_ts"),
-        F.col("_metadata.file_path").alias("_source_file"),
-        F.lit(load_no).alias("_load_no"),
-    )
+def _reading_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings, but for giving each file a task of its own."""
+    reader = spark.newSession()
+    for key, value in (spark.conf.getAll | _ONE_FILE_PER_TASK).items() - reader.conf.getAll.items():
+        reader.conf.set(key, value)
+    return reader
+
+
+def _with_windows_line_ends(spark: SparkSession, files: list[str]) -> list[str]:
+    """Those of the files whose first line ends in CR LF. The session must give each task one file."""
+    if not files:
+        return []
+    text = spark.read.text([*map(_as_path, files)], lineSep="\n").where("_metadata.file_block_start = 0")
+    headers = _with_file(text).where(_place_in_task() == 0)
+    return [file for (file,) in headers.where(F.col("value").endswith("\r")).select("_source_file").collect()]
+
+
+def _place_in_task() -> Column:
+    return F.monotonically_increasing_id() % (1 << 33)
+
+
+def _with_file(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("_source_file", F.col("_metadata.file_path"))
+
+
+def _with_lineage(lines: DataFrame, load: Load) -> DataFrame:
+    """A task reads one file, so its count of rows numbers the lines. The header is line 1."""
+    line_no = _place_in_task() + 2
+    return lines.withColumns({"_line_no": line_no, "_ingested_ts": F.lit(load.started), "_load_no": F.lit(load.number)})
 
 
 def _headers(text: DataFrame, feed: Feed) -> DataFrame:
@@ -125,8 +178,9 @@ def _headers(text: DataFrame, feed: Feed) -> DataFrame:
     numbered = text.withColumn("place", F.monotonically_increasing_id())
     candidate = F.when(F.col("value").contains(feed.key[0]), F.col("value"))
     lines = numbered.groupBy("file", candidate.alias("line")).agg(F.min("place").alias("place"))
-    names = F.transform(F.split(F.min_by("line", "place"), ","), lambda name: F.btrim(name, F.lit('" ')))
-    return lines.groupBy("file").agg(names.alias("header"))
+    names = F.transform(F.split(F.min_by("line", "place"), ","), lambda name: F.btrim(name, F.lit('" \r')))
+    line_end = F.when(F.min_by("line", "place").endswith("\r"), "\r\n")
+    return lines.groupBy("file").agg(names.alias("header"), line_end.alias("line_end"))
 
 
 def _stored_columns(headers: DataFrame) -> list[str]:

@@ -4,7 +4,9 @@ Each ``update_*`` function reads only the silver rows that are new since its las
 take a folder first stream its landed tables into silver, in a scratch warehouse unless they are given one.
 """
 
+import hashlib
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,11 +17,11 @@ from lotline.functions.business import is_below_reorder, is_on_time, is_serious
 from lotline.functions.dates import utc_date
 from lotline.gold.star import shipment_facts
 from lotline.gold.summaries import supply_chain, with_product
+from lotline.operators.buckets import BucketedHistory
 from lotline.operators.frames import stack
-from lotline.operators.joins import narrow_to_keys
 from lotline.operators.upsert import upsert
 from lotline.plans.tables import DerivedTables
-from lotline.session import concurrently
+from lotline.session import concurrently, materialize
 from lotline.sources.landed import stream_landed
 from lotline.streaming.runner import INCREMENT, catch_up, declare_incremental
 from lotline.streaming.silver import stream_silver, update_silver
@@ -27,9 +29,10 @@ from lotline.warehouse import Warehouse
 
 SUPPLY_CHAIN_KPIS = "live_supply_chain_kpis"
 STOCK_POSITIONS = "live_stock_positions"
-WINDOW_COUNTS = "sae_window_counts"
+WEEKLY_COUNTS = "batch_weekly_event_counts"
+WINDOW_ALERTS = "sae_window_alerts"
 LATE_EVENTS = "late_adverse_events"
-EXCURSION_WATCH = "excursion_watch"
+EXCURSION_WATCH = "excursion_sightings"
 EXCURSION_MATCHES = "excursion_event_matches"
 
 _PARTITION = "partition_no"
@@ -43,7 +46,8 @@ def update_supply_chain_kpis(warehouse: Warehouse) -> DataFrame:
     on_time = F.count_if(is_on_time(F.col("transit_days"))).alias("on_time_shipments")
     figures = supply_chain(shipment_facts(stream_silver(warehouse, SHIPMENTS)), on_time)
     comment = "Supply chain figures for each center and month, updated as shipments arrive."
-    return _keep_current(warehouse, SUPPLY_CHAIN_KPIS, figures, ["dc_id", "ship_month"], F.year("ship_month"), comment)
+    home = _home(warehouse, [SHIPMENTS], SUPPLY_CHAIN_KPIS)
+    return _keep_current(home, SUPPLY_CHAIN_KPIS, figures, ["dc_id", "ship_month"], F.year("ship_month"), comment)
 
 
 def update_stock_positions(warehouse: Warehouse, partitions: int = 8) -> DataFrame:
@@ -63,7 +67,8 @@ def update_stock_positions(warehouse: Warehouse, partitions: int = 8) -> DataFra
     )
     partition = F.pmod(F.xxhash64("dc_id"), F.lit(partitions))
     comment = "The latest stock of each product at each center."
-    return _keep_current(warehouse, STOCK_POSITIONS, positions, key, partition, comment)
+    home = _home(warehouse, [INVENTORY], STOCK_POSITIONS)
+    return _keep_current(home, STOCK_POSITIONS, positions, key, partition, comment)
 
 
 def update_sae_windows(
@@ -74,22 +79,24 @@ def update_sae_windows(
     An event that landed more than ``max_delay_days`` after its report date goes to ``late_adverse_events``
     and is not counted. Lateness is judged per row: a watermark would depend on how the stream is cut, and
     one report dated in the future would make all others late. Each increment stores what it adds to the
-    counts, so a replay replaces its share and nothing is doubled.
+    counts of each batch and week, so a replay replaces its share and nothing is doubled. Batches get their
+    product only on reading, so events that land before their batch count from the day it does.
     """
-    counts = "product_id string, window_start date, events_total bigint, sae_total bigint"
-    declare_incremental(warehouse, WINDOW_COUNTS, counts, "What each increment adds to the four-week event counts.")
+    home = _home(warehouse, [EVENTS], WEEKLY_COUNTS, LATE_EVENTS)
+    counts = "batch_id string, monday date, events_total bigint, sae_total bigint"
+    declare_incremental(home, WEEKLY_COUNTS, counts, "What each increment adds to the weekly event counts of batches.")
     late_columns = f"{ddl(EVENTS.columns)}, _valid_from timestamp"
-    declare_incremental(warehouse, LATE_EVENTS, late_columns, "Events that landed too long after their report date.")
+    declare_incremental(home, LATE_EVENTS, late_columns, "Events that landed too long after their report date.")
 
     def count(events: DataFrame, increment: int) -> None:
         is_late = F.datediff(utc_date("_valid_from"), "report_date") > max_delay_days
-        warehouse.put_partition(LATE_EVENTS, events.where(is_late), {INCREMENT: increment})
-        warehouse.put_partition(WINDOW_COUNTS, _window_counts(events.where(~is_late), batches), {INCREMENT: increment})
+        home.put_partition(LATE_EVENTS, events.where(is_late), {INCREMENT: increment})
+        home.put_partition(WEEKLY_COUNTS, _weekly_counts(events.where(~is_late)), {INCREMENT: increment})
 
     events = stream_silver(warehouse, EVENTS).select(*EVENTS.columns, "_valid_from")
-    catch_up(events.writeStream.foreachBatch(count), warehouse, WINDOW_COUNTS)
-    totals = warehouse[WINDOW_COUNTS].groupBy("product_id", "window_start").agg(*_summed_counts())
-    return totals.withColumn("is_alert", F.col("sae_total") >= alert_at)
+    catch_up(events.writeStream.foreachBatch(count), home, WEEKLY_COUNTS)
+    windows = _window_counts(home[WEEKLY_COUNTS], batches).withColumn("is_alert", F.col("sae_total") >= alert_at)
+    return warehouse.overwrite(WINDOW_ALERTS, windows, "Events of each product in four-week windows, with alerts.")
 
 
 def update_excursion_matches(warehouse: Warehouse, within_days: int = 60) -> DataFrame:
@@ -99,20 +106,21 @@ def update_excursion_matches(warehouse: Warehouse, within_days: int = 60) -> Dat
     in a table and not in a state store, and each increment joins only what is new with what is known.
     """
     watched = "batch_id string, site_id string, day date, shipment_id string, event_id string, severity string"
-    declare_incremental(warehouse, EXCURSION_WATCH, watched, "Excursion receipts and events seen so far.")
+    home = _home(warehouse, [SHIPMENTS, EVENTS], EXCURSION_WATCH, EXCURSION_MATCHES)
+    comment = "Excursion receipts and events seen so far."
+    known = BucketedHistory.open(home, EXCURSION_WATCH, watched, ["batch_id", "site_id"], comment)
     ids = "event_id string, shipment_id string, batch_id string, site_id string"
     pairs = f"{ids}, severity string, days_since_receipt int"
-    declare_incremental(warehouse, EXCURSION_MATCHES, pairs, "Events reported soon after an excursion was received.")
+    declare_incremental(home, EXCURSION_MATCHES, pairs, "Events reported soon after an excursion was received.")
 
     def match(sightings: DataFrame, increment: int) -> None:
-        warehouse.put_partition(EXCURSION_WATCH, sightings, {INCREMENT: increment})
-        known = warehouse[EXCURSION_WATCH]
-        new = known.where(F.col(INCREMENT) == increment)
+        known.put(sightings, increment)
+        new = home[EXCURSION_WATCH].where(F.col(INCREMENT) == increment)
         found = [_follow_ups(new, new, within_days)]
         if increment > 0:
-            old = narrow_to_keys(known.where(F.col(INCREMENT) < increment), new, ["batch_id", "site_id"])
+            old = materialize(known.meeting(new, increment))
             found += [_follow_ups(new, old, within_days), _follow_ups(old, new, within_days)]
-        warehouse.put_partition(EXCURSION_MATCHES, stack(found), {INCREMENT: increment})
+        home.put_partition(EXCURSION_MATCHES, stack(found), {INCREMENT: increment})
 
     excursions = stream_silver(warehouse, SHIPMENTS).where("temperature_excursion_flag")
     receipts = excursions.select("batch_id", "site_id", F.col("received_date").alias("day"), "shipment_id")
@@ -120,7 +128,7 @@ def update_excursion_matches(warehouse: Warehouse, within_days: int = 60) -> Dat
         "batch_id", "site_id", F.col("report_date").alias("day"), "event_id", "severity"
     )
     both = stack([receipts, reports]).dropna(subset=["batch_id", "site_id", "day"])
-    catch_up(both.writeStream.foreachBatch(match), warehouse, EXCURSION_MATCHES)
+    catch_up(both.writeStream.foreachBatch(match), home, EXCURSION_MATCHES)
     return warehouse[EXCURSION_MATCHES].drop(INCREMENT)
 
 
@@ -162,6 +170,22 @@ def _with_silver(spark: SparkSession, folder: str, warehouse: Warehouse | None,
     return warehouse
 
 
+def _home(warehouse: Warehouse, feeds: Sequence[Feed], *tables: str) -> Warehouse:
+    """Where a monitor of those feeds keeps its tables and its progress.
+
+    A monitor only ever adds. When stored silver rows have been replaced, as by the withdrawal of a delivery, it
+    starts over in a folder named after the replacements.
+    """
+    replaced = [folder for feed in feeds for folder in warehouse.replaced_partitions(feed.silver_table).values()]
+    if not replaced:
+        return warehouse
+    name = f"_restarts/{hashlib.sha1(' '.join(sorted(replaced)).encode()).hexdigest()}"
+    for table in tables:
+        if table in warehouse and name not in warehouse.location(table):
+            warehouse.drop(table)
+    return replace(warehouse, root=f"{warehouse.root}/{name}")
+
+
 def _keep_current(
     warehouse: Warehouse, table: str, groups: DataFrame, key: Sequence[str], partition: Column, comment: str
 ) -> DataFrame:
@@ -179,11 +203,14 @@ def _summed_counts() -> list[Column]:
     return [F.sum(name).alias(name) for name in ("events_total", "sae_total")]
 
 
-def _window_counts(events: DataFrame, batches: DataFrame) -> DataFrame:
-    """Count per batch and week first, then add each week to the four windows that cover it."""
-    weekly = events.groupBy("batch_id", F.trunc("report_date", "week").alias("monday")).agg(
+def _weekly_counts(events: DataFrame) -> DataFrame:
+    return events.groupBy("batch_id", F.trunc("report_date", "week").alias("monday")).agg(
         F.count("*").alias("events_total"), F.count_if(is_serious(F.col("severity"))).alias("sae_total")
     )
+
+
+def _window_counts(weekly: DataFrame, batches: DataFrame) -> DataFrame:
+    """Add each batch's week to its product's four windows that cover it."""
     starts = F.array(*(F.date_sub("monday", 7 * weeks) for weeks in range(4)))
     attributed = with_product(weekly, batches.dropna(subset=["product_id"]), "inner")
     return (

@@ -9,15 +9,18 @@ from pyspark.sql import functions as F
 
 from lotline.feeds import SHIPMENTS
 from lotline.sources.landed import stream_landed
-from lotline.streaming.runner import catch_up
+from lotline.streaming.runner import catch_up, committed_watermark
 from lotline.warehouse import Warehouse
 
 PASSED_LINES = "shipments_deduplicated"
 
 
-def drop_recent_repeats(lines: DataFrame, key: Sequence[str], hours: int) -> DataFrame:
+def drop_recent_repeats(lines: DataFrame, key: Sequence[str], hours: int, watermark_ms: int) -> DataFrame:
     """Pass one line when a key is first seen, and remember the key for at least ``hours`` of landing time.
 
+    Spark would discard any line from before the stream's watermark. Such a line is treated as landing just after
+    ``watermark_ms``, so being late can let a repeat pass but never loses a key.
+
     Streaming deduplication has no map-side step, so all lines of a hot key would meet in one task. The input
     is therefore thinned first, to one line per key in each Arrow batch of some thousand lines.
     """
@@ -30,19 +33,17 @@ def drop_recent_repeats(lines: DataFrame, key: Sequence[str], hours: int) -> Dat
             yield batch.take(firsts["_row_min"].combine_chunks())
 
     thinned = lines.mapInArrow(thin, lines.schema)
-    return thinned.withWatermark("landed_ts", f"{hours} hours").dropDuplicatesWithinWatermark(key)
+    timed = thinned.withColumn("_seen_ts", F.greatest("landed_ts", F.timestamp_millis(F.lit(watermark_ms + 1))))
+    return timed.withWatermark("_seen_ts", f"{hours} hours").dropDuplicatesWithinWatermark(key).drop("_seen_ts")
 
 
 def shipment_lines_passed(
     spark: SparkSession, folder: str, warehouse: Warehouse | None = None, hours: int = 168
 ) -> DataFrame:
-    """Append newly landed shipment lines that are not recent repeats to a table; return its lines per id.
-
-    Lines must land in order: one whose landing time is more than ``hours`` behind an earlier run is discarded.
-    """
+    """Append newly landed shipment lines that are not recent repeats to a table; return its lines per id."""
     warehouse = warehouse or Warehouse.scratch(spark)
     lines = stream_landed(spark, folder, SHIPMENTS.name).where(F.col("shipment_id") != "")
-    passed = drop_recent_repeats(lines, SHIPMENTS.key, hours)
+    passed = drop_recent_repeats(lines, SHIPMENTS.key, hours, committed_watermark(warehouse, PASSED_LINES))
     warehouse.declare(PASSED_LINES, passed.schema, f"Shipment lines whose id had not been seen for {hours} hours.")
     writer = passed.writeStream.format("parquet").option("path", warehouse.path(PASSED_LINES))
     catch_up(writer, warehouse, PASSED_LINES, stateful=True)

@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import LongType, StructType
 
+from lotline.session import list_folder
 from lotline.warehouse import Warehouse
 
 # The partition column of tables that grow by micro-batch. A replayed micro-batch replaces its own partition.
@@ -36,6 +37,16 @@ def catch_up(writer: DataStreamWriter, warehouse: Warehouse, name: str, stateful
         query.stop()
 
 
+def committed_watermark(warehouse: Warehouse, name: str) -> int:
+    """The watermark with which the stream called ``name`` resumes, in milliseconds since 1970."""
+    commits = f"{warehouse.checkpoint(name)}/commits"
+    numbers = [int(file) for file in list_folder(warehouse.spark, commits) if file.isdigit()]
+    if not numbers:
+        return 0
+    commit = warehouse.spark.read.json(f"{commits}/{max(numbers)}", "nextBatchWatermarkMs long")
+    return commit.dropna().first()[0]
+
+
 def declare_incremental(warehouse: Warehouse, table: str, columns: str, comment: str, **properties: str) -> None:
     """Register a table with one partition per micro-batch."""
     schema = StructType.fromDDL(columns).add(INCREMENT, LongType())

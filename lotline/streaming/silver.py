@@ -1,30 +1,32 @@
 """Silver as an append-only table that a stream keeps up to date.
 
 Every key's first arrival is stored for good: in the silver table if it passes the drop rules, else in
-``<silver table>_quarantine``. The keys of the two tables are the stream's memory. Spark's own streaming
+``<silver table>_quarantine``. Their keys, in a bucketed table, are the stream's memory. Spark's streaming
 deduplication would keep an arbitrary line among those of one micro-batch, and would send all copies of a
 key to one task; here the result is the same however the stream is cut, as long as it is cut in arrival order.
 
 The functions for single feeds write to a scratch warehouse unless they are given one.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lotline.feeds import ARRIVAL, BATCHES, CENTERS, EVENTS, INVENTORY, PRODUCTS, SHIPMENTS, SITES, Feed, ddl
+from lotline.operators.buckets import BucketedHistory
 from lotline.operators.dedup import first_per_key
 from lotline.operators.frames import stack
-from lotline.operators.joins import join_nulls_equal, narrow_to_keys
+from lotline.operators.joins import join_nulls_equal
 from lotline.operators.rules import failed_rules, passes, rule_counts
+from lotline.session import list_folder, make_folder
 from lotline.silver.cleaning import AUDIT_COLUMNS, audited, typed, typed_with_raw_rejects
+from lotline.sources.files import file_stream
 from lotline.sources.landed import stream_landed
 from lotline.streaming.runner import INCREMENT, catch_up
 from lotline.warehouse import Warehouse
 
 RULE_METRICS = "silver_rule_metrics"
-
-_VERDICT = "verdict"
+VERDICT = "verdict"
 
 
 def quarantine_table(feed: Feed) -> str:
@@ -60,34 +62,62 @@ def declare_silver(warehouse: Warehouse, feed: Feed) -> None:
     )
 
 
-def admit(warehouse: Warehouse, feed: Feed, lines: DataFrame, increment: int) -> None:
-    """Store the first arrivals among ``lines`` whose key no earlier increment had, and count rule failures.
+def verdict_tables(feed: Feed) -> dict[str, str]:
+    """Where a feed's first arrivals go, by their verdict."""
+    return {"kept": feed.silver_table} | ({"dropped": quarantine_table(feed)} if feed.rules else {})
+
+
+def stored_arrivals(warehouse: Warehouse, feed: Feed) -> DataFrame:
+    """Every stored first arrival of a feed, kept or dropped."""
+    return stack(warehouse[table] for table in verdict_tables(feed).values())
 
-    Increments count from 0. Running one again replaces what it wrote, so a crash at any point is harmless.
-    """
-    tables = [feed.silver_table, quarantine_table(feed)] if feed.rules else [feed.silver_table]
 
-    def stored(increments: Column) -> DataFrame:
-        return stack(warehouse[table].where(increments).select(*feed.key, "_failed_rules") for table in tables)
+def seen_keys(warehouse: Warehouse, feed: Feed) -> BucketedHistory:
+    columns, comment = ddl({name: feed.columns[name] for name in feed.key}), f"The keys of {feed.name} seen so far."
+    return BucketedHistory.open(warehouse, f"{feed.silver_table}_keys", columns, feed.key, comment)
 
+
+def judge(lines: DataFrame, feed: Feed) -> DataFrame:
+    """Each key's first arrival among ``lines`` as it would be stored, with its ``verdict``."""
     arrivals = first_per_key(typed_with_raw_rejects(lines, feed), feed.key, ARRIVAL)
-    if increment > 0:
-        seen = narrow_to_keys(stored(F.col(INCREMENT) < increment), typed(lines, feed), feed.key)
-        arrivals = join_nulls_equal(arrivals, seen.select(*feed.key), feed.key, "left_anti")
-    judged = audited(
-        arrivals,
-        feed,
-        failed_rules(feed.rules).alias("_failed_rules"),
-        "_raw",
-        F.when(passes(feed.drop_rules), "kept").otherwise("dropped").alias(_VERDICT),
-        F.lit(increment).alias(INCREMENT),
-    )
-    writer = judged.write.option("partitionOverwriteMode", "dynamic").partitionBy(_VERDICT, INCREMENT)
-    writer.parquet(warehouse.path(feed.silver_table), mode="overwrite")
-    for table in tables:
+    verdict = F.when(passes(feed.drop_rules), "kept").otherwise("dropped")
+    return audited(arrivals, feed, failed_rules(feed.rules).alias("_failed_rules"), "_raw", verdict.alias(VERDICT))
+
+
+def new_arrivals(warehouse: Warehouse, feed: Feed, lines: DataFrame, increment: int) -> DataFrame:
+    """The judged first arrivals among ``lines`` whose key no earlier increment had.
+
+    The keys of the increment before are filed first. So each key is shuffled once, and the history never again.
+    """
+    if increment == 0:
+        return judge(lines, feed)
+    keys = seen_keys(warehouse, feed)
+    filed = set(map(int, warehouse.partitions(keys.table))) - {increment - 1}
+    for earlier in sorted(set(range(increment)) - filed):
+        keys.put(stored_arrivals(warehouse, feed).where(F.col(INCREMENT) == earlier).select(*feed.key), earlier)
+    return join_nulls_equal(judge(lines, feed), keys.meeting(typed(lines, feed), increment), feed.key, "left_anti")
+
+
+def admit(warehouse: Warehouse, feed: Feed, lines: DataFrame, increment: int) -> None:
+    """Store the new first arrivals among ``lines``, and count rule failures.
+
+    Increments count from 0. An increment's folder appears whole, by a rename, and a replay leaves it as it is. So
+    a crash at any point is harmless, also to a reader that has already taken in those files.
+    """
+    tables, partition = verdict_tables(feed), f"{INCREMENT}={increment}"
+    missing = [name for name in tables if not list_folder(warehouse.spark, _folder(warehouse, feed, name, partition))]
+    rows = new_arrivals(warehouse, feed, lines, increment).where(F.col(VERDICT).isin(missing))
+    writer = rows.withColumn(INCREMENT, F.lit(increment)).write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(warehouse.path(feed.silver_table), mode="overwrite", partitionBy=[VERDICT, INCREMENT])
+    for table in tables.values():
         warehouse.add_partition(table, {INCREMENT: increment})
+    count_rule_failures(warehouse, feed, stored_arrivals(warehouse, feed), increment)
+
+
+def count_rule_failures(warehouse: Warehouse, feed: Feed, arrivals: DataFrame, increment: int) -> None:
+    """Store how many of one increment's ``arrivals`` fail each rule."""
     if feed.rules:
-        counts = rule_counts(stored(F.col(INCREMENT) == increment), feed.rules, F.col("_failed_rules"))
+        counts = rule_counts(arrivals.where(F.col(INCREMENT) == increment), feed.rules, F.col("_failed_rules"))
         warehouse.put_partition(RULE_METRICS, counts, {"table_name": feed.silver_table, INCREMENT: increment})
 
 
@@ -104,9 +134,15 @@ def update_silver(warehouse: Warehouse, feed: Feed, lines: DataFrame) -> None:
 
 
 def stream_silver(warehouse: Warehouse, feed: Feed) -> DataFrame:
-    """A silver table's new rows as a stream. Start it only after ``update_silver`` has succeeded."""
-    schema = warehouse[feed.silver_table].schema
-    return warehouse.spark.readStream.schema(schema).parquet(_folder(warehouse, feed, "kept"))
+    """The rows of a silver table's completed increments, as a stream."""
+    table = feed.silver_table
+    replaced, names = warehouse.replaced_partitions(table), [f"{INCREMENT}={n}" for n in warehouse.partitions(table)]
+    folders = [replaced.get(name, _folder(warehouse, feed, "kept", name)) for name in names]
+    # A pattern must match something, also while the table is empty.
+    folders.append(make_folder(warehouse.spark, f"{warehouse.root}/_nothing"))
+    pattern = ",".join(folder.removeprefix(f"{warehouse.root}/") for folder in folders)
+    reader = file_stream(warehouse.spark).schema(warehouse[table].drop(INCREMENT).schema)
+    return reader.parquet(f"{warehouse.root}/{{{pattern}}}", recursiveFileLookup=True)
 
 
 def load_silver(spark: SparkSession, folder: str, feed: Feed, warehouse: Warehouse | None = None) -> DataFrame:
@@ -151,5 +187,5 @@ def silver_inventory_snapshots(spark: SparkSession, folder: str, warehouse: Ware
     return load_silver(spark, folder, INVENTORY, warehouse)
 
 
-def _folder(warehouse: Warehouse, feed: Feed, verdict: str) -> str:
-    return f"{warehouse.path(feed.silver_table)}/{_VERDICT}={verdict}"
+def _folder(warehouse: Warehouse, feed: Feed, verdict: str, *partition: str) -> str:
+    return "/".join([warehouse.path(feed.silver_table), f"{VERDICT}={verdict}", *partition])

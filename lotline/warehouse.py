@@ -1,15 +1,19 @@
 """A catalog schema whose tables are Parquet folders under one root."""
 
 import atexit
+import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from lotline.session import make_folder, scratch_folder
+from lotline.session import list_folder, make_folder, scratch_folder
+
+# How Spark names the folder of a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def sql_name(name: str) -> str:
@@ -27,12 +31,28 @@ def scratch_schema() -> str:
     return f"lotline_scratch_{uuid.uuid4().hex}"
 
 
+@dataclass(frozen=True)
+class Staged:
+    """Complete rows that are not being served yet."""
+
+    folder: str
+    columns: StructType
+    partition_by: str | None
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.schema(self.columns).parquet(self.folder)
+
+
 @dataclass(frozen=True)
 class Warehouse:
     """Tables by name: ``warehouse["fact_shipment"]``.
 
     All tables are external and all progress lies under ``root``. A job can therefore resume in a
     session whose catalog starts empty: it registers the folders again as it goes.
+
+    Rows that are being served are never written over. A whole table takes turns between its own folder and one
+    under ``_standby``, and replaced partitions go to a new numbered folder under ``_versions``. The catalog is
+    pointed at the new rows once they are complete.
     """
 
     spark: SparkSession
@@ -62,6 +82,11 @@ class Warehouse:
     def path(self, table: str) -> str:
         return f"{self.root}/{table}"
 
+    def location(self, table: str) -> str:
+        """The folder that a registered table is served from."""
+        details = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.name(table)} AS JSON").first()[0]
+        return unquote(json.loads(details)["location"])
+
     def checkpoint(self, stream: str) -> str:
         """Where a stream keeps its progress: beside the tables that it fills."""
         return f"{self.root}/_checkpoints/{stream}"
@@ -94,18 +119,14 @@ class Warehouse:
             if added:
                 self.spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({_column_list(added)})")
             return
-        clauses = [
-            f"CREATE TABLE IF NOT EXISTS {name} ({_column_list(columns.fields)}) USING parquet",
-            f"LOCATION {sql_text(make_folder(self.spark, path or self.path(table)))}",
-            f"COMMENT {sql_text(comment)}",
-        ]
-        if partition_by:
-            clauses.append(f"PARTITIONED BY ({', '.join(map(sql_name, partition_by))})")
-        if properties:
-            clauses.append(f"TBLPROPERTIES ({_property_list(properties)})")
-        self.spark.sql(" ".join(clauses))
+        self._create(table, columns, make_folder(self.spark, path or self.path(table)), partition_by)
+        self.set_properties(table, {**(properties or {}), "comment": comment})
         if partition_by:
-            self.spark.catalog.recoverPartitions(name)
+            self._point_partitions(table, self.replaced_partitions(table))
+
+    def drop(self, table: str) -> None:
+        """Take a table out of the catalog. Its files stay."""
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.name(table)}")
 
     def overwrite(
         self,
@@ -115,13 +136,35 @@ class Warehouse:
         properties: Mapping[str, str] | None = None,
         partition_by: str | None = None,
     ) -> DataFrame:
-        """Replace a table's rows and columns, register it anew and return it. Its properties, such as tags, stay."""
-        kept = self.properties(table) if table in self else {}
-        writer = rows.write.format("parquet").option("path", self.path(table))
-        writer.saveAsTable(self.name(table), mode="overwrite", partitionBy=partition_by)
-        self.set_properties(table, {**kept, **(properties or {}), "comment": comment})
+        """Replace a table's rows and columns and return it. Readers get the old rows until the new are complete."""
+        self.switch(table, self.stage(table, rows, partition_by), {**(properties or {}), "comment": comment})
         return self.spark.table(self.name(table))
 
+    def stage(self, table: str, rows: DataFrame, partition_by: str | None = None) -> Staged:
+        """Write a table's next rows into the one of its two folders that is not being served."""
+        folder = self.path(table)
+        if table in self and not self.is_on_standby(table):
+            folder = f"{self.root}/_standby/{table}"
+        rows.write.option("partitionOverwriteMode", "static").parquet(folder, "overwrite", partition_by)
+        return Staged(folder, rows.schema, partition_by)
+
+    def is_on_standby(self, table: str) -> bool:
+        return self.location(table).endswith(f"/_standby/{table}")
+
+    def switch(self, table: str, staged: Staged, properties: Mapping[str, str]) -> None:
+        """Serve staged rows: in one step, unless columns or partitions change. Properties, such as tags, stay."""
+        name, kept, same_shape = self.name(table), {}, False
+        if table in self:
+            kept = self.properties(table)
+            same_columns = _column_list(self.spark.table(name).schema) == _column_list(staged.columns)
+            same_shape = same_columns and not staged.partition_by and not self.is_partitioned(table)
+        if same_shape:
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {sql_text(staged.folder)}")
+        else:
+            self.drop(table)
+            self._create(table, staged.columns, staged.folder, [staged.partition_by] if staged.partition_by else [])
+        self.set_properties(table, {**kept, **properties})
+
     def append(self, table: str, rows: DataFrame, comment: str) -> None:
         """Add rows to a log. A new column widens the table and is null in the older rows."""
         self.declare(table, rows.schema, comment)
@@ -138,12 +181,32 @@ class Warehouse:
         values = ", ".join(f"{sql_name(column)} = {sql_text(value)}" for column, value in partition.items())
         self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS PARTITION ({values})")
 
-    def replace_partitions(self, table: str, rows: DataFrame, partition_by: str) -> None:
-        """Rewrite the partitions of a declared table that ``rows`` fall in, and no others."""
-        writer = rows.hint("rebalance", partition_by).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path(table), mode="overwrite", partitionBy=partition_by)
+    def add_partitions(self, table: str, rows: DataFrame, partition_by: str) -> None:
+        """Store rows of partitions that the catalog does not know yet, in place of any leftovers of them."""
+        writer = rows.write.option("partitionOverwriteMode", "dynamic")
+        writer.parquet(self.location(table), mode="overwrite", partitionBy=partition_by)
         self.spark.catalog.recoverPartitions(self.name(table))
 
+    def replace_partitions(self, table: str, rows: DataFrame, partition_by: str, values: Sequence[int] = ()) -> None:
+        """Rewrite the partitions that ``rows`` fall in, and those of the given ``values`` even if they end up empty."""
+        versions = f"{self.root}/_versions/{table}"
+        version = f"{versions}/{1 + max(map(int, list_folder(self.spark, versions)), default=0)}"
+        for value in values:
+            make_folder(self.spark, f"{version}/{partition_by}={value}")
+        rows.hint("rebalance", partition_by).write.parquet(version, mode="append", partitionBy=partition_by)
+        self._point_partitions(table, self._complete_partitions(version))
+
+    def replaced_partitions(self, table: str) -> dict[str, str]:
+        """The latest complete folder of each partition that was ever replaced, by its ``column=value``."""
+        versions, latest = f"{self.root}/_versions/{table}", {}
+        for number in sorted(list_folder(self.spark, versions), key=int):
+            latest |= self._complete_partitions(f"{versions}/{number}")
+        return latest
+
+    def is_partitioned(self, table: str) -> bool:
+        lines = self.spark.sql(f"DESCRIBE TABLE {self.name(table)}").collect()
+        return any(line.col_name == "# Partition Information" for line in lines)
+
     def partitions(self, table: str) -> list[str]:
         """The values of a table's one partition column that the catalog knows, as text."""
         listed = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()
@@ -155,6 +218,30 @@ class Warehouse:
     def properties(self, table: str) -> dict[str, str]:
         return dict(self.spark.sql(f"SHOW TBLPROPERTIES {self.name(table)}").collect())
 
+    def _create(self, table: str, columns: StructType, folder: str, partition_by: Sequence[str]) -> None:
+        name = self.name(table)
+        partitions = f"PARTITIONED BY ({', '.join(map(sql_name, partition_by))})" if partition_by else ""
+        storage = f"USING parquet LOCATION {sql_text(folder)} {partitions}"
+        self.spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({_column_list(columns)}) {storage}")
+        if partition_by:
+            self.spark.catalog.recoverPartitions(name)
+
+    def _complete_partitions(self, version: str) -> dict[str, str]:
+        names = list_folder(self.spark, version)
+        return {name: f"{version}/{name}" for name in names if "=" in name and "_SUCCESS" in names}
+
+    def _point_partitions(self, table: str, folders: Mapping[str, str]) -> None:
+        known, added = set(self.partitions(table)) if folders else set(), []
+        for partition, folder in folders.items():
+            column, _, value = partition.partition("=")
+            spec = f"PARTITION ({sql_name(column)} = {'NULL' if value == _NULL_PARTITION else sql_text(value)})"
+            if value in known:
+                self.spark.sql(f"ALTER TABLE {self.name(table)} {spec} SET LOCATION {sql_text(folder)}")
+            else:
+                added.append(f"{spec} LOCATION {sql_text(folder)}")
+        if added:
+            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD {' '.join(added)}")
+
 
 def _drop_scratch_schema(warehouse: Warehouse) -> None:
     """Take a scratch schema out of a lasting catalog, unless the session has already been stopped."""
@@ -162,7 +249,7 @@ def _drop_scratch_schema(warehouse: Warehouse) -> None:
         warehouse.spark.sql(f"DROP SCHEMA IF EXISTS {warehouse.schema} CASCADE")
 
 
-def _column_list(fields: Sequence[StructField]) -> str:
+def _column_list(fields: Iterable[StructField]) -> str:
     return ", ".join(f"{sql_name(field.name)} {field.dataType.simpleString()}" for field in fields)
 
 

@@ -57,14 +57,18 @@ def folder(tmp_path: Path) -> str:
     return str(tmp_path)
 
 
+def sample_tables(scale: str) -> str:
+    return f"{os.environ.get('TEST_DATA_DIR') or pytest.skip('TEST_DATA_DIR is not set.')}/{scale}"
+
+
 @pytest.fixture(scope="session")
 def small() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -5,13 +5,15 @@ from pathlib import Path
 import pytest
 
 from lotline.cli import main
-from lotline.feeds import BATCHES, CENTERS, EVENTS, INVENTORY, PRODUCTS, SHIPMENTS, SITES
+from lotline.feeds import ARRIVAL, BATCHES, CENTERS, EVENTS, INVENTORY, PRODUCTS, SHIPMENTS, SITES
 from lotline.governance.apply import governed_view
 from lotline.plans.daily import DailyJobFailed, run_daily_job, task_report
-from lotline.plans.refresh import LAYERS
+from lotline.plans.refresh import LAYERS, Layout, refresh
+from lotline.plans.withdrawal import withdrawn_table
 from lotline.quality.gate import RESULT_LOG
+from lotline.quality.status import check_status, logged_scorecard
 from lotline.serving.reports import worst_sae_with_release_lag
-from lotline.streaming.monitors import STOCK_POSITIONS
+from lotline.streaming.monitors import STOCK_POSITIONS, update_supply_chain_kpis
 from lotline.warehouse import Warehouse, scratch_schema
 from tests.support import add_csv, tuples
 
@@ -61,6 +63,9 @@ def test_sound_data_is_governed_and_exported_and_bad_data_goes_no_further(spark,
     ]
     logged = warehouse[RESULT_LOG].groupBy("run_no", "passed").count()
     assert tuples(logged) == [(1, True, 25), (2, False, 1), (2, True, 24)]
+    failing = check_status(spark, warehouse).where("NOT passed")
+    assert tuples(failing, "runs_failed", "failing_since_run", "violations", "violations_change") == [(1, 2, 1, 1)]
+    assert tuples(logged_scorecard(spark, warehouse), "run_no", "checks_passed") == [(1, 25), (2, 24)]
     assert tuples(warehouse["fact_shipment"], "shipment_id") == [("S1",), ("S2",)]
     assert tuples(export["fact_shipment"], "shipment_id") == [("S1",)]
     assert tuples(warehouse[governed_view("fact_adverse_event")], "event_id") == [("E2",)]
@@ -92,3 +97,32 @@ def test_the_command_line_runs_each_task_and_reports_a_failed_check(spark, confi
     assert tuples(spark.read.parquet(f"{folder}/worst"), "product_id", "sae_rate_pct") == [("P1", 50.0)]
     assert tuples(spark.read.parquet(f"{folder}/rate")) == [("Boreal", 1.0)]
     assert tuples(spark.read.parquet(f"{folder}/export/dim_site"), "principal_investigator") == [("REDACTED",)]
+
+
+def test_a_withdrawn_day_gives_way_to_later_lines_and_stays_out(spark, folder):
+    schema = scratch_schema()
+    warehouse = Warehouse.open(spark, schema, f"{folder}/tables")
+
+    def deliver(*lines):
+        for feed in SOUND_LINES:
+            rows = [
+                [key, "B1", "D1", "T1", "2026-10-16", "", units, "Air", "False", f"2026-11-0{day}T00:00:00Z", "f", line]
+                for line, (day, key, units) in enumerate(lines if feed is SHIPMENTS else [], start=2)
+            ]
+            add_csv(f"{folder}/landing", feed.name, [[*feed.columns, *ARRIVAL], *rows])
+        refresh(warehouse, f"{folder}/landing", Layout.STAMPED)
+
+    def shipped():
+        rows = tuples(warehouse["fact_shipment"], "shipment_id", "quantity_units")
+        assert tuples(update_supply_chain_kpis(warehouse), "shipments_total") == [(len(rows),)]
+        return dict(rows)
+
+    deliver((2, "earlier", 1), (3, "earlier", 9), (3, "only", 9), (3, "lost", 9), (3, "wrong", 9), (3, "dropped", 0))
+    deliver((4, "wrong", 2), (4, "dropped", 3))
+    assert shipped() == {"earlier": 1, "only": 9, "lost": 9, "wrong": 9}
+    for _ in range(2):
+        assert main(["withdraw", "2026-11-03", "--schema", schema]) == 0
+        assert shipped() == {"earlier": 1, "wrong": 2, "dropped": 3}
+    assert tuples(warehouse[withdrawn_table(SHIPMENTS)], "source_file", "line_no") == [("f", n) for n in range(3, 8)]
+    deliver((5, "only", 4), (5, "wrong", 5))
+    assert shipped() == {"earlier": 1, "wrong": 2, "dropped": 3, "only": 4}

@@ -9,21 +9,21 @@ from lotline.definitions import definition
 from lotline.erp import extract, legacy, master
 from lotline.feeds import FEEDS
 from lotline.gold import activity, incremental, lineage, publish
-from lotline.gold.star import fixed_calendar
+from lotline.gold.star import SUMMARIES, fixed_calendar
 from lotline.governance import apply as governance
 from lotline.plans.named_jobs import REPORTS
 from lotline.plans.refresh import Layout, refresh
 from lotline.quality import diagnostics, gate
 from lotline.quality.history import trend_over_runs
 from lotline.registry import landing, sites, studies
-from lotline.serving import dashboard, export, reports
+from lotline.serving import dashboard, export, overview, reports
 from lotline.silver import audit, cleaning
 from lotline.silver.history import site_change_history
 from lotline.sources.files import write_csv
-from lotline.sources.landed import read_landed
+from lotline.sources.landed import LAST_DELIVERY_START, deliveries, read_landed
 from lotline.streaming import monitors, silver
 from lotline.warehouse import Warehouse
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, run_sql
 
 JOBS = {
     "silver_sites": silver.silver_sites,
@@ -108,6 +108,8 @@ JOBS = {
     "overdue_shipments": corrections.overdue_shipments,
     "reporting_timeliness": safety.reporting_timeliness,
     "expiry_write_offs": batches.expiry_write_offs,
+    "programme_overview": overview.programme_overview,
+    "batch_outliers": safety.batch_outliers,
 }
 
 # With "stored", the odd rows have gone through CSV files, bronze, silver and gold before the job reads them.
@@ -120,9 +122,11 @@ CASES = [
 @pytest.fixture(scope="module")
 def stored(spark, messy, tmp_path_factory):
     landing_root, warehouse = str(tmp_path_factory.mktemp("landing")), Warehouse.scratch(spark)
-    for feed in FEEDS:
-        write_csv(read_landed(spark, messy, feed.name), f"{landing_root}/{feed.name}", "append")
-    refresh(warehouse, landing_root, Layout.STAMPED, extend_facts=True)
+    for delivery in (0, 1):
+        for feed in FEEDS:
+            lines = deliveries(read_landed(spark, messy, feed.name), [LAST_DELIVERY_START])[delivery]
+            write_csv(lines, f"{landing_root}/{feed.name}", "append")
+        refresh(warehouse, landing_root, Layout.STAMPED, extend_facts=True)
     return warehouse
 
 
@@ -147,5 +151,11 @@ def test_job_matches_its_definition(comparisons, data, name):
     assert rows > 0 or data != "sample"
 
 
+@pytest.mark.parametrize("table", SUMMARIES)
+def test_a_summary_updated_by_month_equals_a_rebuilt_one(stored, messy, table):
+    columns, _ = run_sql(definition(table), messy)
+    assert assert_matches_sql(stored[table].select(columns), definition(table), messy) > 0
+
+
 def test_calendar_matches_its_definition(spark, empty):
     assert assert_matches_sql(fixed_calendar(spark), definition("dim_date"), empty) == 1461

@@ -8,14 +8,15 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lotline.operators import joins
+from lotline.operators.buckets import BucketedHistory
 from lotline.operators.components import component_roots
 from lotline.operators.dedup import first_per_key
 from lotline.operators.frames import literal_rows, table_totals
-from lotline.operators.joins import join_nulls_equal, lookup, narrow_to_keys
+from lotline.operators.joins import join_nulls_equal, lookup
 from lotline.operators.sequence import SLICE, slice_in_order, with_neighbours
 from lotline.operators.similarity import near_matches
 from lotline.operators.upsert import upsert
+from lotline.warehouse import Warehouse
 from tests.support import edit_distance, final_plan, in_order, tuples
 
 SMALL_CLUSTER = {
@@ -60,14 +61,11 @@ def test_null_keys_match_only_where_asked(spark):
     assert tuples(join_nulls_equal(rows, table, ["key"], "left")) == [(None, 2), ("a", 1)]
 
 
-@pytest.mark.parametrize(("limit", "kept"), [(3, 2), (2, 1000)])
-def test_history_is_narrowed_by_broadcast_only_for_a_delivery_within_the_limit(spark, monkeypatch, limit, kept):
-    monkeypatch.setattr(joins, "MAX_BROADCAST_KEYS", limit)
-    history = spark.range(1000).selectExpr("nullif(id, 0) AS key")
-    narrowed = narrow_to_keys(history, literal_rows(spark, [(None,), (7,), (7,)], "key bigint"), ["key"])
-    assert {(None,), (7,)} <= set(tuples(narrowed))
-    assert narrowed.count() == kept
-    assert "Exchange hashpartitioning" not in final_plan(narrowed)
+def test_history_is_narrowed_to_the_keys_of_a_delivery(spark, warehouse):
+    history = BucketedHistory.open(warehouse, "history", "key bigint", ["key"], "A table for the test.")
+    for increment in (0, 0, 1):
+        history.put(spark.range(1000).selectExpr("nullif(id, 0) AS key"), increment)
+    assert tuples(history.meeting(literal_rows(spark, [(None,), (7,), (7,)], "key bigint"), 1)) == [(None,), (7,)]
 
 
 def test_neighbours_across_slices_equal_those_of_one_window(spark, configure):
@@ -147,6 +145,24 @@ def test_upsert_rewrites_only_partitions_with_a_change(spark, warehouse):
     assert tuples(warehouse["stock"]) == [(None, 2, None), ("a", 2, 1), ("b", 1, 1), ("c", 1, 2), ("d", 2, 3)]
 
 
+def test_an_upsert_that_stops_before_the_switch_leaves_the_old_rows_whole(spark, warehouse, monkeypatch):
+    schema = "key string, value int, part int"
+
+    def store(*rows):
+        warehouse.declare("stock", StructType.fromDDL(schema), "A table for the test.", partition_by=["part"])
+        upsert(warehouse, "stock", literal_rows(spark, rows, schema), ["key"], "part")
+        return tuples(warehouse["stock"])
+
+    before = store(("a", 1, 1), ("b", 1, 1))
+    with monkeypatch.context() as fault, pytest.raises(ZeroDivisionError):
+        fault.setattr(Warehouse, "_point_partitions", lambda *_: 1 / 0)
+        store(("a", 2, 1))
+    assert store() == before
+    store(("a", 3, 1))
+    warehouse.drop("stock")
+    assert store() == [("a", 3, 1), ("b", 1, 1)]
+
+
 def test_totals_list_empty_tables_too(spark):
     totals = table_totals({"none": spark.range(0), "some": spark.range(4)}, ids=lambda rows: rows.id)
     assert tuples(totals) == [("none", 0, 0), ("some", 4, 6)]

@@ -6,14 +6,16 @@ from pyspark.sql import functions as F
 from lotline.cli import main
 from lotline.erp.extract import copy_batch_master
 from lotline.erp.legacy import SEED_FOLDER
-from lotline.gold.publish import rebuild_gold
+from lotline.functions.dates import Calendar
+from lotline.gold.publish import publish, rebuild_gold
 from lotline.gold.star import FACTS, GOLD_TABLES
 from lotline.operators.frames import table_totals
 from lotline.registry.landing import land_registry
 from lotline.serving import dashboard, reports
-from lotline.serving.export import export_for_viewers, export_gold
+from lotline.serving.export import ExportFailed, export_for_viewers, export_gold
+from lotline.serving.overview import monthly_overview
 from lotline.serving.slicers import Slicers, sliced
-from lotline.serving.views import verify_views
+from lotline.serving.views import publish_views, verify_views
 from lotline.warehouse import Warehouse, scratch_schema
 from tests.support import add_csv, final_plan, tuples
 
@@ -52,23 +54,59 @@ def test_a_viewer_export_leaves_nothing_of_an_earlier_complete_one(spark, gold,
     assert tuples(export["serving_gold_safety_signal_summary"]) == tuples(gold["gold_safety_signal_summary"])
 
 
+def test_views_serve_the_last_complete_export_and_follow_its_columns(spark, warehouse, folder):
+    def export(value, failing=(), **more):
+        tables = dict.fromkeys(GOLD_TABLES, spark.range(1).select(F.lit(value).alias("version")).withColumns(more))
+        tables |= {table: tables[table].selectExpr("version div 0 AS version") for table in failing}
+        return export_gold(spark, tables, f"{folder}/export", schema)
+
+    def served():
+        views = (spark.newSession().sql(f"SELECT * FROM {warehouse.name(table)}") for table in GOLD_TABLES)
+        return {tuple(rows.first()) for rows in (*views, spark.read.parquet(f"{folder}/export/dim_site"))}
+
+    schema = scratch_schema()
+    publish_views(warehouse, folder, export(1))
+    with pytest.raises(ExportFailed, match="10 of 11"):
+        export(2, failing=["gold_supply_chain_kpis"])
+    assert served() == {(1,)}
+    export(3, added=F.lit("new"))
+    assert served() == {(3, "new")}
+
+
+def test_a_month_of_a_fact_lies_in_few_of_its_files(spark, configure, warehouse, small):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    shipments = publish(spark, small, "fact_shipment", warehouse).select("*", "_metadata.file_name")
+    files = shipments.where("ship_date BETWEEN '2026-03-01' AND '2026-03-31'").select("file_name").distinct()
+    assert 0 < shipments.join(files, "file_name").count() < shipments.count() / 3
+
+
+def test_the_calendar_bounds_the_overview_and_is_stored(spark, gold, warehouse):
+    calendar = Calendar(date(2026, 2, 10), date(2026, 3, 5))
+    months = tuples(monthly_overview(spark, gold, calendar, warehouse), "calendar_month", "shipments_total")
+    assert [month for month, _ in months] == [date(2026, 2, 1), date(2026, 3, 1)]
+    assert sum(count for _, count in months) == gold["fact_shipment"].where(calendar.has("ship_date")).count()
+    assert warehouse["dim_date"].count() == 24
+
+
 def test_the_flagship_question_is_plain_sql_over_the_views(spark, gold, small, folder):
     copy_batch_master(spark, small, folder)
     land_registry(spark, small, folder)
     add_csv(folder, SEED_FOLDER, [["any header"], ["B1", "P1", "2020-01-01", "", "5", "Released", ""]])
-    sizes = {name: size for name, *size in tuples(verify_views(spark, folder, gold.root))}
+    schema, from_gold = scratch_schema(), ["--export-schema", gold.schema.strip("`")]
+    assert main(["views", "--schema", schema, "--warehouse-root", folder, "--landing-root", folder, *from_gold]) == 0
+    sizes = {name: size for name, *size in tuples(verify_views(spark.newSession(), schema))}
     assert len(sizes) == 14
     assert (sizes["batch_master_source"], sizes["dim_date"]) == ([1, 7], [1461, 8])
 
     as_of = date(2026, 6, 1)
-    over_views = reports.WORST_SAE_WITH_RELEASE_LAG.format(**{table: table for table in GOLD_TABLES})
+    over_views = reports.WORST_SAE_WITH_RELEASE_LAG.format(**{table: f"{schema}.{table}" for table in GOLD_TABLES})
     answer = spark.sql(over_views, {"as_of": as_of}).collect()
     assert answer == reports.worst_sae_with_release_lag(spark, small, as_of).collect()
     assert answer == sorted(answer, key=lambda row: (-row.sae_rate_pct, row.product_id, row.report_month))
     assert min(row.report_month for row in answer) == date(2026, 3, 1)
 
-    counts = "SELECT (SELECT count(*) FROM batch_master_source) AS seeded, (SELECT count(*) FROM dim_date) AS days"
-    assert main(["sql", counts, "--landing-root", folder, "--export-root", gold.root, "--output", f"{folder}/out"]) == 0
+    counts = f"SELECT count(*) AS seed, (SELECT count(*) FROM {schema}.dim_date) AS n FROM {schema}.batch_master_source"
+    assert main(["sql", counts, "--output", f"{folder}/out"]) == 0
     assert tuples(spark.read.parquet(f"{folder}/out")) == [(1, 1461)]
 
 

@@ -11,12 +11,16 @@ from lotline.cli import main
 from lotline.definitions import definition
 from lotline.erp import extract, legacy, master
 from lotline.feeds import BATCHES
-from lotline.registry.landing import land_documents, read_documents
+from lotline.gold.publish import publish
+from lotline.plans import side_feeds
+from lotline.registry.landing import land_documents, read_documents, read_responses
 from lotline.registry.sites import misspelled_facilities
 from lotline.registry.studies import UNUSABLE_DOCUMENTS, registry_studies
 from lotline.sources import database
 from lotline.sources.files import read_csv, read_numbered_lines
 from lotline.sources.landed import deliveries, read_landed
+from lotline.streaming.silver import silver_batches
+from lotline.warehouse import Warehouse, scratch_schema
 from tests.support import add_csv, add_lines, assert_matches_sql, edit_distance, in_order, instant, run_sql, tuples
 
 GOOD_LINE = "B1,P1,2020-01-01,2022-01-01,5,Released,"
@@ -105,19 +109,43 @@ def test_loads_of_the_batch_master_may_come_out_of_order_and_again(spark, messy,
     assert set(current.inputFiles()) == files
 
 
-def test_landing_a_date_again_replaces_only_that_date(spark, folder):
-    add_lines(folder, "clinical_registry", [{"doc": "first"}], day=0)
-    add_lines(folder, "clinical_registry", [{"doc": "second"}] * 2, day=1)
-    responses = read_landed(spark, folder, "clinical_registry")
-    land_documents(responses, folder)
-    land_documents(responses.where("doc = 'second'"), folder)
-    assert tuples(read_documents(spark, folder)) == [(date(2026, 1, 1), "first"), *[(date(2026, 1, 2), "second")] * 2]
+def test_two_landings_on_one_day_both_survive_and_a_repeated_one_doubles_nothing(spark, folder):
+    add_lines(folder, "clinical_registry", [{"doc": "first"}, {"doc": "same"}], day=0)
+    add_lines(folder, "clinical_registry", [{"doc": "same"}, {"doc": "same"}, {"doc": ""}], day=0.5)
+    morning, noon = deliveries(read_landed(spark, folder, "clinical_registry"), [instant(0.25)])
+    for landing in (morning, noon, morning):
+        land_documents(landing, folder)
+    assert tuples(read_documents(spark, folder)) == [(date(2026, 1, 1), "first"), *[(date(2026, 1, 1), "same")] * 3]
+    at_noon = read_responses(spark, folder).where("source_file = '0001.csv'")
+    assert tuples(at_noon, "line_no", "doc") == [(2, "same"), (3, "same"), (4, None)]
+
+
+def test_one_side_feed_goes_on_when_the_other_fails_and_a_repeated_run_changes_nothing(spark, messy, folder):
+    schema = scratch_schema()
+    warehouse = Warehouse.open(spark, schema, f"{folder}/tables")
+    silver_batches(spark, messy, warehouse)
+    delivery = [read_landed(spark, messy, name) for name in ("erp_batch_master", "clinical_registry")]
+    with pytest.raises(side_feeds.SideFeedsFailed) as failure:
+        side_feeds.run_side_feeds(spark, schema, folder, *delivery)
+    assert list(failure.value.errors) == ["registry"]
+    assert_matches_sql(warehouse[side_feeds.RECONCILIATION], definition("batch_reconciliation"), messy)
+
+    publish(spark, messy, "dim_site", warehouse)
+    side_feeds.run_side_feeds(spark, schema, folder, *delivery)
+    assert_matches_sql(extract.read_landed_batch_master(spark, folder), definition("batch_master_copy"), messy)
+    assert_matches_sql(read_documents(spark, folder), definition("landed_documents"), messy)
+    assert_matches_sql(warehouse[side_feeds.SITE_STUDIES], definition("site_crossref"), messy)
+
+
+def test_a_response_may_repeat_a_member_name(spark, folder):
+    add_lines(folder, "clinical_registry", [{"doc": '{"studies": [{"studyId": "R1"}], "x": 1, "x": 2}'}])
+    assert tuples(registry_studies(spark.newSession(), folder), "study_id") == [("R1",)]
 
 
 def test_a_busy_day_of_copies_is_written_by_several_tasks(spark, folder):
     day = "IF(id % 3 = 0, 0, id % 20)"
     responses = spark.range(9000, numPartitions=8).selectExpr("'{}' AS doc", f"timestamp({day} * 86400) AS landed_ts")
-    land_documents(responses, folder)
+    land_documents(responses.selectExpr("*", "'page' AS source_file", "1L AS line_no"), folder)
     documents = read_documents(spark, folder)
     assert documents.count() == 9000
     assert sum("1970-01-01" in file for file in documents.inputFiles()) >= 3

@@ -1,5 +1,6 @@
 """Streams give the same result however they are cut, and across crashes and restarts."""
 
+import os
 from datetime import date
 from pathlib import Path
 
@@ -8,10 +9,11 @@ import pytest
 
 from lotline.definitions import definition
 from lotline.feeds import ARRIVAL, BATCHES, EVENTS, INVENTORY, SHIPMENTS, SITES
+from lotline.sources.landed import read_landed
 from lotline.streaming import monitors, silver
 from lotline.streaming.recent_dedup import PASSED_LINES, shipment_lines_passed
 from lotline.warehouse import Warehouse, scratch_schema
-from tests.support import add_lines, assert_matches_sql, forget_last_commit, tuples
+from tests.support import add_lines, assert_matches_sql, final_plan, forget_last_commit, tuples
 
 DELIVERIES = 3
 
@@ -21,7 +23,7 @@ STREAMS = {
     "silver_inventory_snapshots": (silver.silver_inventory_snapshots, [INVENTORY], INVENTORY.silver_table),
     "live_supply_chain_kpis": (monitors.supply_chain_kpis, [SHIPMENTS], monitors.SUPPLY_CHAIN_KPIS),
     "live_stock_positions": (monitors.reorder_alerts, [INVENTORY], monitors.STOCK_POSITIONS),
-    "sae_window_alerts": (monitors.sae_window_alerts, [EVENTS], monitors.WINDOW_COUNTS),
+    "sae_window_alerts": (monitors.sae_window_alerts, [BATCHES, EVENTS], monitors.WEEKLY_COUNTS),
     "excursion_event_matches": (monitors.excursion_event_matches, [SHIPMENTS, EVENTS], monitors.EXCURSION_MATCHES),
 }
 
@@ -38,7 +40,6 @@ def shipment(shipment_id, quantity="5", **more):
 @pytest.mark.parametrize("name", STREAMS)
 def test_deliveries_with_a_crash_and_new_catalogs_give_the_result_of_one(spark, messy, warehouse, folder, name):
     job, feeds, last_stream = STREAMS[name]
-    add_lines(folder, BATCHES.name, lines_in_order(messy, BATCHES))
     for delivery in range(DELIVERIES):
         for feed in feeds:
             lines = lines_in_order(messy, feed)
@@ -46,7 +47,8 @@ def test_deliveries_with_a_crash_and_new_catalogs_give_the_result_of_one(spark,
             add_lines(folder, feed.name, lines[start:end])
         result = job(spark, folder, Warehouse.open(spark, scratch_schema(), warehouse.root))
         if delivery == 1:
-            forget_last_commit(warehouse, last_stream)
+            for stream in {last_stream, feeds[-1].silver_table}:
+                forget_last_commit(warehouse, stream)
     assert assert_matches_sql(result, definition(name), messy) > 0
 
 
@@ -99,8 +101,38 @@ def test_recent_ids_survive_restarts_and_old_ones_are_forgotten(spark, warehouse
     assert deliver(6.9, "S1", "hot", "S2") == {"S1": 1, "hot": 1, "S2": 1}
     deliver(40, "S3")
     assert deliver(41, "S1", "S3") == {"S1": 2, "hot": 1, "S2": 1, "S3": 1}
+    assert deliver(20, "late", "late", "S3") == {"S1": 2, "hot": 1, "S2": 1, "S3": 1, "late": 1}
 
 
 def test_one_delivery_passes_every_id_exactly_once(spark, messy):
     once = "SELECT DISTINCT shipment_id, 1 AS lines_passed FROM shipments WHERE shipment_id <> ''"
     assert_matches_sql(shipment_lines_passed(spark, messy), once, messy)
+
+
+def test_a_landed_file_dated_long_before_the_last_one_is_read(spark, warehouse, folder):
+    add_lines(folder, SHIPMENTS.name, [shipment("S1")])
+    silver.silver_shipments(spark, folder, warehouse)
+    add_lines(folder, SHIPMENTS.name, [shipment("S2")])
+    os.utime(f"{folder}/{SHIPMENTS.name}.parquet/0001.parquet", (0, 1))
+    assert tuples(silver.silver_shipments(spark, folder, warehouse), "shipment_id") == [("S1",), ("S2",)]
+
+
+def test_serious_events_raise_their_alerts_once_their_batch_lands(spark, warehouse, folder):
+    serious = {"batch_id": "B1", "severity": "SAE", "report_date": "2026-01-01"}
+    add_lines(folder, EVENTS.name, [{"event_id": f"E{number}", **serious} for number in range(3)])
+    add_lines(folder, BATCHES.name, [])
+    assert monitors.sae_window_alerts(spark, folder, warehouse).isEmpty()
+    add_lines(folder, BATCHES.name, [{"batch_id": "B1", "product_id": "P1", "qc_status": "Released"}], day=1)
+    assert tuples(monitors.sae_window_alerts(spark, folder, warehouse), "sae_total", "is_alert") == [(3, True)] * 4
+
+
+def test_a_later_increment_does_not_shuffle_or_sort_the_stored_keys(spark, configure, warehouse, folder):
+    add_lines(folder, SHIPMENTS.name, [shipment("S1"), shipment(None)])
+    silver.silver_shipments(spark, folder, warehouse)
+    add_lines(folder, SHIPMENTS.name, [shipment("S2")])
+    for partitions in ("4", "16"):
+        configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.shuffle.partitions": partitions})
+        new = silver.new_arrivals(warehouse, SHIPMENTS, read_landed(spark, folder, SHIPMENTS.name), 1)
+        stored_side, scan, _ = final_plan(new).partition("LeftSemi")[2].partition("silver_shipments_keys")
+        assert scan and "Exchange" not in stored_side and "Sort" not in stored_side
+        assert tuples(new, "shipment_id") == [("S2",)]

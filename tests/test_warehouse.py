@@ -52,11 +52,19 @@ def test_concurrent_jobs_all_finish_before_a_failure_is_raised(spark):
 def test_overwrite_replaces_rows_and_columns(spark, warehouse):
     warehouse.overwrite("numbers", spark.range(5).withColumn("stale", F.lit(1)), "Old.")
     warehouse.overwrite("numbers", spark.range(2), "It's new \\ now.", {"quality": "gold"})
-    assert tuples(warehouse["numbers"]) == tuples(spark.read.parquet(warehouse.path("numbers"))) == [(0,), (1,)]
+    assert tuples(warehouse["numbers"]) == tuples(spark.read.parquet(warehouse.location("numbers"))) == [(0,), (1,)]
     assert spark.catalog.getTable(warehouse.name("numbers")).description == "It's new \\ now."
     assert warehouse.properties("numbers") == {"quality": "gold"}
 
 
+def test_a_table_stays_whole_for_its_readers_while_it_is_replaced_and_if_that_fails(spark, warehouse):
+    reader = warehouse.overwrite("numbers", spark.range(2), "Numbers.")
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        warehouse.overwrite("numbers", spark.range(9).selectExpr("8 div (8 - id) AS id"), "Numbers.")
+    warehouse.overwrite("numbers", warehouse["numbers"].selectExpr("id + 10 AS id"), "Numbers.")
+    assert (tuples(reader), tuples(warehouse["numbers"])) == ([(0,), (1,)], [(10,), (11,)])
+
+
 def test_a_log_widens_without_rewriting_older_rows(spark, warehouse):
     warehouse.append("log", spark.range(1), "A log.")
     older = set(warehouse["log"].inputFiles())
