@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 
 from lotline.llm.arrays import offsets_of, portioned, ranges, run_heads
 from lotline.llm.documents import whole_text
-from lotline.llm.storage import share
 from lotline.llm.words import plain_word_hashes
 
 PASSAGE_WORDS = 32
@@ -72,17 +71,36 @@ class LatentSpace:
         """
         corpus, focus = (table.select(whole_text().alias("text")) for table in (corpus, focus))
         idf = _inverse_frequencies(corpus.union(focus))
-        test = np.random.default_rng(seed).standard_normal((TERMS, rank + _OVERSAMPLING), np.float32)
-        turned, _ = _mean_gram_product(focus, idf, test)
-        test = turned + test * (1e-2 * np.linalg.norm(turned) / np.linalg.norm(test) or 1)
-        test = test @ _inverse_root(test.T @ test)
-        products, passages = zip(*(_mean_gram_product(table, idf, test) for table in (corpus, focus)))
-        factor = sum(products) @ _inverse_root(test.T @ sum(products))
-        directions = factor @ _inverse_root(factor.T @ factor)[:, -rank:]
-        strengths = np.linalg.norm(factor.T @ directions, axis=0)
+        factor, passages = _nystroem_factor([corpus, focus], idf, _test_matrix(focus, idf, rank + _OVERSAMPLING, seed))
+        turn = _inverse_root(factor.T @ factor)[:, -rank:]
+        strengths = np.linalg.norm(factor.T @ factor @ turn, axis=0)
         # Damping what a single passage or its copies contribute would make that passage unlike all others.
-        usual = max(strengths.max() / 2, (1.5 / max(min(passages), 1)) ** 0.5)
-        return cls(idf, directions * (usual / np.maximum(strengths, usual)) * idf[:, None])
+        usual = max(strengths.max() / 2, (1.5 / max(passages, 1)) ** 0.5)
+        factor *= idf[:, None]
+        return cls(idf, factor @ (turn * (usual / np.maximum(strengths, usual))))
+
+
+def _test_matrix(focus: DataFrame, idf: np.ndarray, width: int, seed: int) -> np.ndarray:
+    """Orthonormal columns, with each term's row then multiplied by its IDF. Matrices this tall are changed in place."""
+    test = np.random.default_rng(seed).standard_normal((TERMS, width), np.float32)
+    test *= idf[:, None]
+    turned = np.zeros_like(test)
+    _add_mean_gram_product(turned, focus, idf, test)
+    turned *= idf[:, None]
+    test *= 1e-2 * np.linalg.norm(turned) / np.linalg.norm(test) or 1
+    turned += test
+    np.matmul(turned, _inverse_root(turned.T @ turned), out=test)
+    test *= idf[:, None]
+    return test
+
+
+def _nystroem_factor(tables: list[DataFrame], idf: np.ndarray, test: np.ndarray) -> tuple[np.ndarray, float]:
+    """F such that FF' is close to the sum of the tables' mean A'A, and the passages of the smallest table."""
+    product = np.zeros_like(test)
+    passages = min(_add_mean_gram_product(product, table, idf, test) for table in tables)
+    root = _inverse_root(test.T @ product)
+    product *= idf[:, None]
+    return np.matmul(product, root, out=test), passages
 
 
 def _inverse_root(gram: np.ndarray) -> np.ndarray:
@@ -123,15 +141,18 @@ def _add_by_term(sums: np.ndarray, passages: np.ndarray, rows: np.ndarray) -> No
         sums[terms] += sum_rows(rows, holders[starts[terms, None] + np.arange(count)])
 
 
-def _mean_gram_product(texts: DataFrame, idf: np.ndarray, test: np.ndarray) -> tuple[np.ndarray, float]:
-    """A'A times ``test`` over the number of passages, and that number. A's rows are TF-IDF vectors of unit length."""
+def _add_mean_gram_product(product: np.ndarray, texts: DataFrame, idf: np.ndarray, test: np.ndarray) -> float:
+    """Add the mean of cc' ``test`` over all passages to ``product``, and return their number.
+
+    A passage's c holds its term counts over the length of its TF-IDF vector. The caller applies the IDF to both sides.
+    """
     spark, columns = texts.sparkSession, "slab int, sums binary"
-    weighted = share(spark, test * idf[:, None])
+    shared = spark.sparkContext.broadcast(test)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, total = np.zeros_like(weighted.value), 0
+        sums, total = np.zeros_like(shared.value), 0
         for passages in _passages(batches):
-            _add_by_term(sums, passages, sum_rows(weighted.value, passages) / _squared_norms(passages, idf)[:, None])
+            _add_by_term(sums, passages, sum_rows(shared.value, passages) / _squared_norms(passages, idf)[:, None])
             total += len(passages)
         sums[PADDING] = total
         yield _slab_rows(dict(enumerate(np.split(sums, _SLABS))))
@@ -144,12 +165,13 @@ def _mean_gram_product(texts: DataFrame, idf: np.ndarray, test: np.ndarray) -> t
         yield _slab_rows(slabs)
 
     tasks = max(texts.rdd.getNumPartitions() // _SPLITS_PER_TASK, spark.sparkContext.defaultParallelism)
-    partial, product = texts.coalesce(tasks).mapInArrow(multiply, columns), np.zeros_like(test)
-    for slab, sums in partial.repartition("slab").mapInArrow(add, columns).collect():
-        product.reshape(_SLABS, -1)[slab] = np.frombuffer(sums, np.float32)
-    weighted.destroy()
-    passages = float(product[PADDING, 0])
-    return product * idf[:, None] / max(passages, 1), passages
+    totals = texts.coalesce(tasks).mapInArrow(multiply, columns).repartition("slab").mapInArrow(add, columns)
+    slabs = {slab: np.frombuffer(sums, np.float32) for slab, sums in totals.collect()}
+    shared.destroy()
+    passages = float(slabs[_SLABS - 1][-1]) if slabs else 0.0
+    for slab, sums in slabs.items():
+        product.reshape(_SLABS, -1)[slab] += sums / max(passages, 1)
+    return passages
 
 
 def _slab_rows(slabs: dict[int, np.ndarray]) -> pa.RecordBatch:
