@@ -1,24 +1,28 @@
-"""The Burrows-Wheeler transform, common prefixes and suffix array of a string collection, built column by column.
+"""The Burrows-Wheeler transform and common prefixes of a string collection, built column by column.
 
 After Bauer, Cox, Rosone and Sciortino, "Lightweight LCP construction for next-generation sequencing datasets"
 (2012). Pass by pass, from the last column to the first, every string has one more suffix inserted. The partial
 result lives in a file, which a pass reads once from front to back while it writes the next. On the way it works
 out where the following column's suffixes belong.
+
+An entry of a file stands for one suffix. Its low byte is the symbol before the suffix, and the rest is the length
+of its common prefix with the suffix above.
 """
 
 from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyarrow import fs
 
-BLOCK_ENTRIES = 1 << 17
-_ALPHABET = 256
+from lotline.llm.arrays import offsets_of, run_heads
+
+BLOCK_ENTRIES = 1 << 18
+_SYMBOLS = np.arange(256, dtype=np.uint8)
 
 
-class Block(NamedTuple):
-    """Consecutive suffixes in sorted order.
+class Index(NamedTuple):
+    """All suffixes in sorted order.
 
     Each has the ``symbol`` before it (0 for a whole string), the length of its ``common`` prefix with the suffix
     above, and its ``start`` in the collection, where each string is followed by one place for its empty suffix.
@@ -44,67 +48,62 @@ def sorted_suffixes(
     files: fs.FileSystem,
     prefix: str,
     block_entries: int = BLOCK_ENTRIES,
-) -> Iterator[Block]:
-    """All suffixes of the strings between ``offsets`` of ``data``. Common prefixes are counted up to ``depth``.
+) -> Index:
+    """Index the strings between ``offsets`` of ``data``. Common prefixes are counted up to ``depth``.
 
     The work files are named after ``prefix``, and each is deleted once it has been read.
     """
-    lengths, kind = np.diff(offsets), np.min_scalar_type(depth + 1)
-    first_starts = (offsets[:-1] + np.arange(len(lengths))).astype(np.min_scalar_type(len(data) + len(lengths)))
-    nothing = Block(data[:0], np.empty(0, kind), first_starts[:0])
-    counts, planned, blocks = np.zeros(_ALPHABET, np.int64), [], iter([nothing])
+    lengths, kind = np.diff(offsets), np.min_scalar_type(depth << 8)
+    counts, planned, blocks = np.zeros(len(_SYMBOLS), np.int64), [], iter([np.empty(0, kind)])
     for column in range(lengths.max(), -1, -1):
         # A string joins with its empty suffix, below the empty suffixes of the strings that joined before it.
         joining, joined = np.flatnonzero(lengths == column), np.count_nonzero(lengths > column)
-        planned.append(_Changes(joined + np.arange(len(joining)), np.zeros(len(joining), kind), joining))
-        symbols = np.zeros(len(lengths), np.uint8)
+        planned.append(_Changes(joined + np.arange(len(joining)), np.zeros_like(joining), joining))
+        changes, symbols = _in_row_order(planned), np.zeros(len(lengths), np.uint8)
         if column:
             active = lengths >= column
             symbols[active] = data[offsets[:-1][active] + column - 1]
-            counts += np.bincount(symbols[active], minlength=_ALPHABET)
-        scan = _LastToFirst(np.count_nonzero(lengths >= column - 1) + np.cumsum(counts) - counts, depth, kind)
-        merged, planned = _insert(blocks, planned, symbols, first_starts + column, block_entries), []
+            counts += np.bincount(symbols[active], minlength=len(_SYMBOLS))
+        scan, planned = _LastToFirst(np.count_nonzero(lengths >= column - 1) + offsets_of(counts)[:-1], depth), []
         with files.open_output_stream(f"{prefix}-{column}") as sink:
-            with pa.ipc.new_stream(sink, pa.record_batch(nothing._asdict()).schema) as writer:
-                for block, new_rows, new_strings in merged:
-                    writer.write_batch(pa.record_batch(block._asdict()))
-                    planned.append(scan.changes(block, new_rows, new_strings))
-        blocks = _consume(files, f"{prefix}-{column}")
-    return blocks
+            for block, new_rows, new_strings in _insert(blocks, changes, symbols):
+                sink.write(block)
+                planned.append(scan.changes(block, new_rows, new_strings))
+        blocks = _consume(files, f"{prefix}-{column}", kind, block_entries)
+    entries, is_whole = np.concatenate(list(blocks)), changes.string >= 0
+    transform = entries.astype(np.uint8)
+    return Index(transform, entries >> 8, _starts(transform, offsets, changes.string[is_whole], changes.row[is_whole]))
+
 
+def _in_row_order(planned: list[_Changes]) -> _Changes:
+    changes = _Changes(*map(np.concatenate, zip(*planned)))
+    order = np.argsort(changes.row, kind="stable")
+    return _Changes(*(values[order] for values in changes))
 
-def _consume(files: fs.FileSystem, path: str) -> Iterator[Block]:
+
+def _consume(files: fs.FileSystem, path: str, kind: np.dtype, block_entries: int) -> Iterator[np.ndarray]:
     with files.open_input_stream(path) as source:
-        for batch in pa.ipc.open_stream(source):
-            yield Block(*(column.to_numpy() for column in batch.columns))
+        while block := source.read(block_entries * kind.itemsize):
+            yield np.frombuffer(block, kind)
     files.delete_file(path)
 
 
-def _insert(
-    blocks: Iterator[Block], planned: list[_Changes], symbols: np.ndarray, starts: np.ndarray, block_entries: int
-) -> Iterator[tuple[Block, np.ndarray, np.ndarray]]:
+def _insert(blocks: Iterator[np.ndarray], changes: _Changes, symbols: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
     """Merge the changes into the old blocks. Each new block comes with its inserted rows and their strings."""
-    row, common, string = map(np.concatenate, zip(*planned))
-    order = np.argsort(row, kind="stable")
-    row, common, string = row[order], common[order], string[order]
-    new_row, new_string = row[string >= 0], string[string >= 0]
+    new_row, new_string = changes.row[changes.string >= 0], changes.string[changes.string >= 0]
     old_rows_above, read, inserted = new_row - np.arange(len(new_row)), 0, 0
     for old in blocks:
-        top, read = read + inserted, read + len(old.symbol)
+        top, read = read + inserted, read + len(old)
         here = slice(inserted, inserted := np.searchsorted(old_rows_above, read, "right"))
         rows, strings = new_row[here] - top, new_string[here]
-        is_old = np.ones(len(old.symbol) + len(rows), bool)
+        is_old = np.ones(len(old) + len(rows), bool)
         is_old[rows] = False
-        block = Block(*(np.empty(len(is_old), values.dtype) for values in old))
-        for target, values in zip(block, old):
-            target[is_old] = values
-        block.symbol[rows], block.start[rows] = symbols[strings], starts[strings]
-        changed = slice(*np.searchsorted(row, [top, top + len(is_old)]))
-        block.common[row[changed] - top] = common[changed]
-        cuts = np.linspace(0, len(is_old), 2 + len(is_old) // block_entries).astype(int)
-        for first, stop in zip(cuts, cuts[1:]):
-            inside = slice(*np.searchsorted(rows, [first, stop]))
-            yield Block(*(values[first:stop] for values in block)), rows[inside] - first, strings[inside]
+        block = np.empty(len(is_old), old.dtype)
+        block[is_old], block[rows] = old, symbols[strings]
+        changed = slice(*np.searchsorted(changes.row, [top, top + len(block)]))
+        places = changes.row[changed] - top
+        block[places] = changes.common[changed] << 8 | block[places] & 0xFF
+        yield block, rows, strings
 
 
 class _LastToFirst:
@@ -114,38 +113,58 @@ class _LastToFirst:
     common prefix between their rows. That changes only at a new suffix and just below it.
     """
 
-    def __init__(self, first_rows: np.ndarray, depth: int, kind: np.dtype):
-        self.next_row, self.depth, self.kind = first_rows, depth, kind
+    def __init__(self, first_rows: np.ndarray, depth: int):
+        self.next_row, self.depth = first_rows, depth
         # For each symbol the least common prefix since its last row, and -1 before its first one.
-        self.least = np.full(_ALPHABET, -1)
-
-    def changes(self, block: Block, new_rows: np.ndarray, new_strings: np.ndarray) -> _Changes:
-        by_symbol, size = np.argsort(block.symbol, kind="stable"), len(block.symbol)
-        piles = np.searchsorted(block.symbol, np.arange(_ALPHABET, dtype=np.uint8), sorter=by_symbol)
-        sizes = np.diff(piles, append=size)
-        is_new = np.zeros(size, bool)
-        is_new[new_rows] = True
-        affected = is_new.take(by_symbol)
-        affected[1:] |= affected[:-1].copy()
-        affected[piles[sizes > 0]] = True
-        rank = np.flatnonzero(affected)
-        row = by_symbol[rank]
-        symbol = block.symbol[row]
-        is_first = rank == piles[symbol]
-        common = np.append(block.common, np.array([self.depth] * 2, self.kind))
-        least = _range_minima(common, np.where(is_first, 0, by_symbol[rank - 1] + 1), row + 1)
-        least = np.where(is_first, np.minimum(least, self.least[symbol]), least)
-        string = np.empty(size, np.int32)
-        string[row] = -1
-        string[new_rows] = new_strings
-        target = self.next_row[symbol] + rank - piles[symbol]
-
-        self.next_row, self.least = self.next_row + sizes, np.minimum(self.least, common.min())
-        last_rows = by_symbol[(piles + sizes - 1)[sizes > 0]]
-        self.least[sizes > 0] = _range_minima(common, last_rows + 1, np.full_like(last_rows, size + 1))
-        return _Changes(target, np.minimum(least + 1, self.depth).astype(self.kind), string[row])
+        self.least = np.full(len(_SYMBOLS), -1)
+
+    def changes(self, block: np.ndarray, new_rows: np.ndarray, new_strings: np.ndarray) -> _Changes:
+        symbols, size = block.astype(np.uint8), len(block)
+        common = np.full(size + 2, self.depth, np.min_scalar_type(self.depth))
+        common[:size] = block >> 8
+        by_symbol = np.argsort(symbols, kind="stable")
+        piles = np.append(np.searchsorted(symbols, _SYMBOLS, sorter=by_symbol), size)
+        present = np.flatnonzero(piles[1:] > piles[:-1])
+
+        new_ranks = _ranks(new_rows, symbols[new_rows], by_symbol, piles)
+        rank = np.sort(np.concatenate([new_ranks, np.minimum(new_ranks + 1, size - 1), piles[present]]))
+        rank = rank[run_heads(rank)]
+        row, string = by_symbol[rank], np.full(len(rank), -1)
+        string[np.searchsorted(rank, new_ranks)] = new_strings
+        symbol = symbols[row]
+        in_pile = rank - piles[symbol]
+        least = _range_minima(common, np.where(in_pile, by_symbol[rank - 1] + 1, 0), row + 1)
+        least = np.where(in_pile, least, np.minimum(least, self.least[symbol]))
+        changes = _Changes(self.next_row[symbol] + in_pile, np.minimum(least + 1, self.depth), string)
+
+        self.next_row, self.least = self.next_row + np.diff(piles), np.minimum(self.least, common.min())
+        last_rows = by_symbol[piles[present + 1] - 1]
+        self.least[present] = _range_minima(common, last_rows + 1, np.full_like(last_rows, size + 1))
+        return changes
+
+
+def _ranks(rows: np.ndarray, symbols: np.ndarray, by_symbol: np.ndarray, piles: np.ndarray) -> np.ndarray:
+    """The places of a few rows, with those symbols, among all rows sorted by symbol."""
+    ranks, order, counts = np.empty_like(rows), np.argsort(symbols, kind="stable"), np.bincount(symbols)
+    bounds, piles = offsets_of(counts).tolist(), piles.tolist()
+    for symbol in np.flatnonzero(counts).tolist():
+        chosen = order[bounds[symbol] : bounds[symbol + 1]]
+        ranks[chosen] = by_symbol[piles[symbol] : piles[symbol + 1]].searchsorted(rows[chosen]) + piles[symbol]
+    return ranks
 
 
 def _range_minima(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """The minimum of each range. Going through ascending ranges backwards, NumPy skips the gaps between them."""
     return np.minimum.reduceat(values, np.column_stack([starts, stops])[::-1].ravel())[::2][::-1]
+
+
+def _starts(transform: np.ndarray, offsets: np.ndarray, strings: np.ndarray, rows: np.ndarray) -> np.ndarray:
+    """The suffix array: from the rows of the whole strings, the transform leads to each next shorter suffix."""
+    has_symbol = np.ones(len(transform), bool)
+    has_symbol[rows] = False
+    shorter = np.flatnonzero(has_symbol)[np.argsort(transform[has_symbol], kind="stable")]
+    starts, places = np.empty(len(transform), np.min_scalar_type(len(transform))), offsets[strings] + strings
+    while len(rows):
+        starts[rows], goes_on = places, rows >= len(strings)
+        rows, places = shorter[rows[goes_on] - len(strings)], places[goes_on] + 1
+    return starts

@@ -46,9 +46,10 @@ def repeated_spans(
     fragments, spans = identified(docs).select(*DOCUMENT, F.lit(0).alias("start"), data), []
     for anchor_bytes in sorted({-(-min_bytes // 3), -(-min_bytes * 4 // 5), min_bytes}):
         places = store(_places_of_shared_anchors(fragments, min_bytes, anchor_bytes))
-        segments = store(_first_copies(fragments, places))
+        segments = store(_first_copies(fragments, places, anchor_bytes))
         start = F.col("start") + F.col("offset")
-        every_copy = places.select(*DOCUMENT, start.alias("start"), (start + F.col("length")).alias("end"))
+        every_copy = places.select(*_FRAGMENT, F.inline("places"))
+        every_copy = every_copy.select(*DOCUMENT, start.alias("start"), (start + F.col("length")).alias("end"))
         spans.append(every_copy.join(segments, list(_FRAGMENT), "left_anti"))
 
         anchors = store(segments.groupBy("anchor").count().where("count > 1"))
@@ -118,8 +119,8 @@ def _doubling_steps(width: int) -> Iterator[int]:
         covered += step
 
 
-def _anchor_changes(data: np.ndarray, window: int, anchor_bytes: int) -> tuple[np.ndarray, np.ndarray]:
-    """The windows whose anchor lies elsewhere than that of the window before, and the hashes of those anchors.
+def _anchor_changes(data: np.ndarray, window: int, anchor_bytes: int) -> np.ndarray:
+    """The windows whose anchor lies elsewhere than that of the window before, those anchors' places and their hashes.
 
     Of equal hashes the leftmost wins. The bytes are worked on in stretches that fit the CPU's cache.
     """
@@ -134,22 +135,24 @@ def _anchor_changes(data: np.ndarray, window: int, anchor_bytes: int) -> tuple[n
         starts = np.flatnonzero(run_heads(lowest))
         places = (lowest[starts] & place_mask).astype(np.int64)
         found.append([first + starts, first + places, hashes[places].view(np.int64)])
-    starts, places, anchors = np.concatenate(found, axis=1)
-    return starts[run_heads(places)], anchors[run_heads(places)]
+    changes = np.concatenate(found, axis=1)
+    return changes[:, run_heads(changes[1])]
 
 
 def _cut_segments(fragments: pa.RecordBatch, window: int, anchor_bytes: int) -> pa.RecordBatch:
-    """The fragment, ``anchor``, ``offset`` and ``length`` of every segment. Each window is in exactly one."""
+    """Every segment's fragment, ``offset``, ``length``, ``anchor`` and the ``lead`` to it. A window is in just one."""
     data, bounds = flat_bytes(fragments["data"])
-    changes, anchors = _anchor_changes(data, window, anchor_bytes)
+    changes, places, anchors = _anchor_changes(data, window, anchor_bytes)
     # Also cut where a fragment begins, and where its windows begin to reach beyond its end.
     cuts = np.sort(np.concatenate([changes, bounds[:-1], bounds[1:] - window + 1]))
     starts, ends = cuts[:-1], cuts[1:] + window - 1
     row = np.searchsorted(bounds, starts, "right") - 1
     inside = (ends - starts >= window) & (ends <= bounds[row + 1])
     row, starts, ends = row[inside], starts[inside], ends[inside]
+    change = np.searchsorted(changes, starts, "right") - 1
     segments = {
-        "anchor": anchors[np.searchsorted(changes, starts, "right") - 1],
+        "anchor": anchors[change],
+        "lead": (places[change] - starts).astype(np.int32),
         "offset": (starts - bounds[row]).astype(np.int32),
         "length": (ends - starts).astype(np.int32),
     }
@@ -157,29 +160,34 @@ def _cut_segments(fragments: pa.RecordBatch, window: int, anchor_bytes: int) ->
 
 
 def _places_of_shared_anchors(fragments: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
-    """The segments whose anchor occurs more than once, without their bytes."""
+    """For each fragment, the ``places`` of its segments whose anchor occurs more than once.
+
+    The text is cut twice, to count and to select. That costs no more than storing the list of all segments.
+    """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_cut_segments(batch, window, anchor_bytes) for batch in portioned(batches, "data"))
 
-    columns = "doc_id long, text_hash int, start int, anchor long, offset int, length int"
-    places = store(fragments.where(F.length("data") >= window).mapInArrow(cut, columns))
+    columns = "doc_id long, text_hash int, start int, anchor long, lead int, offset int, length int"
+    places = fragments.where(F.length("data") >= window).mapInArrow(cut, columns)
     shared = store(places.groupBy("anchor").count().where("count > 1").select("anchor"))
-    return lookup(places, shared.hint("shuffle_hash"), "anchor", "inner")
+    selected = lookup(places, shared.hint("shuffle_hash"), "anchor", "inner").groupBy(*_FRAGMENT)
+    return selected.agg(F.collect_set(F.struct("offset", "length", "lead")).alias("places"))
 
 
-def _first_copies(fragments: DataFrame, places: DataFrame) -> DataFrame:
+def _first_copies(fragments: DataFrame, places: DataFrame, anchor_bytes: int) -> DataFrame:
     """``anchor`` and ``data`` of each distinct segment, as a fragment at the first place where it occurs."""
-    wanted = places.groupBy(*_FRAGMENT).agg(F.collect_set(F.struct("anchor", "offset", "length")).alias("places"))
 
     def segment(data: Column, place: Column) -> Column:
         cut = F.substring(data, place["offset"] + 1, place["length"])
-        return F.struct(place["anchor"].alias("anchor"), place["offset"].alias("offset"), cut.alias("data"))
+        return F.struct(place["lead"].alias("lead"), place["offset"].alias("offset"), cut.alias("data"))
 
     cut_out = let(F.col("data"), lambda data: F.transform("places", lambda place: segment(data, place)))
-    segments = fragments.join(wanted.hint("shuffle_hash"), list(_FRAGMENT)).select(*_FRAGMENT, F.inline(cut_out))
+    segments = fragments.join(places.hint("shuffle_hash"), list(_FRAGMENT)).select(*_FRAGMENT, F.inline(cut_out))
     first = F.min(F.struct(*DOCUMENT, (F.col("start") + F.col("offset")).alias("start")))
-    return segments.groupBy("anchor", "data").agg(first.alias("first")).select("anchor", "first.*", "data")
+    anchor = F.xxhash64(F.substring("data", F.col("lead") + 1, anchor_bytes)).alias("anchor")
+    distinct = segments.groupBy(F.hash("data"), "data", "lead").agg(first.alias("first"))
+    return distinct.select(anchor, "first.*", "data")
 
 
 def _repeats_among(segments: DataFrame, window: int) -> DataFrame:
@@ -193,8 +201,7 @@ def _repeats_among(segments: DataFrame, window: int) -> DataFrame:
             # In corpus order, the lowest start among equal windows is their first occurrence.
             collection = collection.sort_by([(key, "ascending") for key in _FRAGMENT])
             data, offsets = flat_bytes(collection["data"])
-            blocks = sorted_suffixes(data, offsets, window, files, f"{root}/{uuid.uuid4().hex}")
-            _, common, starts = map(np.concatenate, zip(*blocks))
+            _, common, starts = sorted_suffixes(data, offsets, window, files, f"{root}/{uuid.uuid4().hex}")
             is_head = common < window
             firsts = np.minimum.reduceat(starts, np.flatnonzero(is_head))
             later = np.sort(starts[starts != firsts[np.cumsum(is_head) - 1]]).astype(np.int64)

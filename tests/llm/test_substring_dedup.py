@@ -4,7 +4,6 @@ import os
 import random
 from itertools import groupby, pairwise
 
-import numpy as np
 import pyarrow as pa
 import pytest
 from pyarrow import fs
@@ -23,8 +22,8 @@ def test_the_transform_common_prefixes_and_order_equal_those_of_sorting(folder,
     chance, depth = random.Random(0), 6
     strings = [bytes(chance.choices(alphabet, k=chance.randrange(12))) for _ in range(25)]
     suffixes = [text[start:] for text in strings for start in range(len(text) + 1)]
-    blocks = sorted_suffixes(*flat_bytes(pa.array(strings)), depth, fs.LocalFileSystem(), f"{folder}/x", block_entries)
-    symbols, common, starts = (np.concatenate(column).tolist() for column in zip(*blocks))
+    index = sorted_suffixes(*flat_bytes(pa.array(strings)), depth, fs.LocalFileSystem(), f"{folder}/x", block_entries)
+    symbols, common, starts = (column.tolist() for column in index)
 
     assert sorted(starts) == list(range(len(suffixes)))
     assert [suffixes[start] for start in starts] == sorted(suffixes)
