@@ -55,7 +55,7 @@ def sorted_suffixes(
     """
     lengths, kind = np.diff(offsets), np.min_scalar_type(depth << 8)
     counts, planned, blocks = np.zeros(len(_SYMBOLS), np.int64), [], iter([np.empty(0, kind)])
-    for column in range(lengths.max(), -1, -1):
+    for column in range(lengths.max(initial=0), -1, -1):
         # A string joins with its empty suffix, below the empty suffixes of the strings that joined before it.
         joining, joined = np.flatnonzero(lengths == column), np.count_nonzero(lengths > column)
         planned.append(_Changes(joined + np.arange(len(joining)), np.zeros_like(joining), joining))
@@ -70,7 +70,7 @@ def sorted_suffixes(
                 sink.write(block)
                 planned.append(scan.changes(block, new_rows, new_strings))
         blocks = _consume(files, f"{prefix}-{column}", kind, block_entries)
-    entries, is_whole = np.concatenate(list(blocks)), changes.string >= 0
+    entries, is_whole = np.concatenate([np.empty(0, kind), *blocks]), changes.string >= 0
     transform = entries.astype(np.uint8)
     return Index(transform, entries >> 8, _starts(transform, offsets, changes.string[is_whole], changes.row[is_whole]))
 

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotline.llm.arrays import flat_bytes, offsets_of, portioned, run_heads, whole_groups
+from lotline.llm.arrays import cut_bytes, flat_bytes, offsets_of, portioned, ranges, run_heads, whole_groups
 from lotline.llm.collection_bwt import sorted_suffixes
 from lotline.llm.documents import DOCUMENT, attach, identified, let, unused_name
 from lotline.llm.storage import file_system, read_table, store
@@ -30,7 +30,7 @@ from lotline.session import scratch_folder, shuffle_partitions
 MIN_REPEAT_BYTES = 100
 # An anchor with more different segments than this is split.
 MAX_SEGMENTS_PER_ANCHOR = 1000
-_SEGMENTS_PER_COLLECTION = 8000
+_SEGMENTS_PER_COLLECTION = 15_000
 _STRETCH_BYTES = 1 << 15
 # A fragment is a stretch of a document: at first all of it, and later a segment that is cut again.
 _FRAGMENT = (*DOCUMENT, "start")
@@ -54,7 +54,8 @@ def repeated_spans(
 
         anchors = store(segments.groupBy("anchor").count().where("count > 1"))
         is_crowded = (F.col("count") > max_segments) & (anchor_bytes < min_bytes)
-        spans.append(store(_repeats_among(lookup(segments, anchors.where(~is_crowded), "anchor", "inner"), min_bytes)))
+        comparable = lookup(segments, anchors.where(~is_crowded), "anchor", "inner")
+        spans.append(store(_repeats_among(comparable, min_bytes, anchor_bytes)))
         if anchors.where(is_crowded).isEmpty():
             break
         fragments = store(lookup(segments, anchors.where(is_crowded), "anchor", "inner").select(*_FRAGMENT, "data"))
@@ -187,10 +188,10 @@ def _first_copies(fragments: DataFrame, places: DataFrame, anchor_bytes: int) ->
     first = F.min(F.struct(*DOCUMENT, (F.col("start") + F.col("offset")).alias("start")))
     anchor = F.xxhash64(F.substring("data", F.col("lead") + 1, anchor_bytes)).alias("anchor")
     distinct = segments.groupBy(F.hash("data"), "data", "lead").agg(first.alias("first"))
-    return distinct.select(anchor, "first.*", "data")
+    return distinct.select(anchor, "first.*", "lead", "data")
 
 
-def _repeats_among(segments: DataFrame, window: int) -> DataFrame:
+def _repeats_among(segments: DataFrame, window: int, anchor_bytes: int) -> DataFrame:
     """Index the segments in collections of whole anchors, and list the spans of all windows but each one's first."""
     spark = segments.sparkSession
     folder = scratch_folder(spark)
@@ -199,7 +200,7 @@ def _repeats_among(segments: DataFrame, window: int) -> DataFrame:
         files, root = file_system(folder)
         for collection in whole_groups(batches, "anchor", _SEGMENTS_PER_COLLECTION):
             # In corpus order, the lowest start among equal windows is their first occurrence.
-            collection = collection.sort_by([(key, "ascending") for key in _FRAGMENT])
+            collection = _trimmed(collection, window, anchor_bytes).sort_by([(key, "ascending") for key in _FRAGMENT])
             data, offsets = flat_bytes(collection["data"])
             _, common, starts = sorted_suffixes(data, offsets, window, files, f"{root}/{uuid.uuid4().hex}")
             is_head = common < window
@@ -211,6 +212,29 @@ def _repeats_among(segments: DataFrame, window: int) -> DataFrame:
     return spread.mapInArrow(search, "doc_id long, text_hash int, start int, end int")
 
 
+def _trimmed(segments: pa.RecordBatch, window: int, anchor_bytes: int) -> pa.RecordBatch:
+    """Shorten segments before indexing, whose cost grows with the square of their length.
+
+    If no other segment has the bytes from the anchor out to some reach, no repeated window reaches further.
+    """
+    data, offsets = flat_bytes(segments["data"])
+    starts, ends, anchors = offsets[:-1], offsets[1:], offsets[:-1] + segments["lead"].to_numpy()
+
+    def is_alone(first: np.ndarray, width: int) -> np.ndarray:
+        alone = (first >= starts) & (first + width <= ends)
+        stretches = cut_bytes(data[first[alone, None] + np.arange(width)].ravel(), width * np.arange(alone.sum() + 1))
+        codes = stretches.dictionary_encode().indices.to_numpy()
+        alone[alone] = np.bincount(codes)[codes] == 1
+        return alone
+
+    for reach in ((window - anchor_bytes) * quarter // 4 for quarter in (1, 2, 3)):
+        starts = np.where(is_alone(anchors - reach, anchor_bytes + reach), anchors - reach, starts)
+        ends = np.where(is_alone(anchors, anchor_bytes + reach), anchors + anchor_bytes + reach, ends)
+    start = segments["start"].to_numpy() + starts - offsets[:-1]
+    shorter = {"start": start, "data": cut_bytes(data[ranges(starts, ends - starts)], offsets_of(ends - starts))}
+    return pa.record_batch({key: segments[key] for key in DOCUMENT} | shorter).filter(ends - starts >= window)
+
+
 def _spans(collection: pa.RecordBatch, bounds: np.ndarray, windows: np.ndarray, window: int) -> pa.RecordBatch:
     """Turn sorted starts of windows in a collection into spans of their documents."""
     heads = np.flatnonzero(run_heads(windows - np.arange(len(windows))))
