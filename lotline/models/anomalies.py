@@ -28,8 +28,8 @@ def score_snapshots(spark: SparkSession, source: Source, threshold: float = 6.0,
     the count after a miscount is measured from the count before that.
 
     A position with fewer than ``min_steps`` falls or level steps is held against the pooled steps of its product,
-    or else of its center. A first snapshot cannot be judged, nor can one without any such steps: both have a null
-    score and a null ``is_anomaly``.
+    or else of its center. A first snapshot cannot be judged, nor can one whose pools are too small as well:
+    both have a null score and a null ``is_anomaly``.
     """
     snapshots = _with_pattern(_with_steps(dated_snapshots(open_tables(spark, source))), min_steps)
     quantity, days_before = F.col("on_hand_qty"), F.col("days_before")
@@ -48,11 +48,13 @@ def score_snapshots(spark: SparkSession, source: Source, threshold: float = 6.0,
     rises = (quantity > F.col("before")) & ~F.col("is_miscount") & ~F.col("undoes_miscount")
     gain = F.when(rises, quantity - F.col("expected_qty"))
     usual_delivery = F.percentile(gain, 0.5).over(Window.partitionBy(*POSITION))
+    # A rise within one spread is noise. A short history says little about its deliveries, so there it takes more.
+    is_clear_rise = F.col("surprise") > F.when(F.col("own_quantiles").isNotNull(), 1).otherwise(threshold)
     anomaly = (
         F.when(F.col("undoes_miscount"), None)
         .when(F.col("is_miscount"), "miscount")
         .when(F.col("surprise") < -threshold, "unexplained_loss")
-        .when(gain < _SMALLEST_DELIVERY * usual_delivery, "unexplained_gain")
+        .when(is_clear_rise & (gain < _SMALLEST_DELIVERY * usual_delivery), "unexplained_gain")
     )
     # Deliveries vary by factors. The smallest that passes for one lies at the threshold.
     from_delivery = threshold * F.log(gain / usual_delivery) / math.log(_SMALLEST_DELIVERY)
@@ -93,12 +95,12 @@ def _with_pattern(steps: DataFrame, min_steps: int) -> DataFrame:
     fall = F.col("before") - quantity
     daily_use = F.when((fall >= 0) & (quantity > 0), fall / F.col("days_before"))
     steps, shares = materialize(steps.withColumn("daily_use", daily_use)), [0.5, 0.9]
-    pooled = steps
+    pooled, quantiles = steps, F.when(F.count("daily_use") >= min_steps, F.percentile_approx("daily_use", shares))
     for pool in POSITION:
-        quantiles = steps.groupBy(pool).agg(F.percentile_approx("daily_use", shares).alias(f"of_{pool}"))
-        pooled = lookup(pooled, quantiles, pool)
+        pooled = lookup(pooled, steps.groupBy(pool).agg(quantiles.alias(f"of_{pool}")), pool)
     own = F.when(F.count("daily_use").over(position) >= min_steps, F.percentile("daily_use", shares).over(position))
-    learned = pooled.withColumn("quantiles", F.coalesce(own, "of_product_id", "of_dc_id"))
+    chosen = F.coalesce("own_quantiles", "of_product_id", "of_dc_id")
+    learned = pooled.withColumn("own_quantiles", own).withColumn("quantiles", chosen)
     median, upper = F.col("quantiles")[0], F.col("quantiles")[1]
     spread = F.greatest(upper - median, median / 4, F.lit(1.0))
     return learned.withColumns({"usual_daily_use": median, "spread": spread})
