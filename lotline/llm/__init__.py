@@ -3,9 +3,9 @@
 Nothing else in the library imports this package.
 """
 
-import sys
-
 from pyspark import cloudpickle
 
+import lotline
+
 # Task code travels with each job, so executors need only the third-party packages.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+cloudpickle.register_pickle_by_value(lotline)
