@@ -9,13 +9,14 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.llm.arrays import flat_bytes, offsets_of, owners
 from lotline.llm.documents import fold, unused_name
 from lotline.llm.recurrent import PAD, Network, train
 from lotline.llm.storage import read_table, share
+from lotline.operators.dedup import first_per_key
 
 UNDETERMINED = "und"
 WINDOW_BYTES = 256
@@ -112,15 +113,15 @@ def _has_letter() -> Column:
 
 
 def _excerpts(docs: DataFrame, training: Training) -> pa.Table:
-    """The sample, sorted by language. Spark cuts each language down to its limit before the shuffle."""
+    """The sample, sorted by language: one document from each of a language's slots, so no language meets in a task."""
     data, chance = F.col("text").cast("binary"), F.xxhash64("doc_id", "text")
     start = F.pmod(chance, F.greatest(F.length(data) - training.excerpt_bytes, F.lit(1))).cast("int") + 1
     excerpts = docs.where(F.col("lang").isNotNull() & _has_letter()).select(
         "lang", chance.alias("chance"), F.substring(data, start, training.excerpt_bytes).alias("excerpt")
     )
-    ranked = excerpts.withColumn("rank", F.row_number().over(Window.partitionBy("lang").orderBy("chance")))
-    sample = ranked.where(F.col("rank") <= training.documents_per_language).toArrow()
-    return sample.sort_by([("lang", "ascending"), ("rank", "ascending")])
+    slotted = excerpts.withColumn("slot", F.pmod("chance", F.lit(training.documents_per_language)))
+    sample = first_per_key(slotted, ["lang", "slot"], ["chance"]).toArrow()
+    return sample.sort_by([("lang", "ascending"), ("slot", "ascending")])
 
 
 def _windows(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, width: int) -> np.ndarray:
