@@ -19,6 +19,8 @@ from lotline.operators.joins import lookup
 _UNIT = 2
 # Only a line's lowest hashes can be minima. About this many per signature bin go into the aggregate.
 _CONTENDERS_PER_BIN = 2
+# Those fill 86% of the bins. A line that fills less than this share has fewer shingles than its length suggests.
+_FILLED_SHARE = 0.625
 # A sketch keeps this many bits of each minimum.
 _SKETCH_BITS = 4
 _PARITY_WORDS = 32
@@ -41,27 +43,15 @@ class LineSimilarity:
     def signatures(self, lines: DataFrame) -> DataFrame:
         """``node``, ``copies``, ``buckets`` (one per band) and a ``sketch`` of a few bits per bin, for distinct lines.
 
-        A hash belongs to one section, which has the bins of two bands, so it meets only those in the aggregate. Its
-        top bits name its bin. Flipping them by a bin's number sorts that bin first, so a minimum is the bin's lowest
-        hash or, if it is empty, that of the nearest filled one. An empty section has null buckets.
+        A long line is signed from its lowest hashes. If it repeats itself, those are few or none, so it gets one more
+        row, signed from all its hashes and without a sketch. It then meets near copies by either signature.
         """
-        bins, sections = 2 * self.rows, range(self._sections)
-        rank_bits = 64 - max((bins - 1).bit_length(), 2)
-        minima = [F.min(F.col("hash").bitwiseXOR(F.shiftleft(F.lit(n).cast("long"), rank_bits))) for n in range(bins)]
-        bits = sum(F.shiftleft(low.bitwiseAND(2**_SKETCH_BITS - 1), _SKETCH_BITS * n) for n, low in enumerate(minima))
-        section = F.shiftright(F.col("hash").bitwiseAND(0xFFFF) * self._sections, 16).alias("section")
-        parts = self._lowest_hashes(lines, _CONTENDERS_PER_BIN * bins * self._sections, rank_bits)
-        parts = parts.groupBy("node", "copies", section).agg(
-            F.xxhash64(*minima[::2]).alias("even"), F.xxhash64(*minima[1::2]).alias("odd"), bits.alias("bits")
-        )
-
-        def by_section(*names: str) -> list[Column]:
-            return [F.max(F.when(F.col("section") == n, F.col(name))) for n in sections for name in names]
-
-        return parts.groupBy("node", "copies").agg(
-            F.array(*by_section("even", "odd")[: self.bands]).alias("buckets"),
-            F.array(*(F.coalesce(part, F.lit(0)) for part in by_section("bits"))).alias("sketch"),
-        )
+        wanted = _CONTENDERS_PER_BIN * self._bins
+        thinned = store(self._sign(lines, F.least(wanted / F.char_length("text"), F.lit(1.0))))
+        filled = thinned.where(F.col("filled") >= _FILLED_SHARE * self._bins).select("node")
+        repetitive = lines.where(F.octet_length("text") > wanted).join(filled.hint("shuffle_hash"), "node", "left_anti")
+        whole = store(self._sign(repetitive, F.lit(1.0)).drop("sketch"))
+        return thinned.unionByName(whole, allowMissingColumns=True).drop("filled")
 
     def verify_pairs(self, pairs: DataFrame) -> DataFrame:
         sets = F.struct(self._shingles("text").alias("shingles"), self._shingles("other_text").alias("other_shingles"))
@@ -86,6 +76,7 @@ class LineSimilarity:
 
     def _parities(self, lines: DataFrame) -> DataFrame:
         """The ``size`` of each line's set, and for each class of hashes a bit: whether it has an odd number."""
+        lines = lines.select("node", "text").repartition("node").distinct()
         hashes = lines.select("node", F.explode(F.array(self._shingles("text"))).alias("shingles"))
         hashes = hashes.select("node", F.explode(F.array_distinct("shingles")).alias("hash"))
         word = F.pmod(F.shiftright("hash", 6), F.lit(_PARITY_WORDS)).alias("word")
@@ -98,17 +89,45 @@ class LineSimilarity:
     def _sections(self) -> int:
         return (self.bands + 1) // 2
 
-    def _lowest_hashes(self, lines: DataFrame, wanted: int, rank_bits: int) -> DataFrame:
-        """A row with the ``hash`` for about the ``wanted`` number of each line's shingles: those of lowest rank."""
-        length, width = F.col("length"), 2 * self.shingle_chars
-        probe = (length * 0.7).cast("int")
-        # A line that repeats itself has fewer shingles than its length suggests, and is not thinned.
-        repetitive = F.contains(F.substring("text", 1, probe), F.substring("text", probe, width))
-        share = F.when((length <= wanted) | repetitive, 1.0).otherwise(wanted / length)
+    @property
+    def _bins(self) -> int:
+        return 2 * self.rows * self._sections
+
+    def _sign(self, lines: DataFrame, share: Column) -> DataFrame:
+        """Signatures from that ``share`` of each line's hashes, and the number of bins that they have ``filled``.
+
+        A hash belongs to one section, which has the bins of two bands, so it meets only those in the aggregate. Its
+        top bits name its bin. Flipping them by a bin's number sorts that bin first, so a minimum is the bin's lowest
+        hash or, if it is empty, that of the nearest filled one. An empty section has null buckets.
+        """
+        bins, sections = 2 * self.rows, range(self._sections)
+        rank_bits = 64 - max((bins - 1).bit_length(), 2)
+        minima = [F.min(F.col("hash").bitwiseXOR(F.shiftleft(F.lit(n).cast("long"), rank_bits))) for n in range(bins)]
+        bits = sum(F.shiftleft(low.bitwiseAND(2**_SKETCH_BITS - 1), _SKETCH_BITS * n) for n, low in enumerate(minima))
+        section = F.shiftright(F.col("hash").bitwiseAND(0xFFFF) * self._sections, 16).alias("section")
+        hashes = self._lowest_hashes(lines, share, rank_bits)
+        parts = hashes.groupBy("node", "copies", section).agg(
+            F.xxhash64(*minima[::2]).alias("even"),
+            F.xxhash64(*minima[1::2]).alias("odd"),
+            bits.alias("bits"),
+            sum((low < 2**rank_bits - 2**63).cast("int") for low in minima).alias("filled"),
+        )
+
+        def by_section(*names: str) -> list[Column]:
+            return [F.max(F.when(F.col("section") == n, F.col(name))) for n in sections for name in names]
+
+        return parts.groupBy("node", "copies").agg(
+            F.array(*by_section("even", "odd")[: self.bands]).alias("buckets"),
+            F.array(*(F.coalesce(part, F.lit(0)) for part in by_section("bits"))).alias("sketch"),
+            F.sum("filled").alias("filled"),
+        )
+
+    def _lowest_hashes(self, lines: DataFrame, share: Column, rank_bits: int) -> DataFrame:
+        """A row with the ``hash`` for about that ``share`` of each line's shingles: those of lowest rank."""
         limit = (share * 2**rank_bits).cast("long")
         prepared = F.struct(_units(F.col("text")).alias("units"), limit.alias("limit"))
         # Passing through a generator keeps Spark from working these out again for every shingle.
-        lines = lines.withColumn("length", F.char_length("text")).select("node", "copies", F.inline(F.array(prepared)))
+        lines = lines.select("node", "copies", F.inline(F.array(prepared)))
         shingles = lines.select("*", F.explode(self._starts(F.col("units"))).alias("start"))
         hashes = shingles.withColumn("hash", self._hash_at(F.col("units"), F.col("start")))
         return hashes.where(F.col("hash").bitwiseAND(2**rank_bits - 1) < F.col("limit"))
@@ -116,14 +135,14 @@ class LineSimilarity:
     def _plausible(self) -> Column:
         """Whether two sketches lie within four standard deviations of those of a pair at the threshold.
 
-        The bins of a short line copy each other, so its sketch says little. It is always verified.
+        The bins of a short or repetitive line copy each other, so a sketch says little. Such lines are always verified.
         """
-        bins, differing = 2 * self.rows * self._sections, 1 - self.threshold
+        bins, differing = self._bins, 1 - self.threshold
         mean = bins * differing * _SKETCH_BITS / 2
         variance = mean * (1 + self.threshold * _SKETCH_BITS) / 2
         parts = (F.col("sketch")[n].bitwiseXOR(F.col("other_sketch")[n]) for n in range(self._sections))
         is_short = F.greatest(F.octet_length("text"), F.octet_length("other_text")) <= _CONTENDERS_PER_BIN * bins
-        return is_short | (sum(map(F.bit_count, parts)) <= mean + 4 * variance**0.5)
+        return is_short | (F.zeroifnull(sum(map(F.bit_count, parts))) <= mean + 4 * variance**0.5)
 
     def _alike(self) -> Column:
         common, either = (F.size(both("shingles", "other_shingles")) for both in (F.array_intersect, F.array_union))
@@ -159,7 +178,7 @@ def remove_repeated_lines(
     first = F.min(F.struct(_place().alias("place"), "text")).alias("first")
     lines = occurrences.groupBy("node").agg(first, F.count("*").alias("copies"))
     lines = store_bucketed(lines.select("node", "first.*", "copies"), "node")
-    signatures = store(similarity.signatures(lines))
+    signatures = similarity.signatures(lines)
     members = shared_buckets(signatures.select("node", "copies", F.explode("buckets").alias("bucket")).dropna())
     suspects = signatures.drop("copies").join(members.select("node").distinct().hint("shuffle_hash"), "node")
     suspects = store(lines.select("node", "text").join(suspects.hint("shuffle_hash"), "node"))

@@ -13,6 +13,19 @@ def shingles(line):
     return {line[start : start + 8] for start in range(max(len(line) - 7, 1))} if line.strip() else set()
 
 
+def repetitive(seed, length):
+    """A long line with few different shingles: a heading amid two rules."""
+    return f"{'=' * (7 * length // 10)} {prose(seed, 4)} {'=' * (3 * length // 10)}"
+
+
+def buckets_of(spark, texts):
+    lines = literal_rows(spark, [(n, 1, text) for n, text in enumerate(texts)], "node long, copies long, text string")
+    buckets = [set() for _ in texts]
+    for row in LineSimilarity().signatures(lines).collect():
+        buckets[row.node] |= set(row.buckets) - {None}
+    return buckets
+
+
 def by_brute_force(texts):
     lines = [(key, line) for key, text in enumerate(texts) if text is not None for line in text.split("\n")]
     firsts, kept = components([shingles(line) for _, line in lines]), [[] for _ in texts]
@@ -40,6 +53,7 @@ def test_one_line_of_each_component_stays_and_no_step_runs_python(spark, monkeyp
         *(prose(seed, chance.randrange(1, 30)) for seed in range(10, 90)),
         *["Accept cookies"] * 60,
         *["", " ", "\r", "", "ok", "ok", "Ok", "la " * 100, "la " * 300, long, reworded(long, 9)],
+        *(repetitive(seed, 3000 + extra) for seed in range(100, 110) for extra in (0, 1, 200)),
         *("".join(chr(0x4E00 + 7 * n) for n in range(60)) + ending for ending in "。！"),
     ]
     chance.shuffle(lines)
@@ -54,17 +68,22 @@ def test_one_line_of_each_component_stays_and_no_step_runs_python(spark, monkeyp
 
 
 def test_pairs_just_above_the_threshold_nearly_always_share_a_band(spark):
-    chance, rows = random.Random(1), []
-    while len(rows) < 2000:
+    chance, texts = random.Random(1), []
+    while len(texts) < 2000:
         words = chance.choice([25, 60, 150])
         line = prose(chance.getrandbits(32), words)
         other = reworded(line, *chance.sample(range(words), 1 + words // 30))
         if 0.8 <= len(shingles(line) & shingles(other)) / len(shingles(line) | shingles(other)) < 0.85:
-            rows += [(len(rows), 1, line), (len(rows) + 1, 1, other)]
-    lines = literal_rows(spark, rows, "node long, copies long, text string")
-    buckets = [set(keys) for _, keys in tuples(LineSimilarity().signatures(lines), "node", "buckets")]
+            texts += [line, other]
+    buckets = buckets_of(spark, texts)
     assert sum(bool(one & other) for one, other in zip(buckets[::2], buckets[1::2])) >= 975
 
 
+def test_long_lines_with_few_shingles_meet_their_near_copies_of_any_length(spark):
+    buckets = buckets_of(spark, [repetitive(seed, length) for seed in range(100) for length in (30, 50 + 50 * seed)])
+    assert all(buckets)
+    assert sum(bool(one & other) for one, other in zip(buckets[::2], buckets[1::2])) >= 98
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
