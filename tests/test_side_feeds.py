@@ -52,6 +52,22 @@ def test_the_command_line_copies_the_database_table_to_csv(spark, erp, messy, fo
     assert_matches_sql(extract.read_landed_batch_master(spark, folder), definition("batch_master_copy"), messy)
 
 
+@pytest.mark.parametrize("made", ["DATE'2025-03-01'", "CAST(NULL AS date)"])
+def test_rows_of_one_manufacture_date_or_none_are_spread_over_the_readers(spark, erp, monkeypatch, made):
+    values = dict.fromkeys(BATCHES.columns, "string(id)") | {
+        "manufacture_date": made,
+        "qc_release_date": "CAST(NULL AS date)",
+        "batch_size_units": "int(IF(id = 0, -2147483648, 1000 * (id % 400)))",
+    }
+    rows = spark.range(1600).selectExpr(*(f"{value} AS {name.upper()}" for name, value in values.items()))
+    rows.coalesce(1).write.jdbc(erp[0].url, "crowded", "overwrite")
+    monkeypatch.setattr(database, "materialize", lambda rows: rows)
+
+    read = extract.extract_batch_master(spark, erp[0], "crowded").selectExpr("spark_partition_id() AS reader")
+    shares = [share for _, share in tuples(read.groupBy("reader").count())]
+    assert (len(shares), sum(shares)) == (8, 1600) and max(shares) < 300
+
+
 def test_an_empty_table_is_extracted_too(spark, erp):
     assert extract.extract_batch_master(spark, erp[0], "no_batches").isEmpty()
 
