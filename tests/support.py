@@ -9,12 +9,20 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotline.feeds import LANDING_COLUMNS
 from lotline.sources.landed import SOURCE_COLUMNS
 from lotline.warehouse import Warehouse
 
+SMALL_CLUSTER = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
+    "spark.sql.shuffle.partitions": "64",
+}
+
 _ARROW_TYPES = {
     "string": pa.string(),
     "date": pa.date32(),
@@ -57,6 +65,11 @@ def forget_last_commit(warehouse: Warehouse, stream: str) -> None:
         (commits / name).unlink(missing_ok=True)
 
 
+def with_hot_key(spark: SparkSession, rows: int) -> DataFrame:
+    """A third of the rows have key 0."""
+    return spark.range(rows, numPartitions=8).withColumn("key", F.expr("IF(id % 3 = 0, 0, id % 1000)"))
+
+
 def edit_distance(one: str, other: str) -> int:
     above = list(range(len(other) + 1))
     for row, letter in enumerate(one, start=1):

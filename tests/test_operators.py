@@ -17,19 +17,7 @@ from lotline.operators.sequence import SLICE, slice_in_order, with_neighbours
 from lotline.operators.similarity import near_matches
 from lotline.operators.upsert import upsert
 from lotline.warehouse import Warehouse
-from tests.support import edit_distance, final_plan, in_order, tuples
-
-SMALL_CLUSTER = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
-    "spark.sql.shuffle.partitions": "64",
-}
-
-
-def with_hot_key(spark, rows):
-    """A third of the rows have key 0."""
-    return spark.range(rows, numPartitions=8).withColumn("key", F.expr("IF(id % 3 = 0, 0, id % 1000)"))
+from tests.support import SMALL_CLUSTER, edit_distance, final_plan, in_order, tuples, with_hot_key
 
 
 def test_first_per_key_thins_out_copies_before_the_shuffle(spark):

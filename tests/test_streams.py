@@ -13,7 +13,15 @@ from lotline.sources.landed import read_landed
 from lotline.streaming import monitors, silver
 from lotline.streaming.recent_dedup import PASSED_LINES, shipment_lines_passed
 from lotline.warehouse import Warehouse, scratch_schema
-from tests.support import add_lines, assert_matches_sql, final_plan, forget_last_commit, tuples
+from tests.support import (
+    SMALL_CLUSTER,
+    add_lines,
+    assert_matches_sql,
+    final_plan,
+    forget_last_commit,
+    tuples,
+    with_hot_key,
+)
 
 DELIVERIES = 3
 
@@ -126,6 +134,20 @@ def test_serious_events_raise_their_alerts_once_their_batch_lands(spark, warehou
     assert tuples(monitors.sae_window_alerts(spark, folder, warehouse), "sae_total", "is_alert") == [(3, True)] * 4
 
 
+def test_the_excursion_match_splits_a_batch_and_site_that_hold_a_third_of_the_events(spark, configure):
+    configure(SMALL_CLUSTER)
+    place = ["string(key) AS batch_id", "string(key % 7) AS site_id"]
+    reports = with_hot_key(spark, 200_000).selectExpr(
+        *place, "DATE'2026-01-10' + int(id % 2) AS day", "hex(xxhash64(id)) AS event_id", "'SAE' AS severity"
+    )
+    shipped = spark.range(1000).toDF("key")
+    receipts = shipped.selectExpr(*place, "DATE'2026-01-01' AS day", "string(key) AS shipment_id")
+    matches = monitors._follow_ups(reports, receipts, 60)
+    totals = matches.selectExpr("count(*) AS pairs", "sum(days_since_receipt) AS days", "max(event_id)")
+    assert "skew=true" in final_plan(totals)
+    assert totals.first()[:2] == (200_000, 100_000 * (9 + 10))
+
+
 def test_a_later_increment_does_not_shuffle_or_sort_the_stored_keys(spark, configure, warehouse, folder):
     add_lines(folder, SHIPMENTS.name, [shipment("S1"), shipment(None)])
     silver.silver_shipments(spark, folder, warehouse)
