@@ -7,7 +7,7 @@ Union-find then joins them into components, and the first line of each component
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotline.llm.documents import DOCUMENT, attach, identified, let
@@ -44,17 +44,20 @@ class LineSimilarity:
         """``node``, ``copies``, ``buckets`` (one per band) and a ``sketch`` of a few bits per bin, for distinct lines.
 
         A long line is signed from its lowest hashes. If it repeats itself, those are few or none, so it gets one more
-        row, signed from all its hashes and without a sketch. It then meets near copies by either signature.
+        row, signed from all its hashes, and meets near copies by either signature. In place of a sketch that row has
+        the set of ``shingles`` itself, which is far cheaper to compare than the text.
         """
         wanted = _CONTENDERS_PER_BIN * self._bins
-        thinned = store(self._sign(lines, F.least(wanted / F.char_length("text"), F.lit(1.0))))
+        thinned = store(self._sign(self._lowest_hashes(lines, F.least(wanted / F.char_length("text"), F.lit(1.0)))))
         filled = thinned.where(F.col("filled") >= _FILLED_SHARE * self._bins).select("node")
         repetitive = lines.where(F.octet_length("text") > wanted).join(filled.hint("shuffle_hash"), "node", "left_anti")
-        whole = store(self._sign(repetitive, F.lit(1.0)).drop("sketch"))
+        hashes = store(self._lowest_hashes(repetitive, F.lit(1.0)).distinct()).repartition("node")
+        sets = hashes.groupBy("node").agg(F.collect_list("hash").alias("shingles"))
+        whole = store(self._sign(hashes).drop("sketch").join(sets, "node"))
         return thinned.unionByName(whole, allowMissingColumns=True).drop("filled")
 
     def verify_pairs(self, pairs: DataFrame) -> DataFrame:
-        sets = F.struct(self._shingles("text").alias("shingles"), self._shingles("other_text").alias("other_shingles"))
+        sets = F.struct(self._shingles().alias("shingles"), self._shingles("other_").alias("other_shingles"))
         return pairs.where(self._plausible()).select("node", "other", F.inline(F.array(sets))).where(self._alike())
 
     def verify_tiles(self, tiles: DataFrame, lines: DataFrame) -> DataFrame:
@@ -76,8 +79,8 @@ class LineSimilarity:
 
     def _parities(self, lines: DataFrame) -> DataFrame:
         """The ``size`` of each line's set, and for each class of hashes a bit: whether it has an odd number."""
-        lines = lines.select("node", "text").repartition("node").distinct()
-        hashes = lines.select("node", F.explode(F.array(self._shingles("text"))).alias("shingles"))
+        lines = lines.select("node", "text", "shingles").repartition("node").distinct()
+        hashes = lines.select("node", F.explode(F.array(self._shingles())).alias("shingles"))
         hashes = hashes.select("node", F.explode(F.array_distinct("shingles")).alias("hash"))
         word = F.pmod(F.shiftright("hash", 6), F.lit(_PARITY_WORDS)).alias("word")
         bits = F.expr("bit_xor(shiftleft(1L, int(hash & 63)))")
@@ -93,19 +96,21 @@ class LineSimilarity:
     def _bins(self) -> int:
         return 2 * self.rows * self._sections
 
-    def _sign(self, lines: DataFrame, share: Column) -> DataFrame:
-        """Signatures from that ``share`` of each line's hashes, and the number of bins that they have ``filled``.
+    @property
+    def _rank_bits(self) -> int:
+        return 64 - max((2 * self.rows - 1).bit_length(), 2)
+
+    def _sign(self, hashes: DataFrame) -> DataFrame:
+        """Each line's signature from its rows of ``hashes``, and the number of bins that they have ``filled``.
 
         A hash belongs to one section, which has the bins of two bands, so it meets only those in the aggregate. Its
         top bits name its bin. Flipping them by a bin's number sorts that bin first, so a minimum is the bin's lowest
         hash or, if it is empty, that of the nearest filled one. An empty section has null buckets.
         """
-        bins, sections = 2 * self.rows, range(self._sections)
-        rank_bits = 64 - max((bins - 1).bit_length(), 2)
+        bins, sections, rank_bits = 2 * self.rows, range(self._sections), self._rank_bits
         minima = [F.min(F.col("hash").bitwiseXOR(F.shiftleft(F.lit(n).cast("long"), rank_bits))) for n in range(bins)]
         bits = sum(F.shiftleft(low.bitwiseAND(2**_SKETCH_BITS - 1), _SKETCH_BITS * n) for n, low in enumerate(minima))
         section = F.shiftright(F.col("hash").bitwiseAND(0xFFFF) * self._sections, 16).alias("section")
-        hashes = self._lowest_hashes(lines, share, rank_bits)
         parts = hashes.groupBy("node", "copies", section).agg(
             F.xxhash64(*minima[::2]).alias("even"),
             F.xxhash64(*minima[1::2]).alias("odd"),
@@ -122,15 +127,15 @@ class LineSimilarity:
             F.sum("filled").alias("filled"),
         )
 
-    def _lowest_hashes(self, lines: DataFrame, share: Column, rank_bits: int) -> DataFrame:
+    def _lowest_hashes(self, lines: DataFrame, share: Column) -> DataFrame:
         """A row with the ``hash`` for about that ``share`` of each line's shingles: those of lowest rank."""
-        limit = (share * 2**rank_bits).cast("long")
+        limit = (share * 2**self._rank_bits).cast("long")
         prepared = F.struct(_units(F.col("text")).alias("units"), limit.alias("limit"))
         # Passing through a generator keeps Spark from working these out again for every shingle.
         lines = lines.select("node", "copies", F.inline(F.array(prepared)))
         shingles = lines.select("*", F.explode(self._starts(F.col("units"))).alias("start"))
-        hashes = shingles.withColumn("hash", self._hash_at(F.col("units"), F.col("start")))
-        return hashes.where(F.col("hash").bitwiseAND(2**rank_bits - 1) < F.col("limit"))
+        hashes = shingles.select("node", "copies", "limit", self._hash_at(F.col("units"), F.col("start")).alias("hash"))
+        return hashes.where(F.col("hash").bitwiseAND(2**self._rank_bits - 1) < F.col("limit")).drop("limit")
 
     def _plausible(self) -> Column:
         """Whether two sketches lie within four standard deviations of those of a pair at the threshold.
@@ -148,11 +153,11 @@ class LineSimilarity:
         common, either = (F.size(both("shingles", "other_shingles")) for both in (F.array_intersect, F.array_union))
         return common / either >= self.threshold
 
-    def _shingles(self, text: str) -> Column:
+    def _shingles(self, side: str = "") -> Column:
         def hashes(units: Column) -> Column:
             return F.transform(self._starts(units), lambda start: self._hash_at(units, start))
 
-        return let(_units(F.col(text)), hashes)
+        return F.coalesce(f"{side}shingles", let(_units(F.col(f"{side}text")), hashes))
 
     def _starts(self, units: Column) -> Column:
         last = F.greatest(F.length(units) - _UNIT * self.shingle_chars + 1, F.lit(1))
@@ -180,8 +185,7 @@ def remove_repeated_lines(
     lines = store_bucketed(lines.select("node", "first.*", "copies"), "node")
     signatures = similarity.signatures(lines)
     members = shared_buckets(signatures.select("node", "copies", F.explode("buckets").alias("bucket")).dropna())
-    suspects = signatures.drop("copies").join(members.select("node").distinct().hint("shuffle_hash"), "node")
-    suspects = store(lines.select("node", "text").join(suspects.hint("shuffle_hash"), "node"))
+    suspects = _suspects(lines, signatures, members)
     forest = link_buckets(members, suspects, similarity.verify_pairs, similarity.verify_tiles)
     repeats = lookup(occurrences, _places_to_keep(lines, forest).hint("shuffle_hash"), "node", "inner")
     later = repeats.where(_place() != F.col("kept")).groupBy(*DOCUMENT)
@@ -207,6 +211,14 @@ def _place() -> Column:
     return F.struct(*DOCUMENT, "line_no")
 
 
+def _suspects(lines: DataFrame, signatures: DataFrame, members: DataFrame) -> DataFrame:
+    """The signatures of the lines that share a bucket, each with its line's ``shingles`` or else its ``text``."""
+    suspects = signatures.drop("copies").join(members.select("node").distinct().hint("shuffle_hash"), "node")
+    suspects = suspects.withColumn("shingles", F.max("shingles").over(Window.partitionBy("node")))
+    suspects = lines.select("node", "text").join(suspects.hint("shuffle_hash"), "node")
+    return store(suspects.withColumn("text", F.when(F.col("shingles").isNull(), F.col("text"))))
+
+
 def _places_to_keep(lines: DataFrame, forest: DataFrame) -> DataFrame:
     """For each ``node`` that has copies or links, the place where its component is ``kept``."""
     linked = forest.union(forest.select(F.col("root").alias("node"), "root").distinct())
