@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 from lotline.llm.arrays import offsets_of, owners, portioned, portions, run_heads
 from lotline.llm.deobfuscation import CharacterModel
 from lotline.llm.documents import fold, whole_text
+from lotline.llm.near_dedup import near_duplicate_components
 from lotline.llm.storage import read_table, share, store
 from lotline.llm.words import plain_words
 
 THRESHOLD = 0.5
 # The classifier is fitted on this many labelled documents at most. The character model sees all documents.
 MAX_LABELLED = 50_000
-MAX_TRIGGERS = 5_000
 STEM_LENGTHS = range(4, 9)
 # The log likelihood ratio at which a word's share of toxic documents is no longer put down to chance.
 _MIN_EVIDENCE = 12.0
@@ -42,12 +42,15 @@ class ToxicityModel:
 
     @classmethod
     def fit(cls, docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> "ToxicityModel":
-        """Learn from ``labels`` (``doc_id``, ``toxic``). Null labels are ignored, and copies of a text count once."""
+        """Learn from ``labels`` (``doc_id``, ``toxic``). Null labels are ignored.
+
+        Copies and near copies of a text count once for each label they have. There may be any number of triggers.
+        """
         characters = CharacterModel.fit(docs)
         known = labels.select("doc_id", (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
         sample = known.orderBy(F.xxhash64("doc_id"), "toxic").limit(max_labelled)
         labelled = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").drop("doc_id").distinct()
-        examples = store(labelled.withColumn("text", restored(docs.sparkSession, characters)))
+        examples = _merge_near_copies(store(labelled.withColumn("text", restored(docs.sparkSession, characters))))
         candidates = _candidates(store(_term_counts(examples)))
         triggers = candidates["term"].combine_chunks()
         document, trigger, toxic_documents = _occurrences(examples.where("toxic"), triggers)
@@ -135,6 +138,20 @@ def _distinct_pairs(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np
     return pairs[heads] >> 32, pairs[heads] & 0xFFFFFFFF, np.diff(heads, append=len(pairs))
 
 
+def _merge_near_copies(examples: DataFrame) -> DataFrame:
+    """Make one example of the near copies that share a label, with every word that any of them has.
+
+    Counted one by one, they would make their harmless words look toxic, and insults elsewhere look like chance.
+    """
+    examples = examples.withColumn("doc_id", F.xxhash64("text", "toxic"))
+    components = store(near_duplicate_components(examples))
+    copied = components.join(components.where("NOT kept").select("component_id"), "component_id", "left_semi")
+    members = examples.join(F.broadcast(copied.select("doc_id", "component_id")), "doc_id", "left")
+    words = members.where("component_id IS NOT NULL").withColumn("word", F.explode(F.split("text", r"\s+")))
+    merged = words.groupBy("component_id", "toxic").agg(F.array_join(F.collect_set("word"), " ").alias("text"))
+    return store(members.where("component_id IS NULL").select("text", "toxic").union(merged.select("text", "toxic")))
+
+
 def _term_counts(examples: DataFrame) -> DataFrame:
     """For each term its ``documents`` and its ``words`` in them, and the ``toxic`` part of both."""
     figures = ["documents", "toxic", "words", "toxic_words"]
@@ -162,14 +179,11 @@ def _candidates(counts: DataFrame) -> pa.Table:
         share * F.log(share / chance) + F.coalesce((1 - share) * F.log((1 - share) / (1 - chance)), F.lit(0))
     )
     telling = (share > chance) & (evidence >= _MIN_EVIDENCE) & (F.col("toxic") > 1)
-
-    def strongest(wanted: Column) -> pa.Table:
-        ranked = counts.where(wanted).orderBy(evidence.desc(), F.length("term").desc(), "term")
-        return ranked.limit(MAX_TRIGGERS).toArrow()
-
-    stems = strongest(telling & (share > 0.5))["term"].to_pylist()
-    has_stem = F.array_contains(F.array(*(F.substring("term", 1, n).isin(stems) for n in STEM_LENGTHS)), True)
-    return strongest(telling | (F.col("term").endswith(" ") & (share == 1) & has_stem))
+    stems = counts.where(telling & (share > 0.5)).select(F.col("term").alias("stem"))
+    stem = F.explode(F.array(*(F.substring("term", 1, n) for n in STEM_LENGTHS)))
+    rare = counts.where(~telling & F.col("term").endswith(" ") & (share == 1)).withColumn("stem", stem)
+    qualified = counts.where(telling).unionByName(rare.join(stems, "stem", "left_semi").drop("stem").distinct())
+    return qualified.orderBy(evidence.desc(), F.length("term").desc(), "term").toArrow()
 
 
 def _occurrences(examples: DataFrame, triggers: pa.Array) -> tuple[np.ndarray, np.ndarray, int]:
@@ -179,9 +193,9 @@ def _occurrences(examples: DataFrame, triggers: pa.Array) -> tuple[np.ndarray, n
         for batch in portioned(batches, "text"):
             held = _holdings(batch["text"], triggers)
             bounds = offsets_of(np.bincount(held.document, minlength=len(batch)))
-            yield pa.record_batch({"held": pa.ListArray.from_arrays(bounds, held.term.astype(np.int16))})
+            yield pa.record_batch({"held": pa.ListArray.from_arrays(bounds, held.term.astype(np.int32))})
 
-    held = examples.mapInArrow(find, "held array<short>").toArrow()["held"].combine_chunks()
+    held = examples.mapInArrow(find, "held array<int>").toArrow()["held"].combine_chunks()
     return owners(held.value_lengths().to_numpy()), held.flatten().to_numpy(), len(held)
 
 
@@ -195,9 +209,9 @@ def _independent(document: np.ndarray, trigger: np.ndarray, precision: np.ndarra
     holders = np.split(document[np.argsort(trigger, kind="stable")], np.cumsum(counts))
     for candidate in range(len(kept)):
         if kept[candidate]:
-            together = np.bincount(np.concatenate([held[n] for n in holders[candidate]]), minlength=len(kept))
-            covered = (together >= 0.9 * counts) & (precision <= precision[candidate] + 0.01)
-            kept[candidate + 1 :] &= ~covered[candidate + 1 :]
+            others, together = np.unique(np.concatenate([held[n] for n in holders[candidate]]), return_counts=True)
+            covered = (together >= 0.9 * counts[others]) & (precision[others] <= precision[candidate] + 0.01)
+            kept[others[covered & (others > candidate)]] = False
     return kept
 
 

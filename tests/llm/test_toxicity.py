@@ -8,10 +8,10 @@ import pyarrow as pa
 import pytest
 
 from lotline.llm import deobfuscation
-from lotline.llm.storage import read_table
+from lotline.llm.storage import read_table, store
 from lotline.llm.toxicity import ToxicityModel, document_toxicity, score_toxicity
 from lotline.operators.frames import literal_rows
-from tests.llm.support import assert_other_columns_untouched, documents, prose, with_clashing_columns
+from tests.llm.support import assert_other_columns_untouched, documents, prose, reworded, with_clashing_columns
 from tests.support import in_order, tuples
 
 INSULTS = ["idiot", "loser", "stupid", "moron"]
@@ -76,6 +76,28 @@ def test_one_disguised_insult_marks_a_text_of_any_length(spark, model):
     assert_other_columns_untouched(scored)
 
 
+def fitted(spark, toxic, clean):
+    keys = np.arange(len(toxic) + len(clean))
+    rows = pa.table({"doc_id": keys, "text": toxic + clean, "toxic": keys < len(toxic)})
+    rows = store(spark.createDataFrame(rows).coalesce(3))
+    return ToxicityModel.fit(rows.drop("toxic"), rows.drop("text"))
+
+
+def test_near_copies_of_a_long_toxic_text_do_not_crowd_out_other_insults(spark):
+    harmless = prose(0, 5000, consonants="bcdfghjklmnpqrstvwxz")
+    copies = [f"{reworded(harmless, place)} idiot moron" for place in range(200)]
+    others = [f"{prose(seed, 30)} {INSULTS[seed % 4]}" for seed in range(1, 81)]
+    model = fitted(spark, copies + others, [prose(seed, 40) for seed in range(100, 700)])
+    assert (model.score(pa.array([*INSULTS, harmless])) >= 0.5).tolist() == [True] * len(INSULTS) + [False]
+
+
+def test_every_one_of_thousands_of_insults_is_learned(spark):
+    insults = ["".join(letters) for letters in product("chjqwx", "aeiou", "bcdfghjklmnpqrstvwxz", "aeiouhjqw")]
+    toxic = [f"{insult} {ending}" for insult in insults for ending in ("ba", "de", "fi", "go", "ku", "la", "me", "ni")]
+    model = fitted(spark, toxic, [prose(seed, 300) for seed in range(1500)])
+    assert (model.score(pa.array(insults)) >= 0.5).sum() == len(insults) == 5400
+
+
 def test_without_documents_or_labels_nothing_is_toxic(spark):
     untrained = ToxicityModel.fit(documents(spark, []), labels(spark, []))
     assert tuples(score_toxicity(documents(spark, [(1, "1diot")]), untrained), "score", "predicted") == [(0.0, 0)]
