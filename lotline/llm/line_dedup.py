@@ -7,7 +7,7 @@ Union-find then joins them into components, and the first line of each component
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.llm.documents import DOCUMENT, attach, identified, let
@@ -17,9 +17,9 @@ from lotline.operators.joins import lookup
 
 # Shingles are cut from UTF-16, where a position is found without reading the characters before it.
 _UNIT = 2
-# Only a line's lowest hashes can be minima. About this many per signature bin go into the aggregate.
-_CONTENDERS_PER_BIN = 2
-# Those fill 86% of the bins. A line that fills less than this share has fewer shingles than its length suggests.
+# A line of up to this many bytes per signature bin is short.
+_SHORT_BYTES_PER_BIN = 2
+# A line that fills less than this share of the bins has too few different shingles for a sketch.
 _FILLED_SHARE = 0.625
 # A sketch keeps this many bits of each minimum.
 _SKETCH_BITS = 4
@@ -31,30 +31,30 @@ class LineSimilarity:
     """When two lines are alike, and how they are found.
 
     Lines of similarity ``s`` become candidates with a probability of about ``1 - (1 - s ** rows) ** bands``: by
-    default 98.5% at 0.8 and 99.98% at 0.9. A line shorter than a shingle is its own only shingle. A character
+    default 99.98% at 0.8, whatever their lengths. A line shorter than a shingle is its own only shingle. A character
     beyond U+FFFF counts as two.
     """
 
     threshold: float = 0.8
     shingle_chars: int = 8
-    bands: int = 8
+    bands: int = 16
     rows: int = 4
 
     def signatures(self, lines: DataFrame) -> DataFrame:
         """``node``, ``copies``, ``buckets`` (one per band) and a ``sketch`` of a few bits per bin, for distinct lines.
 
-        A long line is signed from its lowest hashes. If it repeats itself, those are few or none, so it gets one more
-        row, signed from all its hashes, and meets near copies by either signature. In place of a sketch that row has
-        the set of ``shingles`` itself, which is far cheaper to compare than the text.
+        Both come from all of a line's shingles, and depend on their set alone. A line is ``repetitive`` if about half
+        of its shingles or more repeat others.
         """
-        wanted = _CONTENDERS_PER_BIN * self._bins
-        thinned = store(self._sign(self._lowest_hashes(lines, F.least(wanted / F.char_length("text"), F.lit(1.0)))))
-        filled = thinned.where(F.col("filled") >= _FILLED_SHARE * self._bins).select("node")
-        repetitive = lines.where(F.octet_length("text") > wanted).join(filled.hint("shuffle_hash"), "node", "left_anti")
-        hashes = store(self._lowest_hashes(repetitive, F.lit(1.0)).distinct()).repartition("node")
-        sets = hashes.groupBy("node").agg(F.collect_list("hash").alias("shingles"))
-        whole = store(self._sign(hashes).drop("sketch").join(sets, "node"))
-        return thinned.unionByName(whole, allowMissingColumns=True).drop("filled")
+        return store(self._sign(self._hashes(lines)))
+
+    def comparable(self, lines: DataFrame) -> DataFrame:
+        """Replace the ``text`` of each ``repetitive`` line by its set of ``shingles``, which is cheaper to compare."""
+        forms = {
+            "shingles": F.when(F.col("repetitive"), F.array_distinct(self._shingles_of(F.col("text")))),
+            "text": F.when(~F.col("repetitive"), F.col("text")),
+        }
+        return lines.withColumns(forms).drop("repetitive")
 
     def verify_pairs(self, pairs: DataFrame) -> DataFrame:
         sets = F.struct(self._shingles().alias("shingles"), self._shingles("other_").alias("other_shingles"))
@@ -101,11 +101,13 @@ class LineSimilarity:
         return 64 - max((2 * self.rows - 1).bit_length(), 2)
 
     def _sign(self, hashes: DataFrame) -> DataFrame:
-        """Each line's signature from its rows of ``hashes``, and the number of bins that they have ``filled``.
+        """Each line's signature from its rows of ``hashes``, and whether it is ``repetitive``.
 
         A hash belongs to one section, which has the bins of two bands, so it meets only those in the aggregate. Its
         top bits name its bin. Flipping them by a bin's number sorts that bin first, so a minimum is the bin's lowest
         hash or, if it is empty, that of the nearest filled one. An empty section has null buckets.
+
+        The more different hashes a line has, the further its minima reach down their bins. That estimates their number.
         """
         bins, sections, rank_bits = 2 * self.rows, range(self._sections), self._rank_bits
         minima = [F.min(F.col("hash").bitwiseXOR(F.shiftleft(F.lit(n).cast("long"), rank_bits))) for n in range(bins)]
@@ -116,26 +118,26 @@ class LineSimilarity:
             F.xxhash64(*minima[1::2]).alias("odd"),
             bits.alias("bits"),
             sum((low < 2**rank_bits - 2**63).cast("int") for low in minima).alias("filled"),
+            sum(F.greatest(1 - (low + 2.0**63) / 2.0**rank_bits, F.lit(0.0)) for low in minima).alias("reach"),
+            F.count("*").alias("hashes"),
         )
 
         def by_section(*names: str) -> list[Column]:
             return [F.max(F.when(F.col("section") == n, F.col(name))) for n in sections for name in names]
 
+        sketch = F.array(*(F.coalesce(part, F.lit(0)) for part in by_section("bits")))
         return parts.groupBy("node", "copies").agg(
             F.array(*by_section("even", "odd")[: self.bands]).alias("buckets"),
-            F.array(*(F.coalesce(part, F.lit(0)) for part in by_section("bits"))).alias("sketch"),
-            F.sum("filled").alias("filled"),
+            F.when(F.sum("filled") >= _FILLED_SHARE * self._bins, sketch).alias("sketch"),
+            (F.sum("hashes") * (self._bins - F.sum("reach")) > 2 * self._bins**2).alias("repetitive"),
         )
 
-    def _lowest_hashes(self, lines: DataFrame, share: Column) -> DataFrame:
-        """A row with the ``hash`` for about that ``share`` of each line's shingles: those of lowest rank."""
-        limit = (share * 2**self._rank_bits).cast("long")
-        prepared = F.struct(_units(F.col("text")).alias("units"), limit.alias("limit"))
-        # Passing through a generator keeps Spark from working these out again for every shingle.
-        lines = lines.select("node", "copies", F.inline(F.array(prepared)))
+    def _hashes(self, lines: DataFrame) -> DataFrame:
+        """A row with the ``hash`` for each of each line's shingles."""
+        # Passing through a generator keeps Spark from encoding the line again for every shingle.
+        lines = lines.select("node", "copies", F.explode(F.array(_units(F.col("text")))).alias("units"))
         shingles = lines.select("*", F.explode(self._starts(F.col("units"))).alias("start"))
-        hashes = shingles.select("node", "copies", "limit", self._hash_at(F.col("units"), F.col("start")).alias("hash"))
-        return hashes.where(F.col("hash").bitwiseAND(2**self._rank_bits - 1) < F.col("limit")).drop("limit")
+        return shingles.select("node", "copies", self._hash_at(F.col("units"), F.col("start")).alias("hash"))
 
     def _plausible(self) -> Column:
         """Whether two sketches lie within four standard deviations of those of a pair at the threshold.
@@ -146,7 +148,7 @@ class LineSimilarity:
         mean = bins * differing * _SKETCH_BITS / 2
         variance = mean * (1 + self.threshold * _SKETCH_BITS) / 2
         parts = (F.col("sketch")[n].bitwiseXOR(F.col("other_sketch")[n]) for n in range(self._sections))
-        is_short = F.greatest(F.octet_length("text"), F.octet_length("other_text")) <= _CONTENDERS_PER_BIN * bins
+        is_short = F.greatest(F.octet_length("text"), F.octet_length("other_text")) <= _SHORT_BYTES_PER_BIN * bins
         return is_short | (F.zeroifnull(sum(map(F.bit_count, parts))) <= mean + 4 * variance**0.5)
 
     def _alike(self) -> Column:
@@ -154,10 +156,13 @@ class LineSimilarity:
         return common / either >= self.threshold
 
     def _shingles(self, side: str = "") -> Column:
+        return F.coalesce(f"{side}shingles", self._shingles_of(F.col(f"{side}text")))
+
+    def _shingles_of(self, text: Column) -> Column:
         def hashes(units: Column) -> Column:
             return F.transform(self._starts(units), lambda start: self._hash_at(units, start))
 
-        return F.coalesce(f"{side}shingles", let(_units(F.col(f"{side}text")), hashes))
+        return let(_units(text), hashes)
 
     def _starts(self, units: Column) -> Column:
         last = F.greatest(F.length(units) - _UNIT * self.shingle_chars + 1, F.lit(1))
@@ -185,7 +190,7 @@ def remove_repeated_lines(
     lines = store_bucketed(lines.select("node", "first.*", "copies"), "node")
     signatures = similarity.signatures(lines)
     members = shared_buckets(signatures.select("node", "copies", F.explode("buckets").alias("bucket")).dropna())
-    suspects = _suspects(lines, signatures, members)
+    suspects = store(similarity.comparable(_suspects(lines, signatures, members)))
     forest = link_buckets(members, suspects, similarity.verify_pairs, similarity.verify_tiles)
     repeats = lookup(occurrences, _places_to_keep(lines, forest).hint("shuffle_hash"), "node", "inner")
     later = repeats.where(_place() != F.col("kept")).groupBy(*DOCUMENT)
@@ -212,11 +217,9 @@ def _place() -> Column:
 
 
 def _suspects(lines: DataFrame, signatures: DataFrame, members: DataFrame) -> DataFrame:
-    """The signatures of the lines that share a bucket, each with its line's ``shingles`` or else its ``text``."""
+    """The signatures of the lines that share a bucket, each with its line's ``text``."""
     suspects = signatures.drop("copies").join(members.select("node").distinct().hint("shuffle_hash"), "node")
-    suspects = suspects.withColumn("shingles", F.max("shingles").over(Window.partitionBy("node")))
-    suspects = lines.select("node", "text").join(suspects.hint("shuffle_hash"), "node")
-    return store(suspects.withColumn("text", F.when(F.col("shingles").isNull(), F.col("text"))))
+    return lines.select("node", "text").join(suspects.hint("shuffle_hash"), "node")
 
 
 def _places_to_keep(lines: DataFrame, forest: DataFrame) -> DataFrame:

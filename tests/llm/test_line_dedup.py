@@ -85,5 +85,20 @@ def test_long_lines_with_few_shingles_meet_their_near_copies_of_any_length(spark
     assert sum(bool(one & other) for one, other in zip(buckets[::2], buckets[1::2])) >= 98
 
 
+def test_lines_with_the_same_shingles_have_the_same_buckets(spark):
+    buckets = buckets_of(spark, [f"{prose(seed, 40)} " * times for seed in range(50) for times in (2, 3)])
+    assert buckets[::2] == buckets[1::2]
+
+
+def test_lengthened_and_doubled_lines_are_removed(spark):
+    lines = [prose(seed, 60) for seed in range(400)]
+    pairs = [(line, line + prose(1000 + n, 30)[: len(line) // 4 - 4]) for n, line in enumerate(lines[:200])]
+    pairs += [(line, f"{line} {line}") for line in lines[200:]]
+    assert all(components([shingles(line), shingles(longer)]) == [0, 0] for line, longer in pairs)
+    result = remove_repeated_lines(documents(spark, enumerate(map("\n".join, pairs))))
+    assert tuples(result.where("n_lines_removed <> 1"), "doc_id") == []
+    assert tuples(result, "doc_id", "text") == in_order(enumerate(lines))
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
