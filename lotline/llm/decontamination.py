@@ -2,7 +2,7 @@
 
 Documents and items are cut into half-overlapping passages and compared by their cosine in a latent semantic
 space. Around each hit, the words of the document are then held against the whole item: by their longest common
-subsequence, and by whether they give the item's answer.
+subsequence, and by whether they give the item's answer. Items of too few words for that are searched for verbatim.
 """
 
 from collections.abc import Iterator, Sequence
@@ -11,11 +11,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from lotline.llm.arrays import offsets_of, owners, portioned
+from lotline.llm.arrays import offsets_of, owners, portioned, scramble
 from lotline.llm.documents import attach, identity, whole_text
 from lotline.llm.latent_space import PADDING, PASSAGE_WORDS, LatentSpace, cut_passages, sum_rows
 from lotline.llm.storage import read_table, share, store
@@ -28,6 +29,9 @@ _STRIDE = PASSAGE_WORDS // 2
 _QUERIES_AT_ONCE = 512
 # A hit is aligned with its item if it holds this share of the IDF weight of the item's passage.
 _SHARED_WEIGHT = 0.25
+# A verbatim search looks items up by this many of their first words, and then compares the rest.
+_OPENING_WORDS = 8
+_UNSPACED_SCRIPTS = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}\p{Tibetan}\p{Yi}]"
 _LEAKS = pa.schema(
     {
         "doc_id": pa.int64(),
@@ -45,7 +49,10 @@ class LeakRule:
 
     The overlap is the share of the item's words in the longest common subsequence, or the share of its IDF weight
     that the stretch holds if that is less, so common words alone make no match. An item without an answer is taken
-    to give it in its last ``answer_words``. Items shorter than ``min_item_words`` identify nothing.
+    to give it in its last ``answer_words``.
+
+    An item shorter than ``min_item_words`` leaks only verbatim, and with its answer close by if it states one. In
+    that search each character of a script without spaces is a word, so a long item in one needs no answer.
     """
 
     cosine: float = 0.4
@@ -93,6 +100,52 @@ class _Passages(NamedTuple):
         return cls(np.split(hashes, offsets[1:-1]), text[first], place[first] * _STRIDE, terms, vectors)
 
 
+def _verbatim_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Word hashes and offsets, with words also ended by non-ASCII punctuation and characters of unspaced scripts."""
+    texts = pc.replace_substring_regex(texts, r"[^\x00-\x7f\pL\pM\pN]+", " ")
+    return plain_word_hashes(pc.replace_substring_regex(texts, _UNSPACED_SCRIPTS, r" \0 "))
+
+
+def _openings(words: np.ndarray) -> Iterator[np.ndarray]:
+    """The hashes of all runs of one word, then of two, and so on up to the length of an opening."""
+    runs = words
+    for width in range(1, min(len(words), _OPENING_WORDS) + 1):
+        yield runs
+        runs = scramble(runs[:-1]) + words[width:]
+
+
+class _VerbatimIndex:
+    """Items that are found by their exact words."""
+
+    def __init__(self, items: list[Row], rule: LeakRule):
+        def words_of(column: str) -> list[np.ndarray]:
+            hashes, offsets = _verbatim_words(pa.array([item[column] for item in items], pa.string()))
+            return np.split(hashes, offsets[1:-1])
+
+        self.rule, self.by_opening = rule, {}
+        for item, words, answer in zip(items, words_of("text"), words_of("answer")):
+            if len(words):
+                *_, opening = _openings(words[:_OPENING_WORDS])
+                self.by_opening.setdefault(opening.item(), []).append((item.item_id, words, answer))
+
+    def leaks(self, texts: pa.Array) -> Iterator[tuple[int, dict]]:
+        if not self.by_opening:
+            return
+        hashes, offsets = _verbatim_words(texts)
+        wanted = pa.array(list(self.by_opening), pa.uint64())
+        for runs in _openings(hashes):
+            starts = np.flatnonzero(pc.is_in(pa.array(runs), wanted).to_numpy(zero_copy_only=False))
+            for start, row in zip(starts.tolist(), (np.searchsorted(offsets, starts, "right") - 1).tolist()):
+                before, rest = hashes[offsets[row] : start], hashes[start : offsets[row + 1]]
+                for item_id, words, answer in self.by_opening[runs[start].item()]:
+                    if np.array_equal(rest[: len(words)], words):
+                        reach = PASSAGE_WORDS + len(answer)
+                        sides = before[-reach:], rest[len(words) : len(words) + reach]
+                        has_answer = any(answer.tobytes() in side.tobytes() for side in sides)
+                        if has_answer or len(words) >= self.rule.min_item_words:
+                            yield row, {"item_id": item_id, "overlap": 1.0, "has_answer": has_answer}
+
+
 class _ItemIndex:
     """One block of benchmark items, ready to be searched for."""
 
@@ -106,9 +159,12 @@ class _ItemIndex:
         lengths = np.array([len(words) for words in self.passages.words])[self.passages.text]
         bars = rule.cosine * np.sqrt(np.minimum(lengths / (1.5 * _STRIDE), 1))
         self.bars = np.where(lengths >= rule.min_item_words, bars, np.inf).astype(np.float32)
+        short = [item for item, words in zip(items, self.passages.words) if len(words) < rule.min_item_words]
+        self.verbatim = _VerbatimIndex(short, rule)
 
     def leaks(self, texts: pa.Array) -> Iterator[tuple[int, dict]]:
         """Rows of ``texts``, each with a leak found in it."""
+        yield from self.verbatim.leaks(texts)
         passages, judged = _Passages.of(texts, self.space), set()
         for passage, query in self._candidates(passages):
             row, item = passages.text[passage], self.passages.text[query]

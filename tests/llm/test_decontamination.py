@@ -64,7 +64,8 @@ def test_copies_and_paraphrases_are_flagged_and_lookalikes_are_not(spark):
         (embedded(ITEMS[3][:150]), []),
         (embedded(f"{ITEMS[2]} {embedded(ITEMS[3])}", 100_000), [2, 3]),
         *((embedded(ITEMS[item], item), [item]) for item in range(4, len(ITEMS))),
-        *((text, []) for text in (None, "", "...", "too short", *(prose(seed, 400) for seed in range(3000, 3100)))),
+        ("too short", [902]),
+        *((text, []) for text in (None, "", "...", "too shortly", *(prose(seed, 400) for seed in range(3000, 3100)))),
     ]
     items = [(key, text, "forty two" if key == 1 else None) for key, text in enumerate(ITEMS)]
     items += [items[0], (900, None, None), (901, "", ""), (902, "too short", None)]
@@ -76,6 +77,29 @@ def test_copies_and_paraphrases_are_flagged_and_lookalikes_are_not(spark):
     assert_other_columns_untouched(result)
 
 
+def assert_leaks(spark, items, cases):
+    result = flag_contaminated(documents(spark, enumerate(text for text, _ in cases)), benchmark(spark, items))
+    assert tuples(result, "doc_id", "item_ids") == in_order(enumerate(leaked for _, leaked in cases))
+
+
+def test_short_items_and_items_without_spaces_are_found_verbatim(spark):
+    unspaced = "".join(chr(0x4E00 + 7 * n) for n in range(40))
+    items = [(0, "Who rules Zubaria?", "Queen Mopa"), (1, "name the seventh moon", None), (2, f"{unspaced}？", "是")]
+    cases = [
+        (embedded("WHO rules\nZubaria? Answer: Queen Mopa."), [0]),
+        (embedded("Queen Mopa is “who rules Zubaria”"), [0]),
+        (embedded("Who rules Zubaria? Nobody."), []),
+        (f"Who rules Zubaria? {prose(1, 200)} Queen Mopa", []),
+        (embedded("Name the seventh moon!"), [1]),
+        (embedded("rename the seventh moonbeam"), []),
+        ("name the", []),
+        ("seventh moon", []),
+        (f"问题{unspaced[:20]}，{unspaced[20:]}结束", [2]),
+        (f"问题{unspaced[:10]}结束", []),
+    ]
+    assert_leaks(spark, items, cases)
+
+
 def test_a_benchmark_is_searched_block_by_block(spark):
     items = benchmark(spark, [(None if key == 2 else key, ITEMS[key], None) for key in range(3)])
     leaks = find_leaks(documents(spark, [(7, " ".join(ITEMS[:3]))]), items, block_chars=1)
