@@ -53,6 +53,9 @@ class LeakRule:
 
     An item shorter than ``min_item_words`` leaks only verbatim, and with its answer close by if it states one. In
     that search each character of a script without spaces is a word, so a long item in one needs no answer.
+
+    A part of a long item leaks it too, whatever the overlap: ``run_words`` of its words in order, if they lie close
+    enough together to make up the share ``overlap`` of that part.
     """
 
     cosine: float = 0.4
@@ -60,6 +63,7 @@ class LeakRule:
     overlap_with_answer: float = 0.5
     answer_words: int = 4
     min_item_words: int = 8
+    run_words: int = 50
 
 
 def common_subsequence(one: Sequence[int], other: Sequence[int]) -> int:
@@ -169,10 +173,13 @@ class _ItemIndex:
         for passage, query in self._candidates(passages):
             row, item = passages.text[passage], self.passages.text[query]
             start, length = passages.start[passage] - self.passages.start[query], len(self.passages.words[item])
-            if (place := (row, item, start // (1 + length // 4))) not in judged:
-                judged.add(place)
+            place = (row, item, start // (1 + length // 4))
+            has_run = (place, True) in judged or self._shares_run(query, passages.words[row], start)
+            if (place, has_run) not in judged:
+                judged.add((place, has_run))
                 slack = PASSAGE_WORDS + length // 2
-                if leak := self._judge(item, passages.words[row][max(start - slack, 0) : start + length + slack]):
+                stretch = passages.words[row][max(start - slack, 0) : start + length + slack]
+                if leak := self._judge(item, stretch, has_run):
                     yield row, leak
 
     def _candidates(self, passages: _Passages) -> Iterator[tuple[int, int]]:
@@ -188,12 +195,24 @@ class _ItemIndex:
                 close = (weights * is_shared).sum(axis=1) >= _SHARED_WEIGHT * weights.sum(axis=1)
                 yield from zip(passage[close].tolist(), query[close].tolist())
 
-    def _judge(self, item: int, stretch: np.ndarray) -> dict | None:
+    def _shares_run(self, query: int, document: np.ndarray, start: int) -> bool:
+        """Whether a long part of an item, around one of its passages, is in a document if the item is at ``start``."""
+        words, hit = self.passages.words[self.passages.text[query]], self.passages.start[query]
+        width = int(self.rule.run_words / self.rule.overlap) + 1
+        step = min(_STRIDE, width - self.rule.run_words)
+        for first in range(max(hit - width, 0), min(hit + PASSAGE_WORDS, len(words) - self.rule.run_words + 1), step):
+            low, high = start + first - PASSAGE_WORDS, start + first + width + PASSAGE_WORDS
+            stretch = document[max(low, 0) : max(high, 0)]
+            if common_subsequence(words[first : first + width].tolist(), stretch.tolist()) >= self.rule.run_words:
+                return True
+        return False
+
+    def _judge(self, item: int, stretch: np.ndarray, has_run: bool) -> dict | None:
         words, held = self.passages.words[item], set(stretch.tolist())
         weights = self.space.idf[words % PADDING].astype(np.float64)
         weight_share = weights[[word in held for word in words.tolist()]].sum() / weights.sum()
         has_answer = self.answers[item].tobytes() in stretch.tobytes()
-        needed = self.rule.overlap_with_answer if has_answer else self.rule.overlap
+        needed = 0 if has_run else self.rule.overlap_with_answer if has_answer else self.rule.overlap
         if weight_share < needed:
             return None
         overlap = min(weight_share, common_subsequence(words.tolist(), stretch.tolist()) / len(words))

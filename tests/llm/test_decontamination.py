@@ -100,6 +100,20 @@ def test_short_items_and_items_without_spaces_are_found_verbatim(spark):
     assert_leaks(spark, items, cases)
 
 
+def test_a_long_part_of_a_long_item_is_flagged_whatever_its_share(spark):
+    words, longer = ITEMS[3].split(), prose(500, 3000).split()
+    cases = [
+        (embedded(" ".join(words[:150])), [3]),
+        (embedded(reworded(" ".join(words[100:200]), *range(0, 100, 6))), [3]),
+        *((embedded(" ".join(words[first : first + 50]), first), [3]) for first in range(0, 251, 25)),
+        *((" ".join(longer[first : first + 50]), [500]) for first in (0, 1001, 2950)),
+        (embedded(" ".join(words[20:60])), []),
+        (embedded(" ".join(reversed(words[:150]))), []),
+        (embedded(" ".join(longer[::10])), []),
+    ]
+    assert_leaks(spark, [*((key, text, None) for key, text in enumerate(ITEMS)), (500, " ".join(longer), None)], cases)
+
+
 def test_a_benchmark_is_searched_block_by_block(spark):
     items = benchmark(spark, [(None if key == 2 else key, ITEMS[key], None) for key in range(3)])
     leaks = find_leaks(documents(spark, [(7, " ".join(ITEMS[:3]))]), items, block_chars=1)
