@@ -3,17 +3,13 @@
 import os
 import pickle
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from urllib.parse import quote
 
 from pyarrow import fs
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-from lotline.session import scratch_folder, shuffle_partitions
-
-_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+from lotline.session import dropping_shuffle_files, scratch_folder, shuffle_partitions
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -29,7 +25,7 @@ def store(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor, and read them from there."""
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
-    with _dropping_shuffle_files(spark):
+    with dropping_shuffle_files(spark):
         rows.write.parquet(path, compression="zstd")
     return spark.read.schema(rows.schema).parquet(path)
 
@@ -38,7 +34,7 @@ def store_bucketed(rows: DataFrame, key: str) -> DataFrame:
     """Store rows that were just grouped by ``key`` so that later joins and groupings on it need no shuffle."""
     spark, name = rows.sparkSession, f"lotline_{uuid.uuid4().hex}"
     writer = rows.write.bucketBy(shuffle_partitions(spark), key).option("parquet.enable.dictionary", False)
-    with _dropping_shuffle_files(spark):
+    with dropping_shuffle_files(spark):
         writer.saveAsTable(name, "parquet", path=f"{scratch_folder(spark)}/rows")
     stored = spark.table(name)
     # The table is external: its files stay, and the frame keeps what it knows about them.
@@ -46,17 +42,6 @@ def store_bucketed(rows: DataFrame, key: str) -> DataFrame:
     return stored
 
 
-@contextmanager
-def _dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
-    """Have Spark drop a query's shuffle files when it ends, so that a job needs the disk of its largest step only."""
-    before = spark.conf.get(_DROP_SHUFFLE_FILES)
-    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_DROP_SHUFFLE_FILES, before)
-
-
 def share(spark: SparkSession, model: object) -> Broadcast:
     """Broadcast a model of bounded size together with the code of its class."""
     return spark.sparkContext.broadcast(_WithCode(model))
