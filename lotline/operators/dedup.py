@@ -1,10 +1,14 @@
 """One row per key, chosen by a stated order so that every run picks the same one."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotline.operators.sieve import sift_repeats
+
+Dedup = Callable[[DataFrame, Sequence[str], Sequence[Column | str]], DataFrame]
+
 
 def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """Each key's first row in ``order``. Null key values equal each other.
@@ -15,3 +19,12 @@ def first_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[Column |
     """
     rank = F.row_number().over(Window.partitionBy(*key).orderBy(*order))
     return rows.withColumn("_rank", rank).where("_rank = 1").drop("_rank")
+
+
+def first_per_key_in_place(rows: DataFrame, key: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+    """The rows of ``first_per_key``, but a row is sorted and shuffled only if its key may be repeated.
+
+    This pays when whole rows are stored. ``rows`` are read three times, and must be the same each time.
+    """
+    single, suspects = sift_repeats(rows, key)
+    return single.unionByName(first_per_key(suspects, key, order))

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lotline.feeds import FEEDS, Feed
 from lotline.gold.star import GOLD_TABLES, Tables
+from lotline.operators.dedup import Dedup, first_per_key
 from lotline.silver.cleaning import clean
 from lotline.sources.landed import as_landed, read_landed
 
@@ -17,25 +18,27 @@ SILVER_FEEDS = {feed.silver_table: feed for feed in FEEDS}
 class DerivedTables(dict[str, DataFrame]):
     """Every table of the lakehouse, declared on first use. A query reads only the columns it needs."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, dedup: Dedup = first_per_key):
         super().__init__()
         self.spark = spark
         self.folder = folder
+        self.dedup = dedup
 
     def __missing__(self, table: str) -> DataFrame:
         if table in BRONZE_FEEDS:
             lines = read_landed(self.spark, self.folder, BRONZE_FEEDS[table].name)
             rows = lines.withColumns({"_ingested_ts": F.col("landed_ts"), "_source_file": F.col("source_file")})
         elif table in SILVER_FEEDS:
-            rows = clean(read_landed(self.spark, self.folder, SILVER_FEEDS[table].name), SILVER_FEEDS[table])
+            feed = SILVER_FEEDS[table]
+            rows = clean(read_landed(self.spark, self.folder, feed.name), feed, self.dedup)
         else:
             rows = GOLD_TABLES[table].build(self.spark, self)
         return self.setdefault(table, rows)
 
 
-def open_tables(spark: SparkSession, source: Source) -> Tables:
+def open_tables(spark: SparkSession, source: Source, dedup: Dedup = first_per_key) -> Tables:
     """Let a query run on a folder of landed tables or on tables at hand, such as a warehouse."""
-    return DerivedTables(spark, source) if isinstance(source, str) else source
+    return DerivedTables(spark, source, dedup) if isinstance(source, str) else source
 
 
 def landed_lines(spark: SparkSession, source: Source, feed: Feed) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lotline.feeds import ARRIVAL, SHIPMENTS, Feed
 from lotline.functions.parsing import parse
-from lotline.operators.dedup import first_per_key
+from lotline.operators.dedup import Dedup, first_per_key
 from lotline.operators.rules import passes
 from lotline.sources.landed import read_landed
 
@@ -29,9 +29,9 @@ def typed_with_raw_rejects(lines: DataFrame, feed: Feed) -> DataFrame:
     return rows.withColumn("_raw", F.when(~passes(feed.drop_rules), text)).drop(*copies)
 
 
-def first_arrivals(lines: DataFrame, feed: Feed) -> DataFrame:
+def first_arrivals(lines: DataFrame, feed: Feed, dedup: Dedup = first_per_key) -> DataFrame:
     """The first line of each typed key, typed."""
-    return first_per_key(typed(lines, feed), feed.key, ARRIVAL)
+    return dedup(typed(lines, feed), feed.key, ARRIVAL)
 
 
 def audited(arrivals: DataFrame, feed: Feed, *more: Column | str) -> DataFrame:
@@ -46,9 +46,9 @@ def audited(arrivals: DataFrame, feed: Feed, *more: Column | str) -> DataFrame:
     )
 
 
-def clean(lines: DataFrame, feed: Feed) -> DataFrame:
+def clean(lines: DataFrame, feed: Feed, dedup: Dedup = first_per_key) -> DataFrame:
     """The silver rows of a feed's whole history."""
-    return audited(first_arrivals(lines, feed).where(passes(feed.drop_rules)), feed)
+    return audited(first_arrivals(lines, feed, dedup).where(passes(feed.drop_rules)), feed)
 
 
 def clean_rules_first(lines: DataFrame, feed: Feed) -> DataFrame:

@@ -3,12 +3,16 @@
 import random
 from datetime import date
 
+import pytest
+
 from lotline.feeds import SHIPMENTS
+from lotline.operators import sieve
+from lotline.operators.dedup import first_per_key, first_per_key_in_place
 from lotline.plans import withdrawal
 from lotline.plans.refresh import Layout, load_bronze
 from lotline.sources.files import write_csv
 from lotline.sources.landed import read_landed
-from tests.support import add_lines, shuffled_bytes
+from tests.support import add_lines, shuffled_bytes, tuples
 
 LINES = 2000
 NOISE_BYTES = 500
@@ -43,3 +47,21 @@ def test_withdrawing_a_day_does_not_shuffle_the_lines_that_stay(spark, warehouse
     bronze = warehouse[SHIPMENTS.bronze_table]
     assert bronze.count() == LINES
     assert all(file.endswith(".zstd.parquet") for file in bronze.inputFiles())
+
+
+def test_withholding_keys_does_not_shuffle_the_other_lines(spark, configure, folder):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    add_wide_shipments(folder)
+    lines = read_landed(spark, folder, SHIPMENTS.name)
+    kept = sieve.without_keys(lines, lines.where("quantity_units = '2'").select("shipment_id"), SHIPMENTS.key)
+    assert_leaves_rows_in_place(spark, kept.collect)
+    assert tuples(kept, "shipment_id") == sorted((f"S{n}",) for n in range(10, LINES))
+
+
+@pytest.mark.parametrize("word_bits", [1, 6, 20])
+def test_sifting_changes_no_result_however_full_the_filter_is(spark, monkeypatch, word_bits):
+    monkeypatch.setattr(sieve, "_WORD_BITS", word_bits)
+    rows, key = spark.range(3000).selectExpr("id", "nullif(id % 2400, 0) AS a", "nullif(id % 3, 0) AS b"), ["a", "b"]
+    assert tuples(first_per_key_in_place(rows, key, ["id"])) == tuples(first_per_key(rows, key, ["id"]))
+    keys = rows.where("id < 500").select(*key)
+    assert tuples(sieve.without_keys(rows, keys, key), "id") == tuples(rows.join(keys, key, "left_anti"), "id")
