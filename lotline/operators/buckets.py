@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotline.session import list_folder, make_folder, shuffle_partitions
+from lotline.session import COMPRESSION, list_folder, make_folder, shuffle_partitions
 from lotline.streaming.runner import INCREMENT
 from lotline.warehouse import Warehouse, sql_text
 
@@ -32,6 +32,7 @@ class BucketedHistory:
             folder = make_folder(spark, f"{warehouse.path(table)}/{buckets}")
             spark.sql(
                 f"CREATE TABLE {name} ({columns}, {_HASH} bigint, {INCREMENT} bigint) USING parquet "
+                f"OPTIONS (compression {sql_text(COMPRESSION)}) "
                 f"PARTITIONED BY ({INCREMENT}) CLUSTERED BY ({_HASH}) INTO {buckets} BUCKETS "
                 f"COMMENT {sql_text(comment)} LOCATION {sql_text(folder)}"
             )
@@ -40,7 +41,7 @@ class BucketedHistory:
 
     def put(self, rows: DataFrame, increment: int) -> None:
         """Make ``rows`` the content of one increment. Doing so twice does no harm."""
-        bucketed = rows.withColumn(_HASH, self._hash()).repartition(self.buckets, _HASH)
+        bucketed = rows.repartition(self.buckets, self._hash()).withColumn(_HASH, self._hash())
         target = f"{self.warehouse.name(self.table)} PARTITION ({INCREMENT} = {increment})"
         rows.sparkSession.sql(f"INSERT OVERWRITE {target} BY NAME SELECT * FROM {{rows}}", rows=bucketed)
 

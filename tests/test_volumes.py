@@ -12,6 +12,7 @@ from lotline.plans import withdrawal
 from lotline.plans.refresh import Layout, load_bronze
 from lotline.sources.files import write_csv
 from lotline.sources.landed import read_landed
+from lotline.streaming.silver import silver_shipments
 from tests.support import add_lines, shuffled_bytes, tuples
 
 LINES = 2000
@@ -65,3 +66,9 @@ def test_sifting_changes_no_result_however_full_the_filter_is(spark, monkeypatch
     assert tuples(first_per_key_in_place(rows, key, ["id"])) == tuples(first_per_key(rows, key, ["id"]))
     keys = rows.where("id < 500").select(*key)
     assert tuples(sieve.without_keys(rows, keys, key), "id") == tuples(rows.join(keys, key, "left_anti"), "id")
+
+
+def test_silver_shuffles_only_the_lines_of_repeated_keys(spark, warehouse, folder):
+    add_wide_shipments(folder)
+    assert_leaves_rows_in_place(spark, lambda: silver_shipments(spark, folder, warehouse))
+    assert tuples(warehouse[SHIPMENTS.silver_table], "quantity_units") == [(1,)] * LINES
