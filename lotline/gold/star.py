@@ -167,11 +167,8 @@ SUMMARY_MONTHS = {
 
 
 def in_date_order(table: str, rows: DataFrame) -> DataFrame:
-    """Lay out a fact so that a filter on its date skips whole files and pages. Adaptive execution splits big months."""
-    if table not in FACT_DAYS:
-        return rows
-    by_month = rows.withColumn("_month", month_of(FACT_DAYS[table])).hint("rebalance", "_month")
-    return by_month.drop("_month").sortWithinPartitions(FACT_DAYS[table])
+    """Sort each file of a fact by date, so that a filter on the date skips pages, and files that lack its days."""
+    return rows.sortWithinPartitions(FACT_DAYS[table]) if table in FACT_DAYS else rows
 
 
 class Relationship(NamedTuple):

@@ -6,6 +6,7 @@ from datetime import date
 import pytest
 
 from lotline.feeds import SHIPMENTS
+from lotline.gold.publish import fact_shipment
 from lotline.operators import sieve
 from lotline.operators.dedup import first_per_key, first_per_key_in_place
 from lotline.plans import withdrawal
@@ -72,3 +73,12 @@ def test_silver_shuffles_only_the_lines_of_repeated_keys(spark, warehouse, folde
     add_wide_shipments(folder)
     assert_leaves_rows_in_place(spark, lambda: silver_shipments(spark, folder, warehouse))
     assert tuples(warehouse[SHIPMENTS.silver_table], "quantity_units") == [(1,)] * LINES
+
+
+def test_a_fact_is_stored_in_date_order_without_a_shuffle(spark, warehouse, folder):
+    add_wide_shipments(folder)
+    silver_shipments(spark, folder, warehouse)
+    assert shuffled_bytes(spark, lambda: fact_shipment(spark, warehouse, warehouse)) == 0
+    files = [spark.read.parquet(file).select("ship_date").collect() for file in warehouse["fact_shipment"].inputFiles()]
+    assert sum(map(len, files)) == LINES
+    assert all(days == sorted(days) for days in files)
