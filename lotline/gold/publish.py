@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotline.functions.dates import Calendar
 from lotline.gold.star import DIMENSIONS, FACTS, GOLD_TABLES, SUMMARIES, fixed_calendar, in_date_order
+from lotline.operators.dedup import first_per_key_in_place
 from lotline.plans.tables import Source, open_tables
 from lotline.session import concurrently
 from lotline.warehouse import Warehouse
@@ -17,7 +18,7 @@ from lotline.warehouse import Warehouse
 def publish(spark: SparkSession, source: Source, table: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Overwrite one gold table from ``source`` and return it as stored."""
     gold = GOLD_TABLES[table]
-    rows = in_date_order(table, gold.build(spark, open_tables(spark, source)))
+    rows = in_date_order(table, gold.build(spark, open_tables(spark, source, first_per_key_in_place)))
     return (warehouse or Warehouse.scratch(spark)).overwrite(table, rows, gold.comment, {"quality": "gold"})
 
 

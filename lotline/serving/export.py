@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from lotline.gold.star import DIMENSIONS, FACTS, GOLD_TABLES, SUMMARIES, SUMMARY_MONTHS, in_date_order
 from lotline.governance.policies import REDACTED, RESTRICTIONS, Mask, RowFilter, ViewerTables
+from lotline.operators.dedup import first_per_key_in_place
 from lotline.operators.frames import column_counts, null_cells, table_totals
 from lotline.plans.tables import Source, open_tables
 from lotline.session import concurrently, make_folder
@@ -79,7 +80,7 @@ def _open_export(spark: SparkSession, source: Source, export_root: str, export_s
 
 def _copy_gold(source: Source, export: Warehouse, for_viewers: bool) -> Warehouse:
     spark = export.spark
-    tables = open_tables(spark, source)
+    tables = open_tables(spark, source, first_per_key_in_place)
     shown, staged = ViewerTables(tables) if for_viewers else tables, {}
 
     def write(table: str) -> None:

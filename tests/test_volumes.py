@@ -82,3 +82,9 @@ def test_a_fact_is_stored_in_date_order_without_a_shuffle(spark, warehouse, fold
     files = [spark.read.parquet(file).select("ship_date").collect() for file in warehouse["fact_shipment"].inputFiles()]
     assert sum(map(len, files)) == LINES
     assert all(days == sorted(days) for days in files)
+
+
+def test_publishing_from_landed_lines_shuffles_only_those_of_repeated_keys(spark, warehouse, folder):
+    add_wide_shipments(folder)
+    assert_leaves_rows_in_place(spark, lambda: fact_shipment(spark, folder, warehouse))
+    assert tuples(warehouse["fact_shipment"], "quantity_units") == [(1,)] * LINES
