@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lotline.operators.frames import stack
 from lotline.operators.joins import lookup
+from lotline.operators.sieve import sift
 from lotline.session import materialize
 
 MAX_EDITS = 2
@@ -35,8 +36,8 @@ def near_matches(probes: DataFrame, known: DataFrame, block: str, text: str, cro
     pending = texts.withColumns({"signature": F.xxhash64("block"), "rest": F.col("text")})
     settled = []
     while True:
-        filed = _signatures(materialize(pending.distinct()))
-        crowded = _crowded_signatures(filed, crowd)
+        filed = _perhaps_shared(_signatures(materialize(pending.distinct())))
+        crowded = materialize(_crowded_signatures(filed, crowd))
         if crowded.isEmpty():
             break
         settled.append(lookup(filed, crowded, "signature", "left_anti"))
@@ -76,6 +77,13 @@ def _signatures(texts: DataFrame) -> DataFrame:
     )
 
 
+def _perhaps_shared(filed: DataFrame) -> DataFrame:
+    """Most signatures occur on one side only and so lead to no pair. Those are dropped before any shuffle."""
+    known = filed.where("NOT is_probe")
+    probes = materialize(sift(filed.where("is_probe"), known, ["signature"]).suspects)
+    return stack([probes, materialize(sift(known, probes, ["signature"]).suspects)])
+
+
 def _crowded_signatures(filed: DataFrame, crowd: int) -> DataFrame:
     """Once the known texts differ in two characters only, there is nothing left to tell them apart by."""
     is_probe = F.col("is_probe")

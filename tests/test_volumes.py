@@ -9,6 +9,8 @@ from lotline.feeds import SHIPMENTS
 from lotline.gold.publish import fact_shipment
 from lotline.operators import sieve
 from lotline.operators.dedup import first_per_key, first_per_key_in_place
+from lotline.operators.frames import literal_rows
+from lotline.operators.similarity import near_matches
 from lotline.plans import withdrawal
 from lotline.plans.refresh import Layout, load_bronze
 from lotline.sources.files import write_csv
@@ -88,3 +90,15 @@ def test_publishing_from_landed_lines_shuffles_only_those_of_repeated_keys(spark
     add_wide_shipments(folder)
     assert_leaves_rows_in_place(spark, lambda: fact_shipment(spark, folder, warehouse))
     assert tuples(warehouse["fact_shipment"], "quantity_units") == [(1,)] * LINES
+
+
+def test_signatures_that_match_nothing_are_not_shuffled(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    dice, found = random.Random(2), []
+    names = [dice.randbytes(20).hex() for _ in range(LINES // 2)]
+    sides = [
+        literal_rows(spark, [("x", name) for name in side], "country string, name string")
+        for side in (names, [f"{names[0]}s"])
+    ]
+    assert_leaves_rows_in_place(spark, lambda: found.extend(tuples(near_matches(*sides, "country", "name"))))
+    assert found == [("x", names[0], f"{names[0]}s", 1)]
