@@ -27,6 +27,10 @@ SETTINGS = {
 
 COMPRESSION = "zstd"
 
+# Rows that a task sorts or groups take some twenty times the memory that they take in a Parquet file.
+MAX_SPLIT_BYTES = 16 << 20
+
+_SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -35,6 +39,16 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     return SparkSession.builder.appName("lotline").config(map={**SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def bound_splits(spark: SparkSession) -> None:
+    """Lower the session's split size to ``MAX_SPLIT_BYTES``, so that a larger table makes more tasks, not larger ones.
+
+    Spark has no such option for a single reader, and cuts files only when a query runs, so the setting stays.
+    """
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get(_SPLIT_SIZE).lower()).groups()
+    if int(number) * 1024 ** "bkmgtp".index(unit or "b") > MAX_SPLIT_BYTES:
+        spark.conf.set(_SPLIT_SIZE, MAX_SPLIT_BYTES)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder for intermediate data that every executor can reach: ``spark.checkpoint.dir``.
 

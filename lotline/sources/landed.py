@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.feeds import BATCHES, FEEDS, LANDING_COLUMNS, Feed, ddl
+from lotline.session import bound_splits
 from lotline.sources.files import file_stream
 
 SOURCE_COLUMNS = {
@@ -29,6 +30,7 @@ def landed_schema(name: str) -> str:
 
 
 def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    bound_splits(spark)
     return spark.read.schema(landed_schema(name)).parquet(f"{folder}/{name}.parquet")
 
 

@@ -13,6 +13,7 @@ from lotline.operators.frames import literal_rows
 from lotline.operators.similarity import near_matches
 from lotline.plans import withdrawal
 from lotline.plans.refresh import Layout, load_bronze
+from lotline.session import MAX_SPLIT_BYTES
 from lotline.sources.files import write_csv
 from lotline.sources.landed import read_landed
 from lotline.streaming.silver import silver_shipments
@@ -20,6 +21,7 @@ from tests.support import add_lines, shuffled_bytes, tuples
 
 LINES = 2000
 NOISE_BYTES = 500
+SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 
 
 def add_wide_shipments(folder):
@@ -102,3 +104,29 @@ def test_signatures_that_match_nothing_are_not_shuffled(spark, configure):
     ]
     assert_leaves_rows_in_place(spark, lambda: found.extend(tuples(near_matches(*sides, "country", "name"))))
     assert found == [("x", names[0], f"{names[0]}s", 1)]
+
+
+def test_a_large_landed_table_is_read_by_more_tasks_than_there_are_cores(spark, configure, folder):
+    configure({SPLIT_SIZE: "128m", "spark.sql.files.minPartitionNum": "1"})
+    dice = random.Random(3)
+    for _ in range(3):
+        add_lines(folder, SHIPMENTS.name, [{"carrier": dice.randbytes(MAX_SPLIT_BYTES >> 8).hex()} for _ in range(100)])
+    assert read_landed(spark, folder, SHIPMENTS.name).rdd.getNumPartitions() == 3
+
+
+@pytest.mark.parametrize("size", ["1MB", "64k", "1000", "1000b"])
+def test_a_smaller_split_size_is_kept(spark, configure, empty, size):
+    configure({SPLIT_SIZE: size})
+    read_landed(spark, empty, SHIPMENTS.name)
+    assert spark.conf.get(SPLIT_SIZE) == size
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        fact_shipment,
+    ],
+)
+def test_jobs_that_sort_their_input_run_on_bounded_splits(spark, configure, empty, job):
+    configure({SPLIT_SIZE: "128m"})
+    assert job(spark, empty).sparkSession.conf.get(SPLIT_SIZE) == str(MAX_SPLIT_BYTES)
