@@ -36,6 +36,7 @@ def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 def stream_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table as a stream of its new files."""
+    bound_splits(spark)
     # A file stream refuses the path of a single file, but takes a pattern that matches just that file.
     return file_stream(spark).schema(landed_schema(name)).parquet(f"{folder}/{{{name}.parquet}}")
 

@@ -10,7 +10,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from lotline.session import compressed, list_folder, make_folder, scratch_folder
+from lotline.session import bound_splits, compressed, list_folder, make_folder, scratch_folder
 
 # How Spark names the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -62,6 +62,7 @@ class Warehouse:
     @classmethod
     def open(cls, spark: SparkSession, schema: str, root: str | None = None) -> "Warehouse":
         """Open ``schema`` (or ``catalog.schema``), creating it if missing. ``root`` defaults to its location."""
+        bound_splits(spark)
         quoted = ".".join(map(sql_name, schema.split(".")))
         if root:
             root = make_folder(spark, root)

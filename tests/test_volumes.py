@@ -125,6 +125,7 @@ def test_a_smaller_split_size_is_kept(spark, configure, empty, size):
     "job",
     [
         fact_shipment,
+        silver_shipments,
     ],
 )
 def test_jobs_that_sort_their_input_run_on_bounded_splits(spark, configure, empty, job):
