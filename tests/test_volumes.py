@@ -16,6 +16,7 @@ from lotline.plans.refresh import Layout, load_bronze
 from lotline.session import MAX_SPLIT_BYTES
 from lotline.sources.files import write_csv
 from lotline.sources.landed import read_landed
+from lotline.streaming import monitors
 from lotline.streaming.silver import silver_shipments
 from tests.support import add_lines, shuffled_bytes, tuples
 
@@ -126,6 +127,7 @@ def test_a_smaller_split_size_is_kept(spark, configure, empty, size):
     [
         fact_shipment,
         silver_shipments,
+        monitors.excursion_event_matches,
     ],
 )
 def test_jobs_that_sort_their_input_run_on_bounded_splits(spark, configure, empty, job):
