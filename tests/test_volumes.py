@@ -14,6 +14,7 @@ from lotline.operators.similarity import near_matches
 from lotline.plans import withdrawal
 from lotline.plans.refresh import Layout, load_bronze
 from lotline.session import MAX_SPLIT_BYTES
+from lotline.silver.cleaning import shipments_rules_first
 from lotline.sources.files import write_csv
 from lotline.sources.landed import read_landed
 from lotline.streaming import monitors
@@ -128,6 +129,7 @@ def test_a_smaller_split_size_is_kept(spark, configure, empty, size):
         fact_shipment,
         silver_shipments,
         monitors.excursion_event_matches,
+        shipments_rules_first,
     ],
 )
 def test_jobs_that_sort_their_input_run_on_bounded_splits(spark, configure, empty, job):
