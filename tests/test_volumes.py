@@ -5,6 +5,7 @@ from datetime import date
 
 import pytest
 
+from lotline.analytics import distribution
 from lotline.feeds import SHIPMENTS
 from lotline.gold.publish import fact_shipment
 from lotline.operators import sieve
@@ -130,6 +131,7 @@ def test_a_smaller_split_size_is_kept(spark, configure, empty, size):
         silver_shipments,
         monitors.excursion_event_matches,
         shipments_rules_first,
+        distribution.transit_percentiles,
     ],
 )
 def test_jobs_that_sort_their_input_run_on_bounded_splits(spark, configure, empty, job):
