@@ -15,6 +15,7 @@ from lotline.operators.similarity import near_matches
 from lotline.plans import withdrawal
 from lotline.plans.refresh import Layout, load_bronze
 from lotline.session import MAX_SPLIT_BYTES
+from lotline.silver.audit import row_accounting
 from lotline.silver.cleaning import shipments_rules_first
 from lotline.sources.files import write_csv
 from lotline.sources.landed import read_landed
@@ -132,6 +133,7 @@ def test_a_smaller_split_size_is_kept(spark, configure, empty, size):
         monitors.excursion_event_matches,
         shipments_rules_first,
         distribution.transit_percentiles,
+        row_accounting,
     ],
 )
 def test_jobs_that_sort_their_input_run_on_bounded_splits(spark, configure, empty, job):
