@@ -134,6 +134,7 @@ def test_a_smaller_split_size_is_kept(spark, configure, empty, size):
         shipments_rules_first,
         distribution.transit_percentiles,
         row_accounting,
+        monitors.supply_chain_kpis,
     ],
 )
 def test_jobs_that_sort_their_input_run_on_bounded_splits(spark, configure, empty, job):
