@@ -30,7 +30,8 @@ def shared_buckets(bands: DataFrame) -> DataFrame:
     original of the others.
     """
     standing = F.shiftleft(F.log2("copies").cast("long"), 56) + F.shiftrightunsigned(F.xxhash64("node"), 8)
-    repeated = bands.groupBy("bucket").count().where("count > 1").select("bucket")
+    # Stored first, so that the shuffles of the count and of the join are not on disk together.
+    repeated = store(bands.groupBy("bucket").count().where("count > 1").select("bucket"))
     members = store(lookup(bands, repeated.hint("shuffle_hash"), "bucket", "inner"))
     pivots = members.groupBy("bucket").agg(F.max_by("node", standing).alias("pivot"))
     return store(lookup(members.drop("copies"), pivots, "bucket", "inner"))

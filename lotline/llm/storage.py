@@ -9,7 +9,7 @@ from pyarrow import fs
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 
-from lotline.session import dropping_shuffle_files, scratch_folder, shuffle_partitions
+from lotline.session import compressed, dropping_shuffle_files, scratch_folder, shuffle_partitions
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -26,14 +26,14 @@ def store(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = f"{scratch_folder(spark)}/rows"
     with dropping_shuffle_files(spark):
-        rows.write.parquet(path, compression="zstd")
+        compressed(rows).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def store_bucketed(rows: DataFrame, key: str) -> DataFrame:
     """Store rows that were just grouped by ``key`` so that later joins and groupings on it need no shuffle."""
     spark, name = rows.sparkSession, f"lotline_{uuid.uuid4().hex}"
-    writer = rows.write.bucketBy(shuffle_partitions(spark), key).option("parquet.enable.dictionary", False)
+    writer = compressed(rows).bucketBy(shuffle_partitions(spark), key).option("parquet.enable.dictionary", False)
     with dropping_shuffle_files(spark):
         writer.saveAsTable(name, "parquet", path=f"{scratch_folder(spark)}/rows")
     stored = spark.table(name)

@@ -4,6 +4,7 @@ import sys
 from pyspark import cloudpickle
 
 from lotline.llm.near_dedup import DocumentSimilarity
+from lotline.llm.storage import store_bucketed
 from lotline.llm.toxicity import ToxicityModel
 
 
@@ -11,3 +12,8 @@ def test_task_code_loads_where_the_library_is_not_installed(folder):
     load = "import pickle, sys; pickle.load(sys.stdin.buffer); assert 'lotline' not in sys.modules"
     code = cloudpickle.dumps([ToxicityModel, DocumentSimilarity()])
     subprocess.run([sys.executable, "-c", load], input=code, cwd=folder, check=True)
+
+
+def test_bucketed_rows_are_compressed_like_other_stored_rows(spark):
+    files = store_bucketed(spark.range(10), "id").inputFiles()
+    assert files and all(file.endswith(".zstd.parquet") for file in files)
