@@ -88,7 +88,7 @@ class _Passages(NamedTuple):
     vectors: np.ndarray
 
     @classmethod
-    def of(cls, texts: pa.Array, space: LatentSpace) -> "_Passages":
+    def of(cls, texts: pa.Array, term_vectors: np.ndarray) -> "_Passages":
         """A passage is two neighbouring halves of a text, or its only half. Each half is projected once."""
         hashes, offsets = plain_word_hashes(texts)
         halves, counts = cut_passages(hashes, offsets, _STRIDE)
@@ -97,7 +97,7 @@ class _Passages(NamedTuple):
         first = np.flatnonzero((place == 0) | (place < counts[text] - 1))
         second = np.where(counts[text[first]] > 1, first + 1, len(halves))
         halves = np.pad(halves, ((0, 1), (0, 0)), constant_values=PADDING)
-        projected = sum_rows(space.vectors, halves)
+        projected = sum_rows(term_vectors, halves)
         vectors = projected[first] + projected[second]
         vectors /= np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), 1e-30)[:, None]
         terms = np.hstack([halves[first], halves[second]])
@@ -155,7 +155,8 @@ class _ItemIndex:
 
     def __init__(self, items: list[Row], space: LatentSpace, rule: LeakRule):
         self.space, self.rule, self.ids = space, rule, [item.item_id for item in items]
-        self.passages = _Passages.of(pa.array([item.text for item in items], pa.string()), space)
+        self.term_vectors = space.vectors
+        self.passages = _Passages.of(pa.array([item.text for item in items], pa.string()), self.term_vectors)
         stated, offsets = plain_word_hashes(pa.array([item.answer for item in items], pa.string()))
         answers = zip(np.split(stated, offsets[1:-1]), self.passages.words)
         self.answers = [answer if len(answer) else words[-rule.answer_words :] for answer, words in answers]
@@ -169,7 +170,7 @@ class _ItemIndex:
     def leaks(self, texts: pa.Array) -> Iterator[tuple[int, dict]]:
         """Rows of ``texts``, each with a leak found in it."""
         yield from self.verbatim.leaks(texts)
-        passages, judged = _Passages.of(texts, self.space), set()
+        passages, judged = _Passages.of(texts, self.term_vectors), set()
         for passage, query in self._candidates(passages):
             row, item = passages.text[passage], self.passages.text[query]
             start, length = passages.start[passage] - self.passages.start[query], len(self.passages.words[item])
@@ -230,7 +231,7 @@ def find_leaks(
     items = benchmark.select(F.col("item_id").cast("long"), whole_text().alias("text"), answer.alias("answer"))
     space = LatentSpace.fit(docs, items)
     texts = docs.select(*identity(), whole_text().alias("text"))
-    found = stack(_search(texts, _ItemIndex(block, space, rule)) for block in _blocks(items, block_chars))
+    found = stack(_search(texts, block, space, rule) for block in _blocks(items, block_chars))
     best = [F.max(name).alias(name) for name in ("overlap", "has_answer")]
     return found.groupBy("doc_id", "text_hash", "item_id").agg(*best)
 
@@ -271,13 +272,14 @@ def _blocks(items: DataFrame, block_chars: int) -> Iterator[list[Row]]:
     yield block
 
 
-def _search(texts: DataFrame, index: _ItemIndex) -> DataFrame:
-    shared = share(texts.sparkSession, index)
+def _search(texts: DataFrame, items: list[Row], space: LatentSpace, rule: LeakRule) -> DataFrame:
+    shared = share(texts.sparkSession, items)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = _ItemIndex(shared.value, space, rule)
         for batch in portioned(batches, "text"):
             keys = batch.drop_columns("text").to_pylist()
-            leaks = [keys[row] | leak for row, leak in shared.value.leaks(batch["text"])]
+            leaks = [keys[row] | leak for row, leak in index.leaks(batch["text"])]
             yield pa.RecordBatch.from_pylist(leaks, _LEAKS)
 
     found = store(texts.mapInArrow(search, from_arrow_schema(_LEAKS)))

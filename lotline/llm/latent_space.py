@@ -3,17 +3,22 @@
 The right singular vectors of a matrix A are the eigenvectors of A'A, and A'A times a thin test matrix is a sum
 over passages. Each task adds up its share and Spark adds up the tasks. The small factorisation that remains is the
 single-pass Nystroem step of Tropp, Yurtsever, Udell and Cevher (2017).
+
+A matrix with a row per term has 18 MB, whatever the corpus. Such matrices pass from task to task through the shared
+folder, since collecting and broadcasting one takes several times its size in memory.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lotline.llm.arrays import offsets_of, portioned, ranges, run_heads
 from lotline.llm.documents import whole_text
+from lotline.llm.storage import SharedTable
 from lotline.llm.words import plain_word_hashes
 
 PASSAGE_WORDS = 32
@@ -23,6 +28,7 @@ PADDING = TERMS - 1
 RANK = 128
 _OVERSAMPLING = 8
 _SLABS = 256
+_SLAB_COLUMNS = "slab int, sums binary"
 # A partial product is 18 MB, so one task makes it for this many input splits.
 _SPLITS_PER_TASK = 8
 
@@ -54,12 +60,40 @@ def sum_rows(table: np.ndarray, index: np.ndarray) -> np.ndarray:
     return sums
 
 
+@dataclass(frozen=True)
+class TermMatrix:
+    """A matrix with a row per term, stored in slabs of rows. A slab that is not stored is zero."""
+
+    slabs: SharedTable
+    width: int
+
+    @classmethod
+    def compute(cls, spark: SparkSession, matrix: Callable[[], np.ndarray], width: int) -> "TermMatrix":
+        """Have a task work out the matrix."""
+
+        def cut(_batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            yield _slab_rows(dict(enumerate(np.split(matrix(), _SLABS))))
+
+        return cls(SharedTable(spark.range(1, numPartitions=1).mapInArrow(cut, _SLAB_COLUMNS)), width)
+
+    def load(self) -> np.ndarray:
+        rows, slabs = self.slabs.load(), np.zeros((_SLABS, TERMS // _SLABS * self.width), np.float32)
+        for slab, values in zip(rows["slab"].to_pylist(), rows["sums"]):
+            slabs[slab] = np.frombuffer(values.as_buffer(), np.float32)
+        return slabs.reshape(TERMS, self.width)
+
+
 @dataclass(frozen=True)
 class LatentSpace:
     """Each term's ``idf``, and its ``vector``. A passage's vector is the sum of those of its words."""
 
     idf: np.ndarray
-    vectors: np.ndarray
+    stored_vectors: TermMatrix
+
+    @property
+    def vectors(self) -> np.ndarray:
+        """Read anew on each use."""
+        return self.stored_vectors.load()
 
     @classmethod
     def fit(cls, corpus: DataFrame, focus: DataFrame, rank: int = RANK, seed: int = 0) -> "LatentSpace":
@@ -71,21 +105,24 @@ class LatentSpace:
         """
         corpus, focus = (table.select(whole_text().alias("text")) for table in (corpus, focus))
         idf = _inverse_frequencies(corpus.union(focus))
-        factor, passages = _nystroem_factor([corpus, focus], idf, _test_matrix(focus, idf, rank + _OVERSAMPLING, seed))
-        turn = _inverse_root(factor.T @ factor)[:, -rank:]
-        strengths = np.linalg.norm(factor.T @ factor @ turn, axis=0)
-        # Damping what a single passage or its copies contribute would make that passage unlike all others.
-        usual = max(strengths.max() / 2, (1.5 / max(passages, 1)) ** 0.5)
-        factor *= idf[:, None]
-        return cls(idf, factor @ (turn * (usual / np.maximum(strengths, usual))))
+        spark, width = corpus.sparkSession, rank + _OVERSAMPLING
+        start = partial(_random_matrix, idf, width, seed)
+        power_step = _gram_product(focus, idf, start, width)
+        test = TermMatrix.compute(spark, lambda: _test_matrix(start(), power_step, idf), width)
+        products = [_gram_product(table, idf, test.load, width) for table in (corpus, focus)]
+        return cls(idf, TermMatrix.compute(spark, lambda: _term_vectors(products, idf, test.load(), rank), rank))
+
+
+def _random_matrix(idf: np.ndarray, width: int, seed: int) -> np.ndarray:
+    matrix = np.random.default_rng(seed).standard_normal((TERMS, width), np.float32)
+    matrix *= idf[:, None]
+    return matrix
 
 
-def _test_matrix(focus: DataFrame, idf: np.ndarray, width: int, seed: int) -> np.ndarray:
+def _test_matrix(test: np.ndarray, power_step: TermMatrix, idf: np.ndarray) -> np.ndarray:
     """Orthonormal columns, with each term's row then multiplied by its IDF. Matrices this tall are changed in place."""
-    test = np.random.default_rng(seed).standard_normal((TERMS, width), np.float32)
-    test *= idf[:, None]
     turned = np.zeros_like(test)
-    _add_mean_gram_product(turned, focus, idf, test)
+    _add_mean(turned, power_step)
     turned *= idf[:, None]
     test *= 1e-2 * np.linalg.norm(turned) / np.linalg.norm(test) or 1
     turned += test
@@ -94,15 +131,34 @@ def _test_matrix(focus: DataFrame, idf: np.ndarray, width: int, seed: int) -> np
     return test
 
 
-def _nystroem_factor(tables: list[DataFrame], idf: np.ndarray, test: np.ndarray) -> tuple[np.ndarray, float]:
+def _term_vectors(products: list[TermMatrix], idf: np.ndarray, test: np.ndarray, rank: int) -> np.ndarray:
+    factor, passages = _nystroem_factor(products, idf, test)
+    turn = _inverse_root(factor.T @ factor)[:, -rank:]
+    strengths = np.linalg.norm(factor.T @ factor @ turn, axis=0)
+    # Damping what a single passage or its copies contribute would make that passage unlike all others.
+    usual = max(strengths.max() / 2, (1.5 / max(passages, 1)) ** 0.5)
+    factor *= idf[:, None]
+    return factor @ (turn * (usual / np.maximum(strengths, usual)))
+
+
+def _nystroem_factor(products: list[TermMatrix], idf: np.ndarray, test: np.ndarray) -> tuple[np.ndarray, float]:
     """F such that FF' is close to the sum of the tables' mean A'A, and the passages of the smallest table."""
     product = np.zeros_like(test)
-    passages = min(_add_mean_gram_product(product, table, idf, test) for table in tables)
+    passages = min(_add_mean(product, sums) for sums in products)
     root = _inverse_root(test.T @ product)
     product *= idf[:, None]
     return np.matmul(product, root, out=test), passages
 
 
+def _add_mean(total: np.ndarray, product: TermMatrix) -> float:
+    """Add a ``_gram_product`` over its number of passages to ``total``, and return that number."""
+    sums = product.load()
+    passages = float(sums[PADDING, 0])
+    sums /= max(passages, 1)
+    total += sums
+    return passages
+
+
 def _inverse_root(gram: np.ndarray) -> np.ndarray:
     """Eigenvectors over the roots of their eigenvalues, weakest first. Those lost in rounding become zero."""
     values, vectors = np.linalg.eigh((gram + gram.T).astype(np.float64) / 2)
@@ -141,18 +197,17 @@ def _add_by_term(sums: np.ndarray, passages: np.ndarray, rows: np.ndarray) -> No
         sums[terms] += sum_rows(rows, holders[starts[terms, None] + np.arange(count)])
 
 
-def _add_mean_gram_product(product: np.ndarray, texts: DataFrame, idf: np.ndarray, test: np.ndarray) -> float:
-    """Add the mean of cc' ``test`` over all passages to ``product``, and return their number.
+def _gram_product(texts: DataFrame, idf: np.ndarray, matrix: Callable[[], np.ndarray], width: int) -> TermMatrix:
+    """The sum of cc' times the ``matrix`` over all passages, with their number in the padding's row.
 
     A passage's c holds its term counts over the length of its TF-IDF vector. The caller applies the IDF to both sides.
     """
-    spark, columns = texts.sparkSession, "slab int, sums binary"
-    shared = spark.sparkContext.broadcast(test)
 
     def multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums, total = np.zeros_like(shared.value), 0
+        test = matrix()
+        sums, total = np.zeros_like(test), 0
         for passages in _passages(batches):
-            _add_by_term(sums, passages, sum_rows(shared.value, passages) / _squared_norms(passages, idf)[:, None])
+            _add_by_term(sums, passages, sum_rows(test, passages) / _squared_norms(passages, idf)[:, None])
             total += len(passages)
         sums[PADDING] = total
         yield _slab_rows(dict(enumerate(np.split(sums, _SLABS))))
@@ -164,14 +219,9 @@ def _add_mean_gram_product(product: np.ndarray, texts: DataFrame, idf: np.ndarra
                 slabs[slab] = slabs.get(slab, 0) + np.frombuffer(sums.as_buffer(), np.float32).astype(np.float64)
         yield _slab_rows(slabs)
 
-    tasks = max(texts.rdd.getNumPartitions() // _SPLITS_PER_TASK, spark.sparkContext.defaultParallelism)
-    totals = texts.coalesce(tasks).mapInArrow(multiply, columns).repartition("slab").mapInArrow(add, columns)
-    slabs = {slab: np.frombuffer(sums, np.float32) for slab, sums in totals.collect()}
-    shared.destroy()
-    passages = float(slabs[_SLABS - 1][-1]) if slabs else 0.0
-    for slab, sums in slabs.items():
-        product.reshape(_SLABS, -1)[slab] += sums / max(passages, 1)
-    return passages
+    tasks = max(texts.rdd.getNumPartitions() // _SPLITS_PER_TASK, texts.sparkSession.sparkContext.defaultParallelism)
+    shares = texts.coalesce(tasks).mapInArrow(multiply, _SLAB_COLUMNS)
+    return TermMatrix(SharedTable(shares.repartition("slab").mapInArrow(add, _SLAB_COLUMNS)), width)
 
 
 def _slab_rows(slabs: dict[int, np.ndarray]) -> pa.RecordBatch:

@@ -2,7 +2,7 @@
 
 Each distinct word of the corpus is encoded once: its substrings are joined to the piece table, and a Viterbi
 fold over the matching edges picks the path. Documents are then put together from their words' ids. The most
-frequent words are broadcast for that, and all others reach their documents by a join.
+frequent words go to every task for that, and all others reach their documents by a join.
 """
 
 from collections.abc import Iterator
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from lotline.llm.arrays import hash_strings, offsets_of, portioned, portions
 from lotline.llm.documents import let, unused_name, whole_text
 from lotline.llm.piece_model import PieceModel
-from lotline.llm.storage import read_table, share, store, tokenizer_file
+from lotline.llm.storage import SharedTable, read_table, share, store, tokenizer_file
 from lotline.operators.joins import lookup
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
@@ -70,7 +70,7 @@ def encode(
     spark, docs = docs.sparkSession, docs.drop(*added)
     shared_model = share(spark, model)
     lexicon = store(encode_words(store(_word_counts(docs, shared_model)), model))
-    frequent, rare = share(spark, _FrequentWords(lexicon, max_broadcast_words)), unused_name(docs, "rare")
+    frequent, rare = _frequent_words(lexicon, max_broadcast_words), unused_name(docs, "rare")
     rare_words = store(_rare_word_ids(docs, lexicon, shared_model, frequent)).select(F.struct("*").alias(rare))
     keys = {unused_name(docs, name): key for name, key in _document_keys().items()}
     packed = docs.withColumns(keys | {"text": F.arrow_udf(_compress, "binary")(F.make_valid_utf8("text"))})
@@ -79,10 +79,10 @@ def encode(
     text_place = docs.columns.index("text")
 
     def assemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = portioned(batches, "text", _PORTION_BYTES // 3)
+        known, parts = _FrequentWords(frequent), portioned(batches, "text", _PORTION_BYTES // 3)
         unpacked = (part.set_column(text_place, "text", _decompress(part["text"])) for part in parts)
         for batch in portioned(unpacked, "text", _PORTION_BYTES):
-            ids = _assemble(batch["text"], batch[rare].flatten(), shared_model.value, frequent.value)
+            ids = _assemble(batch["text"], batch[rare].flatten(), shared_model.value, known)
             batch = batch.drop_columns(rare).append_column("token_ids", ids)
             if verify:
                 is_same = pc.equal(shared_model.value.decode(ids), batch["text"].cast(pa.large_binary()))
@@ -204,25 +204,32 @@ def _word_counts(docs: DataFrame, model: Broadcast) -> DataFrame:
     return partial.groupBy("word").agg(F.sum("count").alias("count"))
 
 
-class _FrequentWords:
+def _word_hashes(words: pa.Array) -> pa.Array:
+    return pa.array(hash_strings(words).view(np.int64))
+
+
+def _frequent_words(lexicon: DataFrame, most: int) -> SharedTable:
     """The words above the lowest level of frequency that leaves ``most`` words or fewer. There are 256 levels."""
+    level, total, cutoff = F.floor(4 * F.log2("count")), 0, -1
+    for value, size in sorted(lexicon.groupBy(level).count().collect(), reverse=True):
+        if (total := total + size) > most:
+            cutoff = value
+            break
+    words = lexicon.where(level > cutoff).select(F.arrow_udf(_word_hashes, "long")("word").alias("hash"), "word", "ids")
+    return SharedTable(words.repartition(1).sortWithinPartitions("hash"))
+
+
+class _FrequentWords:
+    """The table of ``_frequent_words``, as a task looks words up in it."""
 
-    def __init__(self, lexicon: DataFrame, most: int):
-        level, total, cutoff = F.floor(4 * F.log2("count")), 0, -1
-        for value, size in sorted(lexicon.groupBy(level).count().collect(), reverse=True):
-            if (total := total + size) > most:
-                cutoff = value
-                break
-        words, ids = lexicon.where(level > cutoff).select("word", "ids").toArrow().columns
-        hashes = hash_strings(words.combine_chunks())
-        order = np.argsort(hashes)
-        self.hashes, self.ids = hashes[order], ids.take(order).combine_chunks().cast(_IDS)
-        self.words = words.take(order).combine_chunks()
+    def __init__(self, table: SharedTable):
+        hashes, self.words, self.ids = (column.combine_chunks() for column in table.load().columns)
+        self.hashes = hashes.to_numpy()
 
     def find(self, words: pa.Array) -> tuple[np.ndarray, pa.Array]:
         """Each word's row in a list of ids, or -1 if it is not frequent, and that list."""
         encoded = words.dictionary_encode()
-        rows = np.searchsorted(self.hashes, hash_strings(encoded.dictionary))
+        rows = np.searchsorted(self.hashes, _word_hashes(encoded.dictionary).to_numpy())
         rows = pa.array(rows, mask=rows == len(self.hashes))
         is_known = np.array(pc.equal(self.words.take(rows), encoded.dictionary).fill_null(False))
         places = np.where(is_known, np.cumsum(is_known) - 1, -1)
@@ -240,14 +247,15 @@ def _decompress(texts: pa.Array) -> pa.Array:
     return pa.array([text and decompress(text) for text in texts.to_pylist()], pa.binary()).view(pa.string())
 
 
-def _rare_word_ids(docs: DataFrame, lexicon: DataFrame, model: Broadcast, frequent: Broadcast) -> DataFrame:
-    """For each document, the ``ids`` of those of its words that are not broadcast, in their order."""
+def _rare_word_ids(docs: DataFrame, lexicon: DataFrame, model: Broadcast, frequent: SharedTable) -> DataFrame:
+    """For each document, the ``ids`` of those of its words that are not frequent, in their order."""
     keys = _document_keys()
 
     def find_rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known = _FrequentWords(frequent)
         for batch in portioned(batches, "text", _PORTION_BYTES):
             words, offsets = model.value.split(batch["text"])
-            rare = np.flatnonzero((frequent.value.find(words)[0] < 0) & _fits_lattice(words))
+            rare = np.flatnonzero((known.find(words)[0] < 0) & _fits_lattice(words))
             row = np.searchsorted(offsets, rare, "right") - 1
             found = {"position": rare - offsets[row], "word": words.take(rare).cast(pa.string())}
             yield pa.record_batch({key: batch[key].take(row) for key in batch.schema.names[:-1]} | found)

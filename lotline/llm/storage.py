@@ -3,8 +3,10 @@
 import os
 import pickle
 import uuid
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +57,23 @@ class _WithCode:
         return pickle.loads, (self.pickled,)
 
 
+class SharedTable:
+    """Rows of bounded size that tasks read whole from the shared folder.
+
+    Collecting them for a broadcast would take several times their size in the application's own memory.
+    """
+
+    def __init__(self, rows: DataFrame):
+        self.files = [unquote(file) for file in store(rows).inputFiles()]
+
+    def load(self) -> pa.Table:
+        parts = []
+        for system, path in map(file_system, self.files):
+            with system.open_input_file(path) as file:
+                parts.append(pq.ParquetFile(file).read(use_threads=False))
+        return pa.concat_tables(parts)
+
+
 def file_system(location: str) -> tuple[fs.FileSystem, str]:
     """Arrow's file system and path for a location as Hadoop spells it, for use inside a task."""
     return fs.FileSystem.from_uri(quote(location, safe=":/@"))

@@ -1,4 +1,5 @@
 import os
+import pickle
 
 import pytest
 
@@ -9,6 +10,19 @@ def few_partitions(configure):
     configure({"spark.sql.shuffle.partitions": "3", "spark.sql.execution.arrow.maxRecordsPerBatch": "97"})
 
 
+@pytest.fixture
+def broadcast_sizes(spark, monkeypatch) -> list[int]:
+    """The bytes of each Python object that is broadcast during a test."""
+    sizes, broadcast = [], spark.sparkContext.broadcast
+
+    def measured(value):
+        sizes.append(len(pickle.dumps(value)))
+        return broadcast(value)
+
+    monkeypatch.setattr(spark.sparkContext, "broadcast", measured)
+    return sizes
+
+
 @pytest.fixture(scope="session")
 def tokenizers() -> str:
     return os.environ.get("TOKENIZER_DIR") or pytest.skip("TOKENIZER_DIR is not set.")

@@ -123,3 +123,9 @@ def test_a_benchmark_is_searched_block_by_block(spark):
 def test_either_table_may_be_empty(spark):
     assert flag_contaminated(documents(spark, []), benchmark(spark, [(0, ITEMS[0], None)])).collect() == []
     assert tuples(flag_contaminated(documents(spark, [(1, None)]), benchmark(spark, [])), "contaminated") == [(False,)]
+
+
+def test_the_latent_space_reaches_the_tasks_without_a_broadcast(spark, broadcast_sizes):
+    docs = documents(spark, [(1, embedded(ITEMS[0])), (2, prose(999, 100))])
+    assert tuples(find_leaks(docs, benchmark(spark, [(7, ITEMS[0], None)])), "doc_id", "item_id") == [(1, 7)]
+    assert sum(broadcast_sizes) < 1 << 20

@@ -88,3 +88,12 @@ def test_a_model_with_user_defined_pieces_is_refused(path, folder):
 
     with pytest.raises(ValueError, match="not a plain"):
         PieceModel(altered(path, folder, add_symbol))
+
+
+def test_broadcasts_do_not_grow_with_the_words_of_the_corpus(spark, path, broadcast_sizes):
+    model, library, totals = PieceModel(path), sentencepiece.SentencePieceProcessor(path), []
+    for text in (prose(0, 5), prose(0, 30_000)):
+        broadcast_sizes.clear()
+        assert encode(documents(spark, [(1, text)]), model).first().token_ids == library.encode(text)
+        totals.append(sum(broadcast_sizes))
+    assert totals[1] - totals[0] < 10_000
