@@ -1,7 +1,9 @@
 """The Spark session: recommended settings, shared scratch space and concurrent jobs."""
 
+import math
 import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -29,10 +31,16 @@ COMPRESSION = "zstd"
 
 # Rows that a task sorts or groups take some twenty times the memory that they take in a Parquet file.
 MAX_SPLIT_BYTES = 16 << 20
+# In a shuffle they take about this many times the bytes of the file.
+_SHUFFLE_GROWTH = 4
 
 _SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
+_MERGED_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+_STARTING_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+_sizing = threading.Lock()
+
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. Cluster sizing is left to ``spark-submit``."""
@@ -44,9 +52,24 @@ def bound_splits(spark: SparkSession) -> None:
 
     Spark has no such option for a single reader, and cuts files only when a query runs, so the setting stays.
     """
-    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get(_SPLIT_SIZE).lower()).groups()
-    if int(number) * 1024 ** "bkmgtp".index(unit or "b") > MAX_SPLIT_BYTES:
-        spark.conf.set(_SPLIT_SIZE, MAX_SPLIT_BYTES)
+    _lower_size(spark, _SPLIT_SIZE)
+
+
+def bound_shuffles(spark: SparkSession, location: str) -> None:
+    """Let shuffles of the table at ``location`` give a task about ``MAX_SPLIT_BYTES``, however large the table is.
+
+    Adaptive execution merges small partitions, but never cuts those of an aggregate or a window, so there must be
+    enough from the start. Their number is a multiple of the session's, which keeps each within one bucket of a
+    bucketed table. Like the split size, these settings stay.
+    """
+    file_system, path = _locate(spark, location)
+    size = sum(file_system.getContentSummary(part.getPath()).getLength() for part in file_system.globStatus(path) or ())
+    usual = shuffle_partitions(spark)
+    needed = usual * math.ceil(size * _SHUFFLE_GROWTH / MAX_SPLIT_BYTES / usual)
+    with _sizing:
+        if needed > int(spark.conf.get(_STARTING_PARTITIONS, None) or usual):
+            spark.conf.set(_STARTING_PARTITIONS, needed)
+    _lower_size(spark, _MERGED_SIZE)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -127,6 +150,12 @@ def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iter
     return [future.result() for future in running]
 
 
+def _lower_size(spark: SparkSession, setting: str) -> None:
+    number, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get(setting).lower()).groups()
+    if int(number) * 1024 ** "bkmgtp".index(unit or "b") > MAX_SPLIT_BYTES:
+        spark.conf.set(setting, MAX_SPLIT_BYTES)
+
+
 def _locate(spark: SparkSession, folder: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(folder)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.feeds import BATCHES, FEEDS, LANDING_COLUMNS, Feed, ddl
-from lotline.session import bound_splits
+from lotline.session import bound_shuffles, bound_splits
 from lotline.sources.files import file_stream
 
 SOURCE_COLUMNS = {
@@ -31,12 +31,14 @@ def landed_schema(name: str) -> str:
 
 def read_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     bound_splits(spark)
+    bound_shuffles(spark, f"{folder}/{name}.parquet")
     return spark.read.schema(landed_schema(name)).parquet(f"{folder}/{name}.parquet")
 
 
 def stream_landed(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table as a stream of its new files."""
     bound_splits(spark)
+    bound_shuffles(spark, f"{folder}/{name}.parquet")
     # A file stream refuses the path of a single file, but takes a pattern that matches just that file.
     return file_stream(spark).schema(landed_schema(name)).parquet(f"{folder}/{{{name}.parquet}}")
 

@@ -114,6 +114,8 @@ def update_excursion_matches(warehouse: Warehouse, within_days: int = 60) -> Dat
     declare_incremental(home, EXCURSION_MATCHES, pairs, "Events reported soon after an excursion was received.")
 
     def match(sightings: DataFrame, increment: int) -> None:
+        # In the stream's own session: write a bucket's rows as they come, in place of sorting them by their bucket.
+        sightings.sparkSession.conf.set("spark.sql.maxConcurrentOutputFileWriters", "4")
         known.put(sightings, increment)
         new = home[EXCURSION_WATCH].where(F.col(INCREMENT) == increment)
         found = [_follow_ups(new, new, within_days)]

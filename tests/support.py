@@ -144,3 +144,14 @@ def shuffled_bytes(spark: SparkSession, job: Callable[[], object]) -> int:
     before = so_far()
     job()
     return so_far() - before
+
+
+def most_rows_shuffled_to_a_task(spark: SparkSession, job: Callable[[], object]) -> int:
+    """Run ``job`` and return the most rows that one of its tasks read from shuffles."""
+    context = spark.sparkContext._jsc.sc()
+    first = context.dagScheduler().nextStageId()
+    job()
+    context.listenerBus().waitUntilEmpty()
+    stages = [context.statusStore().taskList(n, 0, 1 << 20) for n in range(first, context.dagScheduler().nextStageId())]
+    metrics = [tasks.apply(n).taskMetrics() for tasks in stages for n in range(tasks.size())]
+    return max(task.get().shuffleReadMetrics().recordsRead() for task in metrics if task.isDefined())

@@ -5,8 +5,9 @@ from datetime import date
 
 import pytest
 
+from lotline import session
 from lotline.analytics import distribution
-from lotline.feeds import SHIPMENTS
+from lotline.feeds import FEEDS, SHIPMENTS
 from lotline.gold.publish import fact_shipment
 from lotline.operators import sieve
 from lotline.operators.dedup import first_per_key, first_per_key_in_place
@@ -21,7 +22,7 @@ from lotline.sources.files import write_csv
 from lotline.sources.landed import read_landed
 from lotline.streaming import monitors
 from lotline.streaming.silver import silver_shipments
-from tests.support import add_lines, shuffled_bytes, tuples
+from tests.support import add_lines, most_rows_shuffled_to_a_task, shuffled_bytes, tuples
 
 LINES = 2000
 NOISE_BYTES = 500
@@ -141,3 +142,28 @@ def test_a_smaller_split_size_is_kept(spark, configure, empty, size):
 def test_jobs_that_sort_their_input_run_on_bounded_splits(spark, configure, empty, job):
     configure({SPLIT_SIZE: "128m"})
     assert job(spark, empty).sparkSession.conf.get(SPLIT_SIZE) == str(MAX_SPLIT_BYTES)
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        monitors.excursion_event_matches,
+    ],
+)
+def test_a_larger_table_is_shuffled_to_more_tasks_not_to_larger_ones(spark, configure, monkeypatch, folder, job):
+    monkeypatch.setattr(session, "MAX_SPLIT_BYTES", 8 << 10)
+    configure(
+        {
+            SPLIT_SIZE: "128m",
+            "spark.sql.shuffle.partitions": "1",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64m",
+            "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "1",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1",
+        }
+    )
+    same = {"batch_id": "B1", "quantity_units": "1", "ship_date": "2025-01-01", "received_date": "2025-01-03"}
+    for feed in FEEDS:
+        add_lines(folder, feed.name, [])
+    for day in range(2):
+        add_lines(folder, SHIPMENTS.name, [{"shipment_id": f"S{day}-{n}", **same} for n in range(LINES)], day)
+        assert 0 < most_rows_shuffled_to_a_task(spark, lambda: job(spark, folder).collect()) < 0.7 * LINES
