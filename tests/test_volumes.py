@@ -150,6 +150,7 @@ def test_jobs_that_sort_their_input_run_on_bounded_splits(spark, configure, empt
         monitors.excursion_event_matches,
         shipments_rules_first,
         distribution.transit_percentiles,
+        row_accounting,
     ],
 )
 def test_a_larger_table_is_shuffled_to_more_tasks_not_to_larger_ones(spark, configure, monkeypatch, folder, job):
