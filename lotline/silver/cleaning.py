@@ -11,6 +11,7 @@ from lotline.feeds import ARRIVAL, SHIPMENTS, Feed
 from lotline.functions.parsing import parse
 from lotline.operators.dedup import Dedup, first_per_key
 from lotline.operators.rules import passes
+from lotline.operators.sieve import sift_repeats
 from lotline.sources.landed import read_landed
 
 AUDIT_COLUMNS = ("_source_system", "_valid_from")
@@ -54,14 +55,16 @@ def clean(lines: DataFrame, feed: Feed, dedup: Dedup = first_per_key) -> DataFra
 def clean_rules_first(lines: DataFrame, feed: Feed) -> DataFrame:
     """Each key's first line that passes the drop rules.
 
-    ``recovered`` marks the keys that ``clean`` loses because a bad line came before the good one.
+    ``recovered`` marks the keys that ``clean`` loses because a bad line came before the good one. A line is
+    sorted and shuffled only if its key may be repeated. ``lines`` are read three times, and must be the same each time.
     """
     valid = F.col("_valid")
     arrival = F.struct(*ARRIVAL)
     values = [name for name in feed.columns if name not in feed.key]
+    single, suspects = sift_repeats(typed(lines, feed), feed.key)
+    alone = single.where(passes(feed.drop_rules)).select(*feed.columns, arrival.alias("arrival"))
     firsts = (
-        typed(lines, feed)
-        .withColumn("_valid", passes(feed.drop_rules))
+        suspects.withColumn("_valid", passes(feed.drop_rules))
         .groupBy(*feed.key)
         .agg(
             F.min(F.when(valid, F.struct(arrival.alias("arrival"), *values))).alias("good"),
@@ -70,7 +73,7 @@ def clean_rules_first(lines: DataFrame, feed: Feed) -> DataFrame:
         .where(F.col("good").isNotNull())
         .select(*feed.key, "good.*", "first_bad")
     )
-    return firsts.select(
+    return firsts.unionByName(alone, allowMissingColumns=True).select(
         *feed.columns,
         F.col("arrival.landed_ts").alias("_valid_from"),
         F.coalesce(F.col("first_bad") < F.col("arrival"), F.lit(False)).alias("recovered"),

@@ -172,3 +172,20 @@ def test_a_larger_table_is_shuffled_to_more_tasks_not_to_larger_ones(spark, conf
     for day in range(2):
         add_lines(folder, SHIPMENTS.name, [{"shipment_id": f"S{day}-{n}", **same} for n in range(LINES)], day)
         assert 0 < most_rows_shuffled_to_a_task(spark, lambda: job(spark, folder).collect()) < 0.7 * LINES
+
+
+def assert_sorts_only_repeated_keys(spark, folder, job, *columns):
+    """Run a job on wide shipments that arrived, and return those columns of its result."""
+    dice, found = random.Random(4), []
+    same = {"batch_id": "B1", "quantity_units": "1", "ship_date": "2025-01-01", "received_date": "2025-01-03"}
+    lines = [{"shipment_id": f"S{n}", "source_file": dice.randbytes(NOISE_BYTES).hex(), **same} for n in range(LINES)]
+    for feed in FEEDS:
+        add_lines(folder, feed.name, lines if feed is SHIPMENTS else [])
+    add_lines(folder, SHIPMENTS.name, [*lines[:3], *(line | {"ship_date": "2024-01-01"} for line in lines[:50])], day=1)
+    assert_leaves_rows_in_place(spark, lambda: found.extend(tuples(job(spark, folder), *columns)))
+    return found
+
+
+def test_rules_first_cleaning_sorts_only_the_lines_of_repeated_keys(spark, folder):
+    found = assert_sorts_only_repeated_keys(spark, folder, shipments_rules_first, "ship_date", "recovered")
+    assert found == [(date(2025, 1, 1), False)] * LINES
