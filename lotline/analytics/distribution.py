@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotline.gold.summaries import with_product
+from lotline.operators.dedup import first_per_key_in_place
 from lotline.plans.tables import Source, open_tables
 
 
@@ -46,7 +47,7 @@ def transit_percentiles(spark: SparkSession, source: Source, accuracy: int = 200
     quantiles = {"p50_days": 0.5, "p90_days": 0.9, "p99_days": 0.99}
     days = F.percentile_approx("transit_days", list(quantiles.values()), accuracy)
     return (
-        open_tables(spark, source)["fact_shipment"]
+        open_tables(spark, source, first_per_key_in_place)["fact_shipment"]
         .where("transit_days >= 0")
         .groupBy("dc_id", "carrier")
         .agg(F.count("*").alias("shipments_total"), *(days[place].alias(name) for place, name in enumerate(quantiles)))

@@ -189,3 +189,8 @@ def assert_sorts_only_repeated_keys(spark, folder, job, *columns):
 def test_rules_first_cleaning_sorts_only_the_lines_of_repeated_keys(spark, folder):
     found = assert_sorts_only_repeated_keys(spark, folder, shipments_rules_first, "ship_date", "recovered")
     assert found == [(date(2025, 1, 1), False)] * LINES
+
+
+def test_transit_percentiles_sort_only_the_lines_of_repeated_keys(spark, folder):
+    found = assert_sorts_only_repeated_keys(spark, folder, distribution.transit_percentiles)
+    assert found == [(None, None, LINES, 2, 2, 2)]
