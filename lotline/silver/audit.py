@@ -8,6 +8,7 @@ from lotline.functions.business import total
 from lotline.functions.parsing import parse
 from lotline.operators.frames import literal_rows, stack
 from lotline.operators.rules import failed_rules, passes, rule_counts
+from lotline.operators.sieve import sift_repeats
 from lotline.plans.tables import Source, landed_lines
 from lotline.silver.cleaning import first_arrivals, typed, typed_with_raw_rejects
 from lotline.warehouse import Warehouse
@@ -56,23 +57,30 @@ def quarantine(spark: SparkSession, source: Source, warehouse: Warehouse | None
 
 
 def row_accounting(spark: SparkSession, source: Source) -> DataFrame:
-    """Account for each feed's lines as kept, dropped, or a repeat that equals or contradicts the first arrival."""
+    """Account for each feed's lines as kept, dropped, or a repeat that equals or contradicts the first arrival.
+
+    A line is sorted and shuffled only if its key may be repeated. The others are counted where they lie.
+    """
 
     def account(feed: Feed) -> DataFrame:
-        versions = (
-            typed(landed_lines(spark, source, feed), feed)
-            .groupBy(*feed.columns)
-            .agg(F.count("*").alias("lines"), F.min(F.struct(*ARRIVAL)).alias("arrival"))
+        single, suspects = sift_repeats(typed(landed_lines(spark, source, feed), feed), feed.key)
+        kept = passes(feed.drop_rules).alias("kept")
+        versions = suspects.groupBy(*feed.columns).agg(
+            F.count("*").alias("alike"), F.min(F.struct(*ARRIVAL)).alias("arrival")
+        )
+        keys = (
+            versions.groupBy(*feed.key)
+            .agg(F.min(F.struct("arrival", "alike", kept)).alias("first"), F.sum("alike").alias("lines"))
+            .select("first.kept", "first.alike", "lines")
+            .unionByName(single.select(kept, F.lit(1).alias("alike"), F.lit(1).alias("lines")))
         )
-        first = F.min(F.struct("arrival", "lines", passes(feed.drop_rules).alias("kept")))
-        keys = versions.groupBy(*feed.key).agg(first.alias("first"), F.sum("lines").alias("lines"))
         return keys.agg(
             F.lit(feed.name).alias("entity"),
             total("lines").alias("lines_in"),
-            F.count_if("first.kept").alias("rows_kept"),
-            F.count_if(~F.col("first.kept")).alias("rows_dropped"),
-            total(F.col("first.lines") - 1).alias("repeats_identical"),
-            total(F.col("lines") - F.col("first.lines")).alias("repeats_conflicting"),
+            F.count_if("kept").alias("rows_kept"),
+            F.count_if(~F.col("kept")).alias("rows_dropped"),
+            total(F.col("alike") - 1).alias("repeats_identical"),
+            total(F.col("lines") - F.col("alike")).alias("repeats_conflicting"),
         )
 
     return stack(map(account, FEEDS))

@@ -194,3 +194,8 @@ def test_rules_first_cleaning_sorts_only_the_lines_of_repeated_keys(spark, folde
 def test_transit_percentiles_sort_only_the_lines_of_repeated_keys(spark, folder):
     found = assert_sorts_only_repeated_keys(spark, folder, distribution.transit_percentiles)
     assert found == [(None, None, LINES, 2, 2, 2)]
+
+
+def test_row_accounting_sorts_only_the_lines_of_repeated_keys(spark, folder):
+    found = assert_sorts_only_repeated_keys(spark, folder, row_accounting)
+    assert [row for row in found if any(row[1:])] == [(SHIPMENTS.name, LINES + 53, LINES, 0, 3, 50)]
