@@ -199,3 +199,8 @@ def test_transit_percentiles_sort_only_the_lines_of_repeated_keys(spark, folder)
 def test_row_accounting_sorts_only_the_lines_of_repeated_keys(spark, folder):
     found = assert_sorts_only_repeated_keys(spark, folder, row_accounting)
     assert [row for row in found if any(row[1:])] == [(SHIPMENTS.name, LINES + 53, LINES, 0, 3, 50)]
+
+
+def test_product_reach_sorts_only_the_lines_of_repeated_keys(spark, folder):
+    found = assert_sorts_only_repeated_keys(spark, folder, distribution.product_reach)
+    assert found == [("all", None, None, LINES, 0, 0, 1), ("year", None, 2025, LINES, 0, 0, 1)]
