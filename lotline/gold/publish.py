@@ -6,9 +6,10 @@ The functions for single tables write to a scratch warehouse unless they are giv
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotline.functions.dates import Calendar
-from lotline.gold.star import DIMENSIONS, FACTS, GOLD_TABLES, SUMMARIES, fixed_calendar, in_date_order
+from lotline.gold.star import DIMENSIONS, FACT_DAYS, FACTS, GOLD_TABLES, SUMMARIES, fixed_calendar
 from lotline.operators.dedup import first_per_key_in_place
 from lotline.plans.tables import Source, open_tables
 from lotline.session import concurrently
@@ -16,10 +17,19 @@ from lotline.warehouse import Warehouse
 
 
 def publish(spark: SparkSession, source: Source, table: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Overwrite one gold table from ``source`` and return it as stored."""
-    gold = GOLD_TABLES[table]
-    rows = in_date_order(table, gold.build(spark, open_tables(spark, source, first_per_key_in_place)))
-    return (warehouse or Warehouse.scratch(spark)).overwrite(table, rows, gold.comment, {"quality": "gold"})
+    """Overwrite one gold table from ``source`` and return it as stored.
+
+    Each file of a fact holds one year in date order, so a filter on the date skips files however the lines landed.
+    """
+    gold, warehouse = GOLD_TABLES[table], warehouse or Warehouse.scratch(spark)
+    rows = gold.build(spark, open_tables(spark, source, first_per_key_in_place))
+    if day := FACT_DAYS.get(table):
+        by_year = rows.withColumn("_year", F.year(day)).sortWithinPartitions("_year", day)
+        staged = warehouse.stage_in_files(table, by_year, "_year")
+    else:
+        staged = warehouse.stage(table, rows)
+    warehouse.switch(table, staged, {"quality": "gold", "comment": gold.comment})
+    return warehouse[table]
 
 
 def publish_calendar(warehouse: Warehouse, calendar: Calendar) -> DataFrame:

@@ -100,6 +100,16 @@ def list_folder(spark: SparkSession, folder: str) -> list[str]:
     return [entry.getPath().getName() for entry in file_system.listStatus(path)] if file_system.exists(path) else []
 
 
+def lift_files(spark: SparkSession, folder: str, column: str) -> None:
+    """Move the files that were just written, partitioned by ``column``, up into ``folder`` itself."""
+    file_system, path = _locate(spark, folder)
+    for number, part in enumerate(sorted(name for name in list_folder(spark, folder) if name.startswith(f"{column}="))):
+        for name in list_folder(spark, f"{folder}/{part}"):
+            source, target = (path.suffix(f"/{place}") for place in (f"{part}/{name}", f"{number:04}-{name}"))
+            if not file_system.rename(source, target):
+                raise OSError(f"Could not move {source} to {target}.")
+
+
 def scratch_folder(spark: SparkSession) -> str:
     """Make a new folder in the shared folder. It is removed when the application ends."""
     folder = make_folder(spark, f"{shared_folder(spark)}/lotline-{uuid.uuid4().hex}")

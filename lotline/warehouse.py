@@ -10,7 +10,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from lotline.session import bound_splits, compressed, list_folder, make_folder, scratch_folder
+from lotline.session import bound_splits, compressed, lift_files, list_folder, make_folder, scratch_folder
 
 # How Spark names the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -149,6 +149,12 @@ class Warehouse:
         compressed(rows).option("partitionOverwriteMode", "static").parquet(folder, "overwrite", partition_by)
         return Staged(folder, rows.schema, partition_by)
 
+    def stage_in_files(self, table: str, rows: DataFrame, cut_by: str) -> Staged:
+        """Stage an unpartitioned table whose files each hold one value of ``cut_by``. That column is not stored."""
+        folder = self.stage(table, rows, cut_by).folder
+        lift_files(self.spark, folder, cut_by)
+        return Staged(folder, rows.drop(cut_by).schema, None)
+
     def is_on_standby(self, table: str) -> bool:
         return self.location(table).endswith(f"/_standby/{table}")
 
