@@ -3,9 +3,12 @@
 Lines are compared by the Jaccard similarity of their character shingles. Candidates come from banded
 one-permutation MinHash signatures (Li, Owen and Zhang, 2012) and are verified on their full shingle sets.
 Union-find then joins them into components, and the first line of each component stays.
+
+Small counts in the inner loops are doubles: they are as exact as integers, without the costly checks for overflow.
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +17,7 @@ from lotline.llm.documents import DOCUMENT, attach, identified, let
 from lotline.llm.linking import link_buckets, shared_buckets
 from lotline.llm.storage import read_table, store, store_bucketed
 from lotline.operators.joins import lookup
+from lotline.session import expecting_many_groups, writing_hashes
 
 # Shingles are cut from UTF-16, where a position is found without reading the characters before it.
 _UNIT = 2
@@ -24,6 +28,8 @@ _FILLED_SHARE = 0.625
 # A sketch keeps this many bits of each minimum.
 _SKETCH_BITS = 4
 _PARITY_WORDS = 32
+# Signing has several groups for each line, so a task gets only a part of a shuffle partition's lines.
+_TASKS_PER_PARTITION = 2
 
 
 @dataclass(frozen=True)
@@ -41,24 +47,28 @@ class LineSimilarity:
     rows: int = 4
 
     def signatures(self, lines: DataFrame) -> DataFrame:
-        """``node``, ``copies``, ``buckets`` (one per band) and a ``sketch`` of a few bits per bin, for distinct lines.
+        """``node``, ``buckets`` (one per band) and a ``sketch`` of a few bits per bin, for distinct lines.
 
-        Both come from all of a line's shingles, and depend on their set alone. A line is ``repetitive`` if about half
-        of its shingles or more repeat others.
+        Both come from all of a line's shingles, and depend on their set alone. So does ``repetitive_above``, which is
+        about twice the size of that set.
         """
-        return store(self._sign(self._hashes(lines)))
+        with expecting_many_groups(lines.sparkSession):
+            return store_bucketed(self._sign(self._hashes(lines)), "node", _TASKS_PER_PARTITION)
 
     def comparable(self, lines: DataFrame) -> DataFrame:
-        """Replace the ``text`` of each ``repetitive`` line by its set of ``shingles``, which is cheaper to compare."""
+        """Replace the ``text`` of each repetitive line by its set of ``shingles``, which is cheaper to compare."""
+        repetitive = self._last_start(_units(F.col("text"))) > _UNIT * F.col("repetitive_above")
         forms = {
-            "shingles": F.when(F.col("repetitive"), F.array_distinct(self._shingles_of(F.col("text")))),
-            "text": F.when(~F.col("repetitive"), F.col("text")),
+            "shingles": F.when(repetitive, F.array_distinct(self._shingles_of(F.col("text")))),
+            "text": F.when(~repetitive, F.col("text")),
         }
-        return lines.withColumns(forms).drop("repetitive")
+        return lines.withColumns(forms).drop("repetitive_above")
 
     def verify_pairs(self, pairs: DataFrame) -> DataFrame:
         sets = F.struct(self._shingles().alias("shingles"), self._shingles("other_").alias("other_shingles"))
-        return pairs.where(self._plausible()).select("node", "other", F.inline(F.array(sets))).where(self._alike())
+        pairs = pairs.where(self._plausible()).select("node", "other", F.inline(F.array(sets)))
+        either = F.size(F.array_union("shingles", "other_shingles"))
+        return pairs.withColumn("either", _once(either)).where(self._alike())
 
     def verify_tiles(self, tiles: DataFrame, lines: DataFrame) -> DataFrame:
         """Verify a pair only in the first bucket that it shares, and only if its parities leave that open.
@@ -67,13 +77,18 @@ class LineSimilarity:
         of a family of near copies that fall a little short of the threshold.
         """
         lines = store(lines.join(tiles.select("node").distinct(), "node"))
-        tiles = lookup(tiles, store(lines.join(self._parities(lines), "node")), "node", "inner")
+        with expecting_many_groups(lines.sparkSession):
+            lines = store(lines.join(self._parities(lines), "node"))
+        # Parities are never null. Saying so spares each pair the checks.
+        lines = lines.withColumns({f"parity{n}": F.coalesce(f"parity{n}", F.lit(0)) for n in range(_PARITY_WORDS)})
+        tiles = lookup(tiles, lines, "node", "inner")
         residents = tiles.where("NOT is_probe").toDF(*(f"other_{name}" for name in tiles.columns))
-        differing = F.expr(" + ".join(f"bit_count(parity{n} ^ other_parity{n})" for n in range(_PARITY_WORDS)))
-        leeway = F.ceil((F.col("size") + F.col("other_size")) * ((1 - self.threshold) / (1 + self.threshold)))
-        shared = ", ".join(f"IF(buckets[{n}] = other_buckets[{n}], buckets[{n}], NULL)" for n in range(self.bands))
+        differing = sum(F.expr(f"double(bit_count(parity{n} ^ other_parity{n}))") for n in range(_PARITY_WORDS))
+        leeway = F.ceil(F.expr("double(size) + other_size") * ((1 - self.threshold) / (1 + self.threshold)))
+        # With a lambda in it, the condition is compiled in small pieces. In one piece it is too long for Java's JIT.
+        shared = F.filter("buckets", lambda bucket, band: bucket == F.col("other_buckets")[band])
         together = (F.col("tile") == F.col("other_tile")) & (F.col("side") > F.col("other_side"))
-        is_open = together & (differing <= leeway) & F.expr(f"bucket = coalesce({shared})")
+        is_open = together & (differing <= leeway) & (F.col("bucket") == F.get(shared, 0))
         pairs = tiles.where("is_probe").join(residents, is_open).withColumnRenamed("other_node", "other")
         return self.verify_pairs(pairs)
 
@@ -101,7 +116,7 @@ class LineSimilarity:
         return 64 - max((2 * self.rows - 1).bit_length(), 2)
 
     def _sign(self, hashes: DataFrame) -> DataFrame:
-        """Each line's signature from its rows of ``hashes``, and whether it is ``repetitive``.
+        """Each line's signature from its rows of ``hashes``.
 
         A hash belongs to one section, which has the bins of two bands, so it meets only those in the aggregate. Its
         top bits name its bin. Flipping them by a bin's number sorts that bin first, so a minimum is the bin's lowest
@@ -111,33 +126,31 @@ class LineSimilarity:
         """
         bins, sections, rank_bits = 2 * self.rows, range(self._sections), self._rank_bits
         minima = [F.min(F.col("hash").bitwiseXOR(F.shiftleft(F.lit(n).cast("long"), rank_bits))) for n in range(bins)]
-        bits = sum(F.shiftleft(low.bitwiseAND(2**_SKETCH_BITS - 1), _SKETCH_BITS * n) for n, low in enumerate(minima))
-        section = F.shiftright(F.col("hash").bitwiseAND(0xFFFF) * self._sections, 16).alias("section")
-        parts = hashes.groupBy("node", "copies", section).agg(
+        bits = [F.shiftleft(low.bitwiseAND(2**_SKETCH_BITS - 1), _SKETCH_BITS * n) for n, low in enumerate(minima)]
+        section = F.floor(F.col("hash").bitwiseAND(0xFFFF) * (self._sections / 2**16)).alias("section")
+        parts = hashes.groupBy("node", section).agg(
             F.xxhash64(*minima[::2]).alias("even"),
             F.xxhash64(*minima[1::2]).alias("odd"),
-            bits.alias("bits"),
-            sum((low < 2**rank_bits - 2**63).cast("int") for low in minima).alias("filled"),
+            reduce(lambda lower, upper: lower.bitwiseOR(upper), bits).alias("bits"),
+            sum((low < 2**rank_bits - 2**63).cast("double") for low in minima).alias("filled"),
             sum(F.greatest(1 - (low + 2.0**63) / 2.0**rank_bits, F.lit(0.0)) for low in minima).alias("reach"),
-            F.count("*").alias("hashes"),
         )
 
         def by_section(*names: str) -> list[Column]:
             return [F.max(F.when(F.col("section") == n, F.col(name))) for n in sections for name in names]
 
         sketch = F.array(*(F.coalesce(part, F.lit(0)) for part in by_section("bits")))
-        return parts.groupBy("node", "copies").agg(
+        return parts.groupBy("node").agg(
             F.array(*by_section("even", "odd")[: self.bands]).alias("buckets"),
             F.when(F.sum("filled") >= _FILLED_SHARE * self._bins, sketch).alias("sketch"),
-            (F.sum("hashes") * (self._bins - F.sum("reach")) > 2 * self._bins**2).alias("repetitive"),
+            F.floor(F.try_divide(F.lit(2 * self._bins**2), self._bins - F.sum("reach"))).alias("repetitive_above"),
         )
 
     def _hashes(self, lines: DataFrame) -> DataFrame:
         """A row with the ``hash`` for each of each line's shingles."""
-        # Passing through a generator keeps Spark from encoding the line again for every shingle.
-        lines = lines.select("node", "copies", F.explode(F.array(_units(F.col("text")))).alias("units"))
+        lines = lines.select("node", _once(_units(F.col("text"))).alias("units"))
         shingles = lines.select("*", F.explode(self._starts(F.col("units"))).alias("start"))
-        return shingles.select("node", "copies", self._hash_at(F.col("units"), F.col("start")).alias("hash"))
+        return shingles.select("node", self._hash_at(F.col("units"), F.col("start")).alias("hash"))
 
     def _plausible(self) -> Column:
         """Whether two sketches lie within four standard deviations of those of a pair at the threshold.
@@ -152,8 +165,11 @@ class LineSimilarity:
         return is_short | (F.zeroifnull(sum(map(F.bit_count, parts))) <= mean + 4 * variance**0.5)
 
     def _alike(self) -> Column:
-        common, either = (F.size(both("shingles", "other_shingles")) for both in (F.array_intersect, F.array_union))
-        return common / either >= self.threshold
+        """The shingles in common are counted only if enough are left beside the different ones in ``either`` line."""
+        either = F.col("either")
+        at_most = F.size("shingles") + F.size("other_shingles") - either
+        common = F.size(F.array_intersect("shingles", "other_shingles"))
+        return (at_most / either >= self.threshold) & (common / either >= self.threshold)
 
     def _shingles(self, side: str = "") -> Column:
         return F.coalesce(f"{side}shingles", self._shingles_of(F.col(f"{side}text")))
@@ -165,8 +181,10 @@ class LineSimilarity:
         return let(_units(text), hashes)
 
     def _starts(self, units: Column) -> Column:
-        last = F.greatest(F.length(units) - _UNIT * self.shingle_chars + 1, F.lit(1))
-        return F.sequence(F.lit(1), last, F.lit(_UNIT))
+        return F.sequence(F.lit(1), self._last_start(units), F.lit(_UNIT))
+
+    def _last_start(self, units: Column) -> Column:
+        return F.greatest(F.length(units) - _UNIT * self.shingle_chars + 1, F.lit(1))
 
     def _hash_at(self, units: Column, start: Column) -> Column:
         return F.xxhash64(F.substring(units, start, _UNIT * self.shingle_chars))
@@ -185,16 +203,15 @@ def remove_repeated_lines(
     part. Rows that agree in id and text count once and get the same result. Lines may be of any length.
     """
     occurrences = _lines(docs)
-    first = F.min(F.struct(_place().alias("place"), "text")).alias("first")
-    lines = occurrences.groupBy("node").agg(first, F.count("*").alias("copies"))
-    lines = store_bucketed(lines.select("node", "first.*", "copies"), "node")
-    signatures = similarity.signatures(lines)
-    members = shared_buckets(signatures.select("node", "copies", F.explode("buckets").alias("bucket")).dropna())
-    suspects = store(similarity.comparable(_suspects(lines, signatures, members)))
-    forest = link_buckets(members, suspects, similarity.verify_pairs, similarity.verify_tiles)
-    repeats = lookup(occurrences, _places_to_keep(lines, forest).hint("shuffle_hash"), "node", "inner")
-    later = repeats.where(_place() != F.col("kept")).groupBy(*DOCUMENT)
-    return _without(docs, later.agg(F.collect_set("line_no").alias("line_nos")), count_column)
+    lines = occurrences.groupBy("node").agg(F.min("text").alias("text"), F.count("*").alias("copies"))
+    with writing_hashes(docs.sparkSession):
+        lines = store_bucketed(lines, "node", _TASKS_PER_PARTITION)
+        signatures = similarity.signatures(lines)
+        members = shared_buckets(signatures.select("node", F.explode("buckets").alias("bucket")), lines)
+        suspects = store(similarity.comparable(_suspects(lines, signatures, members)))
+        forest = link_buckets(members, suspects, similarity.verify_pairs, similarity.verify_tiles)
+        later = _later_places(occurrences, _roots(lines, forest)).groupBy(*DOCUMENT)
+        return _without(docs, later.agg(F.collect_set("line_no").alias("line_nos")), count_column)
 
 
 def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -202,6 +219,11 @@ def documents_without_repeated_lines(spark: SparkSession, folder: str) -> DataFr
     return remove_repeated_lines(read_table(spark, folder, "documents").select("doc_id", "text"))
 
 
+def _once(value: Column) -> Column:
+    """Passing through a generator keeps Spark from working the value out again, or earlier, wherever it is used."""
+    return F.explode(F.array(value))
+
+
 def _units(text: Column) -> Column:
     return F.encode(text, "UTF-16BE")
 
@@ -218,16 +240,22 @@ def _place() -> Column:
 
 def _suspects(lines: DataFrame, signatures: DataFrame, members: DataFrame) -> DataFrame:
     """The signatures of the lines that share a bucket, each with its line's ``text``."""
-    suspects = signatures.drop("copies").join(members.select("node").distinct().hint("shuffle_hash"), "node")
+    suspects = signatures.join(members.select("node").distinct().hint("shuffle_hash"), "node")
     return lines.select("node", "text").join(suspects.hint("shuffle_hash"), "node")
 
 
-def _places_to_keep(lines: DataFrame, forest: DataFrame) -> DataFrame:
-    """For each ``node`` that has copies or links, the place where its component is ``kept``."""
+def _roots(lines: DataFrame, forest: DataFrame) -> DataFrame:
+    """For each ``node`` that has copies or links, the ``root`` of its component."""
     linked = forest.union(forest.select(F.col("root").alias("node"), "root").distinct())
     repeated = lines.join(linked.hint("shuffle_hash"), "node", "left").where("copies > 1 OR root IS NOT NULL")
-    repeated = store(repeated.select("node", "place", F.coalesce("root", "node").alias("root")))
-    return lookup(repeated, repeated.groupBy("root").agg(F.min("place").alias("kept")), "root").select("node", "kept")
+    return repeated.select("node", F.coalesce("root", "node").alias("root"))
+
+
+def _later_places(occurrences: DataFrame, roots: DataFrame) -> DataFrame:
+    """Every place of a component's lines but the first."""
+    repeats = store(lookup(occurrences, roots.hint("shuffle_hash"), "node", "inner").drop("node", "text"))
+    firsts = repeats.groupBy("root").agg(F.min(_place()).alias("kept"))
+    return lookup(repeats, firsts.hint("shuffle_hash"), "root").where(_place() != F.col("kept"))
 
 
 def _without(docs: DataFrame, removed: DataFrame, count_column: str) -> DataFrame:

@@ -11,7 +11,7 @@ that all pairs would give.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotline.llm.storage import store
@@ -21,20 +21,39 @@ from lotline.operators.joins import lookup
 TILE_SIDE = 128
 # Links are far smaller than the texts that the session's partitions are sized for, so they get their own count.
 _LINKS_PER_TASK = 250_000
+# Crowded buckets are recognised from one node in this many.
+_CROWD_STEP = 64
+# The most buckets whose numbers are broadcast as crowded.
+_MAX_CROWDS = 1 << 16
 
 
-def shared_buckets(bands: DataFrame) -> DataFrame:
-    """``bucket``, ``node`` and ``pivot`` for the members of every bucket that has several.
+def shared_buckets(bands: DataFrame, nodes: DataFrame | None = None) -> DataFrame:
+    """``bucket``, ``node``, ``pivot`` and the bucket's ``size`` for the members of every bucket that has several.
 
-    ``bands`` has ``bucket``, ``node`` and ``copies``. The most copied member is the pivot, as it tends to be the
-    original of the others.
+    ``bands`` has ``bucket``, ``node`` and, unless a table of ``nodes`` holds them, ``copies``. The most copied member
+    is the pivot, as it tends to be the original of the others.
     """
     standing = F.shiftleft(F.log2("copies").cast("long"), 56) + F.shiftrightunsigned(F.xxhash64("node"), 8)
-    # Stored first, so that the shuffles of the count and of the join are not on disk together.
-    repeated = store(bands.groupBy("bucket").count().where("count > 1").select("bucket"))
-    members = store(lookup(bands, repeated.hint("shuffle_hash"), "bucket", "inner"))
-    pivots = members.groupBy("bucket").agg(F.max_by("node", standing).alias("pivot"))
-    return store(lookup(members.drop("copies"), pivots, "bucket", "inner"))
+    members = store(_in_company(bands.dropna(subset="bucket")))
+    counted = members if nodes is None else nodes.select("node", "copies").join(members.hint("shuffle_hash"), "node")
+    pivots = counted.groupBy("bucket").agg(F.max_by("node", standing).alias("pivot"), F.count("*").alias("size"))
+    return store(lookup(members.drop("copies"), pivots.hint("shuffle_hash"), "bucket", "inner"))
+
+
+def _in_company(bands: DataFrame) -> DataFrame:
+    """All rows of ``bands`` whose bucket has another row, found with one shuffle.
+
+    A bucket that fills up even in a sample is crowded: its rows need no count, so they are dealt by node and do not
+    meet in one task. All other buckets are counted in full, so the sample never changes the result.
+    """
+    sampled = bands.where(F.hash("node") % _CROWD_STEP == 0).groupBy("bucket").count()
+    crowds = store(sampled.where("count > 3").orderBy(F.desc("count")).limit(_MAX_CROWDS).selectExpr("bucket AS crowd"))
+    marked = bands.join(F.broadcast(crowds), F.col("bucket") == F.col("crowd"), "left")
+    # With a single key, Spark sorts by radix.
+    key = F.when(F.col("crowd").isNull(), F.col("bucket")).otherwise(F.xxhash64("bucket", "node"))
+    sized = marked.withColumn("bucket", key).withColumn("size", F.count("*").over(Window.partitionBy("bucket")))
+    shared = sized.where("size > 1 OR crowd IS NOT NULL")
+    return shared.withColumn("bucket", F.coalesce("crowd", "bucket")).select(bands.columns)
 
 
 def link_buckets(
@@ -54,7 +73,8 @@ def link_buckets(
     pairs = lookup(others.select("node", F.col("pivot").alias("other")).distinct(), texts, "node", "inner")
     pivot_texts = texts.toDF(*(f"other_{name}" for name in texts.columns)).withColumnRenamed("other_node", "other")
     forest = union_find(verify_pairs(lookup(pairs, pivot_texts, "other", "inner")))
-    tiles = store(_open_tiles(store(find(others.select("bucket", "node"), forest, "node", "root"))))
+    unsettled = others.where("size > 2").select("bucket", "node")
+    tiles = store(_open_tiles(store(find(unsettled, forest, "node", "root"))))
     if tiles.isEmpty():
         return forest
     return union_find(verify_tiles(tiles, texts), forest)

@@ -32,10 +32,14 @@ def store(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def store_bucketed(rows: DataFrame, key: str) -> DataFrame:
-    """Store rows that were just grouped by ``key`` so that later joins and groupings on it need no shuffle."""
+def store_bucketed(rows: DataFrame, key: str, per_partition: int = 1) -> DataFrame:
+    """Store rows that were just grouped by ``key`` so that later joins and groupings on it need no shuffle.
+
+    Each shuffle partition is cut into ``per_partition`` buckets, and each bucket makes one task of those steps.
+    """
     spark, name = rows.sparkSession, f"lotline_{uuid.uuid4().hex}"
-    writer = compressed(rows).bucketBy(shuffle_partitions(spark), key).option("parquet.enable.dictionary", False)
+    buckets = per_partition * shuffle_partitions(spark)
+    writer = compressed(rows).bucketBy(buckets, key).option("parquet.enable.dictionary", False)
     with dropping_shuffle_files(spark):
         writer.saveAsTable(name, "parquet", path=f"{scratch_folder(spark)}/rows")
     stored = spark.table(name)

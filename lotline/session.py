@@ -7,7 +7,7 @@ import threading
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -38,6 +38,10 @@ _SPLIT_SIZE = "spark.sql.files.maxPartitionBytes"
 _MERGED_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 _STARTING_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_MANY_GROUPS = {
+    "spark.sql.codegen.aggregate.fastHashMap.capacityBit": "19",
+    "spark.sql.codegen.aggregate.map.twolevel.partialOnly": "false",
+}
 
 _sizing = threading.Lock()
 
@@ -123,15 +127,19 @@ def compressed(rows: DataFrame) -> DataFrameWriter:
     return rows.write.option("compression", COMPRESSION)
 
 
-@contextmanager
-def dropping_shuffle_files(spark: SparkSession) -> Iterator[None]:
+def dropping_shuffle_files(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark drop a query's shuffle files when it ends, so that a job needs the disk of its largest step only."""
-    before = spark.conf.get(_DROP_SHUFFLE_FILES)
-    spark.conf.set(_DROP_SHUFFLE_FILES, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(_DROP_SHUFFLE_FILES, before)
+    return _changed(spark, {_DROP_SHUFFLE_FILES: "true"})
+
+
+def expecting_many_groups(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let aggregates keep more than the usual 65,536 groups of a task in their fast hash map."""
+    return _changed(spark, _MANY_GROUPS)
+
+
+def writing_hashes(spark: SparkSession) -> AbstractContextManager[None]:
+    """Write Parquet without dictionaries, which for columns of hashes are built only to be given up."""
+    return _changed(spark, {"parquet.enable.dictionary": "false"})
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -160,6 +168,21 @@ def concurrently(spark: SparkSession, job: Callable[[Item], Result], items: Iter
     return [future.result() for future in running]
 
 
+@contextmanager
+def _changed(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def _lower_size(spark: SparkSession, setting: str) -> None:
     number, unit = re.match(r"\s*(\d+)([kmgtp]?)", spark.conf.get(setting).lower()).groups()
     if int(number) * 1024 ** "bkmgtp".index(unit or "b") > MAX_SPLIT_BYTES:

@@ -1,6 +1,7 @@
 """Removed lines are held against a comparison of all pairs. The texts are made up for the tests."""
 
 import random
+import re
 
 from lotline.llm import line_dedup, linking, storage
 from lotline.llm.line_dedup import LineSimilarity, remove_repeated_lines
@@ -100,5 +101,25 @@ def test_lengthened_and_doubled_lines_are_removed(spark):
     assert tuples(result, "doc_id", "text") == in_order(enumerate(lines))
 
 
+def test_tiles_are_verified_by_code_short_enough_for_java_to_compile(spark, configure):
+    """A method of 8,000 bytes or more is only ever interpreted."""
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    similarity, text = LineSimilarity(), prose(0, 60)
+    lines = literal_rows(spark, [(0, 1, text), (1, 1, reworded(text, 9))], "node long, copies long, text string")
+    lines = similarity.comparable(lines.drop("copies").join(similarity.signatures(lines), "node"))
+    tiles = lines.selectExpr("node", "explode(buckets) AS bucket", "node = 1 AS is_probe", "struct(node) AS side")
+    links = similarity.verify_tiles(storage.store(tiles.selectExpr("*", "bucket AS tile")), lines)
+    code = spark._jvm.PythonSQLUtils.explainString(links._jdf.queryExecution(), "codegen")
+    assert tuples(links, "node", "other") == [(1, 0)]
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
+def test_the_settings_of_the_session_are_left_as_they_were(spark, configure):
+    configure({"parquet.enable.dictionary": "true"})
+    before = spark.conf.getAll
+    assert tuples(remove_repeated_lines(documents(spark, [(0, "ok\nok")])), "text") == [("ok",)]
+    assert spark.conf.getAll == before
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []

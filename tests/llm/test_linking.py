@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lotline.llm import linking
 from lotline.llm.linking import link_buckets, shared_buckets, union_find
 from lotline.operators.frames import literal_rows
-from tests.support import tuples
+from tests.support import most_rows_shuffled_to_a_task, shuffled_bytes, tuples
 
 
 def test_union_find_joins_a_shuffled_chain_and_a_star_over_several_tasks(spark, monkeypatch):
@@ -32,3 +32,31 @@ def test_links_that_miss_the_pivot_are_found_in_bounded_tiles(spark, monkeypatch
 
     forest = link_buckets(members, texts, lambda pairs: pairs.where("text = other_text"), verify_tiles)
     assert tuples(forest) == [(node, node % 40) for node in range(40, 120)]
+
+
+def test_bands_are_shuffled_only_once(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    bands = spark.range(30_000).selectExpr("id AS node", "xxhash64(id % 29990) AS bucket", "1 AS copies")
+    once = shuffled_bytes(spark, bands.repartition("bucket").toArrow)
+    assert shuffled_bytes(spark, lambda: shared_buckets(bands)) < 1.4 * once
+
+
+def test_a_crowded_bucket_is_spread_over_tasks_and_no_member_is_lost(spark, configure, monkeypatch):
+    """There is room for one crowd: bucket 0. Bucket 1 is crowded too, bucket 2 has two nodes, and the others one."""
+    configure(
+        {
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.files.minPartitionNum": "8",
+            "spark.sql.adaptive.coalescePartitions.enabled": "false",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+        }
+    )
+    monkeypatch.setattr(linking, "_MAX_CROWDS", 1)
+    bucket = "CASE WHEN node < 8000 THEN 0 WHEN node < 9000 THEN 1 WHEN node < 9002 THEN 2 ELSE node END AS bucket"
+    nodes, found = spark.range(9100).selectExpr("id AS node", "IF(id IN (5, 8005, 9001), 2, 1) AS copies"), []
+    bands = nodes.selectExpr("node", bucket)
+    assert most_rows_shuffled_to_a_task(spark, lambda: found.append(shared_buckets(bands, nodes))) < 4000
+    buckets = [(range(8000), 5), (range(8000, 9000), 8005), (range(9000, 9002), 9001)]
+    expected = [(n, node, pivot) for n, (members, pivot) in enumerate(buckets) for node in members]
+    assert tuples(found[0], "bucket", "node", "pivot") == expected
